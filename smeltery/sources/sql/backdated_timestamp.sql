@@ -1,0 +1 @@
+SELECT id, event_ts FROM (${raw_events})

@@ -1,0 +1 @@
+SELECT id, event_type FROM (${raw_events})

@@ -1,0 +1 @@
+SELECT id, amount FROM (${raw_events})

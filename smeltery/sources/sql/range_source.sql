@@ -1,0 +1 @@
+SELECT row_number() OVER () - 1 AS id FROM event_feed

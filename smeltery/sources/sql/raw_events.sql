@@ -1,0 +1,5 @@
+SELECT id,
+       ['view', 'click', 'purchase'][id % 3 + 1] AS event_type,
+       (m * m * 7919 + m * 104729) % 1000003 % 10001 / 100 AS amount,
+       TIMESTAMPTZ '2025-04-07 00:00:00+00' - to_microseconds(id * 1000000) AS event_ts
+FROM (SELECT id, id % 1000003 AS m FROM (${range_source}))
