@@ -40,7 +40,7 @@ def parse_all(text: Column | str) -> Column:
 
 def _parse(text: Column | str, shape: T.DataType) -> Column:
     prefixed = F.regexp_replace(text, _JSON_STRING, f'"{_PREFIX}$1')
-    enclosed = F.concat(F.lit('{"items":['), prefixed, F.lit(',{"end":true}]}'))
+    enclosed = F.concat(F.lit('{"items":['), prefixed, F.lit(',{"end":""}]}'))
     schema = T.StructType().add("items", T.ArrayType(shape)).add("malformed", T.StringType())
     return F.from_json(enclosed, schema, _STRICT)
 

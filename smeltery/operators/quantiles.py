@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.storage.scratch import materialize
+from smeltery.storage.scratch import lookup_table
 
 SORT_LIMIT = 2_000_000
 _CELLS_PER_DOUBLING = 64
@@ -48,14 +48,14 @@ def exact_quantiles(
         for name, share in shares.items()
     ]
     cells = cells.where(F.col("low").isNotNull()).withColumn("size", size)
-    targets = materialize(_cell_at_rank(cells.select("*", F.inline(F.array(*ranks))), keys))
+    targets = lookup_table(_cell_at_rank(cells.select("*", F.inline(F.array(*ranks))), keys))
 
     span = F.col("high") - F.col("low")
     target_keys = [*keys, "quantile", "rank"]
     while not targets.where((F.col("row_count") > sort_limit) & (span >= sort_limit)).isEmpty():
         finer = F.floor((F.col(value) - F.col("low")) / span * _FINER_CELLS)
         cells = _cells(_within(rows, targets, keys, value), target_keys, value, finer)
-        targets = materialize(_cell_at_rank(cells, keys))
+        targets = lookup_table(_cell_at_rank(cells, keys))
 
     values = _cells(_within(rows, targets, keys, value), target_keys, value, F.col(value))
     columns = [F.max(F.when(F.col("quantile") == name, F.col("low"))).alias(name) for name in shares]

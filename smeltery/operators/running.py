@@ -9,16 +9,22 @@ from smeltery.storage.scratch import materialize
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    measures: Sequence[str],
+    slices: int | None = None,
 ) -> DataFrame:
     """For each measure `m` add `m_so_far`, its group's sum up to the row's `order`, and `m_total`.
 
-    Keys and measures must not be null. Rows are cut into ranges of about equal size, so a large
-    group spans many slices. Each slice is summed alone and then raised by the slices before it.
+    Keys and measures must not be null. Rows are cut into `slices` ranges of about equal size, by
+    default one per shuffle partition, so a large group spans many. Each slice is summed alone and
+    then raised by the slices before it.
     """
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range boundaries are sampled, so the slices are fixed on storage before they are used twice.
     sliced = materialize(
-        rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(slices, *keys, order).withColumn("_slice", F.spark_partition_id())
     )
     group = Window.partitionBy(*keys)
     slice_sums = sliced.groupBy(*keys, "_slice").agg(*[F.sum(m).alias(m) for m in measures])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
-from smeltery.storage.scratch import materialize
+from smeltery.storage.scratch import lookup_table
 
 _TICK = timedelta(microseconds=1)
 
@@ -27,7 +27,7 @@ def with_least_upcoming(
         rows.select("_hour").distinct().select(hour_end.alias("_until")), allowMissingColumns=True
     )
     backwards = Window.orderBy(F.desc("_until"))
-    intervals = materialize(
+    intervals = lookup_table(
         ends.where(F.col("_until").isNotNull()).select(
             utc.slot("_until", utc.HOUR).alias("_interval_hour"),
             F.lead("_until").over(backwards).alias("_after"),
@@ -46,9 +46,9 @@ def with_least_upcoming(
 def count_nearby(
     probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
 ) -> DataFrame:
-    """For each probe, sum the `weight` of the points with its key within `reach` of its time.
+    """For each probe, count the points with its key within `reach` of its time.
 
-    Adds `nearby_weight`, 0 if there is no such point, and `nearby_first`, their earliest time.
+    Adds `nearby_count`, 0 if there is no such point, and `nearby_first`, their earliest time.
     Probes must be distinct and have a key and a time. `reach` counts both ways, in whole minutes.
 
     Probes are never paired with points. A probe's range is a run of whole minutes, read from the
@@ -58,18 +58,38 @@ def count_nearby(
     minutes, remainder = divmod(reach, utc.MINUTE)
     if remainder or minutes < 1:
         raise ValueError(f"the reach must be one or more whole minutes, got {reach}")
-    points = points.select(key, "weight", F.col(time).alias("first"))
-    probes = probes.withColumn("_minute", utc.slot(time, utc.MINUTE))
+    probes = _with_minute(probes, key, time)
+    points = (
+        _with_probed_key(_with_minute(points, key, time), probes, key)
+        .groupBy(key, "_minute", F.col(time).alias("first"))
+        .agg(F.count("*").alias("weight"))
+    )
     ends = _totals_of_end_minutes(probes, points, key, time, reach)
     middle = _totals_of_whole_minutes(probes, points, key, minutes - 1)
     return (
         ends.join(middle, [key, "_minute"])
-        .withColumn("nearby_weight", F.col("_ends.weight") + F.col("_middle.weight"))
+        .withColumn("nearby_count", F.col("_ends.weight") + F.col("_middle.weight"))
         .withColumn("nearby_first", F.least("_ends.first", "_middle.first"))
         .drop("_minute", "_ends", "_middle")
     )
 
 
+def _with_minute(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Nulls go here, for all branches of the plan alike, so that those can share their shuffles."""
+    timed = rows.withColumn("_minute", utc.slot(time, utc.MINUTE))
+    return timed.where(F.col(key).isNotNull() & F.col(time).isNotNull() & F.col("_minute").isNotNull())
+
+
+def _with_probed_key(points: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    """Drop nearly all points whose key no probe has.
+
+    The join is on a hash, or later steps would keep its partitioning by key, hot keys included.
+    Rebalancing makes both sides plain shuffles, in which adaptive execution can split such keys.
+    """
+    probed = probes.select(F.xxhash64(key).alias("_probed")).distinct().hint("rebalance")
+    return points.join(probed, F.xxhash64(key) == F.col("_probed"), "left_semi")
+
+
 def _totals_of_end_minutes(
     probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
 ) -> DataFrame:
@@ -99,7 +119,7 @@ def _totals_of_whole_minutes(
 ) -> DataFrame:
     """Per key and `_minute` with a probe, `_middle`: the points up to `minutes` minutes away."""
     timeline = probes.select(key, "_minute", F.lit(True).alias("probed")).unionByName(
-        points.withColumn("_minute", utc.slot("first", utc.MINUTE)), allowMissingColumns=True
+        points, allowMissingColumns=True
     )
     around = Window.partitionBy(key).orderBy("_minute").rangeBetween(-minutes, minutes)
     return (

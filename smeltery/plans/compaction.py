@@ -10,7 +10,7 @@ from smeltery.operators.layers import BRONZE, COMMENTS
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import loadable_lines
 from smeltery.storage import Database
-from smeltery.storage.scratch import cached, materialize
+from smeltery.storage.scratch import cached, lookup_table
 
 ROWS_PER_FILE = 5_000_000
 
@@ -27,7 +27,7 @@ def compact_landed_files(
         *EVENT_COLUMNS, "object_key", "line_no", utc.date("event_ts").alias("event_day")
     )
     with cached(events):
-        shares = materialize(
+        shares = lookup_table(
             events.groupBy(F.col("event_day").alias("day")).agg(
                 F.ceil(F.count("*") / rows_per_file).alias("file_count")
             )

@@ -2,7 +2,7 @@
 
 from smeltery.plans.flow import Flow
 from smeltery.plans.refresh import refresh
-from smeltery.sources.landing import in_landing_folder, is_loadable
+from smeltery.sources.landing import LandingFolder, in_landing_folder, is_loadable
 from smeltery.storage import Database, Table
 
 
@@ -20,3 +20,26 @@ def refresh_if_marked(store: Table, flow: Flow, database: Database) -> bool:
     refresh(flow, database)
     store.replace(store.read().join(waiting, "object_key", "left_anti"))
     return True
+
+
+def refresh_on_new_markers(
+    folder: LandingFolder, flow: Flow, database: Database, progress: str | None = None
+) -> bool:
+    """Refresh once if a folder of loose files has markers that no run has answered yet.
+
+    Nothing is deleted: a stream's progress remembers the markers of each successful refresh, and
+    the folder's `archive` can move them out of the way. Says whether the refresh ran.
+    """
+    refreshes = []
+    query = (
+        folder.markers()
+        .writeStream.foreachBatch(lambda *_: refreshes.append(refresh(flow, database)))
+        .option("checkpointLocation", progress or (database.progress_home / "markers").uri)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return bool(refreshes)

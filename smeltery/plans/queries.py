@@ -23,7 +23,7 @@ from smeltery.operators.layers import (
 )
 from smeltery.plans.compaction import compact_landed_files, day_layout
 from smeltery.plans.daily_summary import DAILY_SUMMARY, add_load
-from smeltery.plans.flow import InvalidFlowError, Read, View
+from smeltery.plans.flow import InvalidFlowError, Read, View, dry_run
 from smeltery.plans.inspection import events_by_layer, layer_sizes, progress_report, stacked
 from smeltery.plans.markers import refresh_if_marked
 from smeltery.plans.medallion import (
@@ -130,14 +130,30 @@ def selective_refresh(
 
 
 def summary_add_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored gold after its definition gained `avg_amount` and it was refreshed."""
+    """Stored gold after its definition gained `avg_amount` and an ordinary refresh ran."""
     feed = FEED.read(spark, data_dir)
     database = scratch_layers(feed)
     widened = replace(events_summary, define=lambda read: summarize_with_average(read(SILVER)))
-    refresh(medallion_flow(feed).with_view(widened), database, only=[GOLD])
+    refresh(medallion_flow(feed).with_view(widened), database)
     return database.read(GOLD)
 
 
+def validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per view, the inputs and columns that the dry run found, and the rows that were then stored."""
+    database, flow = scratch_database(spark), medallion_flow(FEED.read(spark, data_dir))
+    steps = dry_run(flow, database)
+    refresh(flow, database)
+    return stacked(
+        database.read(step.view.name).agg(
+            F.lit(step.view.name).alias("table_name"),
+            F.lit(", ".join(step.inputs)).alias("input_names"),
+            F.lit(", ".join(step.schema.names)).alias("column_names"),
+            F.count("*").alias("row_count"),
+        )
+        for step in steps
+    )
+
+
 def validate_then_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -41,6 +41,14 @@ class Progress:
     rows_written: int | None = None
     seconds: float = 0.0
 
+    def __str__(self) -> str:
+        text = f"{self.table_name} {self.status}"
+        if self.status is Status.COMPLETED:
+            text += f" in {self.seconds:.1f} s"
+        if self.rows_written is not None:
+            text += f", {self.rows_read} rows read, {self.rows_written} written"
+        return text
+
 
 class RefreshError(RuntimeError):
     """A table couldn't be written. Refreshing again with `run_id` goes on from that table."""
@@ -52,7 +60,7 @@ class RefreshError(RuntimeError):
 
 
 def log_progress(progress: Progress) -> None:
-    _log.info("%s %s", progress.table_name, progress.status)
+    _log.info("%s", progress)
 
 
 def run_flow(

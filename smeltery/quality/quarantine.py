@@ -13,7 +13,7 @@ from smeltery.operators.layers import BRONZE, COMMENTS, GOLD, SILVER, clean, sum
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import loadable_lines
 from smeltery.storage import Database
-from smeltery.storage.scratch import cached
+from smeltery.storage.scratch import broadcast_if_small, cached
 
 BAD_LINES = "quarantined_lines"
 REJECTED_EVENTS = "rejected_events"
@@ -61,7 +61,7 @@ def publish_sound_loads(
         loads.withColumn("status", F.when(is_held, "held").otherwise("published")),
         comment="Whether each hourly load was published",
     )
-    held = verdicts.rows().where(F.col("status") == "held")
+    held = broadcast_if_small(verdicts.rows().where(F.col("status") == "held"), verdicts.folder)
     database.table(HELD_EVENTS).replace(
         loaded.join(held, "hour_start", "left_semi"), comment="Loads held for too much junk"
     )

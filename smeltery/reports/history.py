@@ -7,7 +7,7 @@ from smeltery.functions import utc
 from smeltery.operators.balances import balance_total, balances, entry, running_balances
 from smeltery.operators.latest import latest_revisions
 from smeltery.operators.layers import measurable
-from smeltery.storage.scratch import materialize
+from smeltery.storage.scratch import lookup_table
 
 
 def summary_history(revisions: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def summary_history(revisions: DataFrame) -> DataFrame:
     on the day it is superseded, and a running sum over those entries gives every day's figures.
     """
     revisions = revisions.withColumn("as_of_day", utc.date("changed_ts"))
-    calendar = materialize(_calendar(revisions))
+    calendar = lookup_table(_calendar(revisions))
     changes = balances(_entries(revisions), ["event_type", "as_of_day"]).join(calendar, "as_of_day")
 
     by_day = Window.partitionBy("event_type").orderBy("day_no")

@@ -1,24 +1,20 @@
 """Sigma clipping: dropping each label's extreme amounts again and again until none is left.
 
 Equal amounts stay or go together, so the events are read once and reduced to distinct amounts with
-a weight. A label with few of those is clipped inside one row. Any other stays spread over the
-cluster, with one aggregation per pass.
+a weight. What a label keeps is always a range of amounts, so a pass stores only one row of
+statistics per label, and only for the labels that still have something to drop.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.layers import measurable
-from smeltery.storage.scratch import materialize
-
-IN_ROW_LIMIT = 100_000
-
-_RESULT = ["event_type", "row_count", "kept_count", "rounds", "kept_mean", "kept_max"]
+from smeltery.storage.scratch import lookup_table, materialize
 
 
-def trim_outliers(
-    events: DataFrame, sigmas: float = 3.0, max_passes: int = 10, in_row_limit: int = IN_ROW_LIMIT
-) -> DataFrame:
+def trim_outliers(events: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per label, what remains of its finite clean amounts after repeated clipping.
 
     A pass drops the amounts more than `sigmas` sample standard deviations from the mean of those
@@ -26,94 +22,57 @@ def trim_outliers(
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one standard deviation could drop every amount")
+
+    def is_inlier(amount: str) -> Column:
+        return F.abs(F.col(amount) - F.col("kept_mean")) <= F.col("deviation") * sigmas
+
+    least, greatest = F.col("kept_min"), F.col("kept_max")
+    is_settled = (least == greatest) | (is_inlier("kept_min") & is_inlier("kept_max"))
     amounts = materialize(
         measurable(events).groupBy("event_type", "amount").agg(F.count("*").alias("weight"))
     )
-    large = materialize(amounts.groupBy("event_type").count().where(F.col("count") > in_row_limit))
-    if large.isEmpty():
-        return _clip_in_rows(amounts, sigmas, max_passes)
-    few = _clip_in_rows(amounts.join(large, "event_type", "left_anti"), sigmas, max_passes)
-    many = materialize(amounts.join(large, "event_type", "left_semi"))
-    return few.unionByName(_clip_in_passes(many, sigmas, max_passes))
-
+    passes = [lookup_table(_statistics(amounts))]
+    while len(passes) <= max_passes and not (active := passes[-1].where(~is_settled)).isEmpty():
+        kept = amounts.join(active, "event_type").where(F.col("amount").between(least, greatest))
+        passes.append(lookup_table(_statistics(kept.where(is_inlier("amount")))))
 
-def _is_inlier(amount: Column, stats: Column, sigmas: float) -> Column:
-    """`stats` holds the kept rows' `count`, `mean` and sum of squared deviations, `squares`."""
-    deviation = F.sqrt(stats["squares"] / F.greatest(stats["count"] - 1, F.lit(1)))
-    return F.abs(amount - stats["mean"]) <= deviation * sigmas
-
-
-def _clip_in_rows(amounts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def one_pass(state: Column, number: Column) -> Column:
-        def clipped(stats: Column) -> Column:
-            kept = F.filter(state["kept"], lambda item: _is_inlier(item["amount"], stats, sigmas))
-            dropped = (F.size(kept) < F.size(state["kept"])).cast("int")
-            return F.struct(kept.alias("kept"), (state["rounds"] + dropped).alias("rounds"))
-
-        is_settled = state["rounds"] < number
-        return F.when(is_settled, state).otherwise(_with_stats(state["kept"], clipped))
-
-    # Sorted so that the sums, and with them any close call, are the same in every run.
-    items = F.sort_array(F.collect_list(F.struct("amount", "weight")))
-    start = F.struct(items.alias("kept"), F.lit(0).alias("rounds"))
-    numbers = F.lit(list(range(max_passes))).cast("array<int>")
+    numbered = [stats.withColumn("done", F.lit(done)) for done, stats in enumerate(passes)]
     return (
-        amounts.groupBy("event_type")
-        .agg(F.sum("weight").alias("row_count"), F.aggregate(numbers, start, one_pass).alias("end"))
-        .withColumn("stats", _with_stats(F.col("end.kept"), lambda stats: stats))
-        .withColumn("kept_count", F.col("stats.count"))
-        .withColumn("rounds", F.col("end.rounds"))
-        .withColumn("kept_mean", F.col("stats.mean"))
-        .withColumn("kept_max", F.array_max("end.kept.amount"))
-        .select(_RESULT)
+        reduce(DataFrame.unionByName, numbered)
+        .groupBy("event_type")
+        .agg(
+            F.max("kept_count").alias("row_count"),
+            F.min("kept_count").alias("kept_count"),
+            F.max("done").alias("rounds"),
+            F.max_by("kept_mean", "done").alias("kept_mean"),
+            F.min("kept_max").alias("kept_max"),
+        )
     )
 
 
-def _with_stats(items: Column, finish) -> Column:
-    """Apply `finish` to the statistics of an array of weighted amounts, by Welford's method."""
+def _statistics(amounts: DataFrame) -> DataFrame:
+    """Count, range, mean and sample standard deviation of each label's weighted amounts.
 
-    def add(stats: Column, item: Column) -> Column:
-        count = stats["count"] + item["weight"]
-        offset, share = item["amount"] - stats["mean"], item["weight"] / count
-        squares = stats["squares"] + stats["count"] * share * offset * offset
-        return _stats(count, stats["mean"] + offset * share, squares)
-
-    return F.aggregate(items, _stats(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)), add, finish)
-
-
-def _stats(count: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _clip_in_passes(amounts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """What a label keeps is always a range of amounts, so a pass stores one row per label."""
-    amount, weight = F.col("amount"), F.col("weight")
-    extent = [
-        F.sum(weight).alias("kept_count"),
-        (F.sum(amount * weight) / F.sum(weight)).alias("kept_mean"),
-        F.min(amount).alias("kept_min"),
-        F.max(amount).alias("kept_max"),
-    ]
-    start = [F.sum(weight).alias("row_count"), F.lit(0).alias("rounds")]
-    labels = materialize(amounts.groupBy("event_type").agg(*start, *extent))
-
-    def kept_by(ranges: DataFrame) -> DataFrame:
-        paired = amounts.join(ranges, "event_type")
-        return paired.where(amount.between(F.col("kept_min"), F.col("kept_max")))
-
-    for number in range(max_passes):
-        is_active = (F.col("rounds") == number) & (F.col("kept_min") < F.col("kept_max"))
-        if labels.where(is_active).isEmpty():
-            break
-        squares = F.sum(weight * F.pow(amount - F.col("kept_mean"), 2))
-        stats = _stats(F.col("kept_count"), F.col("kept_mean"), squares).alias("stats")
-        measured = materialize(kept_by(labels.where(is_active)).groupBy(labels.columns).agg(stats))
-        dropped = (F.sum(weight) < F.max("stats.count")).cast("int")
-        clipped = (
-            kept_by(measured)
-            .where(_is_inlier(amount, F.col("stats"), sigmas))
-            .groupBy("event_type", "row_count")
-            .agg((F.max("rounds") + dropped).alias("rounds"), *extent)
+    Spark's numerically stable variance takes no weights, so it is applied to the amounts of equal
+    weight and the results are pooled. A label of n rows has fewer than sqrt(2n) different weights.
+    """
+    alike = amounts.groupBy("event_type", "weight").agg(
+        F.sum("weight").alias("rows"),
+        F.avg("amount").alias("mean"),
+        F.var_pop("amount").alias("variance"),
+        F.min("amount").alias("least"),
+        F.max("amount").alias("greatest"),
+    )
+    rows, label = F.col("rows"), Window.partitionBy("event_type")
+    pooled_mean = F.sum(rows * F.col("mean")).over(label) / F.sum(rows).over(label)
+    squares = F.sum(rows * (F.col("variance") + (F.col("mean") - F.col("kept_mean")) ** 2))
+    return (
+        alike.withColumn("kept_mean", pooled_mean)
+        .groupBy("event_type", "kept_mean")
+        .agg(
+            F.sum(rows).alias("kept_count"),
+            F.min("least").alias("kept_min"),
+            F.max("greatest").alias("kept_max"),
+            F.sqrt(F.try_divide(squares, F.sum(rows) - 1)).alias("deviation"),
         )
-        labels = materialize(clipped.unionByName(labels.where(~is_active)))
-    return labels.select(_RESULT)
+    )

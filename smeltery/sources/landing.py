@@ -15,6 +15,7 @@ LOADABLE_SUFFIX = ".json"
 
 # By default a file stream skips files a week older than the newest, which would lose moved files.
 _NO_AGE_LIMIT = "36500d"
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def in_landing_folder() -> Column:
@@ -29,11 +30,12 @@ def is_loadable() -> Column:
 
 def split_lines(body: Column | str) -> Column:
     """The lines of a text, without their LF or CRLF endings."""
-    return F.split(body, r"\r?\n")
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_blank(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(" \t")) == ""
+    """Whether a line holds nothing but spaces and tabs."""
+    return ~F.regexp_like(line, F.lit(r"[^ \t]"))
 
 
 def loadable_lines(files: DataFrame) -> DataFrame:
@@ -68,6 +70,11 @@ class LandingFolder:
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         ).where(~is_blank("line"))
 
+    def markers(self) -> DataFrame:
+        """A stream with a batch whenever files have landed, empty ones too. No file is opened."""
+        reader = self.spark.readStream.format("binaryFile").options(**self._options())
+        return reader.schema(_BINARY_FILE_SCHEMA).load(self.uri).select("path")
+
     def _options(self) -> dict[str, str]:
         options = {
             "pathGlobFilter": f"*{LOADABLE_SUFFIX}",

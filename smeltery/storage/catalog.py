@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,15 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     comment: str | None = None
 
+    def widened(self, schema: StructType) -> "Layout":
+        """This layout with the columns of `schema` that it lacks. No column may change its type."""
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        for field in schema:
+            if types.get(field.name) not in (None, field.dataType.simpleString()):
+                raise ValueError(f"column {field.name} is stored as {types[field.name]}")
+        added = [field for field in schema if field.name not in types]
+        return replace(self, schema=StructType([*self.schema, *added]))
+
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 

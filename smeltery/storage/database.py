@@ -19,6 +19,7 @@ class Database:
         self.name = checked_name(name)
         self.root = Location(spark, root or spark.conf.get("spark.sql.warehouse.dir")).qualified()
         self.home = self.root / f"{self.name}.tables"
+        self.progress_home = self.home / "_progress"
 
     def create(self) -> None:
         """Create the database in the catalog if it is absent."""

@@ -39,6 +39,11 @@ class Location:
         joined = sequence.mkString("\n")
         return sorted(child.rpartition("/")[2] for child in joined.split("\n") if child)
 
+    def size_bytes(self) -> int:
+        """Total length of the files at or below this place."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

@@ -7,11 +7,15 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.storage.database import Database
 from smeltery.storage.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_BYTES = 8 * 2**20
+
+_scratch_databases: list[Database] = []
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -23,19 +27,34 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 def scratch_database(spark: SparkSession) -> Database:
     """A database that nothing else uses, stored in a new scratch folder."""
-    return Database(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark).uri)
+    database = Database(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark).uri)
+    _scratch_databases.append(database)
+    return database
+
+
+def drop_scratch_databases() -> None:
+    """Drop the scratch databases this process made, which a lasting catalog would keep listing."""
+    while _scratch_databases:
+        _scratch_databases.pop().drop()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch folder and read them back.
+    """Cut the lineage of rows by writing them to a scratch folder, which outlives any executor."""
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+
 
-    That cuts their lineage in a way that survives lost executors. It also tells Spark their size,
-    so a join broadcasts them only if they are under the session's limit, and otherwise shuffles
-    both sides in the form in which adaptive execution can split hot keys.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the smaller side of a join, marked for broadcast if its files are small enough.
+
+    Beyond `BROADCAST_LIMIT_BYTES` it is left unmarked, and the join shuffles both sides.
     """
     folder = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return broadcast_if_small(_stored(rows, folder), folder)
+
+
+def broadcast_if_small(rows: DataFrame, folder: Location) -> DataFrame:
+    """Mark rows for broadcast if the folder they are read from is within the limit."""
+    return F.broadcast(rows) if folder.size_bytes() <= BROADCAST_LIMIT_BYTES else rows
 
 
 @contextmanager
@@ -48,6 +67,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder := configured or spark.sparkContext.getCheckpointDir():

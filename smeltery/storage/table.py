@@ -14,7 +14,7 @@ import threading
 import time
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import StrEnum
 from typing import TYPE_CHECKING
 from urllib.parse import quote, unquote
@@ -192,13 +192,13 @@ class Table:
             stored = self._layout()
             if stored is None or not stored.partition_by:
                 raise ValueError(f"there is no partitioned table {self._entry}")
-            write = self._new_write(Scope.PARTITIONS, tag)
-            rows.write.partitionBy(*stored.partition_by).parquet(write.folder.uri)
+            layout, write = stored.widened(rows.schema), self._new_write(Scope.PARTITIONS, tag)
+            rows.write.partitionBy(*layout.partition_by).parquet(write.folder.uri)
             for value in clear:
-                (column,) = stored.partition_by
+                (column,) = layout.partition_by
                 name = f"{column}={NULL_PARTITION if value is None else value}"
                 (write.folder / name).make_folder()
-            write.receipt.write_text(replace(stored, schema=rows.schema).to_json())
+            write.receipt.write_text(layout.to_json())
         with _CATALOG_LOCK:
             self.register()
             self._entry.add_missing_columns(rows.schema)

@@ -1,6 +1,7 @@
 """Running a stream into tables, with saved progress that belongs to those tables."""
 
 import hashlib
+from collections import deque
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
 from smeltery.storage.files import Location
 
+_WATCH_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -26,6 +29,10 @@ class ProgressError(RuntimeError):
     """A job's tables and its saved progress don't belong together."""
 
 
+class OutOfOrderError(RuntimeError):
+    """A job that relies on the order of arrival got rows out of order, and its table lacks them."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, the tables it feeds, and the function that stores each of its batches in them.
@@ -50,7 +57,7 @@ class StreamJob:
         run_together(self)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start in the background: until caught up, or for good with `every`, such as "1 minute"."""
+        """Start in the background, to run until caught up or else `every` "10 minutes" or so."""
         checkpoint, stream_id = self._prepare()
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
 
@@ -87,8 +94,8 @@ class StreamJob:
         histories = [table.writes() for table in self._tables()]
         origin = "".join(writes[0].token for writes in histories)
         stream_id = f"{self.name}-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
-        default = self.database.home / "_progress"
-        checkpoint = Location(self.database.spark, self.progress or default.uri) / stream_id
+        progress = self.progress or self.database.progress_home.uri
+        checkpoint = Location(self.database.spark, progress) / stream_id
         has_run = any(w.tag.startswith(f"{self.name}-") for writes in histories for w in writes)
         if has_run and not checkpoint.exists():
             raise ProgressError(
@@ -98,12 +105,27 @@ class StreamJob:
         return checkpoint, stream_id
 
 
-def run_together(*jobs: StreamJob) -> None:
-    """Run jobs side by side until all have caught up. None is left running if one fails."""
-    with ExitStack() as running:
-        queries = []
+def run_together(*jobs: StreamJob, every: str | None = None) -> None:
+    """Run jobs side by side until all have caught up, or for good with `every`.
+
+    If one fails, or its watermark has made Spark discard rows, all are stopped.
+    """
+    with ExitStack() as stopping:
+        running: deque[StreamingQuery] = deque()
         for job in jobs:
-            queries.append(job.start())
-            running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
+            running.append(job.start(every))
+            stopping.callback(running[-1].stop)
+        while running:
+            query = running.popleft()
+            if not query.awaitTermination(_WATCH_SECONDS):
+                running.append(query)
+            _check_nothing_dropped(query)
+
+
+def _check_nothing_dropped(query: StreamingQuery) -> None:
+    for report in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in report.stateOperators):
+            raise OutOfOrderError(
+                f"{query.name} got rows behind its watermark in batch {report.batchId}; "
+                "reset the job and allow for more disorder"
+            )

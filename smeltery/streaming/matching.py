@@ -73,7 +73,7 @@ def _update(database: Database, batch: Batch, reach: timedelta) -> None:
         return days, F.col("seen_ts").between(start, end)
 
     arrivals, matches = database.table(FEED_ARRIVALS), database.table(MATCHES)
-    append(arrivals, clustered_by(_arrivals(batch.rows), "seen_day"), batch)
+    append(arrivals, _arrivals(batch.rows), batch)
 
     affected_days, affected = widened(reach)
     relevant_days, relevant = widened(2 * reach)
@@ -89,13 +89,12 @@ def _records(sightings: DataFrame) -> DataFrame:
 
 
 def _arrivals(sightings: DataFrame) -> DataFrame:
-    from_feed = sightings.where(F.col("partition_id").isNull())
-    return from_feed.groupBy("id", "seen_ts", "seen_day").agg(F.count("*").alias("weight"))
+    return sightings.where(F.col("partition_id").isNull()).drop(*RECORD_KEY)
 
 
 def _matched(records: DataFrame, arrivals: DataFrame, reach: timedelta) -> DataFrame:
     return count_nearby(records, arrivals, "id", "seen_ts", reach).select(
         *_RECORD,
-        F.col("nearby_weight").alias("feed_rows"),
+        F.col("nearby_count").alias("feed_rows"),
         F.col("nearby_first").alias("first_arrived_ts"),
     )

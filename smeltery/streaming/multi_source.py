@@ -15,7 +15,7 @@ from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.sinks import append, append_layout
-from smeltery.streaming.topic import append_new_records, record_log_layout
+from smeltery.streaming.topic import RecordLog, decode_payloads
 
 LOADED_RECORDS = "loaded_topic_records"
 
@@ -35,17 +35,14 @@ def topic_source_job(
     records: DataFrame, database: Database, progress: str | None = None
 ) -> StreamJob:
     """Append each topic record once, however often it is replayed, as source `topic`."""
-
-    def events_of(rows: DataFrame) -> DataFrame:
-        return _marked(decode_records(rows, "payload"), "topic", "broker_ts")
+    log = RecordLog(database.table(LOADED_RECORDS), lambda new: decode_payloads(new).drop("payload"))
 
     def store(batch: Batch) -> None:
-        new = append_new_records(database.table(LOADED_RECORDS), batch)
-        append(database.table(BRONZE), events_of(new), batch)
+        append(database.table(BRONZE), _marked(log.add_new(batch), "topic", "broker_ts"), batch)
 
     layouts = {
-        LOADED_RECORDS: record_log_layout(records, "Topic records loaded into bronze"),
-        BRONZE: _bronze_layout(events_of(records)),
+        LOADED_RECORDS: log.layout(records, "Topic records loaded into bronze"),
+        BRONZE: _bronze_layout(_marked(decode_payloads(records), "topic", "broker_ts")),
     }
     return StreamJob("topic_source", records, database, layouts, store, progress)
 

@@ -2,7 +2,6 @@
 
 Both jobs remember each id's newest revision, deletions included, in a table of their own. A
 revision that is repeated, or older than the one remembered, changes nothing, however late it is.
-That table is written last, so a batch that was cut short finds the same changes when it is rerun.
 """
 
 from pyspark.sql import DataFrame
@@ -44,12 +43,14 @@ def merge_job(revisions: DataFrame, database: Database, progress: str | None = N
 
     def store(batch: Batch) -> None:
         bronze, known = database.table(BRONZE), database.table(MERGED_REVISIONS)
-        with cached(_changes(batch.rows, known).drop("replaced")) as changes:
-            stripes = partition_values(changes, STRIPE)
-            kept = in_partitions(bronze.read(), STRIPE, stripes).join(changes, "id", "left_anti")
-            merged = clustered_by(kept.unionByName(_alive(changes)), STRIPE)
-            bronze.replace_partitions(merged, clear=stripes, tag=batch.tag)
-            upsert(known, changes, ["id"], STRIPE, batch)
+        stripes = partition_values(batch.rows, STRIPE)
+        contenders = in_partitions(known.read(), STRIPE, stripes).unionByName(batch.rows)
+        newest = clustered_by(latest_revisions(contenders), STRIPE)
+        newest = known.replace_partitions(newest, tag=batch.tag).rows()
+        # Both sides come from storage, so adaptive execution can split an id that is hot in bronze.
+        unrevised = in_partitions(bronze.read(), STRIPE, stripes).join(newest, "id", "left_anti")
+        merged = clustered_by(unrevised.unionByName(_alive(newest)), STRIPE)
+        bronze.replace_partitions(merged, clear=stripes, tag=batch.tag)
 
     layouts = {
         BRONZE: Layout(_alive(versions).schema, (STRIPE,), COMMENTS[BRONZE]),
@@ -74,6 +75,7 @@ def revised_summary_job(
             entries = _entries(changes, 1).unionByName(_entries(changes.select("replaced.*"), -1))
             before = gold.read().select(entries.columns)
             gold.replace(_summary(before.unionByName(entries)), tag=batch.tag)
+            # Written last, so that a batch that was cut short finds the same changes again.
             upsert(known, changes.drop("replaced"), ["id"], STRIPE, batch)
 
     layouts = {

@@ -5,6 +5,8 @@ ever. The records seen are kept in a table instead. A replay repeats its record'
 batch is compared only with the stored days that it touches.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -27,38 +29,45 @@ JUNK_RATES = "producer_junk_rates"
 JUDGED_RECORDS = "judged_records"
 
 
-def with_broker_day(records: DataFrame) -> DataFrame:
-    return records.withColumn("broker_day", utc.date("broker_ts"))
+@dataclass(frozen=True)
+class RecordLog:
+    """A table that takes each record of a topic once, in the form that `convert` gives it.
+
+    That form must keep the partition, the offset and the broker time.
+    """
 
+    table: Table
+    convert: Callable[[DataFrame], DataFrame]
 
-def record_log_layout(records: DataFrame, comment: str) -> Layout:
-    """Layout of the table in which `append_new_records` keeps such records."""
-    return append_layout(with_broker_day(records), comment, ["broker_day"])
+    def layout(self, records: DataFrame, comment: str) -> Layout:
+        return append_layout(_with_broker_day(self.convert(records)), comment, ["broker_day"])
 
+    def add_new(self, batch: Batch) -> DataFrame:
+        """Store the batch's records that the log lacks, and return them as stored."""
+        seen = touched(self.table, _with_broker_day(batch.rows), "broker_day")
+        new = self.convert(batch.rows.distinct().join(seen, RECORD_KEY, "left_anti"))
+        return append(self.table, clustered_by(_with_broker_day(new), "broker_day"), batch).rows()
 
-def append_new_records(log: Table, batch: Batch) -> DataFrame:
-    """Store the batch's records that the log lacks, one row each, and return them as stored."""
-    records = with_broker_day(batch.rows)
-    seen = touched(log, records, "broker_day")
-    new = records.distinct().join(seen, RECORD_KEY, "left_anti")
-    return append(log, clustered_by(new, "broker_day"), batch).rows()
+
+def decode_payloads(records: DataFrame) -> DataFrame:
+    """The records with the event columns of their payloads; a malformed payload gives nulls."""
+    return decode_records(records, "payload")
 
 
 def topic_medallion_job(
     records: DataFrame, database: Database, progress: str | None = None
 ) -> StreamJob:
     """Run the three layers from a topic. Bronze keeps each record's place and raw payload."""
-    decoded = decode_records(records, "payload")
+    bronze = RecordLog(database.table(BRONZE), decode_payloads)
 
     def store(batch: Batch) -> None:
-        new = append_new_records(database.table(BRONZE), batch)
-        STANDARD_LAYERS.update(database, to_bronze(new), batch)
+        STANDARD_LAYERS.update(database, to_bronze(bronze.add_new(batch)), batch)
 
     layouts = {
-        BRONZE: record_log_layout(decoded, COMMENTS[BRONZE]),
-        **STANDARD_LAYERS.layouts(to_bronze(decoded)),
+        BRONZE: bronze.layout(records, COMMENTS[BRONZE]),
+        **STANDARD_LAYERS.layouts(to_bronze(decode_payloads(records))),
     }
-    return StreamJob("topic_medallion", decoded, database, layouts, store, progress)
+    return StreamJob("topic_medallion", records, database, layouts, store, progress)
 
 
 def junk_rate_job(
@@ -72,23 +81,29 @@ def junk_rate_job(
 
     Counts are added to the stored windows as records come, so open windows are visible at once.
     """
-    judged = decode_records(records, "payload").select(
-        *RECORD_KEY, "broker_ts", "record_key", (~is_clean()).alias("is_junk")
-    )
+    log = RecordLog(database.table(JUDGED_RECORDS), _judged)
 
     def store(batch: Batch) -> None:
         rates = database.table(JUNK_RATES)
-        new = append_new_records(database.table(JUDGED_RECORDS), batch)
-        with cached(_window_counts(new, length, slide)) as counts:
+        with cached(_window_counts(log.add_new(batch), length, slide)) as counts:
             parts = touched(rates, counts, "window_day").select(counts.columns).unionByName(counts)
             rates.replace_partitions(clustered_by(_rates(parts), "window_day"), tag=batch.tag)
 
-    rates_schema = _rates(_window_counts(judged, length, slide)).schema
+    rates_schema = _rates(_window_counts(_judged(records), length, slide)).schema
     layouts = {
-        JUDGED_RECORDS: record_log_layout(judged, "Topic records counted in the junk rates"),
+        JUDGED_RECORDS: log.layout(records, "Topic records counted in the junk rates"),
         JUNK_RATES: Layout(rates_schema, ("window_day",), "Junk per producer and sliding window"),
     }
-    return StreamJob("junk_rate", judged, database, layouts, store, progress)
+    return StreamJob("junk_rate", records, database, layouts, store, progress)
+
+
+def _with_broker_day(records: DataFrame) -> DataFrame:
+    return records.withColumn("broker_day", utc.date("broker_ts"))
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    is_junk = (~is_clean()).alias("is_junk")
+    return decode_payloads(records).select(*RECORD_KEY, "broker_ts", "record_key", is_junk)
 
 
 def _window_counts(judged: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
