@@ -20,6 +20,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather rows into few large files per table partition; a hot partition gets many tasks."""
     return rows.hint("rebalance", *columns)

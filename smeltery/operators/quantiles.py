@@ -53,7 +53,7 @@ def exact_quantiles(
     span = F.col("high") - F.col("low")
     target_keys = [*keys, "quantile", "rank"]
     while not targets.where((F.col("row_count") > sort_limit) & (span >= sort_limit)).isEmpty():
-        finer = F.floor((F.col(value) - F.col("low")) / span * _FINER_CELLS)
+        finer = F.floor((F.col(value) - F.col("low")) / (span + 1) * _FINER_CELLS)
         cells = _cells(_within(rows, targets, keys, value), target_keys, value, finer)
         targets = lookup_table(_cell_at_rank(cells, keys))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.operators.distribution import shuffle_width
 from smeltery.storage.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def with_running_sums(
     default one per shuffle partition, so a large group spans many. Each slice is summed alone and
     then raised by the slices before it.
     """
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or shuffle_width(rows)
     # Range boundaries are sampled, so the slices are fixed on storage before they are used twice.
     sliced = materialize(
         rows.repartitionByRange(slices, *keys, order).withColumn("_slice", F.spark_partition_id())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import utc
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import use_all_cores
+from smeltery.operators.distribution import shuffle_width, use_all_cores
 from smeltery.operators.layers import BRONZE, COMMENTS
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import loadable_lines
@@ -35,7 +35,7 @@ def compact_landed_files(
         file_number = F.pmod(F.xxhash64("object_key", "line_no"), F.col("file_count"))
         dealt = (
             events.join(shares, F.col("event_day").eqNullSafe(F.col("day")))
-            .repartition("event_day", file_number)
+            .repartition(shuffle_width(events), "event_day", file_number)
             .select(*EVENT_COLUMNS, "object_key", "event_day")
         )
         database.table(BRONZE).replace(dealt, comment=COMMENTS[BRONZE], partition_by=["event_day"])

@@ -1,5 +1,7 @@
 """Refreshing when a marker file waits in the landing folder of an object store."""
 
+from pyspark.sql import DataFrame
+
 from smeltery.plans.flow import Flow
 from smeltery.plans.refresh import refresh
 from smeltery.sources.landing import LandingFolder, in_landing_folder, is_loadable
@@ -30,10 +32,18 @@ def refresh_on_new_markers(
     Nothing is deleted: a stream's progress remembers the markers of each successful refresh, and
     the folder's `archive` can move them out of the way. Says whether the refresh ran.
     """
-    refreshes = []
+    has_run = False
+
+    def answer(markers: DataFrame, batch_number: int) -> None:
+        # Every batch of this run was listed before it began, so one refresh answers them all.
+        nonlocal has_run
+        if not has_run:
+            refresh(flow, database)
+            has_run = True
+
     query = (
         folder.markers()
-        .writeStream.foreachBatch(lambda *_: refreshes.append(refresh(flow, database)))
+        .writeStream.foreachBatch(answer)
         .option("checkpointLocation", progress or (database.progress_home / "markers").uri)
         .trigger(availableNow=True)
         .start()
@@ -42,4 +52,4 @@ def refresh_on_new_markers(
         query.awaitTermination()
     finally:
         query.stop()
-    return bool(refreshes)
+    return has_run

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,18 +186,29 @@ class _Run:
             return self._flow.sources[name]
         return self._writes[name].rows() if name in self._writes else self._database.read(name)
 
-    def _store(self, step: Step, rows: DataFrame) -> None:
-        self._writes[step.view.name] = self._database.table(step.view.name).replace(
+    def _store(self, step: Step, rows: DataFrame) -> Write:
+        table = self._database.table(step.view.name)
+        self._writes[table.name] = table.replace(
             rows, comment=step.view.comment, tag=self.run_id, started=self._started
         )
+        return self._writes[table.name]
 
     def _store_counting(self, step: Step, inputs: Mapping[str, DataFrame]) -> tuple[int, int]:
         count = F.count("*").alias("rows")
         read, written = {name: Observation() for name in inputs}, Observation()
         observed = {name: rows.observe(read[name], count) for name, rows in inputs.items()}
-        self._store(step, _apply(step, observed).observe(written, count))
-        return sum(seen.get["rows"] for seen in read.values()), written.get["rows"]
+        write = self._store(step, _apply(step, observed).observe(written, count))
+        rows_read = sum(_row_count(read[name], rows) for name, rows in inputs.items())
+        return rows_read, _row_count(written, write.rows())
 
 
 def _apply(step: Step, inputs: Mapping[str, DataFrame]) -> DataFrame:
     return step.view.define(lambda name: inputs[name.lower()])
+
+
+def _row_count(observation: Observation, rows: DataFrame) -> int:
+    try:
+        return observation.get["rows"]
+    except (KeyError, Py4JJavaError):
+        # Spark cuts a stage that turns out empty from the plan, and its observations with it.
+        return rows.count()

@@ -33,8 +33,8 @@ def volume_forecast(feed: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WE
     """Predict each series' rows for the hours from `cutoff` on, beside those that really came.
 
     The series are the funnel's labels and the rest. Only whole hours before `cutoff` are learned
-    from, with surges and outages replaced by the usual load. A prediction is a time-of-day factor
-    times a weekday factor times a level, which follows a straight line given two weeks of history.
+    from, with surges and outages replaced by the usual load. A prediction is a straight trend,
+    scaled by a factor for the time of day and another for the weekday.
     """
     label, start = F.col("event_type"), utc.slot(F.lit(cutoff), utc.HOUR)
     series = F.when(label.isin(*FUNNEL_LABELS), label).otherwise(SERIES[-1]).alias("series")
@@ -58,20 +58,22 @@ def volume_forecast(feed: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WE
 
 def _with_prediction(timeline: DataFrame) -> DataFrame:
     """Fit each series' `load`, which is null in the hours to predict."""
-    hour, whole = F.col("hour"), Window.partitionBy("series")
-
-    def factor(phase: Column) -> Column:
-        in_phase = F.avg("load").over(Window.partitionBy("series", phase))
-        return F.coalesce(F.try_divide(in_phase, F.avg("load").over(whole)), F.lit(1.0))
+    hour, load, fitted = F.col("hour"), F.col("load"), F.col("predicted_count")
+    series = Window.partitionBy("series")
+    # Measured between like hours of successive weeks, the slope is blind to the rhythm.
+    weekly_change = load - F.lag(load, HOURS_PER_WEEK).over(series.orderBy(hour))
+    slope = F.coalesce(F.avg("weekly_change").over(series) / HOURS_PER_WEEK, F.lit(0.0))
+    middle = F.avg(F.when(load.isNotNull(), hour)).over(series)
+    line = F.greatest(F.avg(load).over(series) + slope * (hour - middle), F.lit(0.0))
+    timeline = timeline.withColumn("weekly_change", weekly_change).withColumn("predicted_count", line)
 
     weekday = F.floor(F.pmod(hour, HOURS_PER_WEEK) / HOURS_PER_DAY)
-    level = F.try_divide("load", "season")
-    line = F.regr_intercept(level, hour).over(whole) + F.regr_slope(level, hour).over(whole) * hour
-    has_trend = F.count("load").over(whole) >= 2 * HOURS_PER_WEEK
-    expected = F.coalesce(F.when(has_trend, line), F.avg(level).over(whole)) * F.col("season")
-    return timeline.withColumn(
-        "season", factor(F.pmod(hour, HOURS_PER_DAY)) * factor(weekday)
-    ).withColumn("predicted_count", F.greatest(expected, F.lit(0.0)))
+    for phase in (F.pmod(hour, HOURS_PER_DAY), weekday):
+        alike = Window.partitionBy("series", phase)
+        explained = F.sum(F.when(load.isNotNull(), fitted)).over(alike)
+        factor = F.coalesce(F.try_divide(F.sum(load).over(alike), explained), F.lit(1.0))
+        timeline = timeline.withColumn("predicted_count", fitted * factor)
+    return timeline
 
 
 def _judged(timeline: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading landed JSON Lines files as they arrive, each file once."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -18,7 +20,7 @@ def landed_events(landing: Landing, schema: StructType = EVENT_SCHEMA) -> DataFr
 
 def consume_job(landing: Landing, database: Database, progress: str | None = None) -> StreamJob:
     """Append each landed file to bronze exactly once, across reruns and restarts."""
-    return bronze_job(landed_events(landing), database, progress)
+    return replace(bronze_job(landed_events(landing), database, progress), name="consume_files")
 
 
 def ingest_job(
@@ -33,4 +35,5 @@ def ingest_job(
     `schema` may gain fields between runs. The tables are widened, old files aren't read again, and
     their rows show null in the new columns.
     """
-    return medallion_job(landed_events(landing, schema), database, progress, upper)
+    job = medallion_job(landed_events(landing, schema), database, progress, upper)
+    return replace(job, name="ingest_files")

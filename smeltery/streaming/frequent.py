@@ -41,7 +41,7 @@ def frequent_types_job(
     ).where(F.col("estimated_count") >= F.col("total_rows") * threshold)
 
     def store(batch: Batch) -> None:
-        database.table(FREQUENT_TYPES).replace(batch.rows)
+        database.table(FREQUENT_TYPES).replace(batch.rows, tag=batch.attempt_tag())
 
     layouts = {FREQUENT_TYPES: Layout(frequent.schema, comment="Dominant event types")}
     return StreamJob("frequent_types", frequent, database, layouts, store, progress, "complete")

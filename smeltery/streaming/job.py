@@ -1,8 +1,10 @@
 """Running a stream into tables, with saved progress that belongs to those tables."""
 
 import hashlib
+import re
+import uuid
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -14,6 +16,7 @@ from smeltery.storage.catalog import Layout
 from smeltery.storage.files import Location
 
 _WATCH_SECONDS = 5
+_BATCH_TAG = re.compile(r"(?P<job>\w+)-[0-9a-f]{16}-\d+")
 
 
 @dataclass(frozen=True)
@@ -24,8 +27,12 @@ class Batch:
     number: int
     tag: str
 
+    def attempt_tag(self) -> str:
+        """A tag for a write that must be made again each time the batch is offered."""
+        return f"{self.tag}-{uuid.uuid4().hex[:8]}"
 
-class ProgressError(RuntimeError):
+
+class ProgressError(ValueError):
     """A job's tables and its saved progress don't belong together."""
 
 
@@ -42,6 +49,7 @@ class StreamJob:
 
     Progress is kept under `progress`, by default in the database's storage, in a folder named
     after the tables' first writes. Dropping the tables therefore discards the progress as well.
+    A table that another streaming job has written to is refused, unless `partners` names that job.
     """
 
     name: str
@@ -51,6 +59,7 @@ class StreamJob:
     store: Callable[[Batch], None]
     progress: str | None = None
     output_mode: str = "append"
+    partners: Collection[str] = ()
 
     def run(self) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -96,8 +105,11 @@ class StreamJob:
         stream_id = f"{self.name}-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
         progress = self.progress or self.database.progress_home.uri
         checkpoint = Location(self.database.spark, progress) / stream_id
-        has_run = any(w.tag.startswith(f"{self.name}-") for writes in histories for w in writes)
-        if has_run and not checkpoint.exists():
+        tags = [_BATCH_TAG.match(write.tag) for writes in histories for write in writes]
+        writers = {tag["job"] for tag in tags if tag}
+        if strangers := sorted(writers - {self.name, *self.partners}):
+            raise ProgressError(f"the tables of {self.name} belong to {', '.join(strangers)}")
+        if self.name in writers and not checkpoint.exists():
             raise ProgressError(
                 f"{self.name} has written to its tables, but {checkpoint.uri} holds no progress "
                 "for them; give the progress location used before, or reset the job"

@@ -87,8 +87,8 @@ def summary_job(events: DataFrame, database: Database, progress: str | None = No
     gold = summarize(clean(events))
 
     def store(batch: Batch) -> None:
-        # Untagged: the rows are all of gold, and Spark saves its state only when they are read.
-        database.table(GOLD).replace(batch.rows)
+        # Never skipped: the rows are all of gold, and Spark saves its state only if they are read.
+        database.table(GOLD).replace(batch.rows, tag=batch.attempt_tag())
 
     layouts = {GOLD: Layout(gold.schema, comment=COMMENTS[GOLD])}
     return StreamJob("summary", gold, database, layouts, store, progress, output_mode="complete")

@@ -17,6 +17,7 @@ from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.sinks import append, append_layout
 from smeltery.streaming.topic import RecordLog, decode_payloads
 
+SOURCES = ("feed", "topic", "file")
 LOADED_RECORDS = "loaded_topic_records"
 
 
@@ -44,7 +45,7 @@ def topic_source_job(
         LOADED_RECORDS: log.layout(records, "Topic records loaded into bronze"),
         BRONZE: _bronze_layout(_marked(decode_payloads(records), "topic", "broker_ts")),
     }
-    return StreamJob("topic_source", records, database, layouts, store, progress)
+    return StreamJob("topic", records, database, layouts, store, progress, partners=SOURCES)
 
 
 def _append_job(
@@ -54,7 +55,7 @@ def _append_job(
         append(database.table(BRONZE), batch.rows, batch)
 
     layouts = {BRONZE: _bronze_layout(events)}
-    return StreamJob(f"{source}_source", events, database, layouts, store, progress)
+    return StreamJob(source, events, database, layouts, store, progress, partners=SOURCES)
 
 
 def _marked(events: DataFrame, source: str, arrival: str) -> DataFrame:
