@@ -58,7 +58,8 @@ def exact_quantiles(
         targets = lookup_table(_cell_at_rank(cells, keys))
 
     values = _cells(_within(rows, targets, keys, value), target_keys, value, F.col(value))
-    columns = [F.max(F.when(F.col("quantile") == name, F.col("low"))).alias(name) for name in shares]
+    quantile, found = F.col("quantile"), F.col("low")
+    columns = [F.max(F.when(quantile == name, found)).alias(name) for name in shares]
     return _cell_at_rank(values, keys).groupBy(*keys).agg(*columns)
 
 

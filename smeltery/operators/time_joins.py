@@ -1,6 +1,5 @@
 """Joins on time that never pair each row with every candidate."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,19 +16,20 @@ def with_least_upcoming(
 ) -> DataFrame:
     """Add to each row the least `value` among the schedule's entries at or after its `time`.
 
-    Null if there is no such entry. The schedule is a timeline, such as a job's runs, that grows
-    with the calendar rather than with the data. It is turned into intervals with one answer each,
-    none crossing a clock hour, so a row finds its single interval by an equi-join on the hour.
+    Null if there is no such entry. The schedule, such as a job's runs, is turned into intervals
+    with one answer each. None crosses a clock hour, so a row finds its single interval by an
+    equi-join on the hour.
     """
     rows = rows.withColumn("_hour", utc.slot(time, utc.HOUR))
-    hour_end = utc.shift(utc.slot_start(F.col("_hour") + 1, utc.HOUR), -_TICK)
-    ends = schedule.select(F.col(schedule_time).alias("_until"), value).unionByName(
-        rows.select("_hour").distinct().select(hour_end.alias("_until")), allowMissingColumns=True
+    entries = schedule.select(
+        utc.slot(schedule_time, utc.HOUR).alias("_hour"),
+        F.col(schedule_time).alias("_until"),
+        value,
     )
-    backwards = Window.orderBy(F.desc("_until"))
+    backwards = Window.partitionBy("_hour").orderBy(F.desc("_until"))
     intervals = lookup_table(
-        ends.where(F.col("_until").isNotNull()).select(
-            utc.slot("_until", utc.HOUR).alias("_interval_hour"),
+        entries.unionByName(_hour_ends(entries, rows, value)).select(
+            F.col("_hour").alias("_interval_hour"),
             F.lead("_until").over(backwards).alias("_after"),
             "_until",
             F.min(value).over(backwards).alias(value),
@@ -43,6 +43,19 @@ def with_least_upcoming(
     return rows.join(intervals, inside, "left").drop("_hour", "_interval_hour", "_after", "_until")
 
 
+def _hour_ends(entries: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """For each hour in use, a last entry that holds the least value of all later hours."""
+    hours = entries.unionByName(rows.select("_hour"), allowMissingColumns=True)
+    # One row per clock hour, so this window grows with the calendar and not with the data.
+    later = Window.orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hour_end = utc.shift(utc.slot_start(F.col("_hour") + 1, utc.HOUR), -_TICK)
+    return (
+        hours.groupBy("_hour")
+        .agg(F.min(value).alias(value))
+        .select("_hour", hour_end.alias("_until"), F.min(value).over(later).alias(value))
+    )
+
+
 def count_nearby(
     probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
 ) -> DataFrame:
@@ -76,8 +89,8 @@ def count_nearby(
 
 def _with_minute(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Nulls go here, for all branches of the plan alike, so that those can share their shuffles."""
-    timed = rows.withColumn("_minute", utc.slot(time, utc.MINUTE))
-    return timed.where(F.col(key).isNotNull() & F.col(time).isNotNull() & F.col("_minute").isNotNull())
+    is_complete = F.isnotnull(key) & F.isnotnull(time) & F.isnotnull("_minute")
+    return rows.withColumn("_minute", utc.slot(time, utc.MINUTE)).where(is_complete)
 
 
 def _with_probed_key(points: DataFrame, probes: DataFrame, key: str) -> DataFrame:

@@ -62,5 +62,5 @@ def synthetic_rebuild(
     database: str = DEFAULT_DATABASE,
     storage_root: str | None = None,
 ) -> Database:
-    """The daily job on newly generated events; storing bronze fixes their amounts for all layers."""
+    """The daily job on newly generated events; all layers see the amounts stored in bronze."""
     return daily_rebuild(synthetic_events(spark, row_count, run_time), database, storage_root)

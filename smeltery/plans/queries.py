@@ -41,6 +41,8 @@ from smeltery.sources.replay import DEFAULT_CUTOFF, arrived_between
 from smeltery.storage import Database
 from smeltery.storage.scratch import scratch_database
 
+_OVERLAPPING_JOBS = ("hourly", "gated", "on_file")
+
 
 def scratch_layers(source: DataFrame) -> Database:
     """A scratch database in which the daily job has built the three layers from a source."""
@@ -139,7 +141,7 @@ def summary_add_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per view, the inputs and columns that the dry run found, and the rows that were then stored."""
+    """Per view, the inputs and columns that the dry run found, and the rows then stored."""
     database, flow = scratch_database(spark), medallion_flow(FEED.read(spark, data_dir))
     steps = dry_run(flow, database)
     refresh(flow, database)
@@ -220,13 +222,9 @@ def overlapping_refreshes(
     feed = FEED.read(spark, data_dir)
     database = scratch_layers(arrived_between(feed, end=cutoff))
     before, seen = layer_sizes(database).collect(), []
+    flow, job = medallion_flow(feed), inheritable_thread_target(spark)(refresh)
     with ThreadPoolExecutor() as pool:
-        runs = [
-            pool.submit(
-                inheritable_thread_target(spark)(refresh), medallion_flow(feed), database, run_id=job
-            )
-            for job in ("hourly", "gated", "on_file")
-        ]
+        runs = [pool.submit(job, flow, database, run_id=name) for name in _OVERLAPPING_JOBS]
         while not all(run.done() for run in runs):
             seen += layer_sizes(database).collect()
     for run in runs:

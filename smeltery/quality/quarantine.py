@@ -56,7 +56,8 @@ def publish_sound_loads(
     loads = loaded.groupBy("hour_start").agg(
         F.count("*").alias("row_count"), F.count_if(~is_clean()).alias("junk_rows")
     )
-    is_held = F.col("junk_rows") * junk_limit.denominator > F.col("row_count") * junk_limit.numerator
+    junk, rows = F.col("junk_rows"), F.col("row_count")
+    is_held = junk * junk_limit.denominator > rows * junk_limit.numerator
     verdicts = database.table(LOAD_VERDICTS).replace(
         loads.withColumn("status", F.when(is_held, "held").otherwise("published")),
         comment="Whether each hourly load was published",

@@ -1,9 +1,11 @@
 WITH feed AS (
-    SELECT id, min(arrived_ts) AS seen, list_sort(list(DISTINCT (event_type, amount, event_ts))) AS v
+    SELECT id, min(arrived_ts) AS seen,
+           list_sort(list(DISTINCT (event_type, amount, event_ts))) AS v
     FROM event_feed WHERE id IS NOT NULL GROUP BY id
 ),
 topic AS (
-    SELECT id, min(broker_ts) AS seen, list_sort(list(DISTINCT (event_type, amount, event_ts))) AS v
+    SELECT id, min(broker_ts) AS seen,
+           list_sort(list(DISTINCT (event_type, amount, event_ts))) AS v
     FROM (${topic_events}) WHERE id IS NOT NULL GROUP BY id
 )
 SELECT CAST(timezone('UTC', least(feed.seen, topic.seen)) AS DATE) AS first_day,

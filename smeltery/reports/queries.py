@@ -38,7 +38,9 @@ def summary_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_history(REVISIONS.read(spark, data_dir))
 
 
-def amount_drift(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def amount_drift(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """How far each label's amounts from `cutoff` on are distributed from its earlier ones."""
     return amounts.distribution_drift(FEED.read(spark, data_dir), cutoff)
 

@@ -92,7 +92,8 @@ def revenue_to_date(events: DataFrame) -> DataFrame:
 
 
 def _dated(events: DataFrame) -> DataFrame:
-    return keep_present(measurable(events), "event_ts").withColumn("event_day", utc.date("event_ts"))
+    dated = keep_present(measurable(events), "event_ts")
+    return dated.withColumn("event_day", utc.date("event_ts"))
 
 
 def _daily_subtotals(events: DataFrame) -> DataFrame:

@@ -61,9 +61,9 @@ def _histogram(amounts: DataFrame, edges: list[float]) -> DataFrame:
 def _finer_edges(divisible: list[Row]) -> list[float]:
     """Edges that split the bins with the most spread; a bin's greatest amount is always one."""
     widest = sorted(divisible, key=lambda row: row.spread)[-_BINS_SPLIT_PER_PASS:]
-    edges = []
+    edges, pieces = [], _NEW_BINS_PER_PASS // len(widest)
     for row in widest:
-        sizes = np.linspace(np.log1p(row.low), np.log1p(row.high), _NEW_BINS_PER_PASS // len(widest))
+        sizes = np.linspace(np.log1p(row.low), np.log1p(row.high), pieces + 1)
         edges += [*np.expm1(sizes[1:-1]).clip(row.low, row.high).tolist(), row.high]
     return edges
 

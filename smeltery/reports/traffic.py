@@ -17,14 +17,14 @@ HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
 
 def volume_anomalies(feed: DataFrame) -> DataFrame:
-    """Judge every hour from the first arrival to the last, empty ones too, against its usual load.
+    """Compare every hour from the first arrival to the last, empty ones too, with its usual load.
 
     The usual load is the median of the hours with the same weekday and time of day. An hour is
     `high` above twice that, `low` below half of it, and otherwise `normal`.
     """
     counts = feed.groupBy(_arrival_hour()).agg(F.count("*").alias("row_count"))
     hours = _hours(counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")))
-    return _judged(_filled(hours, counts)).select(
+    return _with_verdict(_filled(hours, counts)).select(
         _hour_start(), "row_count", "usual_count", "verdict"
     )
 
@@ -50,7 +50,7 @@ def volume_forecast(feed: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WE
     )
     calm = F.when(F.col("verdict") == "normal", F.col("row_count")).otherwise(F.col("usual_count"))
     return (
-        _with_prediction(_judged(past, "series").withColumn("load", F.when(is_past, calm)))
+        _with_prediction(_with_verdict(past, "series").withColumn("load", F.when(is_past, calm)))
         .where(~is_past)
         .select("series", _hour_start(), "actual_count", "predicted_count")
     )
@@ -65,7 +65,8 @@ def _with_prediction(timeline: DataFrame) -> DataFrame:
     slope = F.coalesce(F.avg("weekly_change").over(series) / HOURS_PER_WEEK, F.lit(0.0))
     middle = F.avg(F.when(load.isNotNull(), hour)).over(series)
     line = F.greatest(F.avg(load).over(series) + slope * (hour - middle), F.lit(0.0))
-    timeline = timeline.withColumn("weekly_change", weekly_change).withColumn("predicted_count", line)
+    timeline = timeline.withColumn("weekly_change", weekly_change)
+    timeline = timeline.withColumn("predicted_count", line)
 
     weekday = F.floor(F.pmod(hour, HOURS_PER_WEEK) / HOURS_PER_DAY)
     for phase in (F.pmod(hour, HOURS_PER_DAY), weekday):
@@ -76,7 +77,7 @@ def _with_prediction(timeline: DataFrame) -> DataFrame:
     return timeline
 
 
-def _judged(timeline: DataFrame, *keys: str) -> DataFrame:
+def _with_verdict(timeline: DataFrame, *keys: str) -> DataFrame:
     same_hour_of_week = Window.partitionBy(*keys, F.pmod("hour", HOURS_PER_WEEK))
     count, usual = F.col("row_count"), F.col("usual_count")
     verdict = F.when(count > usual * 2, "high").when(count < usual / 2, "low").otherwise("normal")

@@ -150,7 +150,9 @@ class Table:
     def create(self, layout: Layout) -> None:
         """Create the table without rows, unless it is there already with this partitioning."""
         if not self.exists():
-            write = self._new_write(Scope.WHOLE, _CREATED)
+            # Ranked first, so that it can't bury the rows of a job that created the table as well.
+            dropped = [write.started for write in self._all_writes() if write.scope is Scope.DROP]
+            write = self._new_write(Scope.WHOLE, _CREATED, max(dropped, default=0) + 1)
             write.folder.make_folder()
             write.receipt.write_text(layout.to_json())
             self.publish()

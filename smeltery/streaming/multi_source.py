@@ -36,7 +36,7 @@ def topic_source_job(
     records: DataFrame, database: Database, progress: str | None = None
 ) -> StreamJob:
     """Append each topic record once, however often it is replayed, as source `topic`."""
-    log = RecordLog(database.table(LOADED_RECORDS), lambda new: decode_payloads(new).drop("payload"))
+    log = RecordLog(database.table(LOADED_RECORDS), decode_payloads)
 
     def store(batch: Batch) -> None:
         append(database.table(BRONZE), _marked(log.add_new(batch), "topic", "broker_ts"), batch)

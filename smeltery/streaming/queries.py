@@ -63,8 +63,9 @@ def consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_files_once(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Bronze after a load, a restart with nothing new and a second load: each line is there once."""
-    files, database = Replay(LANDED_FILES.read(spark, data_dir), "landed_ts"), scratch_database(spark)
+    """Bronze after a load, a restart with nothing new and a second load: each line once."""
+    files = Replay(LANDED_FILES.read(spark, data_dir), "landed_ts")
+    database = scratch_database(spark)
     _play([files], [consume_job(PackedLanding(files.stream()), database)], [cutoff, cutoff, None])
     return to_bronze(database.read(BRONZE))
 
@@ -72,8 +73,9 @@ def consume_files_once(
 def bronze_schema_widening(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Gold by label and channel, where `channel` joined the schema for the files from `cutoff` on."""
-    files, database = Replay(LANDED_FILES.read(spark, data_dir), "landed_ts"), scratch_database(spark)
+    """Gold by label and `channel`, a field that joined the schema at `cutoff`."""
+    files = Replay(LANDED_FILES.read(spark, data_dir), "landed_ts")
+    database = scratch_database(spark)
     landing = PackedLanding(files.stream())
     _play([files], [ingest_job(landing, database)], [cutoff])
     wider = StructType([*EVENT_SCHEMA, StructField("channel", StringType())])
@@ -164,7 +166,8 @@ def stream_topic_feed_match(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Per topic record with an id, the feed rows of that id within an hour of it."""
-    topic, feed = Replay(TOPIC.read(spark, data_dir), "broker_ts"), Replay(FEED.read(spark, data_dir))
+    topic = Replay(TOPIC.read(spark, data_dir), "broker_ts")
+    feed = Replay(FEED.read(spark, data_dir))
     database = scratch_database(spark)
     _play([topic, feed], [matching_job(topic.stream(), feed.stream(), database)], [cutoff, None])
     return database.read(MATCHES).drop("seen_ts", "seen_day")

@@ -30,8 +30,8 @@ def append(table: Table, rows: DataFrame, batch: Batch) -> Write:
 
 def touched(table: Table, rows: DataFrame, column: str) -> DataFrame:
     """The table's rows in the partitions that `rows` fall in; no other partition is read."""
-    stored = table.read()
-    return stored if table.is_new() else in_partitions(stored, column, partition_values(rows, column))
+    values = [] if table.is_new() else partition_values(rows, column)
+    return in_partitions(table.read(), column, values)
 
 
 def upsert(

@@ -1,7 +1,8 @@
 WITH pauses AS (
     SELECT event_type, arrived_ts,
            epoch_us(arrived_ts)
-               - epoch_us(lag(arrived_ts) OVER (PARTITION BY event_type ORDER BY arrived_ts)) AS pause
+               - epoch_us(lag(arrived_ts) OVER (PARTITION BY event_type ORDER BY arrived_ts))
+               AS pause
     FROM event_feed
     WHERE event_type IS NOT NULL
 ),

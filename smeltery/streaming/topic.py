@@ -26,7 +26,7 @@ from smeltery.streaming.sinks import append, append_layout, touched
 
 RECORD_KEY = ["partition_id", "record_offset"]
 JUNK_RATES = "producer_junk_rates"
-JUDGED_RECORDS = "judged_records"
+COUNTED_RECORDS = "counted_records"
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def junk_rate_job(
 
     Counts are added to the stored windows as records come, so open windows are visible at once.
     """
-    log = RecordLog(database.table(JUDGED_RECORDS), _judged)
+    log = RecordLog(database.table(COUNTED_RECORDS), _flagged)
 
     def store(batch: Batch) -> None:
         rates = database.table(JUNK_RATES)
@@ -89,9 +89,9 @@ def junk_rate_job(
             parts = touched(rates, counts, "window_day").select(counts.columns).unionByName(counts)
             rates.replace_partitions(clustered_by(_rates(parts), "window_day"), tag=batch.tag)
 
-    rates_schema = _rates(_window_counts(_judged(records), length, slide)).schema
+    rates_schema = _rates(_window_counts(_flagged(records), length, slide)).schema
     layouts = {
-        JUDGED_RECORDS: log.layout(records, "Topic records counted in the junk rates"),
+        COUNTED_RECORDS: log.layout(records, "Topic records counted in the junk rates"),
         JUNK_RATES: Layout(rates_schema, ("window_day",), "Junk per producer and sliding window"),
     }
     return StreamJob("junk_rate", records, database, layouts, store, progress)
@@ -101,15 +101,15 @@ def _with_broker_day(records: DataFrame) -> DataFrame:
     return records.withColumn("broker_day", utc.date("broker_ts"))
 
 
-def _judged(records: DataFrame) -> DataFrame:
+def _flagged(records: DataFrame) -> DataFrame:
     is_junk = (~is_clean()).alias("is_junk")
     return decode_payloads(records).select(*RECORD_KEY, "broker_ts", "record_key", is_junk)
 
 
-def _window_counts(judged: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+def _window_counts(flagged: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     window = F.window("broker_ts", utc.interval(length), utc.interval(slide))
     return (
-        judged.groupBy(window["start"].alias("window_start"), "record_key")
+        flagged.groupBy(window["start"].alias("window_start"), "record_key")
         .agg(F.count("*").alias("record_count"), F.count_if("is_junk").alias("junk_count"))
         .withColumn("window_day", utc.date("window_start"))
     )

@@ -25,7 +25,7 @@ IDS = [0, 0, 0, 0, 1, 2, 3, 5, 63, 64, 65, 130, -1, -70, 2**22 - 1, 2**22, 2**44
 LABELS = ["view"] * 5 + ["click", "purchase", "View", " view\t", "", " ", "null", "é", "é"]
 LABELS += ["É", "a'\"/\n", "～", "\U0001f600", "rare", None, None]
 FINITE_AMOUNTS = [1.0, 1.0, 2.5, 10.0, 0.005, 0.004, 1.005, 33.33, 5000.0, 0.0, -3.0, None]
-BROKEN_LINES = ["", " \t", "{}", "null", "7", '"text"', "[{}]", '{"id":1', "WARN disk", '{"id":1} x']
+BROKEN_LINES = ["", " \t", "{}", "null", "7", '"text"', "[{}]", '{"id":1', "WARN", '{"id":1} x']
 BROKEN_LINES += [
     '{"id":"7","event_type":"view","amount":2}',
     '{"id":7.5,"event_type":5,"amount":2}',
@@ -102,7 +102,8 @@ class _Draw(random.Random):
         started = self.arrival() - timedelta(hours=2)
         finished = self.choice([None, *(started + timedelta(minutes=m) for m in (0, 30, 30, 150))])
         outcome = self.choice(["success"] * 4 + ["failed", None])
-        return number, self.choice(["hourly", "on_file"] * 3 + ["Hourly"]), started, finished, outcome
+        job_name = self.choice(["hourly", "on_file"] * 3 + ["Hourly"])
+        return number, job_name, started, finished, outcome
 
     def line(self) -> str:
         if self.random() < 0.3:

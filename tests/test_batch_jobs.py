@@ -84,7 +84,8 @@ def test_loose_markers_are_answered_once(spark, database, small_flow, tmp_path):
 
 
 def test_a_load_rewrites_only_its_days_and_only_once(spark, database):
-    first = feed(spark, event(), event(1, "click"), event(event_ts=at(days=1)), event(event_ts=None))
+    other_days = [event(event_ts=at(days=1)), event(event_ts=None)]
+    first = feed(spark, event(), event(1, "click"), *other_days)
     second = feed(spark, event(amount=0.005), event(amount=-1.0, event_ts=at(days=1)))
     add_load(first, "first", database)
     before = set(database.read(DAILY_SUMMARY).inputFiles())
@@ -115,7 +116,10 @@ def test_compaction_gives_a_busy_day_several_files_and_a_quiet_day_one(spark, da
 
 def test_a_new_revision_with_the_same_values_is_no_change(spark, database):
     def revisions(*versions):
-        rows = [(n, id, "view", amount, None, gone, START, START) for n, id, amount, gone in versions]
+        rows = [
+            (number, id, "view", amount, None, is_deleted, START, START)
+            for number, id, amount, is_deleted in versions
+        ]
         return frame(spark, REVISIONS.schema, rows)
 
     old = [(1, 1, NAN, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 4, 1.0, True)]

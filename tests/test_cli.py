@@ -59,5 +59,6 @@ def test_every_stream_can_be_started(run, database, empty_dir, job):
 
 
 def test_a_query_saves_its_result(spark, run, sample_dir, tmp_path):
-    assert run("query", "medallion_refresh", "--data", sample_dir, "--output", tmp_path / "out") == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+    output = tmp_path / "result"
+    assert run("query", "medallion_refresh", "--data", sample_dir, "--output", output) == 0
+    assert spark.read.parquet(str(output)).count() == 5

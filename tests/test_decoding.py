@@ -17,7 +17,7 @@ NAMES = ['"id"', '"event_type"', '"amount"', '"Id"', '"\\u0069d"', '"end"', '""'
 VALUES = ["1", "-0", "1.0", "1e2", "-2.5", "1e400", "9223372036854775807", "9223372036854775808"]
 VALUES += ['"1"', '"s"', '""', '"{}"', '"null"', '"NaN"', '"a\\\\"', '"\\"\\n\\ud83d\\ude00$1"']
 VALUES += ["null", "true", "false", "[]", '[1,"x"]', "{}", '{"id":1,"id":2}']
-DAMAGE = ["", " ", "\t", "x", ",", '"', "\\", "}", "]", "{}", ",{}", "'", "NaN", ',{"end":""}]}', "0"]
+DAMAGE = [*" \t,'\"\\}]0x", "", "{}", ",{}", "NaN", ',{"end":""}]}']
 KINDS = {type(None): "null", str: "string", dict: "object", list: "array", bool: "boolean"}
 
 
@@ -113,5 +113,6 @@ def test_other_schemas_can_be_declared(spark):
 
 
 def test_only_line_feeds_end_lines_and_blank_lines_are_numbered(spark):
-    files = frame(spark, LANDED_FILES.schema, [("incoming/a.json", START, "a\rb\r\r\n \t\r\n\nc\r")])
+    body = "a\rb\r\r\n \t\r\n\nc\r"
+    files = frame(spark, LANDED_FILES.schema, [("incoming/a.json", START, body)])
     assert tuples(loadable_lines(files), "line_no", "line") == [(1, "a\rb\r"), (4, "c\r")]

@@ -26,7 +26,8 @@ def test_half_cents_round_up_under_any_partitioning(spark, tasks):
     amounts = frame(spark, "g INT, amount DOUBLE", rows).repartition(tasks)
     totals = amounts.groupBy("g").agg(money.rounded(money.sum_micros()).alias("total"))
     assert by_key(totals, "g", "total") == {
-        group: float(total.quantize(Decimal("0.01"), ROUND_HALF_UP)) for group, total in exact.items()
+        group: float(total.quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for group, total in exact.items()
     }
 
 
@@ -34,7 +35,8 @@ def test_money_keeps_tiny_huge_and_non_finite_amounts(spark):
     amounts = [1e-30, 0.1234567891, 1e18, INFINITY, NAN]
     rows = frame(spark, "amount DOUBLE", [(amount,) for amount in amounts])
     restored = tuples(rows.select(money.unrounded(money.to_micros(F.col("amount")))))
-    assert [amount for (amount,) in restored] == pytest.approx(amounts, rel=1e-15, abs=0, nan_ok=True)
+    unchanged = pytest.approx(amounts, rel=1e-15, abs=0, nan_ok=True)
+    assert [amount for (amount,) in restored] == unchanged
 
 
 def test_utc_hours_and_dates_round_down_also_before_1970(spark):
@@ -100,7 +102,8 @@ def test_drawn_events_are_uniform_in_cents_and_a_second_apart(spark, sample_dir)
 
 
 def test_each_run_draws_new_amounts(spark):
-    assert tuples(synthetic_events(spark, 50), "amount") != tuples(synthetic_events(spark, 50), "amount")
+    first, second = (tuples(synthetic_events(spark, 50), "amount") for _ in range(2))
+    assert first != second
 
 
 def test_times_count_back_from_now_by_default(spark):

@@ -164,7 +164,10 @@ def test_nearby_points_are_counted_to_the_microsecond(spark, minutes):
         "t",
         reach,
     )
-    near = {n: [t for k, t in points if k == key and abs(t - time) <= reach] for n, key, time in probes}
+    near = {
+        number: [t for k, t in points if k == key and abs(t - time) <= reach]
+        for number, key, time in probes
+    }
     assert by_key(found, "n", "nearby_count", "nearby_first") == {
         number: (len(times), min(times, default=None)) for number, times in near.items()
     }

@@ -46,7 +46,7 @@ def test_deliveries_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
 
 
 def test_top_places_are_cut_in_each_task(spark, sample_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_types_by_day(spark, sample_dir)))
+    assert "row_number(), 10, Partial" in plan_of(reports.top_types_by_day(spark, sample_dir))
 
 
 def test_the_rollup_multiplies_subtotals_not_events(spark, sample_dir, plan_of):
@@ -63,7 +63,7 @@ def test_joins_on_time_are_equi_joins(spark, sample_dir, plan_of, query):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, plan_of, monkeypatch, limit, join):
+def test_only_a_small_lookup_table_is_broadcast(spark, plan_of, monkeypatch, limit, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", limit)

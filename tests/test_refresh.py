@@ -119,10 +119,9 @@ def test_views_are_checked_against_new_definitions_not_stored_tables(spark, data
     ],
 )
 def test_bad_requests_are_refused_before_any_write(spark, database, options, message):
+    place = {"database": database.name, "storage_root": database.root.uri}
     with pytest.raises(ValueError, match=message):
-        run_flow(
-            spark, flow_of(spark, 1), database=database.name, storage_root=database.root.uri, **options
-        )
+        run_flow(spark, flow_of(spark, 1), **place, **options)
     assert not database.root.exists()
 
 
@@ -215,7 +214,8 @@ def test_the_daily_tasks_can_run_and_be_retried_alone(spark, database):
     for done, task in enumerate(DAILY_TASKS):
         for _ in range(2):
             daily_rebuild(source, database.name, database.root.uri, [task])
-        assert {found.name for found in spark.catalog.listTables(database.name)} == set(LAYERS[:done])
+        stored = {found.name for found in spark.catalog.listTables(database.name)}
+        assert stored == set(LAYERS[:done])
     assert covered(database) == (2, 1, 1)
 
 

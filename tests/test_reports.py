@@ -49,7 +49,8 @@ def test_distinct_ids_are_estimated_closely(spark, request, data):
     days, so_far = defaultdict(list), set()
     for id, arrived in tuples(FEED.read(spark, data_dir), "id", "arrived_ts"):
         days[arrived.date()].append(id)
-    for day, rows, day_ids, to_date in sorted(tuples(queries.approx_distinct_events(spark, data_dir))):
+    estimates = tuples(queries.approx_distinct_events(spark, data_dir))
+    for day, rows, day_ids, to_date in sorted(estimates):
         assert rows == len(days[day])
         today = set(days.pop(day)) - {None}
         so_far |= today
@@ -61,8 +62,8 @@ def test_day_sketches_are_replaced_and_answer_ranges(spark, database):
     def day(number, *ids):
         return [event(id, arrived_ts=at(days=number)) for id in ids]
 
-    distinct_ids.store_daily_sketches(feed(spark, *day(0, None), *day(1, 1, 2), *day(2, 9)), database)
-    distinct_ids.store_daily_sketches(feed(spark, *day(2, 2, 3, 3)), database)
+    for load in (day(0, None) + day(1, 1, 2) + day(2, 9), day(2, 2, 3, 3)):
+        distinct_ids.store_daily_sketches(feed(spark, *load), database)
     figures = sorted(tuples(distinct_ids.distinct_ids_by_day(database)))
     assert [row[1:] for row in figures] == [(1, 0, 0), (2, 2, 2), (3, 2, 3)]
     for first, last, expected in [(1, 2, (5, 3)), (7, 8, (0, 0))]:
@@ -77,7 +78,7 @@ def spread(amounts):
 def least_spread(amounts, tier_count):
     """By trying every way to cut the distinct amounts."""
     starts = [amounts.index(amount) for amount in sorted(set(amounts))]
-    cost = {cut: spread(amounts[cut[0] : cut[1]]) for cut in combinations([*starts, len(amounts)], 2)}
+    cost = {(a, b): spread(amounts[a:b]) for a, b in combinations([*starts, len(amounts)], 2)}
     return min(
         sum(cost[tier] for tier in pairwise([0, *cuts, len(amounts)]))
         for cuts in combinations(starts[1:], tier_count - 1)
@@ -88,7 +89,7 @@ _draw = random.Random(23)
 TIER_CASES = {
     "one amount": [7.0] * 3,
     "fewer amounts than tiers": [1.0, 1.0, math.nextafter(1.0, 2), 1e300],
-    "skewed": [a for _ in range(22) for a in [_draw.lognormvariate(3, 2)] * _draw.choice([1, 1, 40])],
+    "skewed": sum(([_draw.lognormvariate(3, 2)] * _draw.choice([1, 1, 40]) for _ in range(22)), []),
     "a tight cluster": [1e-9, 1e12, 1e200, *[50 + _draw.random() / 1e6 for _ in range(20)]],
 }
 
@@ -116,8 +117,9 @@ def test_trimming_is_exact_for_extreme_and_nearly_equal_amounts(spark):
         "close together": [1e9 + step / 100 for step in range(30)] + [1e9 + 5, 1e15],
         "low outlier": [100.0] * 20 + [101.0] * 15 + [0.01],
     }
-    events = feed(spark, *[event(1, label, a) for label, amounts in groups.items() for a in amounts])
-    found = by_key(trim_outliers(events), "event_type", "kept_count", "rounds", "kept_mean", "kept_max")
+    events = [event(1, label, amount) for label in groups for amount in groups[label]]
+    trimmed = trim_outliers(feed(spark, *events))
+    found = by_key(trimmed, "event_type", "kept_count", "rounds", "kept_mean", "kept_max")
     for label, kept in groups.items():
         passes = 0
         while passes < 10 and len(set(kept)) > 1:
@@ -147,9 +149,10 @@ def test_the_forecast_beats_a_flat_guess_on_the_held_out_week(spark, sample_dir)
 
 def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     events = FEED.read(spark, awkward_dir)
+    history = arrived_between(events, end=DEFAULT_CUTOFF)
     assert_same_rows(
         volume_forecast(events, DEFAULT_CUTOFF).drop("actual_count"),
-        volume_forecast(arrived_between(events, end=DEFAULT_CUTOFF), DEFAULT_CUTOFF).drop("actual_count"),
+        volume_forecast(history, DEFAULT_CUTOFF).drop("actual_count"),
     )
 
 

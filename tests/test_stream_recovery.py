@@ -57,7 +57,9 @@ CASES = [
 
 def split(rows, in_order):
     """Waves of random rows, so that repeats and neighbours in time fall in different waves."""
-    rows = sorted(rows, key=lambda row: row[-1]) if in_order else random.Random(2).sample(rows, len(rows))
+    rows = random.Random(2).sample(rows, len(rows))
+    if in_order:
+        rows.sort(key=lambda row: row[-1])
     return [rows[len(rows) * n // WAVES : len(rows) * (n + 1) // WAVES] for n in range(WAVES)]
 
 
@@ -85,7 +87,9 @@ def run_with_crashes(job, monkeypatch):
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.build.__name__)
-def test_waves_and_crashes_change_nothing(spark, database, awkward_dir, tmp_path, monkeypatch, case):
+def test_waves_and_crashes_change_nothing(
+    spark, database, awkward_dir, tmp_path, monkeypatch, case
+):
     tables, in_order = awkward_tables(), case.build is hourly_summary_job
     for dataset in case.datasets:
         (tmp_path / f"{dataset.name}.parquet").mkdir()

@@ -20,7 +20,12 @@ from smeltery.sources.landing import LandingFolder
 from smeltery.sources.replay import Replay
 from smeltery.streaming.files import consume_job, ingest_job
 from smeltery.streaming.frequent import FREQUENT_TYPES, frequent_types_job
-from smeltery.streaming.hourly import HOURLY_SUMMARY, LATE_EVENTS, hourly_summary_job, late_events_job
+from smeltery.streaming.hourly import (
+    HOURLY_SUMMARY,
+    LATE_EVENTS,
+    hourly_summary_job,
+    late_events_job,
+)
 from smeltery.streaming.job import OutOfOrderError, ProgressError, run_together
 from smeltery.streaming.layers import UpperLayers, bronze_job, medallion_job
 from smeltery.streaming.multi_source import feed_source_job, topic_source_job
@@ -106,7 +111,8 @@ def test_a_new_field_reaches_every_layer_without_reloading(spark, database, land
     ingest_job(folder, database).run()
     (landing / "new.json").write_text(line(2, channel="web"))
     wider = StructType([*EVENT_SCHEMA]).add("channel", "string")
-    ingest_job(folder, database, schema=wider, upper=UpperLayers(keys=["event_type", "channel"])).run()
+    by_channel = UpperLayers(keys=["event_type", "channel"])
+    ingest_job(folder, database, schema=wider, upper=by_channel).run()
     for layer in LAYERS:
         assert bag(database.read(layer), "channel") == {(None,): 1, ("web",): 1}
 
@@ -183,7 +189,7 @@ def test_a_far_future_event_is_set_aside_and_makes_nothing_late(database, inbox)
     jobs = hourly_summary_job(inbox.stream, database), late_events_job(inbox.stream, database)
     inbox.add(event(1, event_ts=at(days=3650)), event(2, event_ts=at(hours=2)))
     run_together(*jobs)
-    inbox.add(event(3, event_ts=at(hours=-2)), event(4, event_ts=None), event(5, None, event_ts=None))
+    inbox.add(event(3, event_ts=at(hours=-2)), event(4, event_ts=None), event(5, None, 1.0, None))
     run_together(*jobs)
     hours = by_key(database.read(HOURLY_SUMMARY), "hour_start", "event_count")
     assert hours == {at(hours=2): 1, at(hours=-2): 1}
@@ -204,7 +210,7 @@ def test_an_open_spell_continues_past_midnight_and_a_restart(database, inbox):
     for minutes in (-10, 20):
         inbox.add(event(arrived_ts=at(minutes=minutes)))
         spells_job(inbox.stream, database).run()
-    spells = tuples(database.read(ACTIVITY_SPELLS), "first_arrived_ts", "last_arrived_ts", "row_count")
+    spells = tuples(database.read(ACTIVITY_SPELLS).drop("event_type", "end_day"))
     assert spells == [(at(minutes=-10), at(minutes=20), 2)]
 
 
@@ -227,7 +233,8 @@ def test_gold_loses_a_label_whose_last_event_moves_away(spark, database, tmp_pat
 
 def test_frequent_labels_stand_out_among_far_more_than_the_sketch_holds(database, inbox):
     labels = [f"once_{number}" for number in range(80_000)] + [None] * 500
-    labels += [f"often_{rows}" for rows in (16_000, 2000, 520, 505, 450, 390, 135) for _ in range(rows)]
+    for rows in (16_000, 2000, 520, 505, 450, 390, 135):
+        labels += [f"often_{rows}"] * rows
     random.Random(19).shuffle(labels)
     for half in (labels[:50_000], sorted(labels[50_000:], key=str)):
         inbox.add(*[event(event_type=label) for label in half])
