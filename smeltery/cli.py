@@ -79,9 +79,9 @@ def _views(spark: SparkSession, arguments: Arguments) -> None:
         full=arguments.full,
         run_id=arguments.run_id,
         count_rows=arguments.count_rows,
+        report=print,
     )
-    for outcome in outcomes:
-        print(outcome)
+    print(f"{arguments.command} succeeded: {', '.join(entry.table_name for entry in outcomes)}")
 
 
 def _on_marker(spark: SparkSession, arguments: Arguments) -> None:

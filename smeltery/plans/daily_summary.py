@@ -25,7 +25,7 @@ def add_load(events: DataFrame, load_id: str, database: Database) -> None:
     with cached(subtotals(dated, _KEYS)) as added:
         table = database.table(DAILY_SUMMARY)
         schema = _as_stored(added, load_id).schema
-        table.create(Layout(schema, ("event_day",), "Revenue and volume by day and event type"))
+        table.prepare(Layout(schema, ("event_day",), "Revenue and volume by day and event type"))
         stored = in_partitions(table.read(), "event_day", partition_values(added, "event_day"))
         days = _as_stored(stored.select(added.columns).unionByName(added), load_id)
         table.replace_partitions(clustered_by(days, "event_day"), tag=f"load-{load_id}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import utc
 from smeltery.functions.synthetic import FUNNEL_LABELS
+from smeltery.storage.scratch import materialize
 
 SERIES = (*FUNNEL_LABELS, "rest")
 HOURS_PER_DAY = 24
@@ -22,7 +23,7 @@ def volume_anomalies(feed: DataFrame) -> DataFrame:
     The usual load is the median of the hours with the same weekday and time of day. An hour is
     `high` above twice that, `low` below half of it, and otherwise `normal`.
     """
-    counts = feed.groupBy(_arrival_hour()).agg(F.count("*").alias("row_count"))
+    counts = _hourly_counts(feed)
     hours = _hours(counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")))
     return _with_verdict(_filled(hours, counts)).select(
         _hour_start(), "row_count", "usual_count", "verdict"
@@ -38,7 +39,7 @@ def volume_forecast(feed: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WE
     """
     label, start = F.col("event_type"), utc.slot(F.lit(cutoff), utc.HOUR)
     series = F.when(label.isin(*FUNNEL_LABELS), label).otherwise(SERIES[-1]).alias("series")
-    counts = feed.groupBy(series, _arrival_hour()).agg(F.count("*").alias("row_count"))
+    counts = _hourly_counts(feed, series)
     span = counts.agg(
         F.least(F.min("hour"), start).alias("first"), (start + hours - 1).alias("last")
     )
@@ -93,8 +94,10 @@ def _filled(slots: DataFrame, counts: DataFrame) -> DataFrame:
     return slots.join(counts, slots.columns, "left").fillna(0, "row_count")
 
 
-def _arrival_hour() -> Column:
-    return utc.slot("arrived_ts", utc.HOUR).alias("hour")
+def _hourly_counts(feed: DataFrame, *keys: Column) -> DataFrame:
+    """Stored, because they give both the range of hours and its figures."""
+    hour = utc.slot("arrived_ts", utc.HOUR).alias("hour")
+    return materialize(feed.groupBy(*keys, hour).agg(F.count("*").alias("row_count")))
 
 
 def _hour_start() -> Column:

@@ -29,18 +29,19 @@ class Replay:
     """Delivers a table's rows, unchanged, to a stream, one period of arrival after the other."""
 
     def __init__(self, history: DataFrame, arrival: str = "arrived_ts"):
-        self._pending = history
+        self._history = history
         self._arrival = arrival
         self._inbox = scratch_folder(history.sparkSession)
+        self._position: datetime | None = None
+        self._has_ended = False
 
     def stream(self) -> DataFrame:
-        return self._inbox.spark.readStream.schema(self._pending.schema).parquet(self._inbox.uri)
+        return self._inbox.spark.readStream.schema(self._history.schema).parquet(self._inbox.uri)
 
     def deliver(self, until: datetime | None = None) -> None:
-        """Deliver the pending rows that arrived before `until`, or all of them."""
-        due = arrived_between(self._pending, None, until, self._arrival)
+        """Deliver the rows not yet delivered that arrived before `until`, or all of them."""
+        if self._has_ended or (until and self._position and until <= self._position):
+            return
+        due = arrived_between(self._history, self._position, until, self._arrival)
         due.write.mode("append").parquet(self._inbox.uri)
-        if until is None:
-            self._pending = self._pending.where(F.lit(False))
-        else:
-            self._pending = arrived_between(self._pending, until, None, self._arrival)
+        self._position, self._has_ended = until, until is None

@@ -110,6 +110,12 @@ class CatalogEntry:
         if missing:
             self._alter(f"ADD COLUMNS ({StructType(missing).toDDL()})")
 
+    def set_property(self, key: str, value: str) -> None:
+        self._alter(f"SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
+
+    def get_property(self, key: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(key)
+
     def _can_move_to(self, layout: Layout) -> bool:
         if layout.partition_by or not self.exists():
             return False

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import dropwhile
 from typing import TYPE_CHECKING
 from urllib.parse import quote, unquote
 
@@ -30,6 +31,7 @@ if TYPE_CHECKING:
 
 _RECEIPTS = "_receipts"
 _CREATED = "_created"
+_PUBLISHED = "smeltery.published"
 # Held while the catalog is updated, never while rows are written.
 _CATALOG_LOCK = threading.RLock()
 
@@ -136,7 +138,7 @@ class Table:
         return writes[drops[-1] + 1 :] if drops else writes
 
     def is_new(self) -> bool:
-        """Whether nothing has been written since `create` made the table."""
+        """Whether nothing has been written since `prepare` created the table."""
         return [write.tag for write in self.writes()] == [_CREATED]
 
     def write_tagged(self, tag: str) -> Write | None:
@@ -147,17 +149,21 @@ class Table:
         """The time now, or just after the table's newest write if this clock is behind."""
         return max([time.time_ns(), *(write.started + 1 for write in self._all_writes())])
 
-    def create(self, layout: Layout) -> None:
-        """Create the table without rows, unless it is there already with this partitioning."""
+    def prepare(self, layout: Layout) -> None:
+        """Get the table ready for incremental writes.
+
+        A missing table is created without rows. An existing one must have this partitioning; if
+        its last writer was stopped before it had told the catalog, that is made up for.
+        """
         if not self.exists():
-            # Ranked first, so that it can't bury the rows of a job that created the table as well.
-            dropped = [write.started for write in self._all_writes() if write.scope is Scope.DROP]
-            write = self._new_write(Scope.WHOLE, _CREATED, max(dropped, default=0) + 1)
-            write.folder.make_folder()
-            write.receipt.write_text(layout.to_json())
-            self.publish()
-        elif (stored := self._layout()) is None or stored.partition_by != layout.partition_by:
+            self._create(layout)
+            return
+        stored = self._layout()
+        if stored is None or stored.partition_by != layout.partition_by:
             raise ValueError(f"table {self._entry} was built by another job; drop it first")
+        last = self.writes()[-1]
+        if last.scope is Scope.PARTITIONS and self._entry.get_property(_PUBLISHED) != last.token:
+            self._publish_partitions(last)
 
     def replace(
         self,
@@ -201,10 +207,7 @@ class Table:
                 name = f"{column}={NULL_PARTITION if value is None else value}"
                 (write.folder / name).make_folder()
             write.receipt.write_text(layout.to_json())
-        with _CATALOG_LOCK:
-            self.register()
-            self._entry.add_missing_columns(rows.schema)
-            self._entry.point_partitions_at(write.partitions())
+        self._publish_partitions(write)
         return write
 
     def drop(self) -> None:
@@ -226,6 +229,23 @@ class Table:
                 folders.append(write.folder.uri)
         return folders
 
+    def _create(self, layout: Layout) -> None:
+        # Ranked first, so that it can't bury the rows of a job that has just created the table too.
+        dropped = [write.started for write in self._all_writes() if write.scope is Scope.DROP]
+        write = self._new_write(Scope.WHOLE, _CREATED, max(dropped, default=0) + 1)
+        write.folder.make_folder()
+        write.receipt.write_text(layout.to_json())
+        self.publish()
+
+    def _publish_partitions(self, write: Write) -> None:
+        """Point the catalog at a write's partitions, or at later writes that replaced them."""
+        with _CATALOG_LOCK:
+            self.register()
+            if since := list(dropwhile(lambda other: other != write, self._current_writes())):
+                self._entry.add_missing_columns(since[-1].layout().schema)
+                self._entry.point_partitions_at(_merged_partitions(since))
+                self._entry.set_property(_PUBLISHED, since[-1].token)
+
     def _point_at(self, writes: list[Write]) -> None:
         self._entry.point_at(writes[-1].layout(), writes[0].folder.uri, _merged_partitions(writes))
 

@@ -1,6 +1,7 @@
 """Running a stream into tables, with saved progress that belongs to those tables."""
 
 import hashlib
+import logging
 import re
 import uuid
 from collections import deque
@@ -18,6 +19,8 @@ from smeltery.storage.files import Location
 _WATCH_SECONDS = 5
 _BATCH_TAG = re.compile(r"(?P<job>\w+)-[0-9a-f]{16}-\d+")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -72,6 +75,7 @@ class StreamJob:
 
         def store_batch(rows: DataFrame, number: int) -> None:
             self.store(Batch(rows, number, f"{stream_id}-{number}"))
+            _log.info("%s stored batch %d", self.name, number)
 
         return (
             self.rows.writeStream.queryName(stream_id)
@@ -99,7 +103,7 @@ class StreamJob:
     def _prepare(self) -> tuple[Location, str]:
         """Create missing tables; give the checkpoint and the stream id that go with the tables."""
         for table in self._tables():
-            table.create(self.layouts[table.name])
+            table.prepare(self.layouts[table.name])
         histories = [table.writes() for table in self._tables()]
         origin = "".join(writes[0].token for writes in histories)
         stream_id = f"{self.name}-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"

@@ -20,6 +20,7 @@ from smeltery.quality import quarantine
 from smeltery.quality.completeness import CUTOVER_MISMATCHES, compare_sources, reconcile_layers
 from smeltery.sources.datasets import FEED, LANDED_FILES, REVISIONS, TOPIC
 from smeltery.sources.landing import LandingFolder, loadable_lines
+from smeltery.storage.catalog import CatalogEntry
 from tests.comparison import assert_same_rows
 from tests.frames import NAN, START, at, bag, by_key, event, feed, frame, tuples
 
@@ -101,6 +102,21 @@ def test_a_load_rewrites_only_its_days_and_only_once(spark, database):
     assert before & set(gold.inputFiles()) == {file for file in before if "2025-03-30" not in file}
 
 
+def test_a_load_cut_short_is_not_lost_if_the_next_comes_before_its_retry(
+    spark, database, monkeypatch
+):
+    def crash(entry, partitions):
+        raise OSError("crash made up for the test")
+
+    add_load(feed(spark, event()), "first", database)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(CatalogEntry, "point_partitions_at", crash)
+        add_load(feed(spark, event()), "second", database)
+    for load_id in ("third", "second"):
+        add_load(feed(spark, event()), load_id, database)
+    assert tuples(database.read(DAILY_SUMMARY), "event_count") == [(3,)]
+
+
 def test_compaction_gives_a_busy_day_several_files_and_a_quiet_day_one(spark, database):
     def body(time, lines):
         return "\n".join(json.dumps({"id": n, "event_ts": time}) for n in range(lines))

@@ -23,7 +23,7 @@ KINDS = {type(None): "null", str: "string", dict: "object", list: "array", bool:
 
 def _texts() -> list[str]:
     """Objects with repeated and escaped names and every kind of value; half of them damaged."""
-    draw, texts = random.Random(5), {*VALUES, "", "[{}]", "{'id':1}", '{"amount":NaN}', "﻿{}"}
+    draw, texts = random.Random(5), {*VALUES, "", "[{}]", "{'id':1}", '{"amount":NaN}', "\ufeff{}"}
     while len(texts) < 4000:
         pairs = [f"{draw.choice(NAMES)}: {draw.choice(VALUES)}" for _ in range(draw.randrange(5))]
         text = "{" + ",".join(pairs) + "}"

@@ -66,7 +66,7 @@ def test_a_row_is_clean_exactly_when_there_is_no_reason_to_reject_it(spark):
 
 
 def test_folding_touches_only_ascii(spark):
-    folded = {"\r\n Vi EW\t": "vi ew", " ÉA": " Éa", " ": ""}
+    folded = {"\r\n Vi EW\t": "vi ew", "\u00a0\u00c9A": "\u00a0\u00c9a", " ": ""}
     rows = frame(spark, "label STRING", [(label,) for label in folded])
     assert by_key(rows.withColumn("folded", folded_label("label")), "label", "folded") == folded
 

@@ -67,7 +67,7 @@ def test_tied_deliveries_are_ranked_by_time_amount_and_code_point(spark):
         *[event(1, "late", None, None, at(hours=1)), event(1, "early")],
         *[event(2, "dated", None), event(2, "undated", 9.0, None)],
         *[event(3, "nan", NAN), event(3, "number", 1e300)],
-        *[event(4, "\U0001f600"), event(4, "～"), event(4, None), event(None)],
+        *[event(4, "\U0001f600"), event(4, "\uff5e"), event(4, None), event(None)],
     )
     latest = by_key(latest_deliveries(deliveries), "id", "event_type", "deliveries")
     assert latest == {1: ("late", 2), 2: ("dated", 2), 3: ("nan", 2), 4: ("\U0001f600", 3)}

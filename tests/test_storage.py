@@ -107,6 +107,13 @@ def test_only_the_partitions_written_or_cleared_change(spark, by_day):
     assert bag(by_day.read()) == {(1, MONDAY): 1, (4, None): 1}
 
 
+def test_repeating_an_earlier_partition_write_does_not_undo_a_later_one(spark, by_day):
+    for number in (4, 5, 4):
+        rows = frame(spark, "id INT, day DATE", [(number, MONDAY)])
+        by_day.replace_partitions(rows, tag=f"load {number}")
+    assert ids(by_day.read()) == [2, 3, 5]
+
+
 def test_replacing_a_partitioned_table_drops_its_other_partitions(spark, by_day):
     by_day.replace(frame(spark, "id INT, day DATE", [(4, MONDAY)]), partition_by=["day"])
     assert ids(by_day.read()) == [4]
@@ -137,12 +144,12 @@ def test_a_new_catalog_finds_stored_tables_but_not_dropped_ones(spark, database,
     assert not database.table("dropped").exists()
 
 
-def test_creating_keeps_a_fitting_table_and_refuses_another(by_day):
+def test_preparing_keeps_a_fitting_table_and_refuses_another(by_day):
     schema = by_day.read().schema
-    by_day.create(Layout(schema, ("day",)))
+    by_day.prepare(Layout(schema, ("day",)))
     assert ids(by_day.read()) == [1, 2, 3]
     with pytest.raises(ValueError, match="another job"):
-        by_day.create(Layout(schema))
+        by_day.prepare(Layout(schema))
 
 
 def test_superseded_folders_hold_exactly_the_files_not_in_use(spark, by_day, tmp_path):
