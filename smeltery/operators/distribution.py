@@ -1,6 +1,6 @@
 """Spreading rows over tasks so that no single key, day or file decides how long a job takes."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -25,11 +25,6 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Gather rows into few large files per table partition; a hot partition gets many tasks."""
-    return rows.hint("rebalance", *columns)
-
-
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
@@ -59,15 +54,14 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.alias("left").join(others.alias("right"), _same_values(keys), "left_anti")
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The values that rows take in a column meant for partitioning, such as a day."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def narrowed_to_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Drop all but a chance few of the rows whose key doesn't occur in `others`.
 
-
-def in_partitions(rows: DataFrame, column: str, values: Collection) -> DataFrame:
-    """Read only the partitions with these values, of which null may be one."""
-    wanted = F.col(column).isin([value for value in values if value is not None])
-    return rows.where(wanted | F.col(column).isNull() if None in values else wanted)
+    The join is on a hash, or later steps would keep its partitioning by key, hot keys included.
+    Rebalancing makes both sides plain shuffles, in which adaptive execution can split such keys.
+    """
+    wanted = others.select(F.xxhash64(key).alias("_wanted")).distinct().hint("rebalance")
+    return rows.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def _same_values(keys: Sequence[str]) -> Column:

@@ -71,11 +71,10 @@ def count_nearby(
     minutes, remainder = divmod(reach, utc.MINUTE)
     if remainder or minutes < 1:
         raise ValueError(f"the reach must be one or more whole minutes, got {reach}")
-    probes = _with_minute(probes, key, time)
-    points = (
-        _with_probed_key(_with_minute(points, key, time), probes, key)
-        .groupBy(key, "_minute", F.col(time).alias("first"))
-        .agg(F.count("*").alias("weight"))
+    minute = utc.slot(time, utc.MINUTE).alias("_minute")
+    probes = probes.select("*", minute)
+    points = points.groupBy(key, minute, F.col(time).alias("first")).agg(
+        F.count("*").alias("weight")
     )
     ends = _totals_of_end_minutes(probes, points, key, time, reach)
     middle = _totals_of_whole_minutes(probes, points, key, minutes - 1)
@@ -87,22 +86,6 @@ def count_nearby(
     )
 
 
-def _with_minute(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Nulls go here, for all branches of the plan alike, so that those can share their shuffles."""
-    is_complete = F.isnotnull(key) & F.isnotnull(time) & F.isnotnull("_minute")
-    return rows.withColumn("_minute", utc.slot(time, utc.MINUTE)).where(is_complete)
-
-
-def _with_probed_key(points: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-    """Drop nearly all points whose key no probe has.
-
-    The join is on a hash, or later steps would keep its partitioning by key, hot keys included.
-    Rebalancing makes both sides plain shuffles, in which adaptive execution can split such keys.
-    """
-    probed = probes.select(F.xxhash64(key).alias("_probed")).distinct().hint("rebalance")
-    return points.join(probed, F.xxhash64(key) == F.col("_probed"), "left_semi")
-
-
 def _totals_of_end_minutes(
     probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
 ) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
-from smeltery.operators.distribution import clustered_by, in_partitions, partition_values
 from smeltery.operators.layers import add_subtotals, clean, subtotals, with_total_amount
 from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
+from smeltery.storage.partitions import clustered_by, touched
 from smeltery.storage.scratch import cached
 
 DAILY_SUMMARY = "daily_events_summary"
@@ -26,7 +26,7 @@ def add_load(events: DataFrame, load_id: str, database: Database) -> None:
         table = database.table(DAILY_SUMMARY)
         schema = _as_stored(added, load_id).schema
         table.prepare(Layout(schema, ("event_day",), "Revenue and volume by day and event type"))
-        stored = in_partitions(table.read(), "event_day", partition_values(added, "event_day"))
+        stored = touched(table, added, "event_day")
         days = _as_stored(stored.select(added.columns).unionByName(added), load_id)
         table.replace_partitions(clustered_by(days, "event_day"), tag=f"load-{load_id}")
 

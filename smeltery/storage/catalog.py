@@ -40,9 +40,14 @@ class Layout:
         return Layout(schema, tuple(saved["partition_by"]), saved["comment"])
 
 
+def is_valid_name(name: str) -> bool:
+    """Whether a database or table name is safe both in SQL and as a folder name."""
+    return re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII) is not None
+
+
 def checked_name(name: str) -> str:
-    """A database or table name in the lower case that catalogs store."""
-    if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
+    """A valid name in the lower case that catalogs store."""
+    if not is_valid_name(name):
         raise ValueError(f"{name!r} is not a valid name: use letters, digits and underscores")
     return name.lower()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.storage.catalog import checked_name, create_database
+from smeltery.storage.catalog import checked_name, create_database, is_valid_name
 from smeltery.storage.files import Location
 from smeltery.storage.table import Table
 
@@ -36,7 +36,7 @@ class Database:
 
     def tables(self) -> list[Table]:
         """The tables with a folder in this database's storage, dropped ones included."""
-        return [self.table(name) for name in self.home.children() if name[0].isalnum()]
+        return [self.table(name) for name in self.home.children() if is_valid_name(name)]
 
     def read(self, name: str) -> DataFrame:
         """Read a table. A bare name means this database, whichever one the session is using."""

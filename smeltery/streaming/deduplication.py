@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
-from smeltery.operators.distribution import clustered_by, without_matches
+from smeltery.operators.distribution import without_matches
 from smeltery.operators.layers import SILVER, clean, to_bronze
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.storage import Database
+from smeltery.storage.partitions import clustered_by, touched
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_layout, touched
+from smeltery.streaming.sinks import append, append_layout
 
 
 def deduplication_job(

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import utc
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import clustered_by
+from smeltery.operators.distribution import narrowed_to_keys_of
 from smeltery.operators.layers import keep_present
 from smeltery.operators.time_joins import count_nearby
 from smeltery.sources.datasets import EVENT_SCHEMA
 from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
+from smeltery.storage.partitions import clustered_by
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.sinks import append, append_layout
@@ -79,9 +80,10 @@ def _update(database: Database, batch: Batch, reach: timedelta) -> None:
     relevant_days, relevant = widened(2 * reach)
     stored = matches.read().where(affected_days)
     due = stored.where(affected).select(_RECORD).unionByName(_records(batch.rows)).distinct()
-    counted = _matched(due, arrivals.read().where(relevant_days & relevant), reach)
-    days = counted.unionByName(stored.where(~affected))
-    matches.replace_partitions(clustered_by(days, "seen_day"), tag=batch.tag)
+    near = narrowed_to_keys_of(arrivals.read().where(relevant_days & relevant), due, "id")
+    with cached(due), cached(near):
+        days = _matched(due, near, reach).unionByName(stored.where(~affected))
+        matches.replace_partitions(clustered_by(days, "seen_day"), tag=batch.tag)
 
 
 def _records(sightings: DataFrame) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.balances import balance_total, balances, entry
-from smeltery.operators.distribution import clustered_by, in_partitions, partition_values
 from smeltery.operators.latest import latest_revisions
 from smeltery.operators.layers import BRONZE, BY_TYPE, COMMENTS, GOLD, measurable, to_bronze
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
+from smeltery.storage.partitions import clustered_by, in_partitions, partition_values, touched
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import touched, upsert
+from smeltery.streaming.sinks import upsert
 
 MERGED_REVISIONS = "merged_revisions"
 SUMMARIZED_REVISIONS = "summarized_revisions"

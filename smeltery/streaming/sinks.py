@@ -5,14 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.distribution import (
-    clustered_by,
-    in_partitions,
-    partition_values,
-    without_matches,
-)
+from smeltery.operators.distribution import without_matches
 from smeltery.storage import Table, Write
 from smeltery.storage.catalog import Layout
+from smeltery.storage.partitions import clustered_by, touched
 from smeltery.streaming.job import Batch
 
 BATCH_COLUMN = "batch_id"
@@ -28,12 +24,6 @@ def append(table: Table, rows: DataFrame, batch: Batch) -> Write:
     return table.replace_partitions(_numbered(rows, batch.number), tag=batch.tag)
 
 
-def touched(table: Table, rows: DataFrame, column: str) -> DataFrame:
-    """The table's rows in the partitions that `rows` fall in; no other partition is read."""
-    values = [] if table.is_new() else partition_values(rows, column)
-    return in_partitions(table.read(), column, values)
-
-
 def upsert(
     table: Table, rows: DataFrame, keys: Sequence[str], partition: str, batch: Batch
 ) -> None:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
-from smeltery.operators.distribution import clustered_by, partition_values
 from smeltery.operators.layers import keep_present
 from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
+from smeltery.storage.partitions import clustered_by, partition_values
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
 

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from smeltery.functions import utc
 from smeltery.functions.rules import is_clean
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import clustered_by
 from smeltery.operators.layers import BRONZE, COMMENTS, to_bronze
 from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
+from smeltery.storage.partitions import clustered_by, touched
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.layers import STANDARD_LAYERS
-from smeltery.streaming.sinks import append, append_layout, touched
+from smeltery.streaming.sinks import append, append_layout
 
 RECORD_KEY = ["partition_id", "record_offset"]
 JUNK_RATES = "producer_junk_rates"

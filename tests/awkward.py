@@ -22,8 +22,8 @@ from smeltery.sources.datasets import (
 from tests.frames import INFINITY, NAN, arrow_table, at
 
 IDS = [0, 0, 0, 0, 1, 2, 3, 5, 63, 64, 65, 130, -1, -70, 2**22 - 1, 2**22, 2**44, 2**62, -(2**61)]
-LABELS = ["view"] * 5 + ["click", "purchase", "View", " view\t", "", " ", "null", "\u00e9", "e\u0301"]
-LABELS += ["\u00c9", "a'\"/\n", "\uff5e", "\U0001f600", "rare", None, None]
+LABELS = ["view"] * 5 + ["click", "purchase", "View", " view\t", "", " ", "null"]
+LABELS += ["\u00e9", "e\u0301", "\u00c9", "a'\"/\n", "\uff5e", "\U0001f600", "rare", None, None]
 FINITE_AMOUNTS = [1.0, 1.0, 2.5, 10.0, 0.005, 0.004, 1.005, 33.33, 5000.0, 0.0, -3.0, None]
 BROKEN_LINES = ["", " \t", "{}", "null", "7", '"text"', "[{}]", '{"id":1', "WARN", '{"id":1} x']
 BROKEN_LINES += [

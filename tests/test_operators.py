@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from smeltery.operators import layers
 from smeltery.operators.balances import balance_total, balances, entry
-from smeltery.operators.distribution import in_partitions, with_group_aggregates, without_matches
+from smeltery.operators.distribution import with_group_aggregates, without_matches
 from smeltery.operators.gaps import missing_ranges, present_ranges
 from smeltery.operators.latest import latest_deliveries
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.running import with_running_sums
 from smeltery.operators.time_joins import count_nearby, with_least_upcoming
+from smeltery.storage.partitions import in_partitions
 from tests.comparison import assert_same_rows
 from tests.frames import NAN, at, bag, by_key, event, feed, frame, tuples
 

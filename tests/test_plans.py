@@ -12,7 +12,7 @@ from smeltery.quality import queries as quality
 from smeltery.reports import queries as reports
 from smeltery.sources.datasets import TOPIC
 from smeltery.storage import scratch
-from smeltery.streaming.sinks import touched
+from smeltery.storage.partitions import touched
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every named query against its SQL, on realistic, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from smeltery.registry import all_queries, expected_sql
@@ -20,12 +22,29 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, run side by side: on small data each leaves most cores idle."""
+
+    def result(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data"]))
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(result, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(f"{data}_dir")
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(expected_sql(query), data_dir))
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(results, request, data, name):
+    data_dir = request.getfixturevalue(data)
+    expected = run_sql(expected_sql(QUERIES[name]), data_dir)
+    assert_same_rows(results[name, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import permutations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from smeltery.operators.layers import BRONZE, COMMENTS, GOLD, LAYERS, SILVER, count_by
@@ -21,6 +22,7 @@ from smeltery.plans.queries import refresh_metrics, synthetic_medallion_run
 from smeltery.plans.refresh import RefreshError, Status, refresh, run_flow
 from smeltery.sources.datasets import FEED
 from smeltery.sources.queries import FIXED_RUN_TIME, feed_size
+from smeltery.sources.synthetic import synthetic_events
 from smeltery.storage import Database
 from tests.comparison import run_sql
 from tests.frames import by_key, event, feed, tuples
@@ -159,6 +161,19 @@ def test_a_failed_run_is_resumed_by_a_process_with_an_empty_catalog(spark, datab
     assert covered(database) == (5, 4, 4)
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, database):
+    def dies_after_writing_some(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task failure made up for the test")
+
+    events = synthetic_events(spark, deterministic=True)
+    flow = medallion_flow(events.mapInArrow(dies_after_writing_some, events.schema))
+    outcomes = refresh(flow, database, count_rows=True)
+    assert covered(database) == (10_000, 9_998, 9_998)
+    assert [outcome.rows_written for outcome in outcomes] == [10_000, 9_998, 3]
+
+
 def test_a_run_overtaken_midway_builds_on_its_own_writes_and_yields(spark, database):
     def overtake(progress):
         if (progress.table_name, progress.status) == (SILVER, Status.RUNNING):
