@@ -13,7 +13,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def amount_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per label, amounts whose ranks are within `rank_error` of the median, 90% and 99% marks."""
-    marks = F.percentile_approx("amount", list(_QUANTILES.values()), round(1 / rank_error))
+    # Merged sketches can be off by up to twice their nominal error.
+    marks = F.percentile_approx("amount", list(_QUANTILES.values()), round(2 / rank_error))
     return (
         measurable(events)
         .groupBy("event_type")

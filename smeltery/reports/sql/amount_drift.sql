@@ -1,14 +1,16 @@
-WITH sides AS (SELECT event_type, amount, arrived_ts < ${cutoff} AS is_old FROM (${finite_feed})),
-shares AS (
-    SELECT event_type,
-           count(*) FILTER (is_old) OVER whole AS old_count,
-           count(*) FILTER (NOT is_old) OVER whole AS new_count,
-           count(*) FILTER (is_old) OVER (whole ORDER BY amount) AS old_so_far,
-           count(*) FILTER (NOT is_old) OVER (whole ORDER BY amount) AS new_so_far
-    FROM sides
+WITH counts AS (
+    SELECT event_type, amount, count(*) FILTER (arrived_ts < ${cutoff}) AS earlier,
+           count(*) - earlier AS later
+    FROM (${finite_feed})
+    GROUP BY event_type, amount
+),
+gaps AS (
+    SELECT *, sum(earlier) OVER (whole ORDER BY amount) / nullif(sum(earlier) OVER whole, 0)
+            - sum(later) OVER (whole ORDER BY amount) / nullif(sum(later) OVER whole, 0) AS gap
+    FROM counts
     WINDOW whole AS (PARTITION BY event_type)
 )
-SELECT event_type, old_count, new_count,
-       max(abs(old_so_far / nullif(old_count, 0) - new_so_far / nullif(new_count, 0))) AS distance
-FROM shares
-GROUP BY ALL
+SELECT event_type, CAST(sum(earlier) AS BIGINT) AS old_count,
+       CAST(sum(later) AS BIGINT) AS new_count, max(abs(gap)) AS distance
+FROM gaps
+GROUP BY event_type
