@@ -26,7 +26,7 @@ from smeltery.streaming.hourly import hourly_summary_job, late_events_job
 from smeltery.streaming.job import StreamJob, run_together
 from smeltery.streaming.layers import medallion_job, summary_job
 from smeltery.streaming.matching import matching_job
-from smeltery.streaming.revisions import merge_job, revised_summary_job
+from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from smeltery.streaming.spells import spells_job
 from smeltery.streaming.topic import junk_rate_job, topic_medallion_job
 
@@ -86,9 +86,8 @@ def _views(spark: SparkSession, arguments: Arguments) -> None:
 
 def _on_marker(spark: SparkSession, arguments: Arguments) -> None:
     """Refresh a flow once if a new JSON file waits in the landing folder."""
-    folder = LandingFolder(spark, arguments.landing, arguments.archive)
     flow, database = _flow(spark, arguments), _database(spark, arguments)
-    has_run = refresh_on_new_markers(folder, flow, database, arguments.progress)
+    has_run = refresh_on_new_markers(arguments.landing, flow, database)
     print("refreshed" if has_run else "no new marker")
 
 
@@ -99,6 +98,11 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     _run_streams([job], arguments)
 
 
+def _seed_bronze(spark: SparkSession, arguments: Arguments) -> None:
+    """Start bronze afresh from a source, as the base for `stream merge-revisions`."""
+    seed_bronze(_source(spark, arguments), _database(spark, arguments))
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job on the new files of a data folder's datasets."""
     datasets, builders = STREAMS[arguments.job]
@@ -185,9 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     views.add_argument("--run-id", help="name the run, or resume the run of that name")
     views.add_argument("--count-rows", action="store_true", help="report rows read and written")
 
-    marker_groups = (in_events, _source_options, _flow_options, _landing_options, _progress_options)
-    subcommand("on-marker", _on_marker, *marker_groups)
-    subcommand("ingest", _ingest, in_named, _landing_options, _stream_options)
+    subcommand("on-marker", _on_marker, in_events, _source_options, _flow_options, _landing_options)
+
+    ingest = subcommand("ingest", _ingest, in_named, _landing_options, _stream_options)
+    ingest.add_argument("--archive", help="move consumed files here; --full won't read them again")
+
+    subcommand("seed-bronze", _seed_bronze, in_named, _source_options)
 
     stream = subcommand("stream", _stream, in_named, _data_options, _stream_options)
     stream.add_argument("job", choices=STREAMS)
@@ -237,16 +244,11 @@ def _flow_options(command: argparse.ArgumentParser) -> None:
 
 def _landing_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--landing", required=True, help="the folder in which files land")
-    command.add_argument("--archive", help="a folder to move consumed files to")
-
-
-def _progress_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--progress", help="where to keep progress (default: with the tables)")
 
 
 def _stream_options(command: argparse.ArgumentParser) -> None:
-    _progress_options(command)
-    command.add_argument("--every", help='keep running, with a batch every "10 minutes" or so')
+    command.add_argument("--progress", help="where to keep progress (default: with the tables)")
+    command.add_argument("--every", help='keep running at an interval, such as "10 minutes"')
     command.add_argument("--full", action="store_true", help="discard tables and progress first")
 
 

@@ -6,18 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_clean() -> Column:
-    """The silver rule: an amount above zero and a label. Spark ranks NaN above zero.
+def is_positive(value: Column) -> Column:
+    """Whether a number is above zero or NaN; never null.
 
-    Never null, so its negation selects exactly the other rows.
+    Spark's `> 0` says the same, but it would be pushed into Parquet. Many writers leave NaN out of
+    their statistics, so a row group with NaN and no positive number would be skipped.
     """
-    amount = F.col("amount")
-    return amount.isNotNull() & (amount > 0) & F.col("event_type").isNotNull()
+    return value.isNotNull() & ((value > 0) | F.isnan(value))
+
+
+def is_clean() -> Column:
+    """The silver rule: a positive amount and a label. Its negation selects exactly the rest."""
+    return is_positive(F.col("amount")) & F.col("event_type").isNotNull()
 
 
 def is_measurable() -> Column:
     """A clean event with a finite amount: the rows that statistics are taken over."""
-    return is_clean() & (F.col("amount") < float("inf"))
+    return is_clean() & (F.col("amount") > 0) & (F.col("amount") < float("inf"))
 
 
 def rejection_reason() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import money
-from smeltery.functions.rules import is_clean, is_measurable
+from smeltery.functions.rules import is_clean, is_measurable, is_positive
 from smeltery.sources.datasets import EVENT_COLUMNS
 
 BRONZE, SILVER, GOLD = LAYERS = ("raw_events", "clean_events", "events_summary")
@@ -27,7 +27,7 @@ def to_bronze(source: DataFrame, names: Mapping[str, str] | None = None) -> Data
 
 def keep_positive(rows: DataFrame, column: str = "amount") -> DataFrame:
     """Drop the rows whose value is null, zero or negative."""
-    return rows.where(F.col(column) > 0)
+    return rows.where(is_positive(F.col(column)))
 
 
 def keep_present(rows: DataFrame, column: str = "event_type") -> DataFrame:

@@ -1,11 +1,12 @@
 """Refreshing when a marker file waits in the landing folder of an object store."""
 
-from pyspark.sql import DataFrame
+import hashlib
 
 from smeltery.plans.flow import Flow
-from smeltery.plans.refresh import refresh
-from smeltery.sources.landing import LandingFolder, in_landing_folder, is_loadable
+from smeltery.plans.refresh import Status, refresh
+from smeltery.sources.landing import LOADABLE_SUFFIX, in_landing_folder, is_loadable
 from smeltery.storage import Database, Table
+from smeltery.storage.files import Location
 
 
 def refresh_if_marked(store: Table, flow: Flow, database: Database) -> bool:
@@ -24,32 +25,15 @@ def refresh_if_marked(store: Table, flow: Flow, database: Database) -> bool:
     return True
 
 
-def refresh_on_new_markers(
-    folder: LandingFolder, flow: Flow, database: Database, progress: str | None = None
-) -> bool:
-    """Refresh once if a folder of loose files has markers that no run has answered yet.
+def refresh_on_new_markers(landing: str, flow: Flow, database: Database) -> bool:
+    """Refresh once for the markers now in a folder of loose files. Says whether it ran.
 
-    Nothing is deleted: a stream's progress remembers the markers of each successful refresh, and
-    the folder's `archive` can move them out of the way. Says whether the refresh ran.
+    No file is opened or deleted. The run is named after the markers and their upload times, so the
+    same markers are answered only once, and a run that failed for them is resumed.
     """
-    has_run = False
-
-    def answer(markers: DataFrame, batch_number: int) -> None:
-        # Every batch of this run was listed before it began, so one refresh answers them all.
-        nonlocal has_run
-        if not has_run:
-            refresh(flow, database)
-            has_run = True
-
-    query = (
-        folder.markers()
-        .writeStream.foreachBatch(answer)
-        .option("checkpointLocation", progress or (database.progress_home / "markers").uri)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return has_run
+    files = Location(database.spark, landing).files()
+    markers = sorted(f"{uri} {time}" for uri, time in files if uri.endswith(LOADABLE_SUFFIX))
+    if not markers:
+        return False
+    run_id = "markers_" + hashlib.sha256("\n".join(markers).encode()).hexdigest()
+    return any(entry.status is Status.COMPLETED for entry in refresh(flow, database, run_id=run_id))

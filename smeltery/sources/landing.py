@@ -15,7 +15,6 @@ LOADABLE_SUFFIX = ".json"
 
 # By default a file stream skips files a week older than the newest, which would lose moved files.
 _NO_AGE_LIMIT = "36500d"
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def in_landing_folder() -> Column:
@@ -54,7 +53,8 @@ class LandingFolder:
     """A folder in which loose JSON Lines files land, at any depth; other files are left alone.
 
     With `archive`, Spark moves a batch's files there once a later batch has begun, so the newest
-    consumed files stay for a while. Spark takes names starting with `_` or `.` for hidden files.
+    consumed files stay for a while. Spark knows a file by its path, so each upload needs a name
+    of its own, and it skips names that start with `_` or `.` as hidden.
     """
 
     spark: SparkSession
@@ -63,28 +63,18 @@ class LandingFolder:
 
     def lines(self) -> DataFrame:
         """A stream of the lines of each new file. A large file is split among tasks."""
-        lines = self.spark.readStream.options(**self._options()).text(self.uri, lineSep="\n")
+        reader = self.spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
+        if self.archive is not None:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
+        lines = reader.text(
+            self.uri, lineSep="\n", pathGlobFilter=f"*{LOADABLE_SUFFIX}", recursiveFileLookup=True
+        )
         return lines.select(
             F.col("_metadata.file_path").alias("object_key"),
             F.col("_metadata.file_modification_time").alias("landed_ts"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         ).where(~is_blank("line"))
 
-    def markers(self) -> DataFrame:
-        """A stream with a batch whenever files have landed, empty ones too. No file is opened."""
-        reader = self.spark.readStream.format("binaryFile").options(**self._options())
-        return reader.schema(_BINARY_FILE_SCHEMA).load(self.uri).select("path")
-
-    def _options(self) -> dict[str, str]:
-        options = {
-            "pathGlobFilter": f"*{LOADABLE_SUFFIX}",
-            "recursiveFileLookup": "true",
-            "maxFileAge": _NO_AGE_LIMIT,
-        }
-        if self.archive is not None:
-            options |= {"cleanSource": "archive", "sourceArchiveDir": self.archive}
-        return options
-
 
 @dataclass(frozen=True)
 class PackedLanding:

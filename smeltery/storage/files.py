@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -39,6 +40,15 @@ class Location:
         joined = sequence.mkString("\n")
         return sorted(child.rpartition("/")[2] for child in joined.split("\n") if child)
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """URI and modification time in milliseconds of each file in the folder, at any depth."""
+        file_system, path = self._resolve()
+        if file_system.exists(path):
+            listing = file_system.listFiles(path, True)
+            while listing.hasNext():
+                status = listing.next()
+                yield status.getPath().toString(), status.getModificationTime()
+
     def size_bytes(self) -> int:
         """Total length of the files at or below this place."""
         file_system, path = self._resolve()

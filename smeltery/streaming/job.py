@@ -5,19 +5,20 @@ import logging
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.storage import Database, Table
+from smeltery.storage import Database, Table, Write
 from smeltery.storage.catalog import Layout
 from smeltery.storage.files import Location
 
 _WATCH_SECONDS = 5
-_BATCH_TAG = re.compile(r"(?P<job>\w+)-[0-9a-f]{16}-\d+")
+_BATCH_TAG = re.compile(r"(?P<job>\w+)-[0-9a-f]{16}-(?P<batch>\d+)")
 
 _log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ class StreamJob:
         run_together(self)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start in the background, to run until caught up or else `every` "10 minutes" or so."""
+        """Start in the background: until caught up, or with a batch `every` such interval."""
         checkpoint, stream_id = self._prepare()
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
 
@@ -109,16 +110,21 @@ class StreamJob:
         stream_id = f"{self.name}-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
         progress = self.progress or self.database.progress_home.uri
         checkpoint = Location(self.database.spark, progress) / stream_id
-        tags = [_BATCH_TAG.match(write.tag) for writes in histories for write in writes]
-        writers = {tag["job"] for tag in tags if tag}
-        if strangers := sorted(writers - {self.name, *self.partners}):
+        self._check_progress(chain.from_iterable(histories), checkpoint)
+        return checkpoint, stream_id
+
+    def _check_progress(self, writes: Iterable[Write], checkpoint: Location) -> None:
+        """Refuse tables that hold batches of which this checkpoint knows nothing."""
+        tags = filter(None, (_BATCH_TAG.match(write.tag) for write in writes))
+        last_stored = {tag["job"]: int(tag["batch"]) for tag in tags}
+        if strangers := sorted(last_stored.keys() - {self.name, *self.partners}):
             raise ProgressError(f"the tables of {self.name} belong to {', '.join(strangers)}")
-        if self.name in writers and not checkpoint.exists():
+        begun = [int(name) for name in (checkpoint / "offsets").children() if name.isdigit()]
+        if last_stored.get(self.name, -1) > max(begun, default=-1):
             raise ProgressError(
-                f"{self.name} has written to its tables, but {checkpoint.uri} holds no progress "
-                "for them; give the progress location used before, or reset the job"
+                f"the tables of {self.name} are ahead of the progress in {checkpoint.uri}; "
+                "give the progress location used before, or reset the job"
             )
-        return checkpoint, stream_id
 
 
 def run_together(*jobs: StreamJob, every: str | None = None) -> None:

@@ -1,11 +1,11 @@
 """What the batch jobs leave in their tables, beyond the results that their queries show."""
 
 import json
+import os
 from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.operators.layers import BRONZE, GOLD, SILVER, to_bronze
@@ -19,7 +19,7 @@ from smeltery.plans.snapshots import refresh_snapshot
 from smeltery.quality import quarantine
 from smeltery.quality.completeness import CUTOVER_MISMATCHES, compare_sources, reconcile_layers
 from smeltery.sources.datasets import FEED, LANDED_FILES, REVISIONS, TOPIC
-from smeltery.sources.landing import LandingFolder, loadable_lines
+from smeltery.sources.landing import loadable_lines
 from smeltery.storage.catalog import CatalogEntry
 from tests.comparison import assert_same_rows
 from tests.frames import NAN, START, at, bag, by_key, event, feed, frame, tuples
@@ -71,12 +71,12 @@ def test_a_marker_landing_during_the_refresh_waits_for_the_next(spark, database)
 def test_loose_markers_are_answered_once(spark, database, small_flow, tmp_path):
     landing = tmp_path / "incoming"
     (landing / "deep").mkdir(parents=True)
-    folder = LandingFolder(spark, str(landing))
+    folder = str(landing)
     (landing / "notes.txt").write_text("no marker")
     assert not refresh_on_new_markers(folder, small_flow, database)
     (landing / "deep" / "a.json").touch()
     (landing / "b.json").touch()
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(InvalidFlowError):
         refresh_on_new_markers(folder, BROKEN_FLOW, database)
     (landing / "c.json").touch()
     assert refresh_on_new_markers(folder, small_flow, database)
@@ -84,6 +84,15 @@ def test_loose_markers_are_answered_once(spark, database, small_flow, tmp_path):
     assert len(database.table("numbers").writes()) == 1
 
 
+def test_a_marker_uploaded_again_triggers_again(spark, database, small_flow, tmp_path):
+    marker = tmp_path / "incoming" / "ready.json"
+    marker.parent.mkdir()
+    marker.touch()
+    for upload_time in (1e9, 1e9 + 60):
+        os.utime(marker, (upload_time, upload_time))
+        assert refresh_on_new_markers(str(marker.parent), small_flow, database)
+
+
 def test_a_load_rewrites_only_its_days_and_only_once(spark, database):
     other_days = [event(event_ts=at(days=1)), event(event_ts=None)]
     first = feed(spark, event(), event(1, "click"), *other_days)

@@ -58,6 +58,13 @@ def test_every_stream_can_be_started(run, database, empty_dir, job):
     assert database.tables()
 
 
+def test_revisions_are_merged_into_a_seeded_bronze(run, database, awkward_dir):
+    assert run("seed-bronze", "--synthetic", 1000) == 0
+    assert run("stream", "merge-revisions", "--data", awkward_dir) == 0
+    revised = [number is not None for (number,) in tuples(database.read(BRONZE), "revision_id")]
+    assert any(revised) and not all(revised)
+
+
 def test_a_query_saves_its_result(spark, run, sample_dir, tmp_path):
     output = tmp_path / "result"
     assert run("query", "medallion_refresh", "--data", sample_dir, "--output", output) == 0

@@ -21,6 +21,8 @@ from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.running import with_running_sums
 from smeltery.operators.time_joins import count_nearby, with_least_upcoming
 from smeltery.storage.partitions import in_partitions
+from smeltery.sources.datasets import FEED
+from tests.awkward import write_tables
 from tests.comparison import assert_same_rows
 from tests.frames import NAN, at, bag, by_key, event, feed, frame, tuples
 
@@ -50,6 +52,12 @@ def test_silver_keeps_repeats_empty_labels_and_nan(edge_events):
     assert_same_rows(silver, layers.keep_present(layers.keep_positive(edge_events)))
 
 
+def test_nan_is_kept_from_a_file_whose_statistics_show_no_positive_amount(spark, tmp_path):
+    data_dir = write_tables({FEED: [event(amount=a) for a in (NAN, 0.0, -1.0)]}, tmp_path)
+    assert layers.clean(FEED.read(spark, data_dir)).count() == 1
+    assert layers.keep_positive(FEED.read(spark, data_dir)).count() == 1
+
+
 def test_gold_rounds_after_summing(edge_events):
     gold = layers.summarize_with_average(layers.clean(edge_events))
     figures = by_key(gold, "event_type", "event_count", "total_amount", "avg_amount")

@@ -31,10 +31,15 @@ def nodes(plan, name):
 def test_gold_takes_one_pruned_and_filtered_scan_and_one_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(operators.events_summary(spark, sample_dir))
     assert "ReadSchema: struct<event_type:string,amount:double>" in plan
-    assert re.search(r"PushedFilters: .*GreaterThan\(amount,0.0\).*IsNotNull\(event_type\)", plan)
+    assert "PushedFilters: [IsNotNull(amount), IsNotNull(event_type)]" in plan
     assert nodes(plan, "Exchange") == 1 and "partial_sum" in plan
 
 
+def test_the_range_of_amounts_is_pushed_down_where_nan_is_not_wanted(spark, sample_dir, plan_of):
+    plan = plan_of(reports.running_revenue(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThan\(amount,0.0\).*LessThan\(amount,Inf", plan)
+
+
 def test_a_payload_is_parsed_once_however_its_fields_are_used(spark, sample_dir, plan_of):
     plan = plan_of(summarize(clean(decode_records(TOPIC.read(spark, sample_dir), "payload"))))
     assert plan.count("from_json(") == 1 and "Python" not in plan

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import shutil
 import time
 import uuid
 from collections import Counter
@@ -165,6 +166,18 @@ def test_tables_and_progress_that_do_not_belong_together_are_refused(database, i
         medallion_job(inbox.stream, database).run()
 
 
+def test_progress_restored_from_an_older_backup_is_refused(database, inbox, tmp_path):
+    job = bronze_job(inbox.stream, database, str(tmp_path / "progress"))
+    inbox.add(event(1))
+    job.run()
+    shutil.copytree(tmp_path / "progress", tmp_path / "backup")
+    inbox.add(event(2))
+    job.run()
+    inbox.add(event(3))
+    with pytest.raises(ProgressError):
+        bronze_job(inbox.stream, database, str(tmp_path / "backup")).run()
+
+
 def test_a_stream_does_not_append_to_tables_of_the_batch_job(spark, database, inbox):
     refresh(medallion_flow(feed(spark, event())), database)
     with pytest.raises(ValueError, match="another job"):
