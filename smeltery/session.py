@@ -1,6 +1,8 @@
-"""A Spark session for the command line. The library itself works in any session it is given."""
+"""Sessions and their settings. The library works in any session and leaves it as it found it."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +15,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one, with `settings` on top of the defaults."""
     return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a short block, which one thread enters at a time."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

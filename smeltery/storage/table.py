@@ -97,7 +97,7 @@ class Table:
 
     def __init__(self, database: Database, name: str):
         self.name = checked_name(name)
-        self._database = database
+        self.database = database
         self._home = database.home / self.name
         self._entry = CatalogEntry(database.spark, database.name, self.name)
 
@@ -111,7 +111,7 @@ class Table:
 
     def comment(self) -> str | None:
         self.register()
-        return self._database.spark.catalog.getTable(str(self._entry)).description
+        return self.database.spark.catalog.getTable(str(self._entry)).description
 
     def register(self) -> None:
         """Enter the table in the catalog if it is stored but the catalog doesn't know it."""
@@ -121,7 +121,7 @@ class Table:
     def publish(self) -> None:
         """Point the catalog at the newest writes, again if another process adds one meanwhile."""
         with _CATALOG_LOCK:
-            self._database.create()
+            self.database.create()
             published: list[Write] = []
             while (current := self._current_writes()) and current != published:
                 try:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.layers import keep_present
 from smeltery.storage import Database
-from smeltery.storage.catalog import Layout
-from smeltery.streaming.job import Batch, StreamJob
+from smeltery.streaming.job import StreamJob
+from smeltery.streaming.sinks import totals_job
 
 FREQUENT_TYPES = "frequent_event_types"
 
@@ -39,9 +39,5 @@ def frequent_types_job(
     frequent = sketched.select(
         F.inline("top").alias("event_type", "estimated_count"), "total_rows"
     ).where(F.col("estimated_count") >= F.col("total_rows") * threshold)
-
-    def store(batch: Batch) -> None:
-        database.table(FREQUENT_TYPES).replace(batch.rows, tag=batch.attempt_tag())
-
-    layouts = {FREQUENT_TYPES: Layout(frequent.schema, comment="Dominant event types")}
-    return StreamJob("frequent_types", frequent, database, layouts, store, progress, "complete")
+    table = database.table(FREQUENT_TYPES)
+    return totals_job("frequent_types", frequent, table, "Dominant event types", progress)

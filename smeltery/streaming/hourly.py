@@ -10,8 +10,8 @@ from smeltery.operators.layers import clean, summarize
 from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
 from smeltery.storage.scratch import cached
-from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_layout, upsert
+from smeltery.streaming.job import Batch, StreamJob, small_state_settings
+from smeltery.streaming.sinks import append_job, upsert
 
 HOURLY_SUMMARY = "hourly_events_summary"
 LATE_EVENTS = "late_events"
@@ -56,7 +56,14 @@ def hourly_summary_job(
 
     layout = Layout(hours.schema, ("event_day",), "Revenue and volume by hour and event type")
     return StreamJob(
-        "hourly_summary", hours, database, {HOURLY_SUMMARY: layout}, store, progress, "update"
+        "hourly_summary",
+        hours,
+        database,
+        {HOURLY_SUMMARY: layout},
+        store,
+        progress,
+        output_mode="update",
+        settings=small_state_settings(hours),
     )
 
 
@@ -68,9 +75,5 @@ def late_events_job(
 ) -> StreamJob:
     """Keep the clean events that `hourly_summary_job` leaves out: late, early or undated."""
     late = clean(feed).where(~is_timely(tolerance))
-
-    def store(batch: Batch) -> None:
-        append(database.table(LATE_EVENTS), batch.rows, batch)
-
-    layouts = {LATE_EVENTS: append_layout(late, "Clean events left out of hourly gold")}
-    return StreamJob("late_events", late, database, layouts, store, progress)
+    table = database.table(LATE_EVENTS)
+    return append_job("late_events", late, table, "Clean events left out of hourly gold", progress)

@@ -3,16 +3,17 @@
 import hashlib
 import logging
 import re
-import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.operators.distribution import shuffle_width
+from smeltery.session import temporary_settings
 from smeltery.storage import Database, Table, Write
 from smeltery.storage.catalog import Layout
 from smeltery.storage.files import Location
@@ -31,10 +32,6 @@ class Batch:
     number: int
     tag: str
 
-    def attempt_tag(self) -> str:
-        """A tag for a write that must be made again each time the batch is offered."""
-        return f"{self.tag}-{uuid.uuid4().hex[:8]}"
-
 
 class ProgressError(ValueError):
     """A job's tables and its saved progress don't belong together."""
@@ -64,6 +61,7 @@ class StreamJob:
     progress: str | None = None
     output_mode: str = "append"
     partners: Collection[str] = ()
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def run(self) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -78,14 +76,16 @@ class StreamJob:
             self.store(Batch(rows, number, f"{stream_id}-{number}"))
             _log.info("%s stored batch %d", self.name, number)
 
-        return (
+        writer = (
             self.rows.writeStream.queryName(stream_id)
             .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.uri)
             .foreachBatch(store_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        with temporary_settings(self.rows.sparkSession, self.settings):
+            return writer.start()
 
     def reset(self, drop_database: bool = False) -> None:
         """Discard the job's tables and progress, so that its next run starts from nothing.
@@ -127,6 +127,19 @@ class StreamJob:
             )
 
 
+def small_state_settings(totals: DataFrame) -> dict[str, str]:
+    """Settings for an aggregation in complete or update mode whose state is a summary's size.
+
+    Every batch writes files for each state partition, so there are no more of those than cores.
+    These modes emit nothing when only the watermark moves, so no batch is run for that.
+    """
+    partitions = min(shuffle_width(totals), totals.sparkSession.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def run_together(*jobs: StreamJob, every: str | None = None) -> None:
     """Run jobs side by side until all have caught up, or for good with `every`.
 

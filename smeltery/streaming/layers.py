@@ -20,7 +20,7 @@ from smeltery.operators.layers import (
 from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_layout
+from smeltery.streaming.sinks import append, append_job, append_layout, totals_job
 
 
 @dataclass(frozen=True)
@@ -55,12 +55,7 @@ STANDARD_LAYERS = UpperLayers()
 
 def bronze_job(events: DataFrame, database: Database, progress: str | None = None) -> StreamJob:
     """Append a stream of raw events to bronze."""
-
-    def store(batch: Batch) -> None:
-        append(database.table(BRONZE), batch.rows, batch)
-
-    layouts = {BRONZE: append_layout(events, COMMENTS[BRONZE])}
-    return StreamJob("bronze", events, database, layouts, store, progress)
+    return append_job("bronze", events, database.table(BRONZE), COMMENTS[BRONZE], progress)
 
 
 def medallion_job(
@@ -85,10 +80,4 @@ def summary_job(events: DataFrame, database: Database, progress: str | None = No
     is too late, so there is no watermark.
     """
     gold = summarize(clean(events))
-
-    def store(batch: Batch) -> None:
-        # Never skipped: the rows are all of gold, and Spark saves its state only if they are read.
-        database.table(GOLD).replace(batch.rows, tag=batch.attempt_tag())
-
-    layouts = {GOLD: Layout(gold.schema, comment=COMMENTS[GOLD])}
-    return StreamJob("summary", gold, database, layouts, store, progress, output_mode="complete")
+    return totals_job("summary", gold, database.table(GOLD), COMMENTS[GOLD], progress)

@@ -4,6 +4,8 @@ Each source is a job with its own progress and its own partitions of the table,
 and resume without the others.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,8 @@ from smeltery.operators.layers import BRONZE, COMMENTS
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import Landing
 from smeltery.storage import Database
-from smeltery.storage.catalog import Layout
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_layout
+from smeltery.streaming.sinks import append, append_job, append_layout
 from smeltery.streaming.topic import RecordLog, decode_payloads
 
 SOURCES = ("feed", "topic", "file")
@@ -23,13 +24,13 @@ LOADED_RECORDS = "loaded_topic_records"
 
 def feed_source_job(feed: DataFrame, database: Database, progress: str | None = None) -> StreamJob:
     """Append every row of the loader's feed, as source `feed`."""
-    return _append_job("feed", _marked(feed, "feed", "arrived_ts"), database, progress)
+    return _source_job("feed", _marked(feed, "feed", "arrived_ts"), database, progress)
 
 
 def file_source_job(landing: Landing, database: Database, progress: str | None = None) -> StreamJob:
     """Append every line of each landed file, as source `file`."""
     events = _marked(decode_records(landing.lines(), "line"), "file", "landed_ts")
-    return _append_job("file", events, database, progress)
+    return _source_job("file", events, database, progress)
 
 
 def topic_source_job(
@@ -41,28 +42,22 @@ def topic_source_job(
     def store(batch: Batch) -> None:
         append(database.table(BRONZE), _marked(log.add_new(batch), "topic", "broker_ts"), batch)
 
+    events = _marked(decode_payloads(records), "topic", "broker_ts")
     layouts = {
         LOADED_RECORDS: log.layout(records, "Topic records loaded into bronze"),
-        BRONZE: _bronze_layout(_marked(decode_payloads(records), "topic", "broker_ts")),
+        BRONZE: append_layout(events, COMMENTS[BRONZE], ["source"]),
     }
     return StreamJob("topic", records, database, layouts, store, progress, partners=SOURCES)
 
 
-def _append_job(
+def _source_job(
     source: str, events: DataFrame, database: Database, progress: str | None
 ) -> StreamJob:
-    def store(batch: Batch) -> None:
-        append(database.table(BRONZE), batch.rows, batch)
-
-    layouts = {BRONZE: _bronze_layout(events)}
-    return StreamJob(source, events, database, layouts, store, progress, partners=SOURCES)
+    job = append_job(source, events, database.table(BRONZE), COMMENTS[BRONZE], progress, ["source"])
+    return replace(job, partners=SOURCES)
 
 
 def _marked(events: DataFrame, source: str, arrival: str) -> DataFrame:
     return events.select(
         F.lit(source).alias("source"), *EVENT_COLUMNS, F.col(arrival).alias("arrived_ts")
     )
-
-
-def _bronze_layout(events: DataFrame) -> Layout:
-    return append_layout(events, COMMENTS[BRONZE], ["source"])

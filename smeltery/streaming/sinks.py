@@ -1,5 +1,6 @@
 """The ways in which a micro-batch changes a table. Each takes effect once per batch."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from smeltery.operators.distribution import without_matches
 from smeltery.storage import Table, Write
 from smeltery.storage.catalog import Layout
 from smeltery.storage.partitions import clustered_by, touched
-from smeltery.streaming.job import Batch
+from smeltery.streaming.job import Batch, StreamJob, small_state_settings
 
 BATCH_COLUMN = "batch_id"
 
@@ -32,5 +33,43 @@ def upsert(
     table.replace_partitions(clustered_by(kept.unionByName(rows), partition), tag=batch.tag)
 
 
+def append_job(
+    name: str,
+    rows: DataFrame,
+    table: Table,
+    comment: str,
+    progress: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> StreamJob:
+    """A job that does nothing but append a stream to a table."""
+
+    def store(batch: Batch) -> None:
+        append(table, batch.rows, batch)
+
+    layouts = {table.name: append_layout(rows, comment, partition_by)}
+    return StreamJob(name, rows, table.database, layouts, store, progress)
+
+
+def totals_job(
+    name: str, totals: DataFrame, table: Table, comment: str, progress: str | None = None
+) -> StreamJob:
+    """A job that replaces a table with the whole of a streaming aggregation after each batch."""
+
+    def store(batch: Batch) -> None:
+        # Never skipped, since Spark saves its state only if the rows are read.
+        table.replace(batch.rows, tag=f"{batch.tag}-{uuid.uuid4().hex[:8]}")
+
+    return StreamJob(
+        name,
+        totals,
+        table.database,
+        {table.name: Layout(totals.schema, comment=comment)},
+        store,
+        progress,
+        output_mode="complete",
+        settings=small_state_settings(totals),
+    )
+
+
 def _numbered(rows: DataFrame, number: int) -> DataFrame:
     return rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from smeltery.operators.layers import BRONZE, GOLD, LAYERS, SILVER
 from smeltery.plans.medallion import medallion_flow
 from smeltery.plans.refresh import refresh
-from smeltery.sources.datasets import EVENT_SCHEMA, FEED, REVISIONS, TOPIC
+from smeltery.sources.datasets import EVENT_SCHEMA, FEED, LANDED_FILES, REVISIONS, TOPIC
 from smeltery.sources.landing import LandingFolder
 from smeltery.sources.replay import Replay
 from smeltery.streaming.files import consume_job, ingest_job
@@ -28,10 +28,12 @@ from smeltery.streaming.hourly import (
     late_events_job,
 )
 from smeltery.streaming.job import OutOfOrderError, ProgressError, run_together
-from smeltery.streaming.layers import UpperLayers, bronze_job, medallion_job
+from smeltery.streaming.layers import UpperLayers, bronze_job, medallion_job, summary_job
 from smeltery.streaming.multi_source import feed_source_job, topic_source_job
+from smeltery.streaming.queries import consume_once
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from smeltery.streaming.spells import ACTIVITY_SPELLS, spells_job
+from tests.comparison import assert_same_rows
 from tests.frames import START, arrow_table, at, bag, by_key, event, feed, tuples
 
 
@@ -92,6 +94,14 @@ def test_loose_files_are_loaded_once_and_others_left_alone(spark, database, land
     assert len([path for path in landing.rglob("*") if path.is_file()]) == 6
 
 
+def test_loose_files_give_the_same_bronze_as_packed_ones(spark, database, sample_dir, tmp_path):
+    for key, body in tuples(LANDED_FILES.read(spark, sample_dir), "object_key", "body"):
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(body.encode())
+    consume_job(LandingFolder(spark, str(tmp_path / "incoming")), database).run()
+    assert_same_rows(database.read(BRONZE).drop("batch_id"), consume_once(spark, sample_dir))
+
+
 def test_only_consumed_files_are_archived(spark, database, landing, tmp_path):
     archive = tmp_path / "archive"
     (landing / "first.json").write_text(line(1))
@@ -118,6 +128,18 @@ def test_a_new_field_reaches_every_layer_without_reloading(spark, database, land
         assert bag(database.read(layer), "channel") == {(None,): 1, ("web",): 1}
 
 
+def test_small_state_gets_few_partitions_and_the_session_is_left_alone(spark, database, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    inbox = Inbox(session, FEED, tmp_path)
+    inbox.add(event())
+    query = summary_job(inbox.stream, database).start()
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_job_can_keep_running(database, inbox):
     query = medallion_job(inbox.stream, database).start(every="200 milliseconds")
     try:
