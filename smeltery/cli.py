@@ -63,8 +63,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _daily(spark: SparkSession, arguments: Arguments) -> None:
     """Replace bronze, silver and gold in turn, or run just some of those tasks."""
-    source = _source(spark, arguments)
-    medallion.daily_rebuild(source, arguments.database, arguments.storage_root, arguments.tasks)
+    medallion.daily_rebuild(
+        _source(spark, arguments),
+        arguments.database,
+        arguments.storage_root,
+        arguments.tasks,
+        arguments.run_id,
+    )
 
 
 def _views(spark: SparkSession, arguments: Arguments) -> None:
@@ -178,15 +183,14 @@ def _parser() -> argparse.ArgumentParser:
     in_events = _database_options(refresh.DEFAULT_DATABASE)
     in_named = _database_options(None)
 
-    daily = subcommand("daily", _daily, in_medallion, _source_options)
+    daily = subcommand("daily", _daily, in_medallion, _source_options, _run_options)
     tasks = medallion.DAILY_TASKS
     daily.add_argument("--tasks", nargs="+", choices=tasks, default=tasks)
 
-    views = subcommand("views", _views, in_events, _source_options, _flow_options)
+    views = subcommand("views", _views, in_events, _source_options, _flow_options, _run_options)
     views.add_argument("command", choices=refresh.COMMANDS)
     views.add_argument("--only", nargs="+", metavar="TABLE", help="refresh just these tables")
     views.add_argument("--full", action="store_true", help="drop the flow's tables first")
-    views.add_argument("--run-id", help="name the run, or resume the run of that name")
     views.add_argument("--count-rows", action="store_true", help="report rows read and written")
 
     subcommand("on-marker", _on_marker, in_events, _source_options, _flow_options, _landing_options)
@@ -242,6 +246,10 @@ def _flow_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _run_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--run-id", help="name the run, or resume the run of that name")
+
+
 def _landing_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--landing", required=True, help="the folder in which files land")
 

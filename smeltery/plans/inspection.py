@@ -49,14 +49,10 @@ def events_by_layer(database: Database) -> DataFrame:
 
 def progress_report(spark: SparkSession, progress: Iterable[Progress]) -> DataFrame:
     """A run's progress as one row per table."""
-    rows = [F.struct(*[F.lit(_plain(value)) for value in astuple(entry)]) for entry in progress]
+    rows = [F.struct(*[F.lit(value) for value in astuple(entry)]) for entry in progress]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows).cast(_PROGRESS_ROWS)))
 
 
-def _plain(value: object) -> object:
-    return str(value) if isinstance(value, str) else value
-
-
 def _weighted(database: Database, layer: str) -> DataFrame:
     """A layer with the number of events that each row stands for."""
     rows = database.read(layer)

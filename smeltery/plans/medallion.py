@@ -42,16 +42,18 @@ def daily_rebuild(
     database: str = DEFAULT_DATABASE,
     storage_root: str | None = None,
     tasks: Collection[str] = DAILY_TASKS,
+    run_id: str | None = None,
 ) -> Database:
     """The daily job: create the database, then replace bronze, silver and gold in turn.
 
-    A scheduler that runs or retries these four steps separately names one in `tasks`.
+    A scheduler that runs or retries these four steps separately names one in `tasks`. One that
+    retries the whole job passes the same `run_id` again, and the finished layers are kept.
     """
     if unknown := set(tasks) - set(DAILY_TASKS):
         raise ValueError(f"unknown tasks {sorted(unknown)}; choose from {', '.join(DAILY_TASKS)}")
     target = Database(source.sparkSession, database, storage_root)
     target.create()
-    refresh(medallion_flow(source), target, only=set(tasks) - {CREATE_DATABASE})
+    refresh(medallion_flow(source), target, only=set(tasks) - {CREATE_DATABASE}, run_id=run_id)
     return target
 
 

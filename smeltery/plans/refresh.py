@@ -117,6 +117,7 @@ def refresh(
             database.table(step.view.name).drop()
 
     run = _Run(flow, database, steps, run_id or uuid.uuid4().hex, count_rows)
+    _log.info("refreshing %s as run %s", database.name, run.run_id)
     outcomes: list[Progress] = []
     failure: tuple[str, Exception] | None = None
     for order, step in enumerate(steps, 1):
