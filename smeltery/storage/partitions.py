@@ -25,6 +25,17 @@ def touched(table: Table, rows: DataFrame, column: str) -> DataFrame:
     return in_partitions(table.read(), column, values)
 
 
+def touched_during(table: Table, rows: DataFrame, column: str, time: str) -> DataFrame:
+    """Like `touched`, but only within the span of `time`, a column of `rows` without nulls."""
+    bounds = F.min(F.unix_micros(time)), F.max(F.unix_micros(time))
+    spans = [] if table.is_new() else rows.groupBy(column).agg(*bounds).collect()
+    if not spans:
+        return in_partitions(table.read(), column, [])
+    values, starts, ends = zip(*spans)
+    start, end = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
+    return in_partitions(table.read(), column, values).where(F.col(time).between(start, end))
+
+
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather rows into few large files per partition; Spark splits a hot one among many tasks."""
     return rows.hint("rebalance", *columns)

@@ -2,7 +2,7 @@
 
 A watermark would forget a record while it can still be replayed, and state without one grows for
 ever. The records seen are kept in a table instead. A replay repeats its record's broker time, so a
-batch is compared only with the stored days that it touches.
+batch is compared only with the stored records of its own days and span of time.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from smeltery.operators.decoding import decode_records
 from smeltery.operators.layers import BRONZE, COMMENTS, to_bronze
 from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
-from smeltery.storage.partitions import clustered_by, touched
+from smeltery.storage.partitions import clustered_by, touched, touched_during
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.layers import STANDARD_LAYERS
@@ -44,7 +44,7 @@ class RecordLog:
 
     def add_new(self, batch: Batch) -> DataFrame:
         """Store the batch's records that the log lacks, and return them as stored."""
-        seen = touched(self.table, _with_broker_day(batch.rows), "broker_day")
+        seen = touched_during(self.table, _with_broker_day(batch.rows), "broker_day", "broker_ts")
         new = self.convert(batch.rows.distinct().join(seen, RECORD_KEY, "left_anti"))
         return append(self.table, clustered_by(_with_broker_day(new), "broker_day"), batch).rows()
 
