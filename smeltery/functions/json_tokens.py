@@ -9,7 +9,7 @@ value, and as a string it reads `12` and `"12"` alike. Two changes to the text m
   come from the text. That object is second in the array only if the text was exactly one value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,46 +27,42 @@ _ZONED_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d
 _END_OF_MINUTES = len("2000-01-01T00:00")
 
 
-def parse_named(text: Column | str, names: Sequence[str]) -> Column:
-    """Parse a text for `is_object` and `named_token`, skipping all fields but those named."""
+def record(text: Column | str, names: Sequence[str] = ()) -> Column:
+    """The named fields of a text, for `field_token`; null unless it is one JSON object."""
     fields = [_PREFIX + name for name in names] + ["end"]
-    return _parse(text, T.StructType([T.StructField(name, T.StringType()) for name in fields]))
+    shape = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    return _parse(text, shape, lambda tokens: tokens)
 
 
-def parse_all(text: Column | str) -> Column:
-    """Parse a text for `is_object` and `all_tokens`, whatever its fields are called."""
-    return _parse(text, T.MapType(T.StringType(), T.StringType()))
+def field_token(parsed: Column, name: str) -> Column:
+    """Token of the last value of a field in a `record`; null if the field is absent or null."""
+    return parsed[_PREFIX + name]
 
 
-def _parse(text: Column | str, shape: T.DataType) -> Column:
-    prefixed = F.regexp_replace(text, _JSON_STRING, f'"{_PREFIX}$1')
-    enclosed = F.concat(F.lit('{"items":['), prefixed, F.lit(',{"end":""}]}'))
-    schema = T.StructType().add("items", T.ArrayType(shape)).add("malformed", T.StringType())
-    return F.from_json(enclosed, schema, _STRICT)
+def entries(text: Column | str) -> Column:
+    """A JSON object's top-level fields as tokens `key` and `value`; of a repeated name the last."""
 
+    def without_repeats(fields: Column) -> Column:
+        pairs, names, count = F.map_entries(fields), F.map_keys(fields), F.size(fields)
+        last_ones = F.filter(
+            pairs, lambda pair, at: ~F.array_contains(F.slice(names, at + 2, count), pair["key"])
+        )
+        return F.when(F.size(F.array_distinct(names)) == count, pairs).otherwise(last_ones)
 
-def is_object(parsed: Column) -> Column:
-    """Whether the text was exactly one well-formed JSON object; never null."""
-    first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-    return parsed["malformed"].isNull() & first.isNotNull() & second["end"].isNotNull()
+    return _parse(text, T.MapType(T.StringType(), T.StringType()), without_repeats)
 
 
-def named_token(parsed: Column, name: str) -> Column:
-    """Token of a top-level field's last value; null if absent, null or not in an object."""
-    return F.when(is_object(parsed), F.get(parsed["items"], 0)[_PREFIX + name])
+def _parse(text: Column | str, shape: T.DataType, finish: Callable[[Column], Column]) -> Column:
+    def checked(parsed: Column) -> Column:
+        first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_object = parsed["malformed"].isNull() & first.isNotNull() & second["end"].isNotNull()
+        return F.when(is_object, finish(first))
 
-
-def all_tokens(parsed: Column) -> Column:
-    """An object's top-level fields as (name, token); of a repeated name only the last."""
-    fields = F.when(is_object(parsed), F.get(parsed["items"], 0))
-    names, tokens = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-    return F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            _without_prefix(name).alias("name"),
-            F.element_at(tokens, F.array_position(names, name).cast("int")).alias("token"),
-        ),
-    )
+    prefixed = F.regexp_replace(text, _JSON_STRING, f'"{_PREFIX}$1')
+    enclosed = F.concat(F.lit('{"items":['), prefixed, F.lit(',{"end":""}]}'))
+    schema = T.StructType().add("items", T.ArrayType(shape)).add("malformed", T.StringType())
+    # As an array's element the text is parsed once, however often the result is mentioned.
+    return F.get(F.transform(F.array(F.from_json(enclosed, schema, _STRICT)), checked), 0)
 
 
 def kind(token: Column) -> Column:
@@ -83,7 +79,7 @@ def kind(token: Column) -> Column:
 
 def typed(token: Column, data_type: T.DataType) -> Column:
     """A token's value, or null if it isn't of that type. A quoted number is not a number."""
-    text = F.when(token.startswith(_PREFIX), _without_prefix(token))
+    text = F.when(token.startswith(_PREFIX), F.substr(token, F.lit(len(_PREFIX) + 1)))
     match data_type:
         case T.StringType():
             return text
@@ -99,10 +95,6 @@ def typed(token: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"JSON fields can't be read as {data_type.simpleString()}")
 
 
-def _without_prefix(token: Column) -> Column:
-    return F.substr(token, F.lit(len(_PREFIX) + 1))
-
-
 def _zoned_instant(text: Column) -> Column:
     """An ISO-8601 time with a zone. Spark's cast needs the seconds, which ISO-8601 may omit."""
     has_seconds = F.substring(text, _END_OF_MINUTES + 1, 1) == ":"

@@ -1,8 +1,8 @@
 """JSON records as typed columns, where one bad field or line never fails the rest."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from smeltery.functions import json_tokens
 from smeltery.sources.datasets import EVENT_SCHEMA
@@ -17,33 +17,28 @@ def decode_records(rows: DataFrame, text: str, schema: StructType = EVENT_SCHEMA
     object gives nulls throughout. A further column, `problem`, is `not_object`, or the name of
     the first mistyped field, or null for a sound record.
     """
-    parsed = F.col("_parsed")
+    record = F.col("_record")
     values = {}
-    problem = F.when(~json_tokens.is_object(parsed), NOT_OBJECT)
+    problem = F.when(record.isNull(), NOT_OBJECT)
     for field in schema:
-        token = json_tokens.named_token(parsed, field.name)
+        token = json_tokens.field_token(record, field.name)
         values[field.name] = json_tokens.typed(token, field.dataType)
         problem = problem.when(token.isNotNull() & F.col(field.name).isNull(), field.name)
+    # Filters can't be pushed through an explode. Through a plain column they would be, and each
+    # would parse the text again.
+    parsed = F.explode(F.array(json_tokens.record(text, schema.fieldNames())))
     return (
-        _with_parsed(rows, json_tokens.parse_named(text, schema.fieldNames()))
+        rows.withColumn("_record", parsed)
         .withColumns(values)
         .withColumn("problem", problem)
-        .drop("_parsed")
+        .drop("_record")
     )
 
 
 def list_fields(rows: DataFrame, text: str) -> DataFrame:
     """One row, with `field_name` and `json_kind`, per top-level field of each JSON object."""
-    return (
-        _with_parsed(rows, json_tokens.parse_all(text))
-        .withColumn("_field", F.explode(json_tokens.all_tokens(F.col("_parsed"))))
-        .withColumn("field_name", F.col("_field.name"))
-        .withColumn("json_kind", json_tokens.kind(F.col("_field.token")))
-        .drop("_parsed", "_field")
+    return rows.withColumn("_entry", F.explode(json_tokens.entries(text))).select(
+        *rows.columns,
+        json_tokens.typed(F.col("_entry.key"), StringType()).alias("field_name"),
+        json_tokens.kind(F.col("_entry.value")).alias("json_kind"),
     )
-
-
-def _with_parsed(rows: DataFrame, parsed: Column) -> DataFrame:
-    # Filters can't be pushed through an explode. Through a plain column they would be, and each
-    # would parse the text again.
-    return rows.withColumn("_parsed", F.explode(F.array(parsed)))

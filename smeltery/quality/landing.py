@@ -26,9 +26,9 @@ def file_manifest(files: DataFrame) -> DataFrame:
     Texts are read once and compared by SHA-256, so only digests are shuffled.
     """
     lines = F.filter(split_lines("body"), lambda line: ~is_blank(line))
-    parsed = F.transform("lines", lambda line: json_tokens.parse_named(line, []))
-    broken = F.filter(parsed, lambda line: ~json_tokens.is_object(line))
-    facts = use_all_cores(files).withColumn("lines", lines).select(
+    broken = F.filter("lines", lambda line: json_tokens.record(line).isNull())
+    split = use_all_cores(files).withColumn("lines", lines)
+    facts = split.select(
         "object_key",
         is_loadable().alias("is_loadable"),
         F.octet_length("body").cast("long").alias("size_bytes"),

@@ -79,6 +79,7 @@ def eventually(condition, seconds=60):
 
 def test_loose_files_are_loaded_once_and_others_left_alone(spark, database, landing, tmp_path):
     job = ingest_job(LandingFolder(spark, str(landing)), database, str(tmp_path / "progress"))
+    # The corrupt line is made up for the test.
     (landing / "a (1).json").write_bytes(f"{line(1)}\r\n \t\r\nnot\rjson\n{line(1)}".encode())
     (landing / "empty.json").touch()
     for ignored in ("b.txt", "b.JSON", "b.json.tmp"):
