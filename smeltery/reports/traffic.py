@@ -34,8 +34,8 @@ def volume_forecast(feed: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WE
     """Predict each series' rows for the hours from `cutoff` on, beside those that really came.
 
     The series are the funnel's labels and the rest. Only whole hours before `cutoff` are learned
-    from, with surges and outages replaced by the usual load. A prediction is a straight trend,
-    scaled by a factor for the time of day and another for the weekday.
+    from, with weeks of total silence left out and surges and outages replaced by the usual load.
+    A prediction is a straight trend, scaled for the time of day and for the weekday.
     """
     label, start = F.col("event_type"), utc.slot(F.lit(cutoff), utc.HOUR)
     series = F.when(label.isin(*FUNNEL_LABELS), label).otherwise(SERIES[-1]).alias("series")
@@ -46,12 +46,13 @@ def volume_forecast(feed: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WE
     timeline = _filled(_hours(span).withColumn("series", F.explode(F.lit(list(SERIES)))), counts)
 
     is_past = F.col("hour") < start
-    past = timeline.withColumns(
-        {"actual_count": F.col("row_count"), "row_count": F.when(is_past, F.col("row_count"))}
-    )
-    calm = F.when(F.col("verdict") == "normal", F.col("row_count")).otherwise(F.col("usual_count"))
+    week = Window.partitionBy(F.floor((F.col("hour") - start) / HOURS_PER_WEEK))
+    count = F.col("row_count")
+    learned = F.when(is_past & (F.sum(count).over(week) > 0), count)
+    history = timeline.withColumns({"actual_count": count, "row_count": learned})
+    calm = F.when(F.col("verdict") == "normal", count).otherwise(F.col("usual_count"))
     return (
-        _with_prediction(_with_verdict(past, "series").withColumn("load", F.when(is_past, calm)))
+        _with_prediction(_with_verdict(history, "series").withColumn("load", calm))
         .where(~is_past)
         .select("series", _hour_start(), "actual_count", "predicted_count")
     )

@@ -167,3 +167,10 @@ def test_the_forecast_ignores_a_surge_and_never_goes_below_zero(spark):
     found = by_key(extremes, "series", "least", "most")
     assert found["view"] == pytest.approx((2, 2)) and found["rest"] == (0, 0)
     assert 0 <= found["click"][0] <= found["click"][1] < 2
+
+
+def test_a_stray_arrival_long_ago_does_not_flatten_the_forecast(spark):
+    hours = [*range(-3 * 168, 0), -50 * 168]
+    forecast = volume_forecast(feed(spark, *[event(arrived_ts=at(hours=h)) for h in hours]), START)
+    predicted = tuples(forecast.where(F.col("series") == "view"), "predicted_count")
+    assert predicted == [(pytest.approx(1),)] * 168
