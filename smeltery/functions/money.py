@@ -3,7 +3,7 @@
 Amounts are doubles and may hold fractions of a cent, so a plain sum that lands on half a cent is
 rounded up or down by the luck of partitioning. Summing whole millionths instead is exact until a
 total passes nine billion, and from there on as precise as any sum of doubles. It costs no decimal
-arithmetic, and NaN and infinity still spread to the total.
+arithmetic, and NaN and infinity still spread to the total. A total above 1e302 shows as infinite.
 """
 
 from pyspark.sql import Column

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from smeltery.storage.table import Table
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The values that rows take in a partition column: as many as they would fill partitions."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The values that rows take in a partition column: as many as they would fill partitions.
+
+    They are given as text, since not every date that Spark can hold survives a trip to Python.
+    """
+    return [row[0] for row in _as_text(rows.select(column).distinct(), column).collect()]
 
 
 def in_partitions(rows: DataFrame, column: str, values: Collection) -> DataFrame:
     """Read only the partitions with these values, of which null may be one."""
-    wanted = F.col(column).isin([value for value in values if value is not None])
+    data_type = rows.schema[column].dataType
+    wanted = F.col(column).isin([F.lit(v).cast(data_type) for v in values if v is not None])
     return rows.where(wanted | F.col(column).isNull() if None in values else wanted)
 
 
@@ -28,7 +32,8 @@ def touched(table: Table, rows: DataFrame, column: str) -> DataFrame:
 def touched_during(table: Table, rows: DataFrame, column: str, time: str) -> DataFrame:
     """Like `touched`, but only within the span of `time`, a column of `rows` without nulls."""
     bounds = F.min(F.unix_micros(time)), F.max(F.unix_micros(time))
-    spans = [] if table.is_new() else rows.groupBy(column).agg(*bounds).collect()
+    per_partition = _as_text(rows.groupBy(column).agg(*bounds), column)
+    spans = [] if table.is_new() else per_partition.collect()
     if not spans:
         return in_partitions(table.read(), column, [])
     values, starts, ends = zip(*spans)
@@ -39,3 +44,7 @@ def touched_during(table: Table, rows: DataFrame, column: str, time: str) -> Dat
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather rows into few large files per partition; Spark splits a hot one among many tasks."""
     return rows.hint("rebalance", *columns)
+
+
+def _as_text(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.col(column).cast("string"))

@@ -34,12 +34,14 @@ def spells_job(
     Rows out of order cost more days but give the same result.
     """
     arrivals = keep_present(feed).select("event_type", "arrived_ts")
+    earliest = F.min("first_arrived_ts")
 
     def store(batch: Batch) -> None:
         table = database.table(ACTIVITY_SPELLS)
         with cached(_short_spells(batch.rows, pause)) as new:
-            first_day = new.agg(utc.date(utc.shift(F.min("first_arrived_ts"), -pause))).first()[0]
-            reopened = table.read().where(F.col("end_day") >= F.lit(first_day))
+            [first_day] = new.agg(utc.slot(utc.shift(earliest, -pause), utc.DAY)).first()
+            may_continue = F.col("end_day") >= F.date_from_unix_date(F.lit(first_day))
+            reopened = table.read().where(may_continue)
             spells = _joined(reopened.drop("end_day").unionByName(new), pause)
             table.replace_partitions(
                 clustered_by(spells, "end_day"),

@@ -40,7 +40,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Doubles sort last, so that their rounding can't change which rows are compared."""
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     table = table.sort_by([(field.name, "ascending") for field in order])
-    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
+    columns = [c.cast(pa.string()) if pa.types.is_temporal(c.type) else c for c in table.columns]
     return list(zip(*[column.to_pylist() for column in columns]))
 
 

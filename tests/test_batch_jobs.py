@@ -111,6 +111,16 @@ def test_a_load_rewrites_only_its_days_and_only_once(spark, database):
     assert before & set(gold.inputFiles()) == {file for file in before if "2025-03-30" not in file}
 
 
+def test_days_outside_the_usual_calendar_are_added_to_like_any_other(spark, database):
+    days = ["0000-12-31", "0001-01-01", "1582-10-10", "+10000-01-01"]
+    rows = [("view", 1.0, f"{day}T12:00:00Z") for day in days]
+    events = frame(spark, "event_type STRING, amount DOUBLE, time STRING", rows)
+    for load_id in ("first", "second"):
+        add_load(events.withColumn("event_ts", F.to_timestamp("time")), load_id, database)
+    gold = database.read(DAILY_SUMMARY).withColumn("day", F.col("event_day").cast("string"))
+    assert by_key(gold, "day", "event_count") == dict.fromkeys(days, 2)
+
+
 def test_a_load_cut_short_is_not_lost_if_the_next_comes_before_its_retry(
     spark, database, monkeypatch
 ):
