@@ -13,11 +13,11 @@ SALTS = 1024
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a scan of few splits out to all cores, ahead of costly work per row such as parsing.
 
-    A scan with at least half as many splits as there are cores is returned as it is, so large
+    A scan with more than half as many splits as there are cores is returned as it is, so large
     inputs are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:

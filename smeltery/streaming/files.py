@@ -1,26 +1,42 @@
 """Loading landed JSON Lines files as they arrive, each file once."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from smeltery.operators.decoding import decode_records
+from smeltery.operators.distribution import use_all_cores
 from smeltery.sources.datasets import EVENT_SCHEMA
 from smeltery.sources.landing import Landing
 from smeltery.storage import Database
-from smeltery.streaming.job import StreamJob
+from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.layers import STANDARD_LAYERS, UpperLayers, bronze_job, medallion_job
 
 
-def landed_events(landing: Landing, schema: StructType = EVENT_SCHEMA) -> DataFrame:
-    """A stream with one row per line. A malformed line gives nulls instead of stopping the load."""
-    return decode_records(landing.lines(), "line", schema).select(schema.fieldNames())
+def lines_job(
+    landing: Landing,
+    decode: Callable[[DataFrame], DataFrame],
+    build: Callable[[DataFrame], StreamJob],
+) -> StreamJob:
+    """The job that `build` makes for a landing folder's decoded lines.
+
+    Decoding is put off until a batch is known, so that a batch of few files can use every core.
+    """
+    lines = landing.lines()
+    job = build(decode(lines))
+
+    def store(batch: Batch) -> None:
+        job.store(replace(batch, rows=decode(use_all_cores(batch.rows))))
+
+    return replace(job, rows=lines, store=store)
 
 
 def consume_job(landing: Landing, database: Database, progress: str | None = None) -> StreamJob:
     """Append each landed file to bronze exactly once, across reruns and restarts."""
-    return replace(bronze_job(landed_events(landing), database, progress), name="consume_files")
+    job = lines_job(landing, _events, lambda events: bronze_job(events, database, progress))
+    return replace(job, name="consume_files")
 
 
 def ingest_job(
@@ -35,5 +51,14 @@ def ingest_job(
     `schema` may gain fields between runs. The tables are widened, old files aren't read again, and
     their rows show null in the new columns.
     """
-    job = medallion_job(landed_events(landing, schema), database, progress, upper)
+    job = lines_job(
+        landing,
+        lambda lines: _events(lines, schema),
+        lambda events: medallion_job(events, database, progress, upper),
+    )
     return replace(job, name="ingest_files")
+
+
+def _events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """One row per line. A malformed line gives nulls instead of stopping the load."""
+    return decode_records(lines, "line", schema).select(schema.fieldNames())

@@ -14,6 +14,7 @@ from smeltery.operators.layers import BRONZE, COMMENTS
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import Landing
 from smeltery.storage import Database
+from smeltery.streaming.files import lines_job
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.sinks import append, append_job, append_layout
 from smeltery.streaming.topic import RecordLog, decode_payloads
@@ -29,8 +30,11 @@ def feed_source_job(feed: DataFrame, database: Database, progress: str | None =
 
 def file_source_job(landing: Landing, database: Database, progress: str | None = None) -> StreamJob:
     """Append every line of each landed file, as source `file`."""
-    events = _marked(decode_records(landing.lines(), "line"), "file", "landed_ts")
-    return _source_job("file", events, database, progress)
+    return lines_job(
+        landing,
+        lambda lines: _marked(decode_records(lines, "line"), "file", "landed_ts"),
+        lambda events: _source_job("file", events, database, progress),
+    )
 
 
 def topic_source_job(
