@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
+SMALL_SCAN_TASKS = 16
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few splits out to all cores, ahead of costly work per row such as parsing.
+def spread_small_scan(rows: DataFrame) -> DataFrame:
+    """Deal a scan of very few splits out to more tasks, ahead of costly work such as parsing.
 
-    A scan with more than half as many splits as there are cores is returned as it is, so large
-    inputs are never shuffled for this.
+    Any larger scan is returned as it is, so this never shuffles much data or writes many files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN_TASKS)
+    return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:

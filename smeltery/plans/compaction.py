@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import utc
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import shuffle_width, use_all_cores
+from smeltery.operators.distribution import shuffle_width, spread_small_scan
 from smeltery.operators.layers import BRONZE, COMMENTS
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import loadable_lines
@@ -23,7 +23,7 @@ def compact_landed_files(
     Each row keeps the `object_key` it came from. Days are counted first and each is dealt to as
     many files as it can fill, so a quiet day gets one file and a busy day gets many tasks.
     """
-    events = decode_records(use_all_cores(loadable_lines(files)), "line").select(
+    events = decode_records(spread_small_scan(loadable_lines(files)), "line").select(
         *EVENT_COLUMNS, "object_key", "line_no", utc.date("event_ts").alias("event_day")
     )
     with cached(events):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import utc
 from smeltery.functions.rules import rejection_reason
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import use_all_cores
+from smeltery.operators.distribution import spread_small_scan
 from smeltery.operators.gaps import missing_ranges, present_ranges
 from smeltery.operators.layers import BRONZE, GOLD, SILVER, keep_present
 from smeltery.sources.datasets import EVENT_COLUMNS
@@ -57,7 +57,7 @@ def source_agreement(feed: DataFrame, records: DataFrame) -> DataFrame:
     grouping twice, so no id's versions are ever gathered in a list.
     """
     from_feed = feed.select(*EVENT_COLUMNS, "arrived_ts", F.lit(True).alias("is_feed"))
-    from_topic = decode_records(use_all_cores(records), "payload").select(
+    from_topic = decode_records(spread_small_scan(records), "payload").select(
         *EVENT_COLUMNS, F.col("broker_ts").alias("arrived_ts"), F.lit(False).alias("is_feed")
     )
     versions = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import json_tokens
 from smeltery.operators.decoding import list_fields
-from smeltery.operators.distribution import use_all_cores, with_group_aggregates
+from smeltery.operators.distribution import spread_small_scan, with_group_aggregates
 from smeltery.operators.time_joins import with_least_upcoming
 from smeltery.quality.timeliness import successful_runs
 from smeltery.sources.datasets import EVENT_COLUMNS
@@ -27,7 +27,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
     """
     lines = F.filter(split_lines("body"), lambda line: ~is_blank(line))
     broken = F.filter("lines", lambda line: json_tokens.record(line).isNull())
-    split = use_all_cores(files).withColumn("lines", lines)
+    split = spread_small_scan(files).withColumn("lines", lines)
     facts = split.select(
         "object_key",
         is_loadable().alias("is_loadable"),
@@ -49,7 +49,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Each top-level field and JSON kind in the loadable files: how often, and since when."""
-    fields = list_fields(use_all_cores(loadable_lines(files)), "line")
+    fields = list_fields(spread_small_scan(loadable_lines(files)), "line")
     per_file = fields.groupBy("field_name", "json_kind", "object_key", "landed_ts").count()
     return per_file.groupBy("field_name", "json_kind").agg(
         F.sum("count").alias("line_count"),

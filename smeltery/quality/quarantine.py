@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import utc
 from smeltery.functions.rules import is_clean, rejection_reason
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import use_all_cores
+from smeltery.operators.distribution import spread_small_scan
 from smeltery.operators.layers import BRONZE, COMMENTS, GOLD, SILVER, clean, summarize, to_bronze
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import loadable_lines
@@ -25,7 +25,7 @@ def quarantine_lines(files: DataFrame, database: Database) -> None:
     """Replace bronze with the sound lines of the loadable files, and `BAD_LINES` with the rest."""
     is_bad = F.col("reason").isNotNull()
     checked = (
-        decode_records(use_all_cores(loadable_lines(files)), "line")
+        decode_records(spread_small_scan(loadable_lines(files)), "line")
         .withColumnRenamed("problem", "reason")
         .withColumn("raw_line", F.when(is_bad, F.col("line")))
     )

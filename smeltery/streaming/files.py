@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import use_all_cores
+from smeltery.operators.distribution import spread_small_scan
 from smeltery.sources.datasets import EVENT_SCHEMA
 from smeltery.sources.landing import Landing
 from smeltery.storage import Database
@@ -22,13 +22,13 @@ def lines_job(
 ) -> StreamJob:
     """The job that `build` makes for a landing folder's decoded lines.
 
-    Decoding is put off until a batch is known, so that a batch of few files can use every core.
+    Decoding is put off until a batch is known, so that one of few files isn't left to one task.
     """
     lines = landing.lines()
     job = build(decode(lines))
 
     def store(batch: Batch) -> None:
-        job.store(replace(batch, rows=decode(use_all_cores(batch.rows))))
+        job.store(replace(batch, rows=decode(spread_small_scan(batch.rows))))
 
     return replace(job, rows=lines, store=store)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators import queries as operators
 from smeltery.operators.decoding import decode_records
+from smeltery.operators.distribution import spread_small_scan
 from smeltery.operators.layers import clean, summarize
 from smeltery.quality import queries as quality
 from smeltery.reports import queries as reports
@@ -45,6 +46,10 @@ def test_a_payload_is_parsed_once_however_its_fields_are_used(spark, sample_dir,
     assert plan.count("from_json(") == 1 and "Python" not in plan
 
 
+def test_only_a_small_scan_is_shuffled_before_parsing(spark, plan_of):
+    assert nodes(plan_of(spread_small_scan(spark.range(0, 100, 1, 9))), "Exchange") == 0
+
+
 def test_deliveries_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(operators.dedup_latest_events(spark, sample_dir))
     assert "partial_max" in plan and nodes(plan, "Window") == 0
