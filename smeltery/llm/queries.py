@@ -1,18 +1,35 @@
 """The corpus operators as named queries over a data folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import BENCHMARK, DOCUMENTS, in_fold
+from smeltery.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
 from smeltery.llm.decontamination import contamination
 from smeltery.llm.jaccard_join import similar_groups
 from smeltery.llm.language_id import identify_languages, learn_languages
+from smeltery.llm.lattice import Pieces
+from smeltery.llm.license_templates import LICENSE_NAMES
+from smeltery.llm.licenses import scan_licenses
+from smeltery.llm.lm_scoring import score_documents
 from smeltery.llm.mixing import Mixture, plan_mix
+from smeltery.llm.page_archives import archived_pages, page_chunks
 from smeltery.llm.passage_dedup import repeated_passages
+from smeltery.llm.quality import judge_quality
+from smeltery.llm.vocabularies import piece_weights, vocabulary_file
+from smeltery.llm.warc import read_chunks, write_archives
 from smeltery.operators.distribution import spread_small_scan
+from smeltery.storage.scratch import scratch_folder
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), max_epochs=2)
 TRAINING_BUDGET = 1.5
+SUBWORD_VOCABULARY = "piece_bpe_32k.model"
+
+
+def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as it is read back after all pages were written to WARC archives."""
+    chunks = page_chunks(spread_small_scan(PAGES.read(spark, data_dir)))
+    archives = write_archives(chunks, (scratch_folder(spark) / "archives").uri, in_order=True)
+    return archived_pages(read_chunks(archives, with_data=False))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +43,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.drop("budget")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a license word for word, and all the licenses that it states."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("matches")
+    names = F.filter(matches, lambda match: match["template"] < len(LICENSE_NAMES))
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).cast("long").alias("first_word"),
+        F.array_max(names["start"]).cast("long").alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["similarity"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that repeat a benchmark item, and a digest of those items' ids."""
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
@@ -46,10 +83,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by a model fitted with a seventh of them held out."""
+    pieces, held_out = Pieces(piece_weights(vocabulary_file(SUBWORD_VOCABULARY))), in_fold(2, folds=7)
+    scores = score_documents(_documents(spark, data_dir), pieces, is_training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies."""
     return similar_groups(_documents(spark, data_dir))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's signals, and whether the rules certified for its language keep it."""
+    verdicts = judge_quality(_documents(spark, data_dir), LABELS.read(spark, data_dir))
+    signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *signals, "base_failed", "kept", "failed_rules")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_scan(DOCUMENTS.read(spark, data_dir))
