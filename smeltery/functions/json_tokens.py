@@ -22,6 +22,9 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    # The parser's own size limits would let one extreme field void a valid record. That on a
+    # field's name, 50,000 characters, can't be lifted.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 _ZONED_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _END_OF_MINUTES = len("2000-01-01T00:00")

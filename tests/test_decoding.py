@@ -116,3 +116,11 @@ def test_only_line_feeds_end_lines_and_blank_lines_are_numbered(spark):
     body = "a\rb\r\r\n \t\r\n\nc\r"
     files = frame(spark, LANDED_FILES.schema, [("incoming/a.json", START, body)])
     assert tuples(loadable_lines(files), "line_no", "line") == [(1, "a\rb\r"), (4, "c\r")]
+
+
+@pytest.mark.parametrize(
+    "value", ["[" * 5000 + "]" * 5000, "9" * 5000, f'"{"x" * 21_000_000}"'], ids=len
+)
+def test_an_extreme_extra_field_leaves_the_others_intact(spark, value):
+    rows = frame(spark, "text STRING", [(f'{{"extra": {value}, "id": 7}}',)])
+    assert tuples(decode_records(rows, "text"), "id", "problem") == [(7, None)]
