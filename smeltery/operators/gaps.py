@@ -13,19 +13,29 @@ _WORD_BITS = 1 << _WORD_SHIFT
 _BLOCK_SHIFTS = (22, 44)
 
 
-def present_ranges(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Each key's distinct non-null values as disjoint ranges from `low` to `high`, inclusive.
+def bit_masks(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each key's non-null values as the `bits` of 64-bit `word`s, with each word's `row_count`.
 
-    Ranges may touch. Values are packed into 64-bit masks before the shuffle, which absorbs any
-    number of repeats and shrinks a dense sequence 64-fold.
+    Values are packed before the shuffle, which absorbs any number of repeats and shrinks a dense
+    sequence 64-fold.
     """
     number = F.col(value).cast("long")
     position = number.bitwiseAND(_WORD_BITS - 1).cast("int")
-    words = (
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.shiftright(number, _WORD_SHIFT).alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position)).alias("bits"))
+        .agg(F.bit_or(bit).alias("bits"), F.count("*").alias("row_count"))
     )
+
+
+def present_ranges(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each key's distinct non-null values as disjoint ranges from `low` to `high`, inclusive."""
+    return mask_ranges(bit_masks(rows, value, keys), keys)
+
+
+def mask_ranges(words: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The `present_ranges` of values given as `bit_masks`. Ranges may touch."""
     bits, base = F.col("bits"), F.col("word") * _WORD_BITS
     starts = _set_bits(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
     ends = _set_bits(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))

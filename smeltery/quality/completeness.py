@@ -9,7 +9,7 @@ from smeltery.functions import utc
 from smeltery.functions.rules import rejection_reason
 from smeltery.operators.decoding import decode_records
 from smeltery.operators.distribution import spread_small_scan
-from smeltery.operators.gaps import missing_ranges, present_ranges
+from smeltery.operators.gaps import bit_masks, mask_ranges, missing_ranges, present_ranges
 from smeltery.operators.layers import BRONZE, GOLD, SILVER, keep_present
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.storage import Database
@@ -26,7 +26,9 @@ def missing_ids(events: DataFrame) -> DataFrame:
 def offset_audit(records: DataFrame) -> DataFrame:
     """Per topic partition: the offsets covered, the rows that are replays, and the gaps."""
     partition = ["partition_id"]
-    present = present_ranges(records, "record_offset", partition)
+    masks = materialize(bit_masks(records, "record_offset", partition))
+    present = mask_ranges(masks, partition)
+    delivered = masks.groupBy(partition).agg(F.sum("row_count").alias("count"))
     covered = present.groupBy(partition).agg(
         F.min("low").alias("first_offset"),
         F.max("high").alias("last_offset"),
@@ -42,7 +44,7 @@ def offset_audit(records: DataFrame) -> DataFrame:
         )
     )
     return (
-        covered.join(records.groupBy(partition).count(), partition, "left")
+        covered.join(delivered, partition, "left")
         .withColumn("replayed_rows", F.col("count") - F.col("record_count"))
         .drop("count")
         .join(gaps, partition, "left")

@@ -31,10 +31,11 @@ def trim_outliers(events: DataFrame, sigmas: float = 3.0, max_passes: int = 10)
     amounts = materialize(
         measurable(events).groupBy("event_type", "amount").agg(F.count("*").alias("weight"))
     )
-    passes = [lookup_table(_statistics(amounts))]
+    passes = [materialize(_statistics(amounts))]
     while len(passes) <= max_passes and not (active := passes[-1].where(~is_settled)).isEmpty():
-        kept = amounts.join(active, "event_type").where(F.col("amount").between(least, greatest))
-        passes.append(lookup_table(_statistics(kept.where(is_inlier("amount")))))
+        unsettled = amounts.join(lookup_table(active), "event_type")
+        kept = unsettled.where(F.col("amount").between(least, greatest))
+        passes.append(materialize(_statistics(kept.where(is_inlier("amount")))))
 
     numbered = [stats.withColumn("done", F.lit(done)) for done, stats in enumerate(passes)]
     return (

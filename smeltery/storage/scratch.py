@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 _scratch_databases: list[Database] = []
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -40,7 +42,13 @@ def drop_scratch_databases() -> None:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of rows by writing them to a scratch folder, which outlives any executor."""
-    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+    if rows in _folder_of:
+        return rows
+    folder = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(folder.uri)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    _folder_of[stored] = folder
+    return stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -48,8 +56,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
     Beyond `BROADCAST_LIMIT_BYTES` it is left unmarked, and the join shuffles both sides.
     """
-    folder = scratch_folder(rows.sparkSession) / "rows"
-    return broadcast_if_small(_stored(rows, folder), folder)
+    stored = materialize(rows)
+    return broadcast_if_small(stored, _folder_of[stored])
 
 
 def broadcast_if_small(rows: DataFrame, folder: Location) -> DataFrame:
@@ -67,11 +75,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _stored(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder := configured or spark.sparkContext.getCheckpointDir():
