@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.operators.layers import BRONZE
 from smeltery.plans import medallion, refresh
 from smeltery.plans.flow import Flow
 from smeltery.plans.markers import refresh_on_new_markers
@@ -21,10 +22,11 @@ from smeltery.storage import Database
 from smeltery.storage.scratch import drop_scratch_databases
 from smeltery.streaming.deduplication import deduplication_job
 from smeltery.streaming.files import ingest_job
+from smeltery.streaming.following import follow_job
 from smeltery.streaming.frequent import frequent_types_job
 from smeltery.streaming.hourly import hourly_summary_job, late_events_job
-from smeltery.streaming.job import StreamJob, run_together
-from smeltery.streaming.layers import medallion_job, summary_job
+from smeltery.streaming.job import Job, StreamJob, discarded_checkpoints, run_together
+from smeltery.streaming.layers import bronze_job, medallion_job, summary_job
 from smeltery.streaming.matching import matching_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from smeltery.streaming.spells import spells_job
@@ -32,6 +34,7 @@ from smeltery.streaming.topic import junk_rate_job, topic_medallion_job
 
 # For each choice of `stream`: the datasets it reads and the jobs that are run on them.
 STREAMS: dict[str, tuple[list[Dataset], list[Callable[..., StreamJob]]]] = {
+    "bronze": ([FEED], [bronze_job]),
     "medallion": ([FEED], [medallion_job]),
     "summary": ([FEED], [summary_job]),
     "hourly": ([FEED], [hourly_summary_job, late_events_job]),
@@ -92,17 +95,25 @@ def _views(spark: SparkSession, arguments: Arguments) -> None:
 def _on_marker(spark: SparkSession, arguments: Arguments) -> None:
     """Refresh a flow once if a new JSON file waits in the landing folder."""
     flow, database = _flow(spark, arguments), _database(spark, arguments)
-    has_run = refresh_on_new_markers(arguments.landing, flow, database)
+    has_run = refresh_on_new_markers(arguments.landing, flow, database, arguments.archive)
     print("refreshed" if has_run else "no new marker")
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load each new JSON Lines file of a landing folder through all three layers."""
-    folder = LandingFolder(spark, arguments.landing, arguments.archive)
-    job = ingest_job(folder, _database(spark, arguments), arguments.progress)
+    folder = LandingFolder(
+        spark, arguments.landing, arguments.archive, arguments.drain, arguments.batch_bytes
+    )
+    job = ingest_job(folder, _database(spark, arguments), arguments.progress, origin=["object_key"])
     _run_streams([job], arguments)
 
 
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Carry what another job has appended to its bronze table into silver and gold."""
+    bronze = Database(spark, arguments.bronze_database, arguments.storage_root).table(BRONZE)
+    _run_streams([follow_job(bronze, _database(spark, arguments), arguments.progress)], arguments)
+
+
 def _seed_bronze(spark: SparkSession, arguments: Arguments) -> None:
     """Start bronze afresh from a source, as the base for `stream merge-revisions`."""
     seed_bronze(_source(spark, arguments), _database(spark, arguments))
@@ -135,9 +146,10 @@ def _show(spark: SparkSession, arguments: Arguments) -> None:
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders that no table uses any more, so that the storage can expire them."""
-    for table in _database(spark, arguments).tables():
-        for folder in table.superseded_folders():
-            print(folder)
+    database = _database(spark, arguments)
+    unused = [folder for table in database.tables() for folder in table.superseded_folders()]
+    for folder in [*unused, *discarded_checkpoints(database)]:
+        print(folder)
 
 
 def _drop_database(spark: SparkSession, arguments: Arguments) -> None:
@@ -160,7 +172,7 @@ def _flow(spark: SparkSession, arguments: Arguments) -> Flow:
     return build(_source(spark, arguments))
 
 
-def _run_streams(jobs: list[StreamJob], arguments: Arguments) -> None:
+def _run_streams(jobs: list[Job], arguments: Arguments) -> None:
     if arguments.full:
         for job in jobs:
             job.reset()
@@ -196,13 +208,17 @@ def _parser() -> argparse.ArgumentParser:
     subcommand("on-marker", _on_marker, in_events, _source_options, _flow_options, _landing_options)
 
     ingest = subcommand("ingest", _ingest, in_named, _landing_options, _stream_options)
-    ingest.add_argument("--archive", help="move consumed files here; --full won't read them again")
+    ingest.add_argument("--drain", action="store_true", help="archive files of other kinds too")
+    _add_batch_size(ingest)
+
+    follow = subcommand("follow", _follow, in_named, _stream_options)
+    follow.add_argument("--bronze-database", required=True, help="the database that holds bronze")
 
     subcommand("seed-bronze", _seed_bronze, in_named, _source_options)
 
     stream = subcommand("stream", _stream, in_named, _data_options, _stream_options)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--batch-bytes", type=int, help="input per micro-batch (default: all)")
+    _add_batch_size(stream)
 
     query = subcommand("query", _query, _data_options)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -252,6 +268,7 @@ def _run_options(command: argparse.ArgumentParser) -> None:
 
 def _landing_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--landing", required=True, help="the folder in which files land")
+    command.add_argument("--archive", help="move files here after success; they aren't read again")
 
 
 def _stream_options(command: argparse.ArgumentParser) -> None:
@@ -264,6 +281,10 @@ def _data_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data", required=True, help="the folder that holds the datasets")
 
 
+def _add_batch_size(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--batch-bytes", type=int, help="input per micro-batch (default: all)")
+
+
 def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, meaning: str) -> None:
     def pair(text: str) -> tuple[str, str]:
         key, value = text.split("=", 1)

@@ -7,8 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.storage.cluster import core_count, task_count
+
 SALTS = 1024
 SMALL_SCAN_TASKS = 16
+BROADCAST_KEYS = 1_000_000
 
 
 def spread_small_scan(rows: DataFrame) -> DataFrame:
@@ -16,8 +19,8 @@ def spread_small_scan(rows: DataFrame) -> DataFrame:
 
     Any larger scan is returned as it is, so this never shuffles much data or writes many files.
     """
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN_TASKS)
-    return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
+    tasks = min(core_count(rows.sparkSession), SMALL_SCAN_TASKS)
+    return rows.repartition(tasks) if 2 * task_count(rows) <= tasks else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -54,14 +57,15 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.alias("left").join(others.alias("right"), _same_values(keys), "left_anti")
 
 
-def narrowed_to_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Drop all but a chance few of the rows whose key doesn't occur in `others`.
+def narrowed_to_keys_of(rows: DataFrame, others: DataFrame, *keys: Column | str) -> DataFrame:
+    """Drop all but a chance few of the rows whose keys don't occur in `others`, which is counted.
 
-    The join is on a hash, or later steps would keep its partitioning by key, hot keys included.
-    Rebalancing makes both sides plain shuffles, in which adaptive execution can split such keys.
+    Up to `BROADCAST_KEYS` hashes of keys are broadcast, so that `rows` isn't shuffled. Beyond that,
+    rebalancing makes both sides plain shuffles, in which adaptive execution can split hot keys.
     """
-    wanted = others.select(F.xxhash64(key).alias("_wanted")).distinct().hint("rebalance")
-    return rows.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    wanted = others.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    hint = "broadcast" if others.count() <= BROADCAST_KEYS else "rebalance"
+    return rows.join(wanted.hint(hint), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def _same_values(keys: Sequence[str]) -> Column:

@@ -1,12 +1,14 @@
 """Refreshing when a marker file waits in the landing folder of an object store."""
 
-import hashlib
+from pyspark.sql import functions as F
 
 from smeltery.plans.flow import Flow
-from smeltery.plans.refresh import Status, refresh
-from smeltery.sources.landing import LOADABLE_SUFFIX, in_landing_folder, is_loadable
+from smeltery.plans.refresh import refresh
+from smeltery.sources.landing import LandingFolder, in_landing_folder, is_json, is_loadable
 from smeltery.storage import Database, Table
-from smeltery.storage.files import Location
+from smeltery.storage.loose_files import FILE_COLUMNS
+
+ANSWERED_MARKERS = "answered_markers"
 
 
 def refresh_if_marked(store: Table, flow: Flow, database: Database) -> bool:
@@ -25,15 +27,23 @@ def refresh_if_marked(store: Table, flow: Flow, database: Database) -> bool:
     return True
 
 
-def refresh_on_new_markers(landing: str, flow: Flow, database: Database) -> bool:
-    """Refresh once for the markers now in a folder of loose files. Says whether it ran.
+def refresh_on_new_markers(
+    landing: str, flow: Flow, database: Database, archive: str | None = None
+) -> bool:
+    """Refresh once if a folder of loose files has an unanswered marker. Says whether it ran.
 
-    No file is opened or deleted. The run is named after the markers and their upload times, so the
-    same markers are answered only once, and a run that failed for them is resumed.
+    No file is opened. A table lists the markers that have been answered, and one that is uploaded
+    again is new. The run is named after the new markers, so one that failed for them is resumed.
+    With `archive`, success moves there every file that was in the folder before the refresh.
     """
-    files = Location(database.spark, landing).files()
-    markers = sorted(f"{uri} {time}" for uri, time in files if uri.endswith(LOADABLE_SUFFIX))
-    if not markers:
-        return False
-    run_id = "markers_" + hashlib.sha256("\n".join(markers).encode()).hexdigest()
-    return any(entry.status is Status.COMPLETED for entry in refresh(flow, database, run_id=run_id))
+    folder = LandingFolder(database.spark, landing, archive, drain=archive is not None)
+    found, answered = folder.files(), database.table(ANSWERED_MARKERS)
+    new = markers = found.where(is_json())
+    if answered.exists():
+        new = markers.join(answered.read(), FILE_COLUMNS, "left_anti")
+    [digest] = new.agg(F.hex(F.bit_xor(F.xxhash64(*FILE_COLUMNS)))).first()
+    if digest is not None:
+        refresh(flow, database, run_id=f"markers_{digest}")
+        answered.replace(markers, comment="Markers that a refresh has answered")
+    folder.clear(found)
+    return digest is not None

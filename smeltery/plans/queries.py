@@ -4,7 +4,7 @@ Those that rehearse a change start from the layers as they stood at `cutoff`.
 """
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import datetime
 
@@ -38,10 +38,10 @@ from smeltery.sources.datasets import FEED, LANDED_FILES, OUTSIDE_EVENTS, OUTSID
 from smeltery.sources.landing import is_loadable
 from smeltery.sources.queries import FIXED_RUN_TIME, feed_size
 from smeltery.sources.replay import DEFAULT_CUTOFF, arrived_between
-from smeltery.storage import Database
+from smeltery.storage import Database, Table
 from smeltery.storage.scratch import scratch_database
 
-_OVERLAPPING_JOBS = ("hourly", "gated", "on_file")
+_READER_PAUSE_SECONDS = 0.5
 
 
 def scratch_layers(source: DataFrame) -> Database:
@@ -197,9 +197,7 @@ def validate_then_refresh(
 def marker_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trigger on a copy of the object store: what became of each file, and gold's size."""
     files, database = LANDED_FILES.read(spark, data_dir), scratch_database(spark)
-    store = database.table("object_store")
-    store.replace(files.select("object_key", "landed_ts"))
-    summarized = None
+    store, summarized = _copy_of_store(files, database), None
     if refresh_if_marked(store, medallion_flow(FEED.read(spark, data_dir)), database):
         summarized = layer_sizes(database, [GOLD]).first().covered_events
     remaining = store.read().select("object_key", F.lit(True).alias("remains"))
@@ -214,7 +212,7 @@ def marker_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_refreshes(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Three jobs refresh one database at once while a reader keeps measuring the layers.
+    """The hourly, gated and file-triggered jobs share a database while a reader measures it.
 
     Gives each layer's final size and its `incomplete_reads`: how often the reader saw a size that
     was neither the old nor the new one.
@@ -222,10 +220,22 @@ def overlapping_refreshes(
     feed = FEED.read(spark, data_dir)
     database = scratch_layers(arrived_between(feed, end=cutoff))
     before, seen = layer_sizes(database).collect(), []
-    flow, job = medallion_flow(feed), inheritable_thread_target(spark)(refresh)
+    flow, store = medallion_flow(feed), _copy_of_store(LANDED_FILES.read(spark, data_dir), database)
+
+    def hourly() -> None:
+        run_flow(spark, flow, "run", database.name, database.root.uri)
+
+    def gated() -> None:
+        for command in ("dry-run", "run"):
+            run_flow(spark, flow, command, database.name, database.root.uri)
+
+    def on_file() -> None:
+        refresh_if_marked(store, flow, database)
+
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(job, flow, database, run_id=name) for name in _OVERLAPPING_JOBS]
-        while not all(run.done() for run in runs):
+        in_thread = inheritable_thread_target(spark)
+        runs = [pool.submit(in_thread(job)) for job in (hourly, gated, on_file)]
+        while wait(runs, _READER_PAUSE_SECONDS).not_done:
             seen += layer_sizes(database).collect()
     for run in runs:
         run.result()
@@ -263,3 +273,9 @@ def refresh_change_report(
     revisions, database = REVISIONS.read(spark, data_dir), scratch_database(spark)
     refresh_snapshot(arrived_between(revisions, end=cutoff), database)
     return refresh_snapshot(revisions, database)
+
+
+def _copy_of_store(files: DataFrame, database: Database) -> Table:
+    store = database.table("object_store")
+    store.replace(files.select("object_key", "landed_ts"))
+    return store

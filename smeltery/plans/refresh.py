@@ -104,6 +104,7 @@ def refresh(
     Args:
         only: Rebuild just these tables and leave the others as they are.
         full: Drop the flow's tables first, and with them the progress of any stream feeding them.
+            A run that is resumed doesn't drop them again.
         run_id: Names the run. Tables that a run of this name has finished are kept.
         count_rows: Count the rows read and written as they pass. That needs no second scan, but it
             keeps a view's filters from being pushed into its inputs.
@@ -112,9 +113,10 @@ def refresh(
     if only is not None and full:
         raise ValueError("a full refresh can't be limited to some tables")
     steps = _selected(dry_run(flow, database), only, database)
-    if full:
-        for step in steps:
-            database.table(step.view.name).drop()
+    tables = [database.table(step.view.name) for step in steps]
+    if full and not any(table.write_tagged(run_id) for table in tables if run_id):
+        for table in tables:
+            table.drop()
 
     run = _Run(flow, database, steps, run_id or uuid.uuid4().hex, count_rows)
     _log.info("refreshing %s as run %s", database.name, run.run_id)

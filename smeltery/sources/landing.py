@@ -5,26 +5,32 @@ Files reach a job either loose, in a folder, or packed, as the rows (`object_key
 `line`, without the blank lines.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.storage.files import Location
+from smeltery.storage.loose_files import list_files, move_files, read_text
+
 LANDING_PREFIX = "incoming/"
 LOADABLE_SUFFIX = ".json"
 
-# By default a file stream skips files a week older than the newest, which would lose moved files.
-_NO_AGE_LIMIT = "36500d"
-
 
 def in_landing_folder() -> Column:
     """Whether a row's `object_key` lies in the landing folder, at any depth."""
     return F.col("object_key").startswith(LANDING_PREFIX)
 
 
+def is_json() -> Column:
+    """Whether a row's `object_key` names a JSON file; case matters."""
+    return F.col("object_key").endswith(LOADABLE_SUFFIX)
+
+
 def is_loadable() -> Column:
-    """Whether a row's `object_key` names a JSON file in the landing folder; case matters."""
-    return in_landing_folder() & F.col("object_key").endswith(LOADABLE_SUFFIX)
+    """Whether a row's `object_key` names a JSON file in the landing folder."""
+    return in_landing_folder() & is_json()
 
 
 def split_lines(body: Column | str) -> Column:
@@ -50,30 +56,49 @@ def loadable_lines(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder in which loose JSON Lines files land, at any depth; other files are left alone.
+    """A folder in which loose JSON files land, under any name and at any depth.
 
-    With `archive`, Spark moves a batch's files there once a later batch has begun, so the newest
-    consumed files stay for a while. Spark knows a file by its path, so each upload needs a name
-    of its own, and it skips names that start with `_` or `.` as hidden.
+    With `archive`, a successful run moves the JSON files that it found there; with `drain` as well,
+    all other files that it found go too. A backlog is loaded about `batch_bytes` at a time, or else
+    at once.
     """
 
     spark: SparkSession
     uri: str
     archive: str | None = None
-
-    def lines(self) -> DataFrame:
-        """A stream of the lines of each new file. A large file is split among tasks."""
-        reader = self.spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
-        if self.archive is not None:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
-        lines = reader.text(
-            self.uri, lineSep="\n", pathGlobFilter=f"*{LOADABLE_SUFFIX}", recursiveFileLookup=True
-        )
-        return lines.select(
-            F.col("_metadata.file_path").alias("object_key"),
-            F.col("_metadata.file_modification_time").alias("landed_ts"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        ).where(~is_blank("line"))
+    drain: bool = False
+    batch_bytes: int | None = None
+
+    def __post_init__(self):
+        if self.drain and self.archive is None:
+            raise ValueError("a folder can only be drained into an archive")
+
+    def files(self) -> DataFrame:
+        """A fixed list of all files that are there now."""
+        return list_files(Location(self.spark, self.uri))
+
+    def first_batch(self, files: DataFrame) -> DataFrame | None:
+        """A share of the listed files that makes one batch; None if there are none."""
+        [size] = files.agg(F.sum("size_bytes")).first()
+        if size is None:
+            return None
+        if self.batch_bytes is None or size <= self.batch_bytes:
+            return files
+        share = F.pmod(F.xxhash64("object_key", F.lit(size)), math.ceil(size / self.batch_bytes))
+        return files.where(share == files.agg(F.min(share)).first()[0])
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The lines of listed files. A large file is split among tasks."""
+        landed = F.timestamp_micros("modified_micros").alias("landed_ts")
+        line = F.explode(split_lines("block")).alias("line")
+        blocks = read_text(Location(self.spark, self.uri), files)
+        return blocks.select("object_key", landed, line).where(~is_blank("line"))
+
+    def clear(self, found: DataFrame) -> None:
+        """Archive what is due of the files that a successful run had found at its start."""
+        if self.archive is not None and not found.where(is_json()).isEmpty():
+            due = found if self.drain else found.where(is_json())
+            move_files(Location(self.spark, self.uri), due, Location(self.spark, self.archive))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Stored history played back as a stream, to backfill a streaming job or rehearse its restarts."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -26,22 +27,27 @@ def arrived_between(
 
 
 class Replay:
-    """Delivers a table's rows, unchanged, to a stream, one period of arrival after the other."""
+    """Delivers a table's rows, unchanged, to a stream, one period of arrival after the other.
 
-    def __init__(self, history: DataFrame, arrival: str = "arrived_ts"):
+    Rows are copied to be delivered, so name the `columns` that the job needs if it needs few.
+    """
+
+    def __init__(self, history: DataFrame, arrival: str = "arrived_ts", columns: Sequence[str] = ()):
         self._history = history
+        self._columns = list(columns) or history.columns
         self._arrival = arrival
         self._inbox = scratch_folder(history.sparkSession)
         self._position: datetime | None = None
         self._has_ended = False
 
     def stream(self) -> DataFrame:
-        return self._inbox.spark.readStream.schema(self._history.schema).parquet(self._inbox.uri)
+        schema = self._history.select(self._columns).schema
+        return self._inbox.spark.readStream.schema(schema).parquet(self._inbox.uri)
 
     def deliver(self, until: datetime | None = None) -> None:
         """Deliver the rows not yet delivered that arrived before `until`, or all of them."""
         if self._has_ended or (until and self._position and until <= self._position):
             return
         due = arrived_between(self._history, self._position, until, self._arrival)
-        due.write.mode("append").parquet(self._inbox.uri)
+        due.select(self._columns).write.mode("append").parquet(self._inbox.uri)
         self._position, self._has_ended = until, until is None

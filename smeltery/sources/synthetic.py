@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.synthetic import backdated_timestamp, cyclic_label, random_amount
+from smeltery.storage.cluster import core_count
 
 DEFAULT_ROW_COUNT = 10_000
 ROWS_PER_TASK = 10_000_000
@@ -15,7 +16,7 @@ def id_range(spark: SparkSession, row_count: int = DEFAULT_ROW_COUNT) -> DataFra
     """The ids from 0 up to `row_count`, cut into tasks of bounded size."""
     if row_count < 0:
         raise ValueError(f"the row count can't be negative, got {row_count}")
-    tasks = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_TASK)
+    tasks = max(core_count(spark), row_count // ROWS_PER_TASK)
     return spark.range(0, row_count, numPartitions=tasks)
 
 

@@ -1,6 +1,7 @@
 """Parquet tables in Spark's catalog that can be replaced while they are being read."""
 
 from smeltery.storage.database import Database
-from smeltery.storage.table import Table, Write
+from smeltery.storage.receipts import Write
+from smeltery.storage.table import Table
 
 __all__ = ["Database", "Table", "Write"]

@@ -12,14 +12,20 @@ from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_VERSION = "smeltery.published"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """What the catalog records about a table besides the place of its files."""
+    """What there is to know about a table besides the place of its files.
+
+    `internal` columns serve only the job that updates the table, and `Table.read` leaves them out.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
     comment: str | None = None
+    internal: tuple[str, ...] = ()
 
     def widened(self, schema: StructType) -> "Layout":
         """This layout with the columns of `schema` that it lacks. No column may change its type."""
@@ -37,7 +43,8 @@ class Layout:
     def from_json(text: str) -> "Layout":
         saved = json.loads(text)
         schema = StructType.fromJson(saved["schema"])
-        return Layout(schema, tuple(saved["partition_by"]), saved["comment"])
+        internal = tuple(saved.get("internal", ()))
+        return Layout(schema, tuple(saved["partition_by"]), saved["comment"], internal)
 
 
 def is_valid_name(name: str) -> bool:
@@ -83,44 +90,54 @@ class CatalogEntry:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
 
-    def point_at(self, layout: Layout, folder: str, partitions: Mapping[str, str]) -> None:
+    def version(self) -> str | None:
+        """The version that the entry was last pointed at; None if something else made it."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(_VERSION)
+
+    def point_at(
+        self, version: str, layout: Layout, folder: str, partitions: Mapping[str, str]
+    ) -> None:
         """Make the table consist of these files alone.
 
-        A table that keeps or only adds columns moves in one statement. Any other is defined under
-        another name and renamed, so readers may miss it for a moment but never see a part of it.
+        An unpartitioned table that keeps or only adds columns moves in one statement. Any other is
+        defined under another name and renamed, so a reader that goes straight to the catalog may
+        miss it for a moment but never sees a part of it.
         """
         if not self._can_move_to(layout):
-            self._redefine(layout, folder, partitions)
+            self._redefine(version, layout, folder, partitions)
             return
         self._alter(f"SET LOCATION {_literal(folder)}")
-        self.add_missing_columns(layout.schema)
+        self._add_missing_columns(layout.schema)
         if layout.comment is not None:
             self.spark.sql(f"COMMENT ON TABLE {self} IS {_literal(layout.comment)}")
-
-    def point_partitions_at(self, partitions: Mapping[str, str]) -> None:
-        """Move or add these partitions and leave the others where they are."""
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
-        additions = []
-        for name, folder in partitions.items():
-            if name in known:
-                self._alter(f"{_partition_clause(name)} SET LOCATION {_literal(folder)}")
-            else:
-                additions.append(f"{_partition_clause(name)} LOCATION {_literal(folder)}")
-        if additions:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(additions)}")
-
-    def add_missing_columns(self, schema: StructType) -> None:
+        self._alter(f"SET {_version_clause(version)}")
+
+    def update(
+        self, version: str, layout: Layout, before: Mapping[str, str], after: Mapping[str, str]
+    ) -> None:
+        """Go from the partitions that the entry has to a superset, touching only what differs."""
+        self._alter(f"SET {_version_clause('changing')}")
+        self._add_missing_columns(layout.schema)
+        for name, folder in before.items():
+            if after[name] != folder:
+                self._alter(f"{_partition_clause(name)} SET LOCATION {_literal(after[name])}")
+        self._add_partitions({name: after[name] for name in after.keys() - before.keys()})
+        self._alter(f"SET {_version_clause(version)}")
+
+    def _add_partitions(self, partitions: Mapping[str, str]) -> None:
+        clauses = [
+            f"{_partition_clause(name)} LOCATION {_literal(folder)}"
+            for name, folder in partitions.items()
+        ]
+        if clauses:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _add_missing_columns(self, schema: StructType) -> None:
         present = self.spark.table(str(self)).columns
         missing = [field for field in schema.toNullable() if field.name not in present]
         if missing:
             self._alter(f"ADD COLUMNS ({StructType(missing).toDDL()})")
 
-    def set_property(self, key: str, value: str) -> None:
-        self._alter(f"SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
-
-    def get_property(self, key: str) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(key)
-
     def _can_move_to(self, layout: Layout) -> bool:
         if layout.partition_by or not self.exists():
             return False
@@ -133,32 +150,38 @@ class CatalogEntry:
         old = [field.simpleString() for field in self.read().schema]
         return old == [field.simpleString() for field in layout.schema][: len(old)]
 
-    def _redefine(self, layout: Layout, folder: str, partitions: Mapping[str, str]) -> None:
+    def _redefine(
+        self, version: str, layout: Layout, folder: str, partitions: Mapping[str, str]
+    ) -> None:
         if not partitions and not self.exists():
-            self._define(layout, folder)
+            self._define(version, layout, folder)
             return
         draft = CatalogEntry(self.spark, self.database, f"{self.name}_{uuid.uuid4().hex}")
-        draft._define(layout, folder)
+        draft._define(version, layout, folder)
         try:
-            if partitions:
-                draft.point_partitions_at(partitions)
+            draft._add_partitions(partitions)
             self.drop()
             draft._alter(f"RENAME TO {self}")
         finally:
             draft.drop()
 
-    def _define(self, layout: Layout, folder: str) -> None:
+    def _define(self, version: str, layout: Layout, folder: str) -> None:
         clauses = [f"CREATE TABLE {self} ({layout.schema.toNullable().toDDL()}) USING parquet"]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY (`{'`, `'.join(layout.partition_by)}`)")
         if layout.comment is not None:
             clauses.append(f"COMMENT {_literal(layout.comment)}")
-        self.spark.sql(" ".join([*clauses, f"LOCATION {_literal(folder)}"]))
+        clauses += [f"LOCATION {_literal(folder)}", _version_clause(version)]
+        self.spark.sql(" ".join(clauses))
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self} {change}")
 
 
+def _version_clause(version: str) -> str:
+    return f"TBLPROPERTIES ({_literal(_VERSION)} = {_literal(version)})"
+
+
 def _partition_clause(name: str) -> str:
     assignments = []
     for level in name.split("/"):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import timedelta
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,14 +42,15 @@ class Location:
         joined = sequence.mkString("\n")
         return sorted(child.rpartition("/")[2] for child in joined.split("\n") if child)
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """URI and modification time in milliseconds of each file in the folder, at any depth."""
+    def shares_store_with(self, other: Location) -> bool:
+        """Whether both are on one file system, so that files can be moved between them."""
+        return self._resolve()[0].getUri().equals(other._resolve()[0].getUri())
+
+    def age(self) -> timedelta:
+        """The time since the file or folder was last changed."""
         file_system, path = self._resolve()
-        if file_system.exists(path):
-            listing = file_system.listFiles(path, True)
-            while listing.hasNext():
-                status = listing.next()
-                yield status.getPath().toString(), status.getModificationTime()
+        changed = file_system.getFileStatus(path).getModificationTime() / 1000
+        return timedelta(seconds=time.time() - changed)
 
     def size_bytes(self) -> int:
         """Total length of the files at or below this place."""
@@ -68,8 +71,23 @@ class Location:
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
-        with closing(file_system.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        try:
+            with closing(file_system.open(path)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if self.exists():
+                raise
+            raise FileNotFoundError(self.uri) from error
+
+    def move_to(self, target: Location) -> None:
+        """Move a file, unless another process has just done the same."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        try:
+            file_system.rename(path, new_path)
+        except Py4JJavaError:
+            if not target.exists():
+                raise
 
     def write_text(self, text: str) -> None:
         """Write a new file, which appears under its name only once it is complete."""

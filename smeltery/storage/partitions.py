@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.storage.table import Table
@@ -30,15 +30,20 @@ def touched(table: Table, rows: DataFrame, column: str) -> DataFrame:
 
 
 def touched_during(table: Table, rows: DataFrame, column: str, time: str) -> DataFrame:
-    """Like `touched`, but only within the span of `time`, a column of `rows` without nulls."""
+    """Like `touched`, but in each partition only within the span that `rows` have of `time`.
+
+    Partitions must be periods of that time. The spans reach the scan, which skips other row groups.
+    """
     bounds = F.min(F.unix_micros(time)), F.max(F.unix_micros(time))
     per_partition = _as_text(rows.groupBy(column).agg(*bounds), column)
     spans = [] if table.is_new() else per_partition.collect()
-    if not spans:
-        return in_partitions(table.read(), column, [])
-    values, starts, ends = zip(*spans)
-    start, end = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
-    return in_partitions(table.read(), column, values).where(F.col(time).between(start, end))
+    within = [
+        F.col(time).isNull()
+        if start is None
+        else F.col(time).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+        for _, start, end in spans
+    ]
+    return in_partitions(table.read(), column, [span[0] for span in spans]).where(_any_of(within))
 
 
 def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -46,5 +51,12 @@ def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, since a long chain overflows the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[0::2]) | _any_of(conditions[1::2])
+
+
 def _as_text(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.col(column).cast("string"))

@@ -2,90 +2,39 @@
 
 Spark's own overwrite deletes the old files first, so a failed write loses the table and a running
 reader loses its input. Here each write goes to a new folder and the catalog is pointed at it
-afterwards. Nothing is renamed, copied or deleted, which also suits object stores.
+afterwards. No data is renamed, copied or deleted, which also suits object stores.
 
-A finished write leaves a small receipt. It lets a restarted job see what is already done, and a
-session whose catalog lives in memory find the table again.
+The receipts of finished writes say what a table is; the catalog only follows them. It is checked
+against them before every read, so processes with catalogs of their own can take turns.
 """
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from enum import StrEnum
-from itertools import dropwhile
+from datetime import timedelta
 from typing import TYPE_CHECKING
-from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from smeltery.storage.catalog import NULL_PARTITION, CatalogEntry, Layout, checked_name
-from smeltery.storage.files import Location
+from smeltery.storage.receipts import Receipts, Scope, State, Write, partitions_of
 
 if TYPE_CHECKING:
     from smeltery.storage.database import Database
 
-_RECEIPTS = "_receipts"
+# A write that has left no receipt this long after it last touched its folder is taken for dead.
+LONGEST_WRITE = timedelta(days=2)
+
 _CREATED = "_created"
-_PUBLISHED = "smeltery.published"
-# Held while the catalog is updated, never while rows are written.
+# Held while the catalog is looked at or updated, never while rows are written.
 _CATALOG_LOCK = threading.RLock()
-
-
-class Scope(StrEnum):
-    """How much of a table a write stands for."""
-
-    WHOLE = "whole"
-    PARTITIONS = "partitions"
-    DROP = "drop"
-
-
-@dataclass(frozen=True)
-class Write:
-    """One write to a table. Writes rank by `started`, in nanoseconds; the highest wins."""
-
-    home: Location
-    started: int
-    token: str
-    scope: Scope
-    tag: str
-
-    @staticmethod
-    def from_receipt_name(home: Location, name: str) -> Write:
-        started, token, scope, tag = name.removesuffix(".json").split(".", 3)
-        return Write(home, int(started), token, Scope(scope), unquote(tag))
-
-    @property
-    def folder(self) -> Location:
-        return self.home / f"{self.started:020d}.{self.token}"
-
-    @property
-    def receipt(self) -> Location:
-        name = f"{self.started:020d}.{self.token}.{self.scope}.{quote(self.tag, safe='')}.json"
-        return self.home / _RECEIPTS / name
-
-    def layout(self) -> Layout:
-        return Layout.from_json(self.receipt.read_text())
-
-    def rows(self) -> DataFrame:
-        """The rows this write stored, whatever has happened to the table since."""
-        return self.home.spark.read.schema(self.layout().schema).parquet(self.folder.uri)
-
-    def partitions(self) -> dict[str, str]:
-        """The folder of each partition this write stored, by partition name."""
-        names = [""]
-        for column in self.layout().partition_by:
-            names = [
-                f"{parent}/{child}".lstrip("/")
-                for parent in names
-                for child in (self.folder / parent).children()
-                if child.startswith(f"{column}=")
-            ]
-        return {name: (self.folder / name).uri for name in names if name}
+# By table folder, the state that this process last saw in the catalog.
+_shown: dict[str, State] = {}
 
 
 class Table:
@@ -99,71 +48,67 @@ class Table:
         self.name = checked_name(name)
         self.database = database
         self._home = database.home / self.name
+        self._receipts = Receipts(self._home)
         self._entry = CatalogEntry(database.spark, database.name, self.name)
 
+    def state(self) -> State:
+        """What the table consists of now."""
+        return self._receipts.state()
+
     def exists(self) -> bool:
-        self.register()
-        return self._entry.exists()
+        with _CATALOG_LOCK:
+            return bool(self._catch_up().base) or self._entry.exists()
 
-    def read(self) -> DataFrame:
-        self.register()
-        return self._entry.read()
+    def read(self, *, internal: bool = False) -> DataFrame:
+        """The rows as they are now, whichever process wrote them; `internal` columns on request."""
+        with _CATALOG_LOCK:
+            layout = self._catch_up().layout()
+            rows = self._entry.read()
+        return rows.drop(*layout.internal) if layout and layout.internal and not internal else rows
 
     def comment(self) -> str | None:
-        self.register()
-        return self.database.spark.catalog.getTable(str(self._entry)).description
-
-    def register(self) -> None:
-        """Enter the table in the catalog if it is stored but the catalog doesn't know it."""
-        if not self._entry.exists() and self.writes():
-            self.publish()
+        with _CATALOG_LOCK:
+            self._catch_up()
+            return self.database.spark.catalog.getTable(str(self._entry)).description
 
     def publish(self) -> None:
         """Point the catalog at the newest writes, again if another process adds one meanwhile."""
         with _CATALOG_LOCK:
-            self.database.create()
-            published: list[Write] = []
-            while (current := self._current_writes()) and current != published:
+            published = None
+            while (state := self.state()).base and state.version != published:
                 try:
-                    self._point_at(current)
+                    self._show(state)
                 except AnalysisException:
                     # Another process may have defined the table between our look and our change.
-                    self._point_at(current)
-                published = current
+                    self._show(state)
+                published = state.version
 
     def writes(self) -> list[Write]:
-        """The finished writes since the table was last dropped, oldest first."""
-        writes = self._all_writes()
-        drops = [place for place, write in enumerate(writes) if write.scope is Scope.DROP]
-        return writes[drops[-1] + 1 :] if drops else writes
+        """The whole history of finished writes since the table was last dropped, oldest first."""
+        dropped = self.state().dropped
+        return [write for write in self._receipts.history() if write.started > dropped]
 
     def is_new(self) -> bool:
         """Whether nothing has been written since `prepare` created the table."""
-        return [write.tag for write in self.writes()] == [_CREATED]
+        return [write.tag for write in self.state().writes] == [_CREATED]
 
     def write_tagged(self, tag: str) -> Write | None:
         """The finished write with this tag, if there is one."""
-        return next((write for write in self.writes() if write.tag == tag), None) if tag else None
+        return self._receipts.tagged(tag, self.state()) if tag else None
 
     def next_start(self) -> int:
         """The time now, or just after the table's newest write if this clock is behind."""
-        return max([time.time_ns(), *(write.started + 1 for write in self._all_writes())])
+        return _next_start(self.state())
 
     def prepare(self, layout: Layout) -> None:
         """Get the table ready for incremental writes.
 
-        A missing table is created without rows. An existing one must have this partitioning; if
-        its last writer was stopped before it had told the catalog, that is made up for.
+        A missing table is created without rows. An existing one must have this partitioning.
         """
         if not self.exists():
             self._create(layout)
-            return
-        stored = self._layout()
-        if stored is None or stored.partition_by != layout.partition_by:
+        elif not (stored := self.state().layout()) or stored.partition_by != layout.partition_by:
             raise ValueError(f"table {self._entry} was built by another job; drop it first")
-        last = self.writes()[-1]
-        if last.scope is Scope.PARTITIONS and self._entry.get_property(_PUBLISHED) != last.token:
-            self._publish_partitions(last)
 
     def replace(
         self,
@@ -171,6 +116,7 @@ class Table:
         *,
         comment: str | None = None,
         partition_by: Sequence[str] = (),
+        internal: Sequence[str] = (),
         tag: str = "",
         started: int | None = None,
     ) -> Write:
@@ -179,13 +125,14 @@ class Table:
         `rows` may be read from the table itself. Runs that may overlap pass the time at which they
         `started`, so that a slow early run can't bury the result of a later one.
         """
-        write = self.write_tagged(tag)
-        if write is None:
-            if comment is None and (stored := self._layout()):
+        state = self.state()
+        if not (write := tag and self._receipts.tagged(tag, state)):
+            if comment is None and (stored := state.layout()):
                 comment = stored.comment
-            write = self._new_write(Scope.WHOLE, tag, started)
+            write = self._new_write(Scope.WHOLE, tag, started or _next_start(state))
             rows.write.partitionBy(*partition_by).parquet(write.folder.uri)
-            write.receipt.write_text(Layout(rows.schema, tuple(partition_by), comment).to_json())
+            layout = Layout(rows.schema, tuple(partition_by), comment, tuple(internal))
+            self._receipts.add(write, layout)
         self.publish()
         return write
 
@@ -195,77 +142,85 @@ class Table:
         `clear` lists values of a sole date or integer partition column whose partitions are to be
         emptied even if no row falls in them.
         """
-        write = self.write_tagged(tag)
-        if write is None:
-            stored = self._layout()
-            if stored is None or not stored.partition_by:
+        state = self.state()
+        if not (write := tag and self._receipts.tagged(tag, state)):
+            if not (stored := state.layout()) or not stored.partition_by:
                 raise ValueError(f"there is no partitioned table {self._entry}")
-            layout, write = stored.widened(rows.schema), self._new_write(Scope.PARTITIONS, tag)
+            layout = stored.widened(rows.schema)
+            write = self._new_write(Scope.PARTITIONS, tag, _next_start(state))
             rows.write.partitionBy(*layout.partition_by).parquet(write.folder.uri)
             for value in clear:
                 (column,) = layout.partition_by
                 name = f"{column}={NULL_PARTITION if value is None else value}"
                 (write.folder / name).make_folder()
-            write.receipt.write_text(layout.to_json())
-        self._publish_partitions(write)
+            self._receipts.add(write, layout)
+        self.publish()
         return write
 
     def drop(self) -> None:
         """Drop the table if there is one. Its files stay until the storage expires them."""
         with _CATALOG_LOCK:
             self._entry.drop()
-            if self.writes():
-                self._new_write(Scope.DROP).receipt.write_text("{}")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses; safe to expire once their last reader is done."""
-        current = self._current_writes()
-        in_use = set(_merged_partitions(current).values())
-        folders = []
-        for write in self._all_writes():
-            if write in current:
-                folders += [uri for uri in write.partitions().values() if uri not in in_use]
-            elif write.folder.exists():
-                folders.append(write.folder.uri)
-        return folders
+            _shown.pop(self._home.uri, None)
+            if (state := self.state()).writes:
+                self._receipts.add(self._new_write(Scope.DROP, "", _next_start(state)), None)
+
+    def superseded_folders(self, longest_write: timedelta = LONGEST_WRITE) -> list[str]:
+        """Folders that the table no longer uses, or that a writer left when it died.
+
+        They are safe to expire once their last reader is done.
+        """
+        names = [name for name in self._home.children() if re.fullmatch(r"\d+\.\w+", name)]
+        finished = {write.folder: write for write in self._receipts.history()}
+        state, folders = self.state(), []
+        for folder in (self._home / name for name in names):
+            write = finished.get(folder)
+            if write and ((live := state.provided.get(write)) or write == state.base):
+                folders += [folder / name for name in partitions_of(write) if name not in live]
+            elif write or folder.age() > longest_write:
+                folders.append(folder)
+        return [folder.uri for folder in folders]
 
     def _create(self, layout: Layout) -> None:
         # Ranked first, so that it can't bury the rows of a job that has just created the table too.
-        dropped = [write.started for write in self._all_writes() if write.scope is Scope.DROP]
-        write = self._new_write(Scope.WHOLE, _CREATED, max(dropped, default=0) + 1)
-        write.folder.make_folder()
-        write.receipt.write_text(layout.to_json())
+        write = self._new_write(Scope.WHOLE, _CREATED, self.state().dropped + 1)
+        # Partitions will lie elsewhere, where `readStream.table` doesn't look. Without a folder it
+        # fails instead of finding nothing; `streaming.following` reads such a table.
+        if not layout.partition_by:
+            write.folder.make_folder()
+        self._receipts.add(write, layout)
         self.publish()
 
-    def _publish_partitions(self, write: Write) -> None:
-        """Point the catalog at a write's partitions, or at later writes that replaced them."""
-        with _CATALOG_LOCK:
-            self.register()
-            if since := list(dropwhile(lambda other: other != write, self._current_writes())):
-                self._entry.add_missing_columns(since[-1].layout().schema)
-                self._entry.point_partitions_at(_merged_partitions(since))
-                self._entry.set_property(_PUBLISHED, since[-1].token)
-
-    def _point_at(self, writes: list[Write]) -> None:
-        self._entry.point_at(writes[-1].layout(), writes[0].folder.uri, _merged_partitions(writes))
-
-    def _layout(self) -> Layout | None:
-        writes = self.writes()
-        return writes[-1].layout() if writes else None
-
-    def _current_writes(self) -> list[Write]:
-        """The newest whole write and the partition writes after it."""
-        writes = self.writes()
-        wholes = [place for place, write in enumerate(writes) if write.scope is Scope.WHOLE]
-        return writes[wholes[-1] :] if wholes else []
-
-    def _all_writes(self) -> list[Write]:
-        names = (self._home / _RECEIPTS).children()
-        return [Write.from_receipt_name(self._home, n) for n in names if n.endswith(".json")]
+    def _catch_up(self) -> State:
+        """Make the catalog follow the receipts, unless its entry is one that plain Spark made."""
+        state = self.state()
+        if not state.provided:
+            return state
+        version = self._entry.version() if self._entry.exists() else ""
+        if version == state.version:
+            _shown[self._home.uri] = state
+        elif state.base and version is not None:
+            self.publish()
+        elif version:
+            self._entry.drop()
+        return state
+
+    def _show(self, state: State) -> None:
+        """Move just the partitions that differ if the catalog's state is known, else everything."""
+        before = _shown.pop(self._home.uri, None)
+        if not (before and self._entry.exists() and self._entry.version() == before.version):
+            before = None
+        if not before or before.base.name != state.base.name:
+            self.database.create()
+            base = state.base.folder.uri
+            self._entry.point_at(state.version, state.layout(), base, state.partitions)
+        elif before.version != state.version:
+            self._entry.update(state.version, state.layout(), before.partitions, state.partitions)
+        _shown[self._home.uri] = state
 
-    def _new_write(self, scope: Scope, tag: str = "", started: int | None = None) -> Write:
-        return Write(self._home, started or self.next_start(), uuid.uuid4().hex[:8], scope, tag)
+    def _new_write(self, scope: Scope, tag: str, started: int) -> Write:
+        return Write(self._home, started, uuid.uuid4().hex[:8], scope, tag)
 
 
-def _merged_partitions(writes: Iterable[Write]) -> dict[str, str]:
-    return {name: uri for write in writes for name, uri in write.partitions().items()}
+def _next_start(state: State) -> int:
+    return max([time.time_ns(), *(write.started + 1 for write in state.provided)])

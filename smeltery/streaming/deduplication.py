@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
-from smeltery.operators.distribution import without_matches
+from smeltery.operators.distribution import narrowed_to_keys_of, without_matches
 from smeltery.operators.layers import SILVER, clean, to_bronze
 from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.storage import Database
-from smeltery.storage.partitions import clustered_by, touched
+from smeltery.storage.partitions import clustered_by, touched_during
+from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.sinks import append, append_layout
 
@@ -20,16 +21,21 @@ def deduplication_job(
 
     Rows without an id can't be recognized and all pass. Repeats may come any time later, so silver
     itself is the memory rather than a state store that could never forget. A repeat has the event
-    time of its original, so only the event days in a batch are searched.
+    time of its original, so of each day only the batch's span of time is read, and only stored
+    rows with an id and time of the batch go on to be compared.
     """
     events = clean(to_bronze(feed)).withColumn("event_day", utc.date("event_ts"))
     has_id = F.col("id").isNotNull()
 
     def store(batch: Batch) -> None:
         silver = database.table(SILVER)
-        seen = touched(silver, batch.rows, "event_day").where(has_id)
-        new = without_matches(batch.rows.where(has_id).distinct(), seen, EVENT_COLUMNS)
-        append(silver, clustered_by(new.unionByName(batch.rows.where(~has_id)), "event_day"), batch)
+        with cached(batch.rows) as rows:
+            new = rows.where(has_id).distinct()
+            if not silver.is_new():
+                stored = touched_during(silver, rows.where(has_id), "event_day", "event_ts")
+                seen = narrowed_to_keys_of(stored, rows.where(has_id), "id", "event_ts")
+                new = without_matches(new, seen, EVENT_COLUMNS)
+            append(silver, clustered_by(new.unionByName(rows.where(~has_id)), "event_day"), batch)
 
     layouts = {SILVER: append_layout(events, "Clean events, each once", ["event_day"])}
-    return StreamJob("deduplication", events, database, layouts, store, progress)
+    return StreamJob("deduplication", database, layouts, progress, rows=events, store=store)

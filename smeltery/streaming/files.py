@@ -1,6 +1,7 @@
 """Loading landed JSON Lines files as they arrive, each file once."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,21 +10,28 @@ from pyspark.sql.types import StructType
 from smeltery.operators.decoding import decode_records
 from smeltery.operators.distribution import spread_small_scan
 from smeltery.sources.datasets import EVENT_SCHEMA
-from smeltery.sources.landing import Landing
+from smeltery.sources.landing import Landing, LandingFolder, is_json
 from smeltery.storage import Database
-from smeltery.streaming.job import Batch, StreamJob
+from smeltery.storage.loose_files import FILE, FILE_COLUMNS
+from smeltery.streaming.job import Batch, Checkpoint, Job, PolledJob, StreamJob
 from smeltery.streaming.layers import STANDARD_LAYERS, UpperLayers, bronze_job, medallion_job
+from smeltery.streaming.sinks import append, append_layout
 
+LOADED_FILES = "loaded_files"
 
-def lines_job(
-    landing: Landing,
-    decode: Callable[[DataFrame], DataFrame],
-    build: Callable[[DataFrame], StreamJob],
-) -> StreamJob:
+_LINES = "object_key STRING, landed_ts TIMESTAMP, line STRING"
+
+Decoder = Callable[[DataFrame], DataFrame]
+
+
+def lines_job(landing: Landing, decode: Decoder, build: Callable[[DataFrame], StreamJob]) -> Job:
     """The job that `build` makes for a landing folder's decoded lines.
 
     Decoding is put off until a batch is known, so that one of few files isn't left to one task.
     """
+    if isinstance(landing, LandingFolder):
+        no_lines = landing.spark.createDataFrame([], _LINES)
+        return _on_loose_files(build(decode(no_lines)), landing, decode)
     lines = landing.lines()
     job = build(decode(lines))
 
@@ -33,7 +41,7 @@ def lines_job(
     return replace(job, rows=lines, store=store)
 
 
-def consume_job(landing: Landing, database: Database, progress: str | None = None) -> StreamJob:
+def consume_job(landing: Landing, database: Database, progress: str | None = None) -> Job:
     """Append each landed file to bronze exactly once, across reruns and restarts."""
     job = lines_job(landing, _events, lambda events: bronze_job(events, database, progress))
     return replace(job, name="consume_files")
@@ -45,20 +53,56 @@ def ingest_job(
     progress: str | None = None,
     schema: StructType = EVENT_SCHEMA,
     upper: UpperLayers = STANDARD_LAYERS,
-) -> StreamJob:
+    origin: Sequence[str] = (),
+) -> Job:
     """Append each landed file to bronze once, and bring silver and gold up to date.
 
     `schema` may gain fields between runs. The tables are widened, old files aren't read again, and
-    their rows show null in the new columns.
+    their rows show null in the new columns. `origin` names what bronze and silver also keep of each
+    event's file: its `object_key`, its `landed_ts` or both.
     """
     job = lines_job(
         landing,
-        lambda lines: _events(lines, schema),
+        lambda lines: _events(lines, schema, origin),
         lambda events: medallion_job(events, database, progress, upper),
     )
     return replace(job, name="ingest_files")
 
 
-def _events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+def _on_loose_files(job: StreamJob, folder: LandingFolder, decode: Decoder) -> PolledJob:
+    """Feed a job's tables from a folder. A table, not the process, remembers the loaded files.
+
+    A batch's offset names a stored list of its files. A run considers only the files that were there
+    at its start, and archives them only when all its batches are in every table.
+    """
+    loaded, spark = job.database.table(LOADED_FILES), folder.spark
+
+    def poll(checkpoint: Checkpoint) -> None:
+        present, lists = folder.files(), checkpoint.folder / "files"
+
+        def advance(_: str | None) -> str | None:
+            new = present.where(is_json()).join(loaded.read(), FILE_COLUMNS, "left_anti")
+            if (due := folder.first_batch(new)) is None:
+                return None
+            due.write.parquet((lists / (name := uuid.uuid4().hex)).uri)
+            return name
+
+        def listed(_: str | None, name: str) -> DataFrame:
+            return spark.read.schema(FILE).parquet((lists / name).uri)
+
+        for files in checkpoint.batches(advance, listed):
+            # Archiving comes after the last write, so a batch that is repeated finds its files.
+            job.store(replace(files, rows=decode(folder.lines(files.rows))))
+            append(loaded, files.rows, files)
+        folder.clear(present)
+
+    ledger = append_layout(spark.createDataFrame([], FILE), "Landed files that have been loaded")
+    layouts = {**job.layouts, LOADED_FILES: ledger}
+    return PolledJob(job.name, job.database, layouts, job.progress, job.partners, poll=poll)
+
+
+def _events(
+    lines: DataFrame, schema: StructType = EVENT_SCHEMA, origin: Sequence[str] = ()
+) -> DataFrame:
     """One row per line. A malformed line gives nulls instead of stopping the load."""
-    return decode_records(lines, "line", schema).select(schema.fieldNames())
+    return decode_records(lines, "line", schema).select(*schema.fieldNames(), *origin)

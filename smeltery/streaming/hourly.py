@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
-from smeltery.operators.layers import clean, summarize
+from smeltery.operators.layers import clean
 from smeltery.storage import Database
-from smeltery.storage.catalog import Layout
-from smeltery.storage.scratch import cached
-from smeltery.streaming.job import Batch, StreamJob, small_state_settings
-from smeltery.streaming.sinks import append_job, upsert
+from smeltery.streaming.job import Batch, StreamJob
+from smeltery.streaming.sinks import append_job
+from smeltery.streaming.summaries import StoredSummary
 
 HOURLY_SUMMARY = "hourly_events_summary"
 LATE_EVENTS = "late_events"
@@ -29,42 +28,21 @@ def hourly_summary_job(
     database: Database,
     progress: str | None = None,
     tolerance: timedelta = TOLERANCE,
-    disorder: timedelta = timedelta(0),
 ) -> StreamJob:
     """Keep count and revenue of the timely clean events per UTC hour and label.
 
-    The feed must come in order of arrival, or lag its newest row by at most `disorder`. Only timely
-    rows move the watermark, so a clock set to a far year makes nothing late. The newest of them may
-    be one tolerance ahead and the next one tolerance behind, hence a delay of two. Hours are stored
-    as they change, so the open ones are visible too.
+    Each batch is added to the stored hours, so the open ones are visible too. There is no watermark:
+    rows may come in any order, and a clock set to a far year makes nothing else late.
     """
-    timely = clean(feed).where(is_timely(tolerance))
-    watermarked = timely.withWatermark("event_ts", utc.interval(2 * tolerance + disorder))
-    hours = summarize(watermarked, [F.window("event_ts", "1 hour"), "event_type"]).select(
-        F.col("window.start").alias("hour_start"),
-        "event_type",
-        "event_count",
-        "total_amount",
-        utc.date("window.start").alias("event_day"),
-    )
+    hour = utc.floor("event_ts", utc.HOUR).alias("hour_start")
+    timely = clean(feed).where(is_timely(tolerance)).select(hour, "event_type", "amount")
+    summary = StoredSummary(["hour_start", "event_type"], position=F.unix_seconds("hour_start"))
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
-            if changed.count():
-                table = database.table(HOURLY_SUMMARY)
-                upsert(table, changed, ["hour_start", "event_type"], "event_day", batch)
+        summary.add(database.table(HOURLY_SUMMARY), batch.rows, batch.tag)
 
-    layout = Layout(hours.schema, ("event_day",), "Revenue and volume by hour and event type")
-    return StreamJob(
-        "hourly_summary",
-        hours,
-        database,
-        {HOURLY_SUMMARY: layout},
-        store,
-        progress,
-        output_mode="update",
-        settings=small_state_settings(hours),
-    )
+    layouts = {HOURLY_SUMMARY: summary.layout(timely, "Revenue and volume by hour and event type")}
+    return StreamJob("hourly_summary", database, layouts, progress, rows=timely, store=store)
 
 
 def late_events_job(

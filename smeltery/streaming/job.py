@@ -1,32 +1,34 @@
-"""Running a stream into tables, with saved progress that belongs to those tables."""
+"""Feeding tables batch by batch, with saved progress that belongs to those tables."""
 
 import hashlib
+import json
 import logging
 import re
+from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smeltery.operators.distribution import shuffle_width
-from smeltery.session import temporary_settings
-from smeltery.storage import Database, Table, Write
+from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
 from smeltery.storage.files import Location
+from smeltery.storage.scratch import scratch_folder
 
 _WATCH_SECONDS = 5
 _BATCH_TAG = re.compile(r"(?P<job>\w+)-[0-9a-f]{16}-(?P<batch>\d+)")
+_OFFSETS, _ORIGINS = "offsets", "tables.json"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a stop Spark offers it again, with the same rows, number and tag."""
+    """One micro-batch. After a stop it is offered again, with the same rows, number and tag."""
 
     rows: DataFrame
     number: int
@@ -37,55 +39,65 @@ class ProgressError(ValueError):
     """A job's tables and its saved progress don't belong together."""
 
 
-class OutOfOrderError(RuntimeError):
-    """A job that relies on the order of arrival got rows out of order, and its table lacks them."""
+@dataclass(frozen=True)
+class Checkpoint:
+    """A job's saved progress, and the first batch that isn't in all of its tables yet."""
+
+    folder: Location
+    stream_id: str
+    first_unfinished: int
+
+    def batch(self, rows: DataFrame, number: int) -> Batch:
+        return Batch(rows, number, f"{self.stream_id}-{number}")
+
+    def batches(
+        self,
+        advance: Callable[[str | None], str | None],
+        read: Callable[[str | None, str], DataFrame],
+    ) -> Iterator[Batch]:
+        """The batches of a source that Spark can't stream, until it has nothing new.
+
+        As with Spark's sources, `advance` gives the offset after the previous one, or None, and
+        `read` the rows between two. An offset is saved before its batch is handed out.
+        """
+        offsets, first = self.folder / _OFFSETS, self.first_unfinished
+        previous = (offsets / str(first - 1)).read_text() if first else None
+        for number in count(first):
+            if (saved := offsets / str(number)).exists():
+                offset = saved.read_text()
+            elif offset := advance(previous):
+                saved.write_text(offset)
+            else:
+                return
+            yield self.batch(read(previous, offset), number)
+            previous = offset
 
 
 @dataclass(frozen=True)
-class StreamJob:
-    """A stream, the tables it feeds, and the function that stores each of its batches in them.
+class Job(ABC):
+    """The tables that something keeps feeding.
 
-    `store` tags its writes with the batch's tag. A table skips a write whose tag it has seen, so
-    a batch takes effect once in each table, wherever the job was stopped.
+    Writes carry their batch's tag. A table skips a write whose tag it has seen, so a batch takes
+    effect once in each table, wherever the job was stopped.
 
     Progress is kept under `progress`, by default in the database's storage, in a folder named
     after the tables' first writes. Dropping the tables therefore discards the progress as well.
-    A table that another streaming job has written to is refused, unless `partners` names that job.
+    A table that another job has written batches to is refused, unless `partners` names that job.
     """
 
     name: str
-    rows: DataFrame
     database: Database
     layouts: Mapping[str, Layout]
-    store: Callable[[Batch], None]
     progress: str | None = None
-    output_mode: str = "append"
     partners: Collection[str] = ()
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def run(self) -> None:
         """Process what has arrived since the last run, then stop."""
         run_together(self)
 
+    @abstractmethod
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start in the background: until caught up, or with a batch `every` such interval."""
-        checkpoint, stream_id = self._prepare()
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
-
-        def store_batch(rows: DataFrame, number: int) -> None:
-            self.store(Batch(rows, number, f"{stream_id}-{number}"))
-            _log.info("%s stored batch %d", self.name, number)
-
-        writer = (
-            self.rows.writeStream.queryName(stream_id)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint.uri)
-            .foreachBatch(store_batch)
-            .trigger(**trigger)
-        )
-        # A query takes its own copy of the session's settings when it starts.
-        with temporary_settings(self.rows.sparkSession, self.settings):
-            return writer.start()
 
     def reset(self, drop_database: bool = False) -> None:
         """Discard the job's tables and progress, so that its next run starts from nothing.
@@ -101,49 +113,70 @@ class StreamJob:
     def _tables(self) -> list[Table]:
         return [self.database.table(name) for name in sorted(self.layouts)]
 
-    def _prepare(self) -> tuple[Location, str]:
-        """Create missing tables; give the checkpoint and the stream id that go with the tables."""
+    def _prepare(self) -> Checkpoint:
+        """Create missing tables, and find the checkpoint that goes with the tables."""
+        origins, stored = {}, []
         for table in self._tables():
             table.prepare(self.layouts[table.name])
-        histories = [table.writes() for table in self._tables()]
-        origin = "".join(writes[0].token for writes in histories)
-        stream_id = f"{self.name}-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
-        progress = self.progress or self.database.progress_home.uri
-        checkpoint = Location(self.database.spark, progress) / stream_id
-        self._check_progress(chain.from_iterable(histories), checkpoint)
-        return checkpoint, stream_id
-
-    def _check_progress(self, writes: Iterable[Write], checkpoint: Location) -> None:
-        """Refuse tables that hold batches of which this checkpoint knows nothing."""
-        tags = filter(None, (_BATCH_TAG.match(write.tag) for write in writes))
-        last_stored = {tag["job"]: int(tag["batch"]) for tag in tags}
-        if strangers := sorted(last_stored.keys() - {self.name, *self.partners}):
+            writes = table.state().writes
+            origins[table.name] = writes[0].token
+            tags = filter(None, (_BATCH_TAG.match(write.tag) for write in writes))
+            stored.append({tag["job"]: int(tag["batch"]) for tag in tags})
+        if strangers := sorted(set().union(*stored) - {self.name, *self.partners}):
             raise ProgressError(f"the tables of {self.name} belong to {', '.join(strangers)}")
-        begun = [int(name) for name in (checkpoint / "offsets").children() if name.isdigit()]
-        if last_stored.get(self.name, -1) > max(begun, default=-1):
+
+        origin = hashlib.sha256("".join(origins.values()).encode()).hexdigest()[:16]
+        folder = _progress_home(self.database, self.progress) / f"{self.name}-{origin}"
+        last_batches = [by_job.get(self.name, -1) for by_job in stored]
+        if not _has_begun(folder, max(last_batches)):
             raise ProgressError(
-                f"the tables of {self.name} are ahead of the progress in {checkpoint.uri}; "
+                f"the tables of {self.name} are ahead of the progress in {folder.uri}; "
                 "give the progress location used before, or reset the job"
             )
+        if not (folder / _ORIGINS).exists():
+            (folder / _ORIGINS).write_text(json.dumps(origins))
+        return Checkpoint(folder, f"{self.name}-{origin}", min(last_batches) + 1)
 
 
-def small_state_settings(totals: DataFrame) -> dict[str, str]:
-    """Settings for an aggregation in complete or update mode whose state is a summary's size.
+@dataclass(frozen=True, kw_only=True)
+class StreamJob(Job):
+    """A job that hands each micro-batch of the streaming `rows` to `store`."""
 
-    Every batch writes files for each state partition, so there are no more of those than cores.
-    These modes emit nothing when only the watermark moves, so no batch is run for that.
-    """
-    partitions = min(shuffle_width(totals), totals.sparkSession.sparkContext.defaultParallelism)
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    rows: DataFrame
+    store: Callable[[Batch], None]
+    output_mode: str = "append"
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        checkpoint = self._prepare()
 
+        def store_batch(rows: DataFrame, number: int) -> None:
+            self.store(checkpoint.batch(rows, number))
+            _log.info("%s stored batch %d", self.name, number)
+
+        writer = self.rows.writeStream.queryName(checkpoint.stream_id).outputMode(self.output_mode)
+        return _started(writer.foreachBatch(store_batch), checkpoint.folder, every)
+
+
+@dataclass(frozen=True, kw_only=True)
+class PolledJob(Job):
+    """A job whose `poll` takes its batches from `Checkpoint.batches`, and writes each to all tables."""
+
+    poll: Callable[[Checkpoint], None]
+
+    def run(self) -> None:
+        self.poll(self._prepare())
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        spark = self.database.spark
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.queryName(self._prepare().stream_id)
+        return _started(writer.foreachBatch(lambda *_: self.run()), scratch_folder(spark), every)
 
-def run_together(*jobs: StreamJob, every: str | None = None) -> None:
+
+def run_together(*jobs: Job, every: str | None = None) -> None:
     """Run jobs side by side until all have caught up, or for good with `every`.
 
-    If one fails, or its watermark has made Spark discard rows, all are stopped.
+    If one fails, all are stopped.
     """
     with ExitStack() as stopping:
         running: deque[StreamingQuery] = deque()
@@ -154,13 +187,35 @@ def run_together(*jobs: StreamJob, every: str | None = None) -> None:
             query = running.popleft()
             if not query.awaitTermination(_WATCH_SECONDS):
                 running.append(query)
-            _check_nothing_dropped(query)
 
 
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    for report in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in report.stateOperators):
-            raise OutOfOrderError(
-                f"{query.name} got rows behind its watermark in batch {report.batchId}; "
-                "reset the job and allow for more disorder"
-            )
+def discarded_checkpoints(database: Database) -> list[str]:
+    """The progress folders in a database's storage whose tables have been dropped since."""
+
+    def is_current(name: str, origin: str) -> bool:
+        return [write.token for write in database.table(name).state().writes[:1]] == [origin]
+
+    folders = [database.progress_home / name for name in database.progress_home.children()]
+    return [
+        folder.uri
+        for folder in folders
+        if (folder / _ORIGINS).exists()
+        and not all(is_current(*pair) for pair in json.loads((folder / _ORIGINS).read_text()).items())
+    ]
+
+
+def _progress_home(database: Database, progress: str | None) -> Location:
+    return Location(database.spark, progress).qualified() if progress else database.progress_home
+
+
+def _has_begun(checkpoint: Location, number: int) -> bool:
+    """Whether the checkpoint has come as far as this batch. Spark keeps only its newest offsets."""
+    offsets = checkpoint / _OFFSETS
+    if number < 0 or (offsets / str(number)).exists():
+        return True
+    return any(name.isdigit() and int(name) > number for name in offsets.children())
+
+
+def _started(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()

@@ -5,29 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from smeltery.operators.layers import (
-    BRONZE,
-    BY_TYPE,
-    COMMENTS,
-    GOLD,
-    SILVER,
-    add_subtotals,
-    clean,
-    subtotals,
-    summarize,
-    with_total_amount,
-)
+from smeltery.operators.layers import BRONZE, BY_TYPE, COMMENTS, GOLD, SILVER, clean
 from smeltery.storage import Database
 from smeltery.storage.catalog import Layout
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_job, append_layout, totals_job
+from smeltery.streaming.sinks import append, append_job, append_layout
+from smeltery.streaming.summaries import StoredSummary
 
 
 @dataclass(frozen=True)
 class UpperLayers:
     """How silver and gold follow from new bronze rows: by a cleaning `rule` and summary `keys`.
 
-    Keys may be added between runs; the totals from before then count under null.
+    Keys besides the label may be added between runs; the totals from before then count under null.
     """
 
     rule: Callable[[DataFrame], DataFrame] = clean
@@ -35,19 +25,15 @@ class UpperLayers:
 
     def layouts(self, bronze: DataFrame) -> dict[str, Layout]:
         silver = self.rule(bronze)
-        gold = with_total_amount(subtotals(silver, self.keys))
         return {
             SILVER: append_layout(silver, COMMENTS[SILVER]),
-            GOLD: Layout(gold.schema, comment=COMMENTS[GOLD]),
+            GOLD: StoredSummary(self.keys).layout(silver, COMMENTS[GOLD]),
         }
 
     def update(self, database: Database, new_bronze: DataFrame, batch: Batch) -> None:
         """Append the clean rows to silver and add them to gold's unrounded sums."""
         new_silver = append(database.table(SILVER), self.rule(new_bronze), batch).rows()
-        gold = database.table(GOLD)
-        parts = gold.read().unionByName(subtotals(new_silver, self.keys), allowMissingColumns=True)
-        totals = with_total_amount(add_subtotals(parts, self.keys))
-        gold.replace(totals.select(parts.columns), tag=batch.tag)
+        StoredSummary(self.keys).add(database.table(GOLD), new_silver, batch.tag)
 
 
 STANDARD_LAYERS = UpperLayers()
@@ -70,14 +56,18 @@ def medallion_job(
         upper.update(database, append(database.table(BRONZE), batch.rows, batch).rows(), batch)
 
     layouts = {BRONZE: append_layout(events, COMMENTS[BRONZE]), **upper.layouts(events)}
-    return StreamJob("medallion", events, database, layouts, store, progress)
+    return StreamJob("medallion", database, layouts, progress, rows=events, store=store)
 
 
 def summary_job(events: DataFrame, database: Database, progress: str | None = None) -> StreamJob:
-    """Fold a stream of raw events into gold, without storing the events.
+    """Fold a stream of raw events into gold, without storing the events. No row is too late.
 
-    Spark's state holds one count and one unrounded sum per label, as many rows as gold has. No row
-    is too late, so there is no watermark.
+    To fold what another job appends to stored bronze, use `following.follow_job`.
     """
-    gold = summarize(clean(events))
-    return totals_job("summary", gold, database.table(GOLD), COMMENTS[GOLD], progress)
+    kept, summary = clean(events).select("event_type", "amount"), StoredSummary()
+
+    def store(batch: Batch) -> None:
+        summary.add(database.table(GOLD), batch.rows, batch.tag)
+
+    layouts = {GOLD: summary.layout(kept, COMMENTS[GOLD])}
+    return StreamJob("summary", database, layouts, progress, rows=kept, store=store)

@@ -7,7 +7,7 @@ stored at once with the matches so far, and is counted again when feed rows near
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
@@ -16,9 +16,9 @@ from smeltery.operators.distribution import narrowed_to_keys_of
 from smeltery.operators.layers import keep_present
 from smeltery.operators.time_joins import count_nearby
 from smeltery.sources.datasets import EVENT_SCHEMA
-from smeltery.storage import Database
+from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
-from smeltery.storage.partitions import clustered_by
+from smeltery.storage.partitions import clustered_by, in_partitions, partition_values
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
 from smeltery.streaming.sinks import append, append_layout
@@ -56,34 +56,40 @@ def matching_job(
         FEED_ARRIVALS: append_layout(_arrivals(sightings), "Ids seen in the feed", ["seen_day"]),
         MATCHES: Layout(matches_schema, ("seen_day",), "Feed rows matching each topic record"),
     }
-    return StreamJob("matching", sightings, database, layouts, store, progress)
+    return StreamJob("matching", database, layouts, progress, rows=sightings, store=store)
 
 
 def _update(database: Database, batch: Batch, reach: timedelta) -> None:
-    """Store the batch's arrivals, then count anew for its records and those within its reach."""
-    seen = F.unix_micros("seen_ts")
-    first, last = batch.rows.agg(F.min(seen), F.max(seen)).first()
-    if first is None:
-        return
-
-    def widened(margin: timedelta) -> tuple[Column, Column]:
-        """Conditions for the days and for the instants within `margin` of the batch."""
-        start = F.timestamp_micros(F.lit(first - utc.micros(margin)))
-        end = F.timestamp_micros(F.lit(last + utc.micros(margin)))
-        days = F.col("seen_day").between(utc.date(start), utc.date(end))
-        return days, F.col("seen_ts").between(start, end)
-
+    """Store the batch's arrivals, then count for the records that are due and rewrite their days."""
     arrivals, matches = database.table(FEED_ARRIVALS), database.table(MATCHES)
-    append(arrivals, _arrivals(batch.rows), batch)
-
-    affected_days, affected = widened(reach)
-    relevant_days, relevant = widened(2 * reach)
-    stored = matches.read().where(affected_days)
-    due = stored.where(affected).select(_RECORD).unionByName(_records(batch.rows)).distinct()
-    near = narrowed_to_keys_of(arrivals.read().where(relevant_days & relevant), due, "id")
-    with cached(due), cached(near):
-        days = _matched(due, near, reach).unionByName(stored.where(~affected))
-        matches.replace_partitions(clustered_by(days, "seen_day"), tag=batch.tag)
+    append(arrivals, clustered_by(_arrivals(batch.rows), "seen_day"), batch)
+    stored = _days_in_reach(matches, batch.rows, reach)
+    with cached(_due(batch.rows, stored.select(_RECORD), reach)) as due:
+        if not (days := partition_values(due, "seen_day")):
+            return
+        unchanged = in_partitions(stored, "seen_day", days).join(due, RECORD_KEY, "left_anti")
+        with cached(narrowed_to_keys_of(_days_in_reach(arrivals, due, reach), due, "id")) as near:
+            rows = _matched(due, near, reach).unionByName(unchanged)
+            matches.replace_partitions(clustered_by(rows, "seen_day"), tag=batch.tag)
+
+
+def _due(sightings: DataFrame, known: DataFrame, reach: timedelta) -> DataFrame:
+    """The records that are new, and the known ones whose id has just arrived near their time."""
+    slot = utc.slot("seen_ts", reach)
+    stirred = _arrivals(sightings).withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    affected = narrowed_to_keys_of(known.withColumn("slot", slot), stirred, "id", "slot")
+    new = _records(sightings).distinct().join(known, RECORD_KEY, "left_anti")
+    return new.unionByName(affected.drop("slot"))
+
+
+def _days_in_reach(table: Table, sightings: DataFrame, reach: timedelta) -> DataFrame:
+    """The table's rows of the days that come within `reach` of any of the sightings."""
+    first, last = (utc.slot(utc.shift("seen_ts", by), utc.DAY) for by in (-reach, reach))
+    days = sightings.select(F.explode(F.sequence(first, last)).alias("number")).select(
+        F.date_from_unix_date(F.col("number").cast("int")).alias("seen_day")
+    )
+    values = [] if table.is_new() else partition_values(days, "seen_day")
+    return in_partitions(table.read(), "seen_day", values)
 
 
 def _records(sightings: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from smeltery.sources.datasets import EVENT_COLUMNS
 from smeltery.sources.landing import Landing
 from smeltery.storage import Database
 from smeltery.streaming.files import lines_job
-from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_job, append_layout
+from smeltery.streaming.job import Batch, Job, StreamJob
+from smeltery.streaming.sinks import SOURCE_COLUMN, append, append_job, append_layout
 from smeltery.streaming.topic import RecordLog, decode_payloads
 
 SOURCES = ("feed", "topic", "file")
@@ -28,7 +28,7 @@ def feed_source_job(feed: DataFrame, database: Database, progress: str | None =
     return _source_job("feed", _marked(feed, "feed", "arrived_ts"), database, progress)
 
 
-def file_source_job(landing: Landing, database: Database, progress: str | None = None) -> StreamJob:
+def file_source_job(landing: Landing, database: Database, progress: str | None = None) -> Job:
     """Append every line of each landed file, as source `file`."""
     return lines_job(
         landing,
@@ -49,19 +49,20 @@ def topic_source_job(
     events = _marked(decode_payloads(records), "topic", "broker_ts")
     layouts = {
         LOADED_RECORDS: log.layout(records, "Topic records loaded into bronze"),
-        BRONZE: append_layout(events, COMMENTS[BRONZE], ["source"]),
+        BRONZE: append_layout(events, COMMENTS[BRONZE], [SOURCE_COLUMN]),
     }
-    return StreamJob("topic", records, database, layouts, store, progress, partners=SOURCES)
+    return StreamJob("topic", database, layouts, progress, SOURCES, rows=records, store=store)
 
 
 def _source_job(
     source: str, events: DataFrame, database: Database, progress: str | None
 ) -> StreamJob:
-    job = append_job(source, events, database.table(BRONZE), COMMENTS[BRONZE], progress, ["source"])
+    bronze = database.table(BRONZE)
+    job = append_job(source, events, bronze, COMMENTS[BRONZE], progress, [SOURCE_COLUMN])
     return replace(job, partners=SOURCES)
 
 
 def _marked(events: DataFrame, source: str, arrival: str) -> DataFrame:
     return events.select(
-        F.lit(source).alias("source"), *EVENT_COLUMNS, F.col(arrival).alias("arrived_ts")
+        F.lit(source).alias(SOURCE_COLUMN), *EVENT_COLUMNS, F.col(arrival).alias("arrived_ts")
     )

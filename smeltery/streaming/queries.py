@@ -4,12 +4,15 @@ Jobs for which the order of arrival is of no interest stream the dataset's files
 The others get a replay: the rows before `cutoff`, then a stop and a restart, then the rest.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from smeltery.operators.layers import BRONZE, GOLD, SILVER, count_by, to_bronze
+from smeltery.plans.inspection import stacked
 from smeltery.sources.datasets import (
     EVENT_COLUMNS,
     EVENT_SCHEMA,
@@ -20,23 +23,36 @@ from smeltery.sources.datasets import (
 )
 from smeltery.sources.landing import PackedLanding
 from smeltery.sources.replay import DEFAULT_CUTOFF, Replay
-from smeltery.storage.scratch import scratch_database
+from smeltery.storage.scratch import materialize, scratch_database
 from smeltery.streaming.deduplication import deduplication_job
 from smeltery.streaming.files import consume_job, ingest_job
+from smeltery.streaming.following import FOLLOWED_BATCHES, follow_job
 from smeltery.streaming.frequent import FREQUENT_TYPES, frequent_types_job
 from smeltery.streaming.hourly import HOURLY_SUMMARY, hourly_summary_job, late_events_job
-from smeltery.streaming.job import StreamJob, run_together
+from smeltery.streaming.job import Job, run_together
 from smeltery.streaming.layers import UpperLayers, medallion_job, summary_job
 from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.multi_source import feed_source_job, file_source_job, topic_source_job
-from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
+from smeltery.streaming.revisions import (
+    VERSION_COLUMNS,
+    merge_job,
+    revised_summary_job,
+    seed_bronze,
+)
+from smeltery.streaming.sinks import BATCH_COLUMN
 from smeltery.streaming.spells import ACTIVITY_SPELLS, spells_job
 from smeltery.streaming.topic import JUNK_RATES, junk_rate_job, topic_medallion_job
 
-_FIGURES = ("event_count", "total_amount")
+# Where the loads before each run end: the history, two loads at once, none, and the last hour.
+_LOADS_BY_RUN = (
+    (DEFAULT_CUTOFF,),
+    tuple(DEFAULT_CUTOFF + timedelta(days=6, hours=hour) for hour in (22, 23)),
+    (),
+    (None,),
+)
 
 
-def _play(replays: list[Replay], jobs: list[StreamJob], stops: list[datetime | None]) -> None:
+def _play(replays: list[Replay], jobs: list[Job], stops: Sequence[datetime | None]) -> None:
     """Deliver up to each stop, or to the end for None, and run the jobs anew each time."""
     for stop in stops:
         for replay in replays:
@@ -48,7 +64,7 @@ def file_arrival_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the loadable landed files went through all three layers."""
     database = scratch_database(spark)
     ingest_job(PackedLanding(LANDED_FILES.stream(spark, data_dir)), database).run()
-    return database.read(GOLD).select("event_type", *_FIGURES)
+    return database.read(GOLD)
 
 
 def consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +97,46 @@ def bronze_schema_widening(
     wider = StructType([*EVENT_SCHEMA, StructField("channel", StringType())])
     by_channel = UpperLayers(keys=("event_type", "channel"))
     _play([files], [ingest_job(landing, database, schema=wider, upper=by_channel)], [None])
-    return database.read(GOLD).select(*by_channel.keys, *_FIGURES)
+    return database.read(GOLD).select(*by_channel.keys, "event_count", "total_amount")
 
 
 def incremental_summary(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Gold after a run, a run with nothing new and a run that folded in only the new rows."""
-    feed, database = Replay(FEED.read(spark, data_dir)), scratch_database(spark)
+    feed = Replay(FEED.read(spark, data_dir), columns=["event_type", "amount"])
+    database = scratch_database(spark)
     _play([feed], [summary_job(feed.stream(), database)], [cutoff, cutoff, None])
     return database.read(GOLD)
 
 
+def stored_bronze_catchup(
+    spark: SparkSession,
+    data_dir: str,
+    loads_by_run: Sequence[Sequence[datetime | None]] = _LOADS_BY_RUN,
+) -> DataFrame:
+    """Gold after each run of a job that follows a loader's bronze, with what the run took in."""
+    feed = Replay(FEED.read(spark, data_dir), columns=EVENT_COLUMNS)
+    loaded, followed = scratch_database(spark), scratch_database(spark)
+    reports, batches_before = [], 0
+    for run_no, stops in enumerate(loads_by_run, 1):
+        _play([feed], [bronze_job(feed.stream(), loaded)], stops)
+        follow_job(loaded.table(BRONZE), followed).run()
+        in_this_run = F.col(BATCH_COLUMN) >= batches_before
+        batches = followed.read(FOLLOWED_BATCHES).where(in_this_run).collect()
+        added = count_by(followed.read(SILVER).where(in_this_run))
+        gold = followed.read(GOLD)
+        report = gold.join(added, "event_type", "left").select(
+            F.lit(run_no).alias("run_no"),
+            *gold.columns,
+            F.coalesce("count", F.lit(0)).alias("new_events"),
+            F.lit(sum(row.bronze_rows for row in batches)).cast("long").alias("bronze_rows_read"),
+        )
+        reports.append(materialize(report))
+        batches_before += len(batches)
+    return stacked(reports)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze counts and gold after layers fed under a rule that kept everything were rebuilt."""
     events, database = to_bronze(FEED.stream(spark, data_dir)), scratch_database(spark)
@@ -101,14 +145,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     corrected.reset()
     corrected.run()
     bronze = count_by(database.read(BRONZE)).withColumnRenamed("count", "bronze_count")
-    return bronze.join(database.read(GOLD).select("event_type", *_FIGURES), "event_type", "left")
+    return bronze.join(database.read(GOLD), "event_type", "left")
 
 
 def topic_medallion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after each record of the topic went through all three layers once."""
     database = scratch_database(spark)
     topic_medallion_job(TOPIC.stream(spark, data_dir), database).run()
-    return database.read(GOLD).select("event_type", *_FIGURES)
+    return database.read(GOLD)
 
 
 def stream_sliding_junk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +194,15 @@ def stream_hourly_summary(
     feed, database = Replay(FEED.read(spark, data_dir)), scratch_database(spark)
     jobs = [hourly_summary_job(feed.stream(), database), late_events_job(feed.stream(), database)]
     _play([feed], jobs, [cutoff, None])
-    return database.read(HOURLY_SUMMARY).drop("event_day")
+    return database.read(HOURLY_SUMMARY)
 
 
 def stream_activity_spells(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Each label's spells of arrivals without a silence of more than half an hour."""
-    feed, database = Replay(FEED.read(spark, data_dir)), scratch_database(spark)
+    feed = Replay(FEED.read(spark, data_dir), columns=["event_type", "arrived_ts"])
+    database = scratch_database(spark)
     _play([feed], [spells_job(feed.stream(), database)], [cutoff, None])
     return database.read(ACTIVITY_SPELLS).drop("end_day")
 
@@ -166,8 +211,8 @@ def stream_topic_feed_match(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Per topic record with an id, the feed rows of that id within an hour of it."""
-    topic = Replay(TOPIC.read(spark, data_dir), "broker_ts")
-    feed = Replay(FEED.read(spark, data_dir))
+    topic = Replay(TOPIC.read(spark, data_dir).drop("record_key"), "broker_ts")
+    feed = Replay(FEED.read(spark, data_dir), columns=["id", "arrived_ts"])
     database = scratch_database(spark)
     _play([topic, feed], [matching_job(topic.stream(), feed.stream(), database)], [cutoff, None])
     return database.read(MATCHES).drop("seen_ts", "seen_day")
@@ -177,16 +222,18 @@ def revisions_upsert(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bronze, seeded from the feed, after two loads of revisions were merged into it."""
-    revisions, database = Replay(REVISIONS.read(spark, data_dir)), scratch_database(spark)
+    revisions = Replay(REVISIONS.read(spark, data_dir), columns=VERSION_COLUMNS)
+    database = scratch_database(spark)
     seed_bronze(FEED.read(spark, data_dir), database)
     _play([revisions], [merge_job(revisions.stream(), database)], [cutoff, None])
-    return database.read(BRONZE).select(*EVENT_COLUMNS, "revision_id")
+    return database.read(BRONZE)
 
 
 def stream_summary_from_revisions(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Gold over each event's current version, kept by adding and taking back revisions."""
-    revisions, database = Replay(REVISIONS.read(spark, data_dir)), scratch_database(spark)
+    revisions = Replay(REVISIONS.read(spark, data_dir), columns=VERSION_COLUMNS)
+    database = scratch_database(spark)
     _play([revisions], [revised_summary_job(revisions.stream(), database)], [cutoff, None])
-    return database.read(GOLD).select("event_type", *_FIGURES)
+    return database.read(GOLD)

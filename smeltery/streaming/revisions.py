@@ -1,62 +1,52 @@
 """Following a source database's inserts, updates and deletes.
 
-Both jobs remember each id's newest revision, deletions included, in a table of their own. A
-revision that is repeated, or older than the one remembered, changes nothing, however late it is.
+Both jobs remember each id's newest revision, deletions included, in a table of their own. A batch is
+first reduced to the revisions that beat those, so one that is repeated or outdated costs no write,
+however late it is. A winner rewrites only the range of ids, or of labels, that it falls in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.balances import balance_total, balances, entry
+from smeltery.operators.balances import BALANCE_COLUMNS, balance_total, balances, entry
 from smeltery.operators.latest import latest_revisions
 from smeltery.operators.layers import BRONZE, BY_TYPE, COMMENTS, GOLD, measurable, to_bronze
 from smeltery.sources.datasets import EVENT_COLUMNS
-from smeltery.storage import Database, Table
-from smeltery.storage.catalog import Layout
-from smeltery.storage.partitions import clustered_by, in_partitions, partition_values, touched
+from smeltery.storage import Database
+from smeltery.storage.key_ranges import KeyRanges
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import upsert
+from smeltery.streaming.summaries import summary_ranges
 
 MERGED_REVISIONS = "merged_revisions"
 SUMMARIZED_REVISIONS = "summarized_revisions"
-
-# Tables keyed by id are partitioned into stripes: runs of 2**20 consecutive ids, dealt in turn to
-# 1,024 partitions. Changes to recent events then rewrite few partitions, and scattered ids can't
-# multiply them. Stored tables depend on these two numbers.
-STRIPE = "id_stripe"
-_RUN_BITS, _STRIPE_COUNT = 20, 1024
+VERSION_COLUMNS = (*EVENT_COLUMNS, "revision_id", "is_deleted")
 
 
 def seed_bronze(events: DataFrame, database: Database) -> None:
     """Start bronze afresh from events that no revision has touched, ready for `merge_job`."""
-    bronze = database.table(BRONZE)
-    bronze.drop()
-    database.table(MERGED_REVISIONS).drop()
-    rows = _striped(to_bronze(events).withColumn("revision_id", F.lit(None).cast("long")))
-    bronze.replace(clustered_by(rows, STRIPE), comment=COMMENTS[BRONZE], partition_by=[STRIPE])
+    for name in (BRONZE, MERGED_REVISIONS):
+        database.table(name).drop()
+    rows = to_bronze(events).withColumn("revision_id", F.lit(None).cast("long"))
+    _by_id(database, BRONZE).replace(rows, COMMENTS[BRONZE])
 
 
 def merge_job(revisions: DataFrame, database: Database, progress: str | None = None) -> StreamJob:
     """Merge revisions into bronze: a revised id keeps its newest version, or no row if deleted."""
-    versions = _versions(revisions)
+    versions = revisions.select(*VERSION_COLUMNS)
 
     def store(batch: Batch) -> None:
-        bronze, known = database.table(BRONZE), database.table(MERGED_REVISIONS)
-        stripes = partition_values(batch.rows, STRIPE)
-        contenders = in_partitions(known.read(), STRIPE, stripes).unionByName(batch.rows)
-        newest = clustered_by(latest_revisions(contenders), STRIPE)
-        newest = known.replace_partitions(newest, tag=batch.tag).rows()
-        # Both sides come from storage, so adaptive execution can split an id that is hot in bronze.
-        unrevised = in_partitions(bronze.read(), STRIPE, stripes).join(newest, "id", "left_anti")
-        merged = clustered_by(unrevised.unionByName(_alive(newest)), STRIPE)
-        bronze.replace_partitions(merged, clear=stripes, tag=batch.tag)
+        known = _by_id(database, MERGED_REVISIONS)
+        with cached(_winners(batch.rows, known).drop("replaced")) as winners:
+            _put(_by_id(database, BRONZE), winners, _alive(winners), batch)
+            # Written last, so that a batch that was cut short finds the same winners again.
+            _put(known, winners, winners, batch)
 
     layouts = {
-        BRONZE: Layout(_alive(versions).schema, (STRIPE,), COMMENTS[BRONZE]),
-        MERGED_REVISIONS: Layout(versions.schema, (STRIPE,), "Newest revision in bronze by id"),
+        BRONZE: KeyRanges.layout(_alive(versions), COMMENTS[BRONZE]),
+        MERGED_REVISIONS: KeyRanges.layout(versions, "Newest revision in bronze by id"),
     }
-    return StreamJob("merge_revisions", versions, database, layouts, store, progress)
+    return StreamJob("merge_revisions", database, layouts, progress, rows=versions, store=store)
 
 
 def revised_summary_job(
@@ -67,40 +57,47 @@ def revised_summary_job(
     A version counts if it is clean, finite and not a deletion. A label left without events loses
     its row.
     """
-    versions = _versions(revisions)
+    versions = revisions.select(*VERSION_COLUMNS)
 
     def store(batch: Batch) -> None:
-        gold, known = database.table(GOLD), database.table(SUMMARIZED_REVISIONS)
-        with cached(_changes(batch.rows, known)) as changes:
-            entries = _entries(changes, 1).unionByName(_entries(changes.select("replaced.*"), -1))
-            before = gold.read().select(entries.columns)
-            gold.replace(_summary(before.unionByName(entries)), tag=batch.tag)
-            # Written last, so that a batch that was cut short finds the same changes again.
-            upsert(known, changes.drop("replaced"), ["id"], STRIPE, batch)
-
+        gold, known = summary_ranges(database.table(GOLD)), _by_id(database, SUMMARIZED_REVISIONS)
+        with cached(_winners(batch.rows, known)) as winners:
+            entries = _entries(winners, 1).unionByName(_entries(winners.select("replaced.*"), -1))
+            with cached(balances(entries, BY_TYPE)) as moved:
+                gold.rewrite(
+                    moved, lambda old: _summary(old.select(moved.columns).union(moved)), batch.tag
+                )
+            # Written last, so that a batch that was cut short finds the same winners again.
+            _put(known, winners, winners.drop("replaced"), batch)
+
+    summary = _summary(_entries(versions, 1))
     layouts = {
-        GOLD: Layout(_summary(_entries(versions, 1)).schema, comment=COMMENTS[GOLD]),
-        SUMMARIZED_REVISIONS: Layout(versions.schema, (STRIPE,), "Newest revision in gold by id"),
+        GOLD: KeyRanges.layout(summary, COMMENTS[GOLD], internal=BALANCE_COLUMNS[1:]),
+        SUMMARIZED_REVISIONS: KeyRanges.layout(versions, "Newest revision in gold by id"),
     }
-    return StreamJob("revised_summary", versions, database, layouts, store, progress)
-
+    return StreamJob("revised_summary", database, layouts, progress, rows=versions, store=store)
 
-def _striped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(STRIPE, F.pmod(F.shiftright("id", _RUN_BITS), _STRIPE_COUNT))
 
+def _by_id(database: Database, table: str) -> KeyRanges:
+    """Ids rise with time and recent events change most, so ranges of ids gather the changes."""
+    return KeyRanges(database.table(table), F.col("id"))
 
-def _versions(revisions: DataFrame) -> DataFrame:
-    return _striped(revisions.select(*EVENT_COLUMNS, "revision_id", "is_deleted"))
 
-
-def _changes(versions: DataFrame, known: Table) -> DataFrame:
+def _winners(versions: DataFrame, known: KeyRanges) -> DataFrame:
     """Each id's newest version if it is newer than the known one, which is given as `replaced`."""
-    before = touched(known, versions, STRIPE).select("id", F.struct("*").alias("replaced"))
+    before = known.around(versions).select("id", F.struct("*").alias("replaced"))
     paired = latest_revisions(versions).join(before, "id", "left")
     is_newer = F.col("revision_id") > F.col("replaced.revision_id")
     return paired.where(F.col("replaced").isNull() | is_newer)
 
 
+def _put(table: KeyRanges, winners: DataFrame, rows: DataFrame, batch: Batch) -> None:
+    """Put `rows` in place of all stored rows with the winners' ids."""
+    # Rebalancing makes this side a plain shuffle too, so Spark can split an id that is hot in storage.
+    ids = winners.select("id").hint("rebalance")
+    table.rewrite(winners, lambda old: old.join(ids, "id", "left_anti").unionByName(rows), batch.tag)
+
+
 def _alive(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted")).drop("is_deleted")
 

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.distribution import without_matches
 from smeltery.storage import Table, Write
 from smeltery.storage.catalog import Layout
-from smeltery.storage.partitions import clustered_by, touched
-from smeltery.streaming.job import Batch, StreamJob, small_state_settings
+from smeltery.streaming.job import Batch, StreamJob
 
 BATCH_COLUMN = "batch_id"
+# Where several jobs append to one table, this partition column tells their batches apart.
+SOURCE_COLUMN = "source"
 
 
 def append_layout(rows: DataFrame, comment: str, partition_by: Sequence[str] = ()) -> Layout:
@@ -25,14 +25,6 @@ def append(table: Table, rows: DataFrame, batch: Batch) -> Write:
     return table.replace_partitions(_numbered(rows, batch.number), tag=batch.tag)
 
 
-def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], partition: str, batch: Batch
-) -> None:
-    """Put rows in place of the stored rows with their keys, which must decide the partition."""
-    kept = without_matches(touched(table, rows, partition), rows, keys)
-    table.replace_partitions(clustered_by(kept.unionByName(rows), partition), tag=batch.tag)
-
-
 def append_job(
     name: str,
     rows: DataFrame,
@@ -47,27 +39,21 @@ def append_job(
         append(table, batch.rows, batch)
 
     layouts = {table.name: append_layout(rows, comment, partition_by)}
-    return StreamJob(name, rows, table.database, layouts, store, progress)
+    return StreamJob(name, table.database, layouts, progress, rows=rows, store=store)
 
 
 def totals_job(
     name: str, totals: DataFrame, table: Table, comment: str, progress: str | None = None
 ) -> StreamJob:
-    """A job that replaces a table with the whole of a streaming aggregation after each batch."""
+    """A job that replaces a table with a streaming aggregation of fixed size after each batch."""
 
     def store(batch: Batch) -> None:
         # Never skipped, since Spark saves its state only if the rows are read.
         table.replace(batch.rows, tag=f"{batch.tag}-{uuid.uuid4().hex[:8]}")
 
+    layouts = {table.name: Layout(totals.schema, comment=comment)}
     return StreamJob(
-        name,
-        totals,
-        table.database,
-        {table.name: Layout(totals.schema, comment=comment)},
-        store,
-        progress,
-        output_mode="complete",
-        settings=small_state_settings(totals),
+        name, table.database, layouts, progress, rows=totals, store=store, output_mode="complete"
     )
 
 

@@ -51,7 +51,7 @@ def spells_job(
 
     schema = _joined(_short_spells(arrivals, pause), pause).schema
     layouts = {ACTIVITY_SPELLS: Layout(schema, ("end_day",), "Spells of arrivals by event type")}
-    return StreamJob("spells", arrivals, database, layouts, store, progress)
+    return StreamJob("spells", database, layouts, progress, rows=arrivals, store=store)
 
 
 def _short_spells(arrivals: DataFrame, pause: timedelta) -> DataFrame:

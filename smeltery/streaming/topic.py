@@ -67,7 +67,7 @@ def topic_medallion_job(
         BRONZE: bronze.layout(records, COMMENTS[BRONZE]),
         **STANDARD_LAYERS.layouts(to_bronze(decode_payloads(records))),
     }
-    return StreamJob("topic_medallion", records, database, layouts, store, progress)
+    return StreamJob("topic_medallion", database, layouts, progress, rows=records, store=store)
 
 
 def junk_rate_job(
@@ -94,7 +94,7 @@ def junk_rate_job(
         COUNTED_RECORDS: log.layout(records, "Topic records counted in the junk rates"),
         JUNK_RATES: Layout(rates_schema, ("window_day",), "Junk per producer and sliding window"),
     }
-    return StreamJob("junk_rate", records, database, layouts, store, progress)
+    return StreamJob("junk_rate", database, layouts, progress, rows=records, store=store)
 
 
 def _with_broker_day(records: DataFrame) -> DataFrame:

@@ -93,6 +93,28 @@ def test_a_marker_uploaded_again_triggers_again(spark, database, small_flow, tmp
         assert refresh_on_new_markers(str(marker.parent), small_flow, database)
 
 
+def test_removing_an_answered_marker_starts_no_run(database, small_flow, tmp_path):
+    (landing := tmp_path / "incoming").mkdir()
+    for name in ("a.json", "_b.json"):
+        (landing / name).touch()
+    assert refresh_on_new_markers(str(landing), small_flow, database)
+    (landing / "a.json").unlink()
+    assert not refresh_on_new_markers(str(landing), small_flow, database)
+
+
+def test_with_an_archive_only_success_empties_the_folder(database, small_flow, tmp_path):
+    landing, archive = tmp_path / "incoming", tmp_path / "archive"
+    landing.mkdir()
+    for name in ("a.json", "notes.txt"):
+        (landing / name).touch()
+    with pytest.raises(InvalidFlowError):
+        refresh_on_new_markers(str(landing), BROKEN_FLOW, database, str(archive))
+    assert len(list(landing.iterdir())) == 2
+    assert refresh_on_new_markers(str(landing), small_flow, database, str(archive))
+    assert (len(list(landing.iterdir())), len(list(archive.glob("*/*")))) == (0, 2)
+    assert not refresh_on_new_markers(str(landing), small_flow, database, str(archive))
+
+
 def test_a_load_rewrites_only_its_days_and_only_once(spark, database):
     other_days = [event(event_ts=at(days=1)), event(event_ts=None)]
     first = feed(spark, event(), event(1, "click"), *other_days)
@@ -124,12 +146,12 @@ def test_days_outside_the_usual_calendar_are_added_to_like_any_other(spark, data
 def test_a_load_cut_short_is_not_lost_if_the_next_comes_before_its_retry(
     spark, database, monkeypatch
 ):
-    def crash(entry, partitions):
+    def crash(*_):
         raise OSError("crash made up for the test")
 
     add_load(feed(spark, event()), "first", database)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
-        patch.setattr(CatalogEntry, "point_partitions_at", crash)
+        patch.setattr(CatalogEntry, "update", crash)
         add_load(feed(spark, event()), "second", database)
     for load_id in ("third", "second"):
         add_load(feed(spark, event()), load_id, database)

@@ -161,6 +161,13 @@ def test_a_failed_run_is_resumed_by_a_process_with_an_empty_catalog(spark, datab
     assert covered(database) == (5, 4, 4)
 
 
+def test_a_resumed_full_refresh_keeps_its_finished_layers(spark, database):
+    with pytest.raises(RefreshError):
+        refresh(failing_at_silver(flow_of(spark, 4)), database, full=True, run_id="nightly")
+    resumed = refresh(flow_of(spark, 9), database, full=True, run_id="nightly")
+    assert [entry.status for entry in resumed] == ["KEPT", "COMPLETED", "COMPLETED"]
+
+
 def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, database):
     def dies_after_writing_some(batches):
         yield from batches

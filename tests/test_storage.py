@@ -1,4 +1,6 @@
-from datetime import date
+import re
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,8 +8,11 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from smeltery.storage import Database, scratch
+import smeltery
+from smeltery.storage import Database, Write, receipts, scratch
 from smeltery.storage.catalog import Layout
+from smeltery.storage.files import Location
+from smeltery.storage.receipts import WRITES_PER_SNAPSHOT, Receipts, Scope
 from tests.frames import bag, frame
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -161,6 +166,77 @@ def test_superseded_folders_hold_exactly_the_files_not_in_use(spark, by_day, tmp
     assert len(superseded) == 4 and superseded == set(tmp_path.rglob("*.parquet")) - in_use
 
 
+def test_the_folder_of_a_dead_writer_is_superseded_only_after_a_while(spark, table):
+    table.replace(spark.range(3))
+    with pytest.raises(ArithmeticException):
+        table.replace(spark.range(100).selectExpr("1 div (id - 99) AS id"))
+    assert table.superseded_folders() == []
+    assert len(table.superseded_folders(longest_write=timedelta(0))) == 1
+
+
+def add_history(table, numbers):
+    """Record partition writes without rows, which is quicker than running them."""
+    home, layout = table.database.home / table.name, table.state().layout()
+    for number in numbers:
+        write = Write(home, table.next_start(), f"{number:08x}", Scope.PARTITIONS, f"old-{number}")
+        (write.folder / f"day={MONDAY + timedelta(days=10 + number)}").make_folder()
+        Receipts(home).add(write, layout)
+
+
+def test_a_long_history_costs_a_cold_start_and_a_write_no_more_metadata(
+    spark, database, by_day, monkeypatch
+):
+    used, children, read_text = Counter(), Location.children, Location.read_text
+
+    def listing(folder):
+        names = children(folder)
+        used.update(listings=1, entries=len(names))
+        return names
+
+    def reading(file):
+        used.update(files=1)
+        return read_text(file)
+
+    def cold_start_and_write(tag):
+        forget(database)
+        for cache in (receipts._state, receipts._read, receipts.partitions_of):
+            cache.cache_clear()
+        used.clear()
+        by_day.read()
+        by_day.replace_partitions(frame(spark, "id INT, day DATE", [(4, MONDAY)]), tag=tag)
+        return used.copy()
+
+    monkeypatch.setattr(Location, "children", listing)
+    monkeypatch.setattr(Location, "read_text", reading)
+    early = 3 * WRITES_PER_SNAPSHOT
+    add_history(by_day, range(early))
+    at_first = cold_start_and_write("early")
+    add_history(by_day, range(early, 25 * WRITES_PER_SNAPSHOT - 1))
+    assert cold_start_and_write("late") <= at_first
+    assert ids(by_day.read()) == [2, 3, 4]
+    assert len(by_day.state().partitions) == len(by_day.writes()) == 25 * WRITES_PER_SNAPSHOT + 2
+
+
+def test_tags_and_the_first_write_are_remembered_through_snapshots(spark, by_day):
+    [first] = by_day.writes()
+    for number in (4, 5):
+        rows = frame(spark, "id INT, day DATE", [(number, MONDAY)])
+        by_day.replace_partitions(rows, tag=f"load {number}")
+    by_day.replace(by_day.read(), partition_by=["day"])
+    add_history(by_day, range(3 * WRITES_PER_SNAPSHOT))
+    by_day.replace_partitions(frame(spark, "id INT, day DATE", [(6, MONDAY)]), tag="load 4")
+    assert ids(by_day.read()) == [2, 3, 5] and by_day.state().writes[0] == first
+    by_day.drop()
+    assert by_day.write_tagged("load 4") is None
+
+
+def test_only_storage_needs_a_classic_session():
+    package = Path(smeltery.__file__).parent
+    classic = re.compile(r"sparkContext|\.rdd\b|_jvm|_jsc|_jdf")
+    users = [file for file in package.rglob("*.py") if classic.search(file.read_text())]
+    assert {file.parent.name for file in users} == {"storage"}
+
+
 def test_dropping_a_database_takes_every_table_and_may_be_repeated(spark, database, table):
     table.replace(spark.range(1))
     database.drop()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from smeltery.operators.layers import BRONZE, GOLD, SILVER
+from smeltery.operators.layers import BRONZE, GOLD, SILVER, clean
 from smeltery.registry import Query, expected_sql
 from smeltery.sources.datasets import FEED, LANDED_FILES, REVISIONS, TOPIC, Dataset
 from smeltery.sources.landing import PackedLanding
@@ -16,7 +16,13 @@ from smeltery.storage.files import Location
 from smeltery.streaming import queries
 from smeltery.streaming.deduplication import deduplication_job
 from smeltery.streaming.files import ingest_job
-from smeltery.streaming.hourly import HOURLY_SUMMARY, hourly_summary_job
+from smeltery.streaming.hourly import (
+    HOURLY_SUMMARY,
+    LATE_EVENTS,
+    hourly_summary_job,
+    late_events_job,
+)
+from smeltery.streaming.job import run_together
 from smeltery.streaming.layers import summary_job
 from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
@@ -25,6 +31,7 @@ from smeltery.streaming.topic import JUNK_RATES, junk_rate_job, topic_medallion_
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import arrow_table
+from tests.inbox import Inbox
 
 WAVES = 3
 
@@ -55,11 +62,9 @@ CASES = [
 ]
 
 
-def split(rows, in_order):
+def split(rows):
     """Waves of random rows, so that repeats and neighbours in time fall in different waves."""
     rows = random.Random(2).sample(rows, len(rows))
-    if in_order:
-        rows.sort(key=lambda row: row[-1])
     return [rows[len(rows) * n // WAVES : len(rows) * (n + 1) // WAVES] for n in range(WAVES)]
 
 
@@ -90,7 +95,7 @@ def run_with_crashes(job, monkeypatch):
 def test_waves_and_crashes_change_nothing(
     spark, database, awkward_dir, tmp_path, monkeypatch, case
 ):
-    tables, in_order = awkward_tables(), case.build is hourly_summary_job
+    tables = awkward_tables()
     for dataset in case.datasets:
         (tmp_path / f"{dataset.name}.parquet").mkdir()
     if case.build is merge_job:
@@ -99,7 +104,7 @@ def test_waves_and_crashes_change_nothing(
 
     for wave in range(WAVES):
         for dataset in case.datasets:
-            rows = arrow_table(dataset.schema, split(tables[dataset], in_order)[wave])
+            rows = arrow_table(dataset.schema, split(tables[dataset])[wave])
             pq.write_table(rows, tmp_path / f"{dataset.name}.parquet" / f"{wave}.parquet")
         if wave == 1:
             run_with_crashes(job, monkeypatch)
@@ -111,3 +116,14 @@ def test_waves_and_crashes_change_nothing(
     assert database.table(case.table).writes() == writes
     expected = run_sql(expected_sql(case.query), awkward_dir)
     assert_same_rows(database.read(case.table).select(expected.column_names), expected)
+
+
+def test_hourly_gold_and_the_late_table_account_for_every_clean_row(spark, database, tmp_path):
+    inbox = Inbox(spark, FEED, tmp_path)
+    jobs = hourly_summary_job(inbox.stream, database), late_events_job(inbox.stream, database)
+    for wave in split(awkward_tables()[FEED]):
+        inbox.add(*wave)
+        run_together(*jobs)
+    counted = sum(hour.event_count for hour in database.read(HOURLY_SUMMARY).collect())
+    late = database.read(LATE_EVENTS).count()
+    assert counted and late and counted + late == clean(FEED.read(spark, str(tmp_path))).count()

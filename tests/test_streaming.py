@@ -1,25 +1,17 @@
-"""Landing folders, resets, and the behaviour of single streaming jobs between batches."""
+"""Resets, and the behaviour of single streaming jobs between batches."""
 
-import json
-import os
 import random
 import shutil
 import time
-import uuid
 from collections import Counter
-from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
-from smeltery.operators.layers import BRONZE, GOLD, LAYERS, SILVER
+from smeltery.operators.layers import BRONZE, GOLD, SILVER
 from smeltery.plans.medallion import medallion_flow
 from smeltery.plans.refresh import refresh
-from smeltery.sources.datasets import EVENT_SCHEMA, FEED, LANDED_FILES, REVISIONS, TOPIC
-from smeltery.sources.landing import LandingFolder
+from smeltery.sources.datasets import FEED, REVISIONS, TOPIC
 from smeltery.sources.replay import Replay
-from smeltery.streaming.files import consume_job, ingest_job
 from smeltery.streaming.frequent import FREQUENT_TYPES, frequent_types_job
 from smeltery.streaming.hourly import (
     HOURLY_SUMMARY,
@@ -27,27 +19,14 @@ from smeltery.streaming.hourly import (
     hourly_summary_job,
     late_events_job,
 )
-from smeltery.streaming.job import OutOfOrderError, ProgressError, run_together
-from smeltery.streaming.layers import UpperLayers, bronze_job, medallion_job, summary_job
+from smeltery.streaming.job import ProgressError, discarded_checkpoints, run_together
+from smeltery.streaming.layers import bronze_job, medallion_job
 from smeltery.streaming.multi_source import feed_source_job, topic_source_job
-from smeltery.streaming.queries import consume_once
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
+from smeltery.streaming.sinks import totals_job
 from smeltery.streaming.spells import ACTIVITY_SPELLS, spells_job
-from tests.comparison import assert_same_rows
-from tests.frames import START, arrow_table, at, bag, by_key, event, feed, tuples
-
-
-class Inbox:
-    """A dataset that grows by a file at a time."""
-
-    def __init__(self, spark, dataset, data_dir):
-        self._dataset, self._folder = dataset, data_dir / f"{dataset.name}.parquet"
-        self._folder.mkdir()
-        self.stream = dataset.stream(spark, str(data_dir))
-
-    def add(self, *rows):
-        file = self._folder / f"{uuid.uuid4().hex}.parquet"
-        pq.write_table(arrow_table(self._dataset.schema, rows), file)
+from tests.frames import START, at, bag, by_key, event, feed, tuples
+from tests.inbox import Inbox, line, revision
 
 
 @pytest.fixture
@@ -55,21 +34,6 @@ def inbox(spark, tmp_path):
     return Inbox(spark, FEED, tmp_path)
 
 
-@pytest.fixture
-def landing(tmp_path):
-    folder = tmp_path / "incoming"
-    (folder / "deep").mkdir(parents=True)
-    return folder
-
-
-def line(id, **more):
-    return json.dumps({"id": id, "event_type": "view", "amount": 1.5, **more})
-
-
-def revision(number, id, event_type="view", amount=1.0, is_deleted=False):
-    return number, id, event_type, amount, START, is_deleted, START, START
-
-
 def eventually(condition, seconds=60):
     deadline = time.monotonic() + seconds
     while not condition():
@@ -77,68 +41,16 @@ def eventually(condition, seconds=60):
         time.sleep(0.2)
 
 
-def test_loose_files_are_loaded_once_and_others_left_alone(spark, database, landing, tmp_path):
-    job = ingest_job(LandingFolder(spark, str(landing)), database, str(tmp_path / "progress"))
-    # The corrupt line is made up for the test.
-    (landing / "a (1).json").write_bytes(f"{line(1)}\r\n \t\r\nnot\rjson\n{line(1)}".encode())
-    (landing / "empty.json").touch()
-    for ignored in ("b.txt", "b.JSON", "b.json.tmp"):
-        (landing / ignored).write_text(line(9))
-    job.run()
-    (landing / "deep" / "moved.json").write_text(line(2))
-    os.utime(landing / "deep" / "moved.json", (1e9, 1e9))
-    job.run()
-    job.run()
-    assert bag(database.read(BRONZE), "id") == {(1,): 2, (2,): 1, (None,): 1}
-    assert bag(database.read(SILVER), "id") == {(1,): 2, (2,): 1}
-    assert tuples(database.read(GOLD), "event_count", "total_amount") == [(3, 4.5)]
-    assert len([path for path in landing.rglob("*") if path.is_file()]) == 6
-
-
-def test_loose_files_give_the_same_bronze_as_packed_ones(spark, database, sample_dir, tmp_path):
-    for key, body in tuples(LANDED_FILES.read(spark, sample_dir), "object_key", "body"):
-        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / key).write_bytes(body.encode())
-    consume_job(LandingFolder(spark, str(tmp_path / "incoming")), database).run()
-    assert_same_rows(database.read(BRONZE).drop("batch_id"), consume_once(spark, sample_dir))
-
-
-def test_only_consumed_files_are_archived(spark, database, landing, tmp_path):
-    archive = tmp_path / "archive"
-    (landing / "first.json").write_text(line(1))
-    (landing / "notes.txt").write_text(line(9))
-    job = consume_job(LandingFolder(spark, str(landing), str(archive)), database)
-    job.run()
-    (landing / "second.json").write_text(line(2))
-    job.run()
-    (landing / "unread.json").write_text(line(3))
-    eventually(lambda: list(archive.rglob("first.json")))
-    assert (landing / "notes.txt").exists() and (landing / "unread.json").exists()
-    assert bag(database.read(BRONZE), "id") == {(1,): 1, (2,): 1}
-
-
-def test_a_new_field_reaches_every_layer_without_reloading(spark, database, landing):
-    folder = LandingFolder(spark, str(landing))
-    (landing / "old.json").write_text(line(1, channel="web"))
-    ingest_job(folder, database).run()
-    (landing / "new.json").write_text(line(2, channel="web"))
-    wider = StructType([*EVENT_SCHEMA]).add("channel", "string")
-    by_channel = UpperLayers(keys=["event_type", "channel"])
-    ingest_job(folder, database, schema=wider, upper=by_channel).run()
-    for layer in LAYERS:
-        assert bag(database.read(layer), "channel") == {(None,): 1, ("web",): 1}
-
-
-def test_small_state_gets_few_partitions_and_the_session_is_left_alone(spark, database, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "5000")
+def test_state_is_as_wide_as_the_session_says(spark, database, tmp_path):
+    session, width = spark.newSession(), spark.sparkContext.defaultParallelism + 3
+    session.conf.set("spark.sql.shuffle.partitions", width)
     inbox = Inbox(session, FEED, tmp_path)
     inbox.add(event())
-    query = summary_job(inbox.stream, database).start()
+    counts = inbox.stream.groupBy("event_type").count()
+    query = totals_job("counts", counts, database.table("counts"), "Rows by label").start()
     query.awaitTermination()
     [state] = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert state.numShufflePartitions == width
 
 
 def test_a_job_can_keep_running(database, inbox):
@@ -167,6 +79,16 @@ def test_a_reset_reloads_everything_and_runs_go_on(spark, database, inbox, tmp_p
     assert database.table("unrelated").exists() != drop_database
 
 
+def test_a_checkpoint_is_listed_once_a_reset_has_discarded_it(database, inbox):
+    job = bronze_job(inbox.stream, database)
+    job.run()
+    [name] = database.progress_home.children()
+    assert discarded_checkpoints(database) == []
+    job.reset()
+    job.run()
+    assert discarded_checkpoints(database) == [(database.progress_home / name).uri]
+
+
 def test_a_process_with_an_empty_catalog_resumes(spark, database, inbox):
     inbox.add(event(1))
     medallion_job(inbox.stream, database).run()
@@ -232,14 +154,12 @@ def test_a_far_future_event_is_set_aside_and_makes_nothing_late(database, inbox)
     assert bag(database.read(LATE_EVENTS), "id") == {(1,): 1, (4,): 1}
 
 
-def test_rows_beyond_the_allowed_disorder_fail_the_hourly_job(database, inbox):
-    job = hourly_summary_job(inbox.stream, database, disorder=timedelta(days=1))
-    for day in (3, 2):
+def test_timely_rows_count_however_far_out_of_order_they_come(database, inbox):
+    for day in (3, 2, 0, 3):
         inbox.add(event(event_ts=at(days=day), arrived_ts=at(days=day)))
-        job.run()
-    inbox.add(event())
-    with pytest.raises(OutOfOrderError):
-        job.run()
+        hourly_summary_job(inbox.stream, database).run()
+    hours = by_key(database.read(HOURLY_SUMMARY), "hour_start", "event_count")
+    assert hours == {at(days=3): 2, at(days=2): 1, START: 1}
 
 
 def test_an_open_spell_continues_past_midnight_and_a_restart(database, inbox):
