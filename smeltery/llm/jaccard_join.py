@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.batches import as_bytes, map_slices
 from smeltery.llm.components import with_component
 from smeltery.llm.corpus import KEY, doc_id_of, keyed_texts, with_findings
-from smeltery.llm.linking import Similarity, cluster, set_digests
+from smeltery.llm.linking import Similarity, both_ends, cluster, set_digests
 from smeltery.llm.words import Groups, Words, mix
 from smeltery.storage.scratch import lookup_table, materialize
 
@@ -144,11 +144,12 @@ def _within_hamming_bound(
     pairs: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
     def distances(batch: pa.RecordBatch) -> list:
-        return [list(map(hamming_distance, as_bytes(batch["sketch"]), as_bytes(batch["theirs"])))]
-
-    own = sketches.select("node", "size", "sketch")
-    both = pairs.join(own, "node").join(own.toDF("other", "other_size", "theirs"), "other")
-    measured = map_slices(both, distances, "distance long", ["node", "other", "size", "other_size"])
-    size, other_size = F.col("size"), F.col("other_size")
-    most_overlap = F.shiftright(size + other_size - F.col("distance"), 1)
-    return measured.where(similarity.reached(most_overlap, size, other_size)).select("node", "other")
+        return [list(map(hamming_distance, as_bytes(batch["left"]), as_bytes(batch["right"])))]
+
+    ends = sketches.join(lookup_table(both_ends(pairs)), "node")
+    sides = ends.groupBy("pair").agg(
+        F.min("sketch").alias("left"), F.max("sketch").alias("right"), F.sum("size").alias("sizes")
+    )
+    measured = map_slices(sides, distances, "distance long", ["pair", "sizes"])
+    most_overlap = F.shiftright(F.col("sizes") - F.col("distance"), 1)
+    return measured.where(similarity.reached(most_overlap, F.col("sizes"))).select("pair.*")

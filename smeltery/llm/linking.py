@@ -46,9 +46,9 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and percent must be from 1 to 100")
 
-    def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes with this many common shingles are similar."""
-        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
+    def reached(self, overlap: Column, both_sizes: Column) -> Column:
+        """Whether two sets are similar, given their common shingles and the sum of their sizes."""
+        return (100 + self.percent) * overlap >= self.percent * both_sizes
 
 
 def set_digests(shingles: np.ndarray, sets: Groups) -> pa.Array:
@@ -58,6 +58,12 @@ def set_digests(shingles: np.ndarray, sets: Groups) -> pa.Array:
     return digests.cast(pa.binary())
 
 
+def both_ends(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, as the struct `pair`, with either end as the `node` to look up."""
+    ends = "node", "other"
+    return pairs.select(F.struct(*ends).alias("pair"), F.explode(F.array(*ends)).alias("node"))
+
+
 def cluster(
     items: DataFrame, with_texts: TextLookup, similarity: Similarity, screen: Screen | None = None
 ) -> DataFrame:
@@ -72,7 +78,7 @@ def cluster(
         return connected_components(known.union(links))
 
     copies = materialize(after_first(items, "digest", "node").select("node", "first"))
-    originals = items.join(lookup_table(copies.select("node")), "node", "left_anti")
+    originals = items.join(lookup_table(copies), "node", "left_anti")
     postings = originals.select("node", "size", F.explode("buckets").alias("bucket"))
     members = _thinned(materialize(colliding(postings, "node")), with_texts, similarity)
 
@@ -112,7 +118,7 @@ def _thinned(postings: DataFrame, with_texts: TextLookup, similarity: Similarity
         .where(100 * F.col("reach").cast("long") >= similarity.percent * F.col("size"))
     )
     uncrowded = postings.where("NOT crowded").selectExpr("bucket", "node", "size", "size AS reach")
-    return materialize(uncrowded.union(dealt))
+    return materialize(uncrowded.union(dealt)).withColumn("component", F.col("node"))
 
 
 def _against_pivots(
@@ -123,14 +129,13 @@ def _against_pivots(
     A member that can't be similar even to a set of the bucket's smallest size is not left.
     """
     pivots = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "node", "size", "reach")).alias("pivot"),
+        F.min(F.struct(order.alias("order"), "node", "size", "reach", "component")).alias("pivot"),
         F.min("size").alias("smallest"),
     )
-    reach, size = F.col("reach"), F.col("size")
     others = materialize(
         members.join(materialize(pivots), "bucket")
         .where(F.col("node") != F.col("pivot.node"))
-        .where(similarity.reached(reach, size, F.col("smallest")))
+        .where(similarity.reached(F.col("reach"), F.col("size") + F.col("smallest")))
         .select(*members.columns, F.col("pivot").dropFields("order").alias("other"))
     )
     return _possible_pairs(others, similarity), others.drop("other")
@@ -141,7 +146,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
     Each one outside its bucket's largest cluster has all of them as `partners`; the rest have none.
     """
-    labelled = with_component(members, lookup_table(components))
+    labelled = with_component(members.drop("component"), lookup_table(components))
     clusters = labelled.groupBy("bucket", "component").count()
     mixed = clusters.groupBy("bucket").agg(
         F.sum("count").alias("members"),
@@ -169,11 +174,14 @@ def _across_clusters(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _possible_pairs(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a member and the struct `other` that sizes and reaches allow."""
+    """The distinct pairs of a member and the struct `other` that could still join two clusters."""
     overlap, ends = F.least("reach", "other.reach"), ("node", "other.node")
-    possible = meetings.where(similarity.reached(overlap, F.col("size"), F.col("other.size")))
-    pairs = possible.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    return pairs.distinct()
+    return (
+        meetings.where(F.col("component") != F.col("other.component"))
+        .where(similarity.reached(overlap, F.col("size") + F.col("other.size")))
+        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+        .distinct()
+    )
 
 
 def _verified(pairs: DataFrame, with_texts: TextLookup, similarity: Similarity) -> DataFrame:
@@ -187,13 +195,9 @@ def _verified(pairs: DataFrame, with_texts: TextLookup, similarity: Similarity)
             len(np.intersect1d(*both, assume_unique=True))
             for both in zip(left_sets.split(left), right_sets.split(right))
         ]
-        return [common, left_sets.sizes, right_sets.sizes]
+        return [common, left_sets.sizes + right_sets.sizes]
 
-    ends = pairs.select(
-        F.struct("node", "other").alias("pair"), F.explode(F.array("node", "other")).alias("node")
-    )
     both = F.min("text").alias("left"), F.max("text").alias("right")
-    sides = with_texts(ends).groupBy("pair").agg(*both)
-    counted = map_slices(sides, overlaps, "overlap long, left long, right long", ["pair"])
-    is_similar = similarity.reached(F.col("overlap"), F.col("left"), F.col("right"))
-    return counted.where(is_similar).select("pair.*")
+    sides = with_texts(both_ends(pairs)).groupBy("pair").agg(*both)
+    counted = map_slices(sides, overlaps, "overlap long, sizes long", ["pair"])
+    return counted.where(similarity.reached(F.col("overlap"), F.col("sizes"))).select("pair.*")
