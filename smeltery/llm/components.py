@@ -38,12 +38,9 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges by one from each node to the smallest that they connect it with."""
-    pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+def spanning_edges(edges: np.ndarray) -> list[np.ndarray]:
+    """For edges in memory, as two rows: the nodes that reach a smaller one, and the smallest."""
+    nodes, ends = np.unique(edges, return_inverse=True)
     root = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -51,7 +48,12 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = above
         ends = root[ends]
     moved = nodes != nodes[root]
-    yield pa.record_batch({"node": nodes[moved], "component": nodes[root][moved]})
+    return [nodes[moved], nodes[root][moved]]
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        yield pa.record_batch(spanning_edges(np.hstack(parts)), names=["node", "component"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

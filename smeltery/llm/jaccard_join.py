@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from smeltery.llm.batches import as_bytes, map_slices
 from smeltery.llm.components import with_component
 from smeltery.llm.corpus import KEY, doc_id_of, keyed_texts, with_findings
-from smeltery.llm.linking import Similarity, both_ends, cluster, set_digests
+from smeltery.llm.linking import both_ends, cluster
+from smeltery.llm.similarity import Similarity, set_digests
 from smeltery.llm.words import Groups, Words, mix
 from smeltery.storage.scratch import lookup_table, materialize
 

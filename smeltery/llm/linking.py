@@ -8,21 +8,18 @@ those pairs:
    only boilerplate, and by the prefix principle it parts no similar pair.
 3. Each bucket's members are compared with one pivot. A bucket is finished once its other members
    are in one cluster, so a group of near copies costs a few comparisons per copy.
-4. What stays open is compared across clusters only.
+4. What stays open is compared across clusters only: pair by pair where a bucket has few members
+   outside its largest cluster, and otherwise in blocks of bounded size.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.batches import map_slices
 from smeltery.llm.buckets import CROWD, after_first, colliding
 from smeltery.llm.components import connected_components, with_component
-from smeltery.llm.words import Groups, Words, mix
+from smeltery.llm.similarity import Similarity, links_between_blocks, shingle_sets, similar_pairs
 from smeltery.storage.scratch import lookup_table, materialize
 
 # Takes rows with a `node` and adds that node's `text`. It may return a row more than once.
@@ -30,32 +27,10 @@ TextLookup = Callable[[DataFrame], DataFrame]
 # Takes pairs of `node` and `other` and drops some that are certainly not similar.
 Screen = Callable[[DataFrame], DataFrame]
 
-# Pivot rounds go on while each leaves at most this share of the pairs that were open before it.
-_WORTHWHILE_SHRINK = 0.7
-_TILE_MEMBERS = 256
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are similar if their sets of word shingles overlap by `percent` of their union."""
-
-    shingle_words: int = 5
-    percent: int = 80
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need a word, and percent must be from 1 to 100")
-
-    def reached(self, overlap: Column, both_sizes: Column) -> Column:
-        """Whether two sets are similar, given their common shingles and the sum of their sizes."""
-        return (100 + self.percent) * overlap >= self.percent * both_sizes
-
-
-def set_digests(shingles: np.ndarray, sets: Groups) -> pa.Array:
-    """A 128-bit digest of each shingle set."""
-    halves = np.column_stack([sets.sum(shingles), sets.sum(mix(shingles))])
-    digests = pa.Array.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(halves)])
-    return digests.cast(pa.binary())
+# More pivots are tried while members face this many others each and a round shrinks that enough.
+_MANY_PARTNERS, _WORTHWHILE_SHRINK = 4096, 0.7
+# A block holds about this many shingles, and a text counts for at least the second number.
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 2**16, 2**7
 
 
 def both_ends(pairs: DataFrame) -> DataFrame:
@@ -73,9 +48,10 @@ def cluster(
     the `buckets` that it falls in. The smallest nodes themselves get no row.
     """
 
-    def linked(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = _verified(screen(pairs) if screen else pairs, with_texts, similarity)
-        return connected_components(known.union(links))
+    def verified(pairs: DataFrame) -> DataFrame:
+        ends = with_texts(both_ends(screen(pairs) if screen else pairs))
+        sides = ends.groupBy("pair").agg(F.min("text").alias("left"), F.max("text").alias("right"))
+        return similar_pairs(sides, similarity)
 
     copies = materialize(after_first(items, "digest", "node").select("node", "first"))
     originals = items.join(lookup_table(copies), "node", "left_anti")
@@ -85,16 +61,25 @@ def cluster(
     components, pivot_order, pairs_before = copies, F.col("size"), float("inf")
     while True:
         pairs, members = _against_pivots(members, pivot_order, similarity)
-        components = linked(components, pairs)
+        components = connected_components(components.union(verified(pairs)))
         unsettled = _unsettled(members, components)
-        rows, pairs_left = unsettled.agg(F.count("*"), F.sum("partners")).first()
+        rows, pairs_left, most_outsiders = unsettled.agg(
+            F.count("*"), F.sum(F.col("outsiders").cast("double")), F.max("outsiders")
+        ).first()
         if not rows:
             return components
-        if not CROWD * rows < pairs_left < _WORTHWHILE_SHRINK * pairs_before:
-            return linked(components, _across_clusters(unsettled, similarity))
+        if not _MANY_PARTNERS * rows < pairs_left < _WORTHWHILE_SHRINK * pairs_before:
+            break
         members = unsettled.select(*members.columns)
         pivot_order, pairs_before = F.xxhash64("bucket", "node"), pairs_left
 
+    has_few = F.col("outsiders") <= CROWD
+    links = verified(_across_clusters(unsettled.where(has_few), similarity))
+    if most_outsiders > CROWD:
+        blocks = _block_pairs(unsettled.where(~has_few), with_texts)
+        links = materialize(links).union(links_between_blocks(blocks, similarity))
+    return connected_components(components.union(links))
+
 
 def _thinned(postings: DataFrame, with_texts: TextLookup, similarity: Similarity) -> DataFrame:
     """Bucket members with their `reach`: the most shingles that a pair meeting there can share.
@@ -102,13 +87,8 @@ def _thinned(postings: DataFrame, with_texts: TextLookup, similarity: Similarity
     A crowded member moves to the buckets of its rarest shingles. A pair is due in the bucket of its
     rarest common shingle, so it can share only that one and those that are more frequent.
     """
-
-    def shingles_of(batch: pa.RecordBatch) -> list:
-        shingles, sets = Words(batch["text"]).shingle_sets(similarity.shingle_words)
-        return [sets.sizes, sets.lists(shingles)]
-
     crowd = with_texts(postings.where("crowded").select("node").distinct()).dropDuplicates(["node"])
-    sets = materialize(map_slices(crowd, shingles_of, "size long, shingles array<long>", ["node"]))
+    sets = materialize(shingle_sets(crowd, similarity))
     shingles = sets.select("node", "size", F.explode("shingles").alias("bucket"))
     frequencies = lookup_table(shingles.groupBy("bucket").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
@@ -142,35 +122,53 @@ def _against_pivots(
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several clusters, with the bucket's size as `members`.
+    """The members of buckets that span several clusters.
 
-    Each one outside its bucket's largest cluster has all of them as `partners`; the rest have none.
+    Each has its bucket's number of `members` and of `outsiders`, those not in its largest cluster,
+    and says whether it `is_outsider` itself.
     """
     labelled = with_component(members.drop("component"), lookup_table(components))
     clusters = labelled.groupBy("bucket", "component").count()
-    mixed = clusters.groupBy("bucket").agg(
+    buckets = clusters.groupBy("bucket").agg(
         F.sum("count").alias("members"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max_by("component", "count").alias("largest"),
-        F.count("*").alias("clusters"),
     )
-    inside = labelled.join(lookup_table(mixed.where("clusters > 1")), "bucket")
-    partners = F.when(F.col("component") != F.col("largest"), F.col("members")).otherwise(0)
-    return materialize(inside.withColumn("partners", partners).drop("largest", "clusters"))
+    inside = labelled.join(lookup_table(buckets.where("outsiders > 0")), "bucket")
+    is_outsider = F.col("component") != F.col("largest")
+    return materialize(inside.withColumn("is_outsider", is_outsider).drop("largest"))
 
 
 def _across_clusters(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but no cluster. A large bucket is shared out in tiles."""
-    tiles = F.ceil(F.col("members") / _TILE_MEMBERS)
-    seekers = unsettled.where("partners > 0").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), tiles - 1))
+    """The pairs of an outsider and another member of its bucket."""
+    others = unsettled.select("bucket", F.struct("node", "size", "reach", "component").alias("other"))
+    return _possible_pairs(unsettled.where("is_outsider").join(others, "bucket"), similarity)
+
+
+def _block_pairs(unsettled: DataFrame, with_texts: TextLookup) -> DataFrame:
+    """The blocks of texts, `left` and `right`, that hold an outsider and a member of its bucket.
+
+    Each text is in one block, with others that play the same part in the same largest bucket, so
+    the many buckets of a group of near copies lead to the same few pairs of blocks.
+    """
+    homes = unsettled.groupBy("node", "size", "component").agg(
+        F.max(F.struct("members", "bucket", "is_outsider", "outsiders")).alias("home")
     )
-    sought = unsettled.select(
-        "bucket",
-        F.pmod(F.xxhash64("node"), tiles).alias("tile"),
-        F.struct("node", "size", "reach", "component", "partners").alias("other"),
+    peers = F.when(F.col("home.is_outsider"), F.col("home.outsiders")).otherwise(F.col("home.members"))
+    shares = F.ceil(peers * F.greatest("size", F.lit(_LEAST_SHINGLES)) / _BLOCK_SHINGLES)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), shares)).alias("block")
+    placed = materialize(homes.select("node", "component", block))
+
+    present = unsettled.join(lookup_table(placed).drop("component"), "node").groupBy("bucket", "block")
+    present = materialize(present.agg(F.bool_or("is_outsider").alias("has_outsider")))
+    meetings = present.where("has_outsider").join(present.toDF("bucket", "other", "_"), "bucket")
+    pairs = materialize(
+        meetings.select(F.least("block", "other"), F.greatest("block", "other")).toDF("a", "b").distinct()
     )
-    is_due = (F.col("other.partners") == 0) | (F.col("component") < F.col("other.component"))
-    return _possible_pairs(seekers.join(sought, ["bucket", "tile"]).where(is_due), similarity)
+    contents = F.collect_set(F.struct("component", "text"))
+    blocks = materialize(with_texts(placed).groupBy("block").agg(contents.alias("texts")))
+    joined = pairs.join(blocks.toDF("a", "left"), "a").join(blocks.toDF("b", "right"), "b")
+    return joined.select("left", "right")
 
 
 def _possible_pairs(meetings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,22 +180,3 @@ def _possible_pairs(meetings: DataFrame, similarity: Similarity) -> DataFrame:
         .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
         .distinct()
     )
-
-
-def _verified(pairs: DataFrame, with_texts: TextLookup, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole texts are similar."""
-
-    def overlaps(batch: pa.RecordBatch) -> list:
-        (left, left_sets), (right, right_sets) = (
-            Words(batch[side]).shingle_sets(similarity.shingle_words) for side in ("left", "right")
-        )
-        common = [
-            len(np.intersect1d(*both, assume_unique=True))
-            for both in zip(left_sets.split(left), right_sets.split(right))
-        ]
-        return [common, left_sets.sizes + right_sets.sizes]
-
-    both = F.min("text").alias("left"), F.max("text").alias("right")
-    sides = with_texts(both_ends(pairs)).groupBy("pair").agg(*both)
-    counted = map_slices(sides, overlaps, "overlap long, sizes long", ["pair"])
-    return counted.where(similarity.reached(F.col("overlap"), F.col("sizes"))).select("pair.*")

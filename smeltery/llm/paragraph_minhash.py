@@ -12,7 +12,8 @@ from smeltery.llm.batches import map_slices
 from smeltery.llm.buckets import after_first
 from smeltery.llm.components import with_component
 from smeltery.llm.corpus import KEY
-from smeltery.llm.linking import Similarity, cluster, set_digests
+from smeltery.llm.linking import cluster
+from smeltery.llm.similarity import Similarity, set_digests
 from smeltery.llm.words import Groups, Words, mix
 from smeltery.storage.scratch import lookup_table, materialize
 

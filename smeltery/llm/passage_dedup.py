@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import doc_id_of, keyed_texts, with_findings, with_text
-from smeltery.llm.linking import Similarity
 from smeltery.llm.paragraph_minhash import repeated_paragraphs
+from smeltery.llm.similarity import Similarity
 from smeltery.llm.spans import WHITE_SPACE, merged_spans, without_spans
 from smeltery.llm.verbatim_runs import repeated_runs
 
