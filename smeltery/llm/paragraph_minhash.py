@@ -71,12 +71,12 @@ def repeated_paragraphs(
     whole = texts.select(*KEY, F.col("text").cast("binary").alias("utf8"))
 
     def with_texts(rows: DataFrame) -> DataFrame:
-        placed = rows.join(paragraphs.select("node", *KEY, "first_byte", "n_bytes"), "node")
-        request = F.struct(*rows.columns, "first_byte", "n_bytes")
-        wanted = placed.groupBy(*KEY).agg(F.collect_list(request).alias("requests"))
-        found = whole.join(lookup_table(wanted), KEY).select("utf8", F.inline("requests"))
+        rows = lookup_table(rows)
+        places = F.collect_list(F.struct("node", "first_byte", "n_bytes")).alias("places")
+        wanted = paragraphs.join(rows, "node", "left_semi").groupBy(*KEY).agg(places)
+        found = whole.join(lookup_table(wanted), KEY).select("utf8", F.inline("places"))
         text = F.substring("utf8", F.col("first_byte") + 1, F.col("n_bytes")).cast("string")
-        return found.select(*rows.columns, text.alias("text"))
+        return found.select("node", text.alias("text")).join(rows, "node")
 
     components = cluster(paragraphs, with_texts, similarity)
     spans = materialize(with_component(paragraphs.select("node", *KEY, "start", "end"), components))
