@@ -57,7 +57,8 @@ def gram_hits(docs: DataFrame, grams: DataFrame, lengths: Sequence[int]) -> Data
     hashed = lookup_table(grams.withColumn("gram_hash", F.xxhash64("gram")))
     # Stated as a negation so that Spark doesn't make the words a part of the join key.
     spelled_alike = ~((F.col("window") < F.col("gram")) | (F.col("window") > F.col("gram")))
-    probed = windows.join(hashed, (F.xxhash64("window") == F.col("gram_hash")) & spelled_alike, "left")
+    hashed_alike = F.xxhash64("window") == F.col("gram_hash")
+    probed = windows.join(hashed, hashed_alike & spelled_alike, "left")
     start = F.when(F.col("gram_hash").isNotNull(), F.col("place"))
     return probed.where(start.isNotNull() | (F.col("place") == 0)).select(
         *KEY,

@@ -60,8 +60,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def parity_sketches(shingles: np.ndarray, sets: Groups) -> list[bytes]:
     """Each set's narrow sketch: a power of two of bits, two to four for each shingle."""
     sketches = Groups(np.maximum(2 << _size_band(sets.sizes), 64))
-    bits = sets.spread(sketches.starts) + (shingles.view(np.int64) & sets.spread(sketches.sizes - 1))
-    packed = np.packbits(np.bincount(bits, minlength=sketches.total) & 1)
+    bits = shingles.view(np.int64) & sets.spread(sketches.sizes - 1)
+    flips = np.bincount(sets.spread(sketches.starts) + bits, minlength=sketches.total)
+    packed = np.packbits(flips & 1)
     return [sketch.tobytes() for sketch in Groups(sketches.sizes // 8).split(packed)]
 
 

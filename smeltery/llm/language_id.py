@@ -88,8 +88,10 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that reach `min_score` in one of `languages`, by default any that was learned.
 
-    A model that has learned nothing therefore keeps nothing.
+    A model that has learned nothing can't judge, and keeps every text that has a letter.
     """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     verdicts = _identified(keyed_texts(docs), model, KEY)
     rejected = verdicts.where(~wanted | (F.col("score") < min_score)).select(*KEY)

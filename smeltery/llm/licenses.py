@@ -41,7 +41,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Each numbered `template` with its `label`, `words`, their `length` and the allowed `edits`."""
+    """Each numbered `template` with its `label`, `words`, their `length` and allowed `edits`."""
     listed = F.array(*(F.struct(*map(F.lit, vars(each).values())) for each in templates))
     columns = "array<struct<label: string, text: string, min_similarity: double>>"
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed.cast(columns)))
@@ -95,7 +95,8 @@ def _verified(spans: DataFrame, texts: DataFrame, wordings: DataFrame) -> DataFr
     wanted = lookup_table(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
     suspects = texts.join(wanted, KEY).select(*KEY, normalized_words("text").alias("all"), "spans")
     found = F.slice("all", F.col("start") + 1, F.col("end") - F.col("start")).alias("found")
-    quoted = suspects.select(*KEY, "all", F.inline("spans")).select(*KEY, "template", "start", found)
+    each_span = suspects.select(*KEY, "all", F.inline("spans"))
+    quoted = each_span.select(*KEY, "template", "start", found)
     distance = F.levenshtein(_as_characters("found", "words"), _as_characters("words", "words"))
     compared = quoted.join(wordings, "template").withColumn("distance", distance)
     match = F.struct(
@@ -110,5 +111,6 @@ def _verified(spans: DataFrame, texts: DataFrame, wordings: DataFrame) -> DataFr
 
 def _as_characters(words: str, vocabulary: str) -> Column:
     """Words as a string with one character for each, the same for all that the vocabulary lacks."""
-    codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(vocabulary, word)), 4, "0"))
+    numbers = F.transform(words, lambda word: F.array_position(vocabulary, word))
+    codes = F.transform(numbers, lambda number: F.lpad(F.hex(number), 4, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")

@@ -31,6 +31,7 @@ Screen = Callable[[DataFrame], DataFrame]
 _MANY_PARTNERS, _WORTHWHILE_SHRINK = 4096, 0.7
 # A block holds about this many shingles, and a text counts for at least the second number.
 _BLOCK_SHINGLES, _LEAST_SHINGLES = 2**16, 2**7
+_MEMBER = "node", "size", "reach", "component"
 
 
 def both_ends(pairs: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _against_pivots(
     A member that can't be similar even to a set of the bucket's smallest size is not left.
     """
     pivots = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "node", "size", "reach", "component")).alias("pivot"),
+        F.min(F.struct(order.alias("order"), *_MEMBER)).alias("pivot"),
         F.min("size").alias("smallest"),
     )
     others = materialize(
@@ -141,7 +142,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 def _across_clusters(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of an outsider and another member of its bucket."""
-    others = unsettled.select("bucket", F.struct("node", "size", "reach", "component").alias("other"))
+    others = unsettled.select("bucket", F.struct(*_MEMBER).alias("other"))
     return _possible_pairs(unsettled.where("is_outsider").join(others, "bucket"), similarity)
 
 
@@ -154,17 +155,20 @@ def _block_pairs(unsettled: DataFrame, with_texts: TextLookup) -> DataFrame:
     homes = unsettled.groupBy("node", "size", "component").agg(
         F.max(F.struct("members", "bucket", "is_outsider", "outsiders")).alias("home")
     )
-    peers = F.when(F.col("home.is_outsider"), F.col("home.outsiders")).otherwise(F.col("home.members"))
+    home = F.col("home")
+    peers = F.when(home["is_outsider"], home["outsiders"]).otherwise(home["members"])
     shares = F.ceil(peers * F.greatest("size", F.lit(_LEAST_SHINGLES)) / _BLOCK_SHINGLES)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), shares)).alias("block")
+    block = F.xxhash64(home, F.pmod(F.xxhash64("node"), shares)).alias("block")
     placed = materialize(homes.select("node", "component", block))
 
-    present = unsettled.join(lookup_table(placed).drop("component"), "node").groupBy("bucket", "block")
-    present = materialize(present.agg(F.bool_or("is_outsider").alias("has_outsider")))
-    meetings = present.where("has_outsider").join(present.toDF("bucket", "other", "_"), "bucket")
-    pairs = materialize(
-        meetings.select(F.least("block", "other"), F.greatest("block", "other")).toDF("a", "b").distinct()
+    present = materialize(
+        unsettled.join(lookup_table(placed), "node")
+        .groupBy("bucket", "block")
+        .agg(F.bool_or("is_outsider").alias("has_outsider"))
     )
+    others = present.select("bucket", F.col("block").alias("other"))
+    ends = F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
+    pairs = present.where("has_outsider").join(others, "bucket").select(*ends).distinct()
     contents = F.collect_set(F.struct("component", "text"))
     blocks = materialize(with_texts(placed).groupBy("block").agg(contents.alias("texts")))
     joined = pairs.join(blocks.toDF("a", "left"), "a").join(blocks.toDF("b", "right"), "b")

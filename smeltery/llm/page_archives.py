@@ -13,7 +13,11 @@ MIN_REVISIT_BYTES = 1000
 
 # The profile that WARC 1.1 defines for a revisit of a payload with the same digest.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = "\r\n".join(
+    ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: %d", "", ""]
+)
+# The digits of base 32 as Spark writes numbers, and as RFC 4648 writes bytes.
+_NUMBER_DIGITS, _RFC_DIGITS = digits + ascii_uppercase[:22], ascii_uppercase + "234567"
 
 
 def page_chunks(
@@ -26,9 +30,9 @@ def page_chunks(
     """Chunk rows, in order, with a record for each row of `page_id`, `url` and `html`.
 
     The payload is the html in UTF-8, and a null is empty. Of equal payloads of `min_revisit_bytes`
-    or more, that with the largest id is a response and the others are revisits of it, which store no
-    payload. A null url becomes `about:blank`, and line breaks in one are escaped. A record's id is
-    made of its row, so a repeated row repeats its record. Records are dated `captured`, or now.
+    or more, that with the largest id is a response and the others are revisits of it, which store
+    no payload. A null url becomes `about:blank`, and line breaks in one are escaped. A record's id
+    is made of its row, so a repeated row repeats its record. Records are dated `captured`, or now.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.coalesce("url", F.lit("about:blank"))
@@ -42,8 +46,10 @@ def page_chunks(
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
 
     large = records.where(size >= min_revisit_bytes)
-    groups = large.groupBy("content").agg(F.max("record").alias("original"), F.count("*").alias("n"))
-    originals = lookup_table(groups.where("n > 1").drop("n"))
+    groups = large.groupBy("content").agg(
+        F.max("record").alias("original"), F.count("*").alias("copies")
+    )
+    originals = lookup_table(groups.where("copies > 1").drop("copies"))
     revisited = F.when(F.col("original") != F.col("record"), F.col("original"))
     placed = records.join(originals, "content", "left").withColumn("original", revisited)
 
@@ -74,10 +80,11 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     declared_size = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: (\d+)", 1)
     declared_digest = _hex_of_base32(F.substring_index(header("WARC-Payload-Digest"), ":", -1))
     size = F.when(is_revisit, declared_size.try_cast("long")).otherwise(F.col("payload_bytes"))
+    digest = F.when(is_revisit, declared_digest).otherwise(F.col("payload_sha1"))
     return record_summaries(chunks).select(
         _page_id(F.col("record_id")).alias("page_id"),
         size.alias("payload_bytes"),
-        F.when(is_revisit, declared_digest).otherwise(F.col("payload_sha1")).alias("payload_digest"),
+        digest.alias("payload_digest"),
         header("WARC-Type").alias("record_type"),
         _page_id(header("WARC-Refers-To")).alias("refers_to"),
         header("WARC-Target-URI").alias("url"),
@@ -99,19 +106,14 @@ def _warc_headers(date: str) -> Column:
         "WARC-Refers-To-Date": F.when(is_revisit, date),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
-    return F.array(
-        *(F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in fields.items())
-    )
+    pairs = [(F.lit(name).alias("name"), value.alias("value")) for name, value in fields.items()]
+    return F.array(*(F.struct(*pair) for pair in pairs))
 
 
 def _page_id(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-# The digits of base 32 as Spark writes numbers, and as RFC 4648 writes bytes.
-_NUMBER_DIGITS, _RFC_DIGITS = digits + ascii_uppercase[:22], ascii_uppercase + "234567"
-
-
 def _base32_of_hex(sha1: Column) -> Column:
     """Converted forty bits at a time, which are ten digits of one base and eight of the other."""
     groups = F.regexp_extract_all(sha1, F.lit(".{10}"), 0)

@@ -39,7 +39,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mixture takes of each document, and its source's target."""
-    plan = plan_mix(_documents(spark, data_dir), TRAINING_MIXTURE, [TRAINING_BUDGET])
+    plan = plan_mix(DOCUMENTS.read(spark, data_dir), TRAINING_MIXTURE, [TRAINING_BUDGET])
     return plan.drop("budget")
 
 
@@ -66,7 +66,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that repeat a benchmark item, and a digest of those items' ids."""
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return contamination(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir)).select(
+    return contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -85,7 +85,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability, by a model fitted with a seventh of them held out."""
-    pieces, held_out = Pieces(piece_weights(vocabulary_file(SUBWORD_VOCABULARY))), in_fold(2, folds=7)
+    pieces = Pieces(piece_weights(vocabulary_file(SUBWORD_VOCABULARY)))
+    held_out = in_fold(2, folds=7)
     scores = score_documents(_documents(spark, data_dir), pieces, is_training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 

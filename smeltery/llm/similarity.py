@@ -75,16 +75,15 @@ def links_between_blocks(blocks: DataFrame, similarity: Similarity) -> DataFrame
     """
 
     def link(batch: pa.RecordBatch) -> list:
-        left, right = batch["left"].flatten(), batch["right"].flatten()
-        (shingles, sets), (theirs, their_sets) = (
-            Words(side.field("text")).shingle_sets(similarity.shingle_words) for side in (left, right)
-        )
-        common, overlap = np.intersect1d(shingles, theirs), np.zeros((len(left), len(right)))
+        sides = batch["left"].flatten(), batch["right"].flatten()
+        left, right = (Words(s.field("text")).shingle_sets(similarity.shingle_words) for s in sides)
+        both_sizes = np.add.outer(left[1].sizes, right[1].sizes)
+        common, overlap = np.intersect1d(left[0], right[0]), np.zeros(both_sizes.shape)
         for start in range(0, len(common), _MATRIX_COLUMNS):
             columns = common[start : start + _MATRIX_COLUMNS]
-            overlap += _incidence(shingles, sets, columns) @ _incidence(theirs, their_sets, columns).T
-        similar = np.nonzero(similarity.reached(overlap, np.add.outer(sets.sizes, their_sets.sizes)))
-        ends = [side.field("component").to_numpy()[at] for side, at in zip((left, right), similar)]
+            overlap += _incidence(*left, columns) @ _incidence(*right, columns).T
+        similar = np.nonzero(similarity.reached(overlap, both_sizes))
+        ends = [side.field("component").to_numpy()[at] for side, at in zip(sides, similar)]
         return spanning_edges(np.stack(ends))
 
     return map_slices(blocks, link, "node long, component long", max_rows=1)

@@ -59,10 +59,9 @@ def apply_edits(index: DataFrame, edits: Column, count: BpeCounter) -> DataFrame
 
     def update(batch: pa.RecordBatch) -> list:
         trees = list(map(TokenTree, batch["chars"].to_pylist(), batch["tokens"].to_pylist()))
-        outcomes = [
-            tree.edit(text, [Edit(**edit) for edit in changes or ()], count)
-            for tree, text, changes in zip(trees, as_strings(batch["text"]), batch["edits"].tolist())
-        ]
+        changes = [[Edit(**edit) for edit in listed or ()] for listed in batch["edits"].to_pylist()]
+        texts = as_strings(batch["text"])
+        outcomes = [tree.edit(text, own, count) for tree, text, own in zip(trees, texts, changes)]
         return [*zip(*outcomes), *_tree_columns(trees)]
 
     def complete(edit: Column) -> Column:

@@ -27,8 +27,8 @@ class Edit(NamedTuple):
 class TokenTree:
     """Each leaf is a run of whole pre-tokens, and each node sums the `chars` and `tokens` below it.
 
-    Node 1 is the root, node `n` has the children `2n` and `2n + 1`, and the second half of the nodes
-    are the leaves in order. Some leaves may be empty.
+    Node 1 is the root, node `n` has the children `2n` and `2n + 1`, and the second half of the
+    nodes are the leaves in order. Some leaves may be empty.
     """
 
     def __init__(self, chars: list[int], tokens: list[int]):
@@ -88,7 +88,7 @@ class TokenTree:
     def _replace_leaves(
         self, first: int, last: int, leaves: Sequence[str], count: TokenCounter
     ) -> None:
-        """Share new leaves out over the old ones' places, or regrow the tree if they're too many."""
+        """Share new leaves out over the old ones' places; if too many, regrow the tree."""
         width, places = len(self.chars) // 2, last - first + 1
         if len(leaves) > 2 * places:
             for sums, measure in ((self.chars, len), (self.tokens, count)):

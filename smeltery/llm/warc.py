@@ -10,10 +10,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import attrgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +20,7 @@ from pyspark.sql.types import StructType
 from smeltery.llm.batches import slices
 from smeltery.llm.warc_format import Chunk, WarcError, read_archive, write_record
 from smeltery.storage.files import Location
+from smeltery.storage.loose_files import list_files, open_store
 
 CHUNK_BYTES = 2**16
 ARCHIVE_BYTES = 2**28
@@ -46,21 +45,21 @@ def write_archives(
     """Write chunk rows to a new folder, and return each archive's `uri`, `records` and `bytes`.
 
     An archive is closed once it has `archive_bytes`. Rows are first gathered and sorted by record,
-    unless they are `in_order` already. Repeated chunks are written once, and a record that lacks one
-    fails the job.
+    unless they are `in_order` already. Repeated chunks are written once, and a record that lacks
+    one fails the job.
 
     Every attempt of a task writes files of its own, and Spark commits the manifest that lists those
     of the attempts that succeeded. What a lost executor left behind is thus never read.
     """
     spark = chunks.sparkSession
     home = Location(spark, folder).qualified()
-    base = quote(home.uri, safe=":/@")
+    base = home.uri
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for _, record in groupby(_chunks_in(batches), attrgetter("record_id")))
         for first in records:
             uri = f"{base}/{uuid.uuid4().hex}.warc.gz"
-            file_system, path = FileSystem.from_uri(uri)
+            file_system, path = open_store(uri)
             with file_system.open_output_stream(path, None, _BUFFER_BYTES) as file:
                 for written, record in enumerate(chain([first], records), start=1):
                     write_record(file, record, gzip_level)
@@ -78,11 +77,12 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `uri` of each archive in the folder's manifest or, without one, at any depth below it."""
-    if (manifest := Location(spark, folder) / _MANIFEST).exists():
-        return spark.read.parquet(manifest.uri)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
-    files = spark.read.format("binaryFile").options(**options).load(folder)
-    return files.select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("bytes"))
+    home = Location(spark, folder).qualified()
+    if (home / _MANIFEST).exists():
+        return spark.read.parquet((home / _MANIFEST).uri)
+    files = list_files(home).where(F.col("object_key").rlike(r"\.warc(\.gz)?\z"))
+    uri = F.concat(F.lit(f"{home.uri}/"), "object_key")
+    return files.select(uri.alias("uri"), F.col("size_bytes").alias("bytes"))
 
 
 def read_chunks(
@@ -90,8 +90,8 @@ def read_chunks(
 ) -> DataFrame:
     """The chunk rows of the archives at each `uri`, read by about one task per archive.
 
-    Payloads are always read and digested, but `data` is a column only `with_data`. A damaged archive
-    fails the job with its name.
+    Payloads are always read and digested, but `data` is a column only `with_data`. A damaged
+    archive fails the job with its name.
     """
     if chunk_bytes < 1:
         raise ValueError("a chunk must hold at least one byte")
@@ -144,7 +144,7 @@ def _chunks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
 
 
 def _chunks_of(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = open_store(uri)
     with file_system.open_input_stream(path, compression=None) as file:
         try:
             yield from read_archive(io.BufferedReader(file, _BUFFER_BYTES), chunk_bytes)

@@ -38,7 +38,7 @@ class Chunk(NamedTuple):
 
 
 def read_archive(file: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    """The chunks of all records of a buffered file, plain or gzipped. Each record has at least one."""
+    """The chunks of all records of a buffered file, plain or gzipped; at least one each."""
     stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(_GZIP_MAGIC) else file
     try:
         while version := stream.readline(MAX_HEAD_BYTES):
