@@ -24,6 +24,7 @@ from smeltery.streaming.deduplication import deduplication_job
 from smeltery.streaming.files import ingest_job
 from smeltery.streaming.following import follow_job
 from smeltery.streaming.frequent import frequent_types_job
+from smeltery.streaming.held_records import parse_quoted_amounts, replay_held_records, screening_job
 from smeltery.streaming.hourly import hourly_summary_job, late_events_job
 from smeltery.streaming.job import Job, StreamJob, discarded_checkpoints, run_together
 from smeltery.streaming.layers import bronze_job, medallion_job, summary_job
@@ -31,6 +32,7 @@ from smeltery.streaming.matching import matching_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from smeltery.streaming.spells import spells_job
 from smeltery.streaming.topic import junk_rate_job, topic_medallion_job
+from smeltery.streaming.versions import history_job
 
 # For each choice of `stream`: the datasets it reads and the jobs that are run on them.
 STREAMS: dict[str, tuple[list[Dataset], list[Callable[..., StreamJob]]]] = {
@@ -42,10 +44,12 @@ STREAMS: dict[str, tuple[list[Dataset], list[Callable[..., StreamJob]]]] = {
     "spells": ([FEED], [spells_job]),
     "frequent-types": ([FEED], [frequent_types_job]),
     "topic-medallion": ([TOPIC], [topic_medallion_job]),
+    "screen-topic": ([TOPIC], [screening_job]),
     "junk-rate": ([TOPIC], [junk_rate_job]),
     "match": ([TOPIC, FEED], [matching_job]),
     "merge-revisions": ([REVISIONS], [merge_job]),
     "revised-summary": ([REVISIONS], [revised_summary_job]),
+    "version-history": ([REVISIONS], [history_job]),
 }
 
 Arguments = argparse.Namespace
@@ -114,6 +118,12 @@ def _follow(spark: SparkSession, arguments: Arguments) -> None:
     _run_streams([follow_job(bronze, _database(spark, arguments), arguments.progress)], arguments)
 
 
+def _replay_held(spark: SparkSession, arguments: Arguments) -> None:
+    """Put the records that `stream screen-topic` held through the layers, with a fixed parser."""
+    parse = pkgutil.resolve_name(arguments.parser) if arguments.parser else parse_quoted_amounts
+    replay_held_records(_database(spark, arguments), parse)
+
+
 def _seed_bronze(spark: SparkSession, arguments: Arguments) -> None:
     """Start bronze afresh from a source, as the base for `stream merge-revisions`."""
     seed_bronze(_source(spark, arguments), _database(spark, arguments))
@@ -214,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     follow = subcommand("follow", _follow, in_named, _stream_options)
     follow.add_argument("--bronze-database", required=True, help="the database that holds bronze")
 
+    replay = subcommand("replay-held", _replay_held, in_named)
+    replay.add_argument("--parser", metavar="MODULE:FUNCTION", help="default: read quoted amounts")
+
     subcommand("seed-bronze", _seed_bronze, in_named, _source_options)
 
     stream = subcommand("stream", _stream, in_named, _data_options, _stream_options)

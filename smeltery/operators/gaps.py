@@ -10,7 +10,7 @@ _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
 # Neighbours are compared within blocks of 2**22 values, then of 2**44, then overall. Whatever the
 # values are, no window therefore holds more than 2**22 rows.
-_BLOCK_SHIFTS = (22, 44)
+BLOCK_SHIFTS = (22, 44)
 
 
 def bit_masks(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +52,7 @@ def missing_ranges(present: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     count in 64 bits.
     """
     holes = []
-    for shift in _BLOCK_SHIFTS:
+    for shift in BLOCK_SHIFTS:
         blocks = present.withColumn("block", F.shiftright("low", shift))
         holes.append(_holes_between(blocks, [*keys, "block"]).drop("block"))
         present = blocks.groupBy(*keys, "block").agg(

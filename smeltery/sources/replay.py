@@ -32,7 +32,9 @@ class Replay:
     Rows are copied to be delivered, so name the `columns` that the job needs if it needs few.
     """
 
-    def __init__(self, history: DataFrame, arrival: str = "arrived_ts", columns: Sequence[str] = ()):
+    def __init__(
+        self, history: DataFrame, arrival: str = "arrived_ts", columns: Sequence[str] = ()
+    ):
         self._history = history
         self._columns = list(columns) or history.columns
         self._arrival = arrival

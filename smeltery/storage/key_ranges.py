@@ -54,7 +54,9 @@ class KeyRanges:
         """The stored rows in the ranges that `rows` fall in."""
         return self._read(self._counts(rows))
 
-    def rewrite(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], tag: str) -> None:
+    def rewrite(
+        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], tag: str
+    ) -> None:
         """Replace the stored rows `around` the changes by what `merge` makes of them."""
         counts = self._counts(changes)
         stored = self._read(counts)

@@ -1,6 +1,6 @@
 """Listing, reading and moving the files of a folder on the executors, whatever their names.
 
-Spark's own readers pass over names that start with `_` or `.`, and keep every listing in one process.
+Spark's own readers pass over names that start with `_` or `.`, and hold a listing in one process.
 These tasks use PyArrow instead, so the folder may be on a shared disk, HDFS, S3, GCS or Azure.
 """
 

@@ -72,8 +72,8 @@ def ingest_job(
 def _on_loose_files(job: StreamJob, folder: LandingFolder, decode: Decoder) -> PolledJob:
     """Feed a job's tables from a folder. A table, not the process, remembers the loaded files.
 
-    A batch's offset names a stored list of its files. A run considers only the files that were there
-    at its start, and archives them only when all its batches are in every table.
+    A batch's offset names a stored list of its files. A run considers only the files that were
+    there at its start, and archives them only when all its batches are in every table.
     """
     loaded, spark = job.database.table(LOADED_FILES), folder.spark
 

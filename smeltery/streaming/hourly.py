@@ -31,8 +31,8 @@ def hourly_summary_job(
 ) -> StreamJob:
     """Keep count and revenue of the timely clean events per UTC hour and label.
 
-    Each batch is added to the stored hours, so the open ones are visible too. There is no watermark:
-    rows may come in any order, and a clock set to a far year makes nothing else late.
+    Each batch is added to the stored hours, so the open ones are visible too. There is no
+    watermark: rows may come in any order, and a clock set to a far year makes nothing else late.
     """
     hour = utc.floor("event_ts", utc.HOUR).alias("hour_start")
     timely = clean(feed).where(is_timely(tolerance)).select(hour, "event_type", "amount")

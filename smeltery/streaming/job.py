@@ -159,7 +159,7 @@ class StreamJob(Job):
 
 @dataclass(frozen=True, kw_only=True)
 class PolledJob(Job):
-    """A job whose `poll` takes its batches from `Checkpoint.batches`, and writes each to all tables."""
+    """A job whose `poll` writes each of `Checkpoint.batches` to all its tables."""
 
     poll: Callable[[Checkpoint], None]
 
@@ -192,16 +192,17 @@ def run_together(*jobs: Job, every: str | None = None) -> None:
 def discarded_checkpoints(database: Database) -> list[str]:
     """The progress folders in a database's storage whose tables have been dropped since."""
 
-    def is_current(name: str, origin: str) -> bool:
-        return [write.token for write in database.table(name).state().writes[:1]] == [origin]
+    def is_discarded(folder: Location) -> bool:
+        file = folder / _ORIGINS
+        origins = json.loads(file.read_text()) if file.exists() else {}
+        return any(_origin(database.table(name)) != origin for name, origin in origins.items())
 
     folders = [database.progress_home / name for name in database.progress_home.children()]
-    return [
-        folder.uri
-        for folder in folders
-        if (folder / _ORIGINS).exists()
-        and not all(is_current(*pair) for pair in json.loads((folder / _ORIGINS).read_text()).items())
-    ]
+    return [folder.uri for folder in folders if is_discarded(folder)]
+
+
+def _origin(table: Table) -> str | None:
+    return next((write.token for write in table.state().writes), None)
 
 
 def _progress_home(database: Database, progress: str | None) -> Location:

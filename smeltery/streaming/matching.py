@@ -60,7 +60,7 @@ def matching_job(
 
 
 def _update(database: Database, batch: Batch, reach: timedelta) -> None:
-    """Store the batch's arrivals, then count for the records that are due and rewrite their days."""
+    """Store the batch's arrivals, then count for the due records and rewrite their days."""
     arrivals, matches = database.table(FEED_ARRIVALS), database.table(MATCHES)
     append(arrivals, clustered_by(_arrivals(batch.rows), "seen_day"), batch)
     stored = _days_in_reach(matches, batch.rows, reach)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from smeltery.operators.decoding import decode_records
 from smeltery.operators.layers import BRONZE, GOLD, SILVER, count_by, to_bronze
 from smeltery.plans.inspection import stacked
 from smeltery.sources.datasets import (
@@ -28,9 +29,15 @@ from smeltery.streaming.deduplication import deduplication_job
 from smeltery.streaming.files import consume_job, ingest_job
 from smeltery.streaming.following import FOLLOWED_BATCHES, follow_job
 from smeltery.streaming.frequent import FREQUENT_TYPES, frequent_types_job
+from smeltery.streaming.held_records import (
+    HELD_RECORDS,
+    parse_quoted_amounts,
+    replay_held_records,
+    screening_job,
+)
 from smeltery.streaming.hourly import HOURLY_SUMMARY, hourly_summary_job, late_events_job
 from smeltery.streaming.job import Job, run_together
-from smeltery.streaming.layers import UpperLayers, medallion_job, summary_job
+from smeltery.streaming.layers import UpperLayers, bronze_job, medallion_job, summary_job
 from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.multi_source import feed_source_job, file_source_job, topic_source_job
 from smeltery.streaming.revisions import (
@@ -42,6 +49,7 @@ from smeltery.streaming.revisions import (
 from smeltery.streaming.sinks import BATCH_COLUMN
 from smeltery.streaming.spells import ACTIVITY_SPELLS, spells_job
 from smeltery.streaming.topic import JUNK_RATES, junk_rate_job, topic_medallion_job
+from smeltery.streaming.versions import EVENT_VERSIONS, history_job
 
 # Where the loads before each run end: the history, two loads at once, none, and the last hour.
 _LOADS_BY_RUN = (
@@ -155,6 +163,25 @@ def topic_medallion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(GOLD)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, the held records recovered by a parsing fix, those still held, and gold."""
+    database = scratch_database(spark)
+    screening_job(TOPIC.stream(spark, data_dir), database).run()
+    for _ in range(2):
+        replay_held_records(database, parse_quoted_amounts)
+    was_replayed = (F.col(BATCH_COLUMN) < 0).cast("long").alias("recovered_records")
+    held = database.read(HELD_RECORDS).withColumn("held_records", F.lit(1))
+    held = decode_records(held, "payload").select("event_type", "held_records")
+    parts = (
+        database.read(BRONZE)
+        .select("event_type", was_replayed)
+        .unionByName(held, allowMissingColumns=True)
+        .unionByName(database.read(GOLD), allowMissingColumns=True)
+    )
+    sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
+    return parts.groupBy("event_type").agg(*sums).fillna(0)
+
+
 def stream_sliding_junk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's records and junk in hour-long windows that start every quarter hour."""
     database = scratch_database(spark)
@@ -237,3 +264,12 @@ def stream_summary_from_revisions(
     database = scratch_database(spark)
     _play([revisions], [revised_summary_job(revisions.stream(), database)], [cutoff, None])
     return database.read(GOLD)
+
+
+def event_version_history(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Every version of each event with its period of validity, after two loads of revisions."""
+    revisions, database = Replay(REVISIONS.read(spark, data_dir)), scratch_database(spark)
+    _play([revisions], [history_job(revisions.stream(), database)], [cutoff, None])
+    return database.read(EVENT_VERSIONS)

@@ -1,8 +1,8 @@
 """Following a source database's inserts, updates and deletes.
 
-Both jobs remember each id's newest revision, deletions included, in a table of their own. A batch is
-first reduced to the revisions that beat those, so one that is repeated or outdated costs no write,
-however late it is. A winner rewrites only the range of ids, or of labels, that it falls in.
+Both jobs remember each id's newest revision, deletions included, in a table of their own. A batch
+is first reduced to the revisions that beat those, so one that is repeated or outdated costs no
+write, however late it is. A winner rewrites only the range of ids, or of labels, that it falls in.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ def seed_bronze(events: DataFrame, database: Database) -> None:
     for name in (BRONZE, MERGED_REVISIONS):
         database.table(name).drop()
     rows = to_bronze(events).withColumn("revision_id", F.lit(None).cast("long"))
-    _by_id(database, BRONZE).replace(rows, COMMENTS[BRONZE])
+    by_id(database, BRONZE).replace(rows, COMMENTS[BRONZE])
 
 
 def merge_job(revisions: DataFrame, database: Database, progress: str | None = None) -> StreamJob:
@@ -36,11 +36,11 @@ def merge_job(revisions: DataFrame, database: Database, progress: str | None = N
     versions = revisions.select(*VERSION_COLUMNS)
 
     def store(batch: Batch) -> None:
-        known = _by_id(database, MERGED_REVISIONS)
+        known = by_id(database, MERGED_REVISIONS)
         with cached(_winners(batch.rows, known).drop("replaced")) as winners:
-            _put(_by_id(database, BRONZE), winners, _alive(winners), batch)
+            put(by_id(database, BRONZE), winners, _alive(winners), batch)
             # Written last, so that a batch that was cut short finds the same winners again.
-            _put(known, winners, winners, batch)
+            put(known, winners, winners, batch)
 
     layouts = {
         BRONZE: KeyRanges.layout(_alive(versions), COMMENTS[BRONZE]),
@@ -60,7 +60,7 @@ def revised_summary_job(
     versions = revisions.select(*VERSION_COLUMNS)
 
     def store(batch: Batch) -> None:
-        gold, known = summary_ranges(database.table(GOLD)), _by_id(database, SUMMARIZED_REVISIONS)
+        gold, known = summary_ranges(database.table(GOLD)), by_id(database, SUMMARIZED_REVISIONS)
         with cached(_winners(batch.rows, known)) as winners:
             entries = _entries(winners, 1).unionByName(_entries(winners.select("replaced.*"), -1))
             with cached(balances(entries, BY_TYPE)) as moved:
@@ -68,7 +68,7 @@ def revised_summary_job(
                     moved, lambda old: _summary(old.select(moved.columns).union(moved)), batch.tag
                 )
             # Written last, so that a batch that was cut short finds the same winners again.
-            _put(known, winners, winners.drop("replaced"), batch)
+            put(known, winners, winners.drop("replaced"), batch)
 
     summary = _summary(_entries(versions, 1))
     layouts = {
@@ -78,11 +78,25 @@ def revised_summary_job(
     return StreamJob("revised_summary", database, layouts, progress, rows=versions, store=store)
 
 
-def _by_id(database: Database, table: str) -> KeyRanges:
+def by_id(database: Database, table: str) -> KeyRanges:
     """Ids rise with time and recent events change most, so ranges of ids gather the changes."""
     return KeyRanges(database.table(table), F.col("id"))
 
 
+def ids_of(revisions: DataFrame) -> DataFrame:
+    """The distinct ids as a plain shuffle, so that Spark can split a hot id joined to them."""
+    return revisions.select("id").distinct().hint("rebalance")
+
+
+def put(table: KeyRanges, revisions: DataFrame, rows: DataFrame, batch: Batch) -> None:
+    """Put `rows` in place of all stored rows with the ids of the revisions."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return stored.join(ids_of(revisions), "id", "left_anti").unionByName(rows)
+
+    table.rewrite(revisions, merge, batch.tag)
+
+
 def _winners(versions: DataFrame, known: KeyRanges) -> DataFrame:
     """Each id's newest version if it is newer than the known one, which is given as `replaced`."""
     before = known.around(versions).select("id", F.struct("*").alias("replaced"))
@@ -91,13 +105,6 @@ def _winners(versions: DataFrame, known: KeyRanges) -> DataFrame:
     return paired.where(F.col("replaced").isNull() | is_newer)
 
 
-def _put(table: KeyRanges, winners: DataFrame, rows: DataFrame, batch: Batch) -> None:
-    """Put `rows` in place of all stored rows with the winners' ids."""
-    # Rebalancing makes this side a plain shuffle too, so Spark can split an id that is hot in storage.
-    ids = winners.select("id").hint("rebalance")
-    table.rewrite(winners, lambda old: old.join(ids, "id", "left_anti").unionByName(rows), batch.tag)
-
-
 def _alive(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted")).drop("is_deleted")
 

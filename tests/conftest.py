@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 def sample_dir():
     """A data folder with realistic content."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample data sf0.01", returncode=4)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -78,7 +78,7 @@ def test_matching_rewrites_only_the_days_of_records_that_change(spark, database,
     assert matched == {**dict.fromkeys(range(15), 0), 3: 1, 99: 1}
 
 
-def test_deduplication_compares_only_stored_rows_of_the_batch(spark, database, tmp_path, monkeypatch):
+def test_deduplication_shuffles_no_whole_stored_days(spark, database, tmp_path, monkeypatch):
     inbox, plans, write = Inbox(spark, FEED, tmp_path), [], Table.replace_partitions
     job = deduplication_job(inbox.stream, database)
     inbox.add(*[event(n, event_ts=at(minutes=n)) for n in range(3000)], event(1, event_ts=None))
@@ -89,7 +89,8 @@ def test_deduplication_compares_only_stored_rows_of_the_batch(spark, database, t
         return write(table, rows, **options)
 
     monkeypatch.setattr(Table, "replace_partitions", noting_the_plan)
-    inbox.add(event(5, event_ts=at(minutes=5)), event(5, event_ts=at(days=2)), event(1, event_ts=None))
+    inbox.add(event(5, event_ts=at(minutes=5)), event(1, event_ts=None))
+    inbox.add(event(5, event_ts=at(days=2)))
     assert rows_written(job, SILVER) == 1
     steps = plans[0].splitlines()
     scan = next(n for n, step in enumerate(steps) if SILVER in step)

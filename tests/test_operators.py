@@ -17,6 +17,7 @@ from smeltery.operators.balances import balance_total, balances, entry
 from smeltery.operators.distribution import with_group_aggregates, without_matches
 from smeltery.operators.gaps import missing_ranges, present_ranges
 from smeltery.operators.latest import latest_deliveries
+from smeltery.operators.neighbours import with_previous
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.running import with_running_sums
 from smeltery.operators.time_joins import count_nearby, with_least_upcoming
@@ -208,3 +209,11 @@ def test_taking_back_huge_amounts_leaves_the_cents(spark):
     balance = balances(added.unionByName(taken), [])
     assert tuples(balance.select("event_count", balance_total())) == [(2, 0.31)]
     assert tuples(balances(added, []).select(balance_total())) == [(1e300,)]
+
+
+def test_each_row_gets_its_predecessor_across_blocks_of_any_size(spark):
+    numbers = [-(2**63), -1, 0, 1, 2**22 - 1, 2**22, 2**30, 2**44, 2**44 + 1, 2**63 - 1]
+    rows = frame(spark, "key INT, n LONG", [(key, n) for key in (1, None) for n in numbers])
+    found = bag(with_previous(rows, ["key"], F.col("n")), "previous.n", "key", "n")
+    pairs = list(zip([None, *numbers], numbers))
+    assert found == {(before, key, n): 1 for key in (1, None) for before, n in pairs}

@@ -28,6 +28,7 @@ from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from smeltery.streaming.spells import ACTIVITY_SPELLS, spells_job
 from smeltery.streaming.topic import JUNK_RATES, junk_rate_job, topic_medallion_job
+from smeltery.streaming.versions import EVENT_VERSIONS, history_job
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import arrow_table
@@ -59,6 +60,7 @@ CASES = [
     Case(queries.stream_topic_feed_match, matching_job, [TOPIC, FEED], MATCHES),
     Case(queries.revisions_upsert, merge_job, [REVISIONS], BRONZE),
     Case(queries.stream_summary_from_revisions, revised_summary_job, [REVISIONS], GOLD),
+    Case(queries.event_version_history, history_job, [REVISIONS], EVENT_VERSIONS),
 ]
 
 
