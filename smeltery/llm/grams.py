@@ -1,15 +1,18 @@
 """Looking up every run of words of a corpus in a table of n-grams, with Spark's own functions."""
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import KEY, keyed_texts
-from smeltery.storage.scratch import lookup_table
+from smeltery.storage.scratch import lookup_table, materialize
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# The hash set has at most 2**22 rows of 64 bits, which is ample for some ten million grams.
+_SLOT_BITS, _BITS_PER_GRAM = 22, 3
 
 
 def normalized_words(text: Column | str) -> Column:
@@ -38,32 +41,44 @@ def gram_hits(docs: DataFrame, grams: DataFrame, lengths: Sequence[int]) -> Data
     A hit has the document's key and `n_words`, its span from `start` up to `end`, and that row's
     other columns. Every document appears at least once, if need be with nulls for the hit.
 
-    Windows of the given `lengths` probe the grams by hash, and words are compared on a match. While
-    the grams are small enough to broadcast, all that happens within the scan; if not, windows are
-    shuffled.
+    Windows of the given `lengths` probe a broadcast set of the grams' hashes within the scan, and
+    only those that it lets through are joined to the grams by their words. The set is a bitmap of
+    bounded size, so more grams mean more windows to verify but never a larger broadcast.
     """
+    grams = materialize(grams)
+    hashes = grams.select(F.xxhash64("gram").alias("hash"))
+    hash_set = hashes.groupBy(_slot().alias("slot")).agg(F.bit_or(_mask()).alias("bits"))
+
     words = keyed_texts(docs).select(*KEY, normalized_words("text").alias("words"))
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("length"), F.lit(0)))
-    windows = (
-        words.withColumn("length", F.explode(F.lit(list(lengths) or [1])))
+    places = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("width"), F.lit(0)))
+    is_first = F.col("place") == 0
+    candidates = (
+        words.withColumn("width", F.explode(F.lit(list(lengths) or [1])))
         .withColumn("place", F.explode(places))
-        .select(
-            *KEY,
-            F.size("words").cast("long").alias("n_words"),
-            "place",
-            F.slice("words", F.col("place") + 1, F.col("length")).alias("window"),
-        )
+        .withColumn("window", F.slice("words", F.col("place") + 1, F.col("width")))
+        .select(*KEY, F.size("words").cast("long").alias("n_words"), "place", "window")
+        .withColumn("hash", F.xxhash64("window"))
+        .join(F.broadcast(hash_set), _slot() == F.col("slot"), "left")
+        .where((F.col("bits").bitwiseAND(_mask()) == _mask()) | is_first)
     )
-    hashed = lookup_table(grams.withColumn("gram_hash", F.xxhash64("gram")))
-    # Stated as a negation so that Spark doesn't make the words a part of the join key.
-    spelled_alike = ~((F.col("window") < F.col("gram")) | (F.col("window") > F.col("gram")))
-    hashed_alike = F.xxhash64("window") == F.col("gram_hash")
-    probed = windows.join(hashed, hashed_alike & spelled_alike, "left")
-    start = F.when(F.col("gram_hash").isNotNull(), F.col("place"))
-    return probed.where(start.isNotNull() | (F.col("place") == 0)).select(
+    verified = candidates.join(lookup_table(grams), F.col("window") == F.col("gram"), "left")
+    start = F.when(F.col("gram").isNotNull(), F.col("place"))
+    return verified.where(start.isNotNull() | is_first).select(
         *KEY,
         "n_words",
         start.alias("start"),
         (start + F.size("gram")).alias("end"),
         *(name for name in grams.columns if name != "gram"),
     )
+
+
+def _slot() -> Column:
+    """The row of the hash set that the high bits of a `hash` choose."""
+    return F.shiftrightunsigned("hash", 64 - _SLOT_BITS)
+
+
+def _mask() -> Column:
+    """The bits that a `hash` sets in its row, each chosen by six of its low bits."""
+    places = (F.shiftright("hash", 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_GRAM))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -21,9 +21,10 @@ def by_brute_force(text, items):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_hits_are_those_of_comparing_every_window(spark, request, broadcast):
+def test_hits_are_those_of_comparing_every_window(spark, request, monkeypatch, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr("smeltery.llm.grams._SLOT_BITS", 1)
     items = [(length, " ".join(prose(length, length, vocabulary=2))) for length in range(6, 16)]
     items += [(6, "École"), (None, "one"), (20, None), (21, "?"), (22, ITEM), (22, ITEM), (23, "k")]
     texts = [", ".join(prose(seed, seed, vocabulary=2)).upper() for seed in range(60)]
