@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.batches import as_bytes, map_slices
 from smeltery.llm.components import with_component
 from smeltery.llm.corpus import KEY, doc_id_of, keyed_texts, with_findings
-from smeltery.llm.linking import both_ends, cluster
+from smeltery.llm.linking import Linker, both_ends
 from smeltery.llm.similarity import Similarity, set_digests
 from smeltery.llm.words import Groups, Words, mix
 from smeltery.storage.scratch import lookup_table, materialize
@@ -57,6 +57,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: each similar `class_id` and `other_class_id`, and each `doc_id`'s `class_id`.
+
+    A class is the rows with one non-empty set of shingles, and is named by its smallest id. Unlike
+    `similar_groups`, this grows with the square of a group of near copies.
+    """
+    sketches, linker = _sketched(docs, similarity)
+    worded = sketches.where("size > 0")
+    classes = materialize(
+        worded.groupBy("digest").agg(F.min("node").alias("node"), F.min("doc").alias("first"))
+    )
+    ends = classes.join(both_ends(linker.all_links()), "node").groupBy("pair")
+    pairs = ends.agg(F.min("first").alias("low"), F.max("first").alias("high")).select(
+        doc_id_of("low").alias("class_id"), doc_id_of("high").alias("other_class_id")
+    )
+    members = worded.select("doc", "digest").join(classes, "digest")
+    return pairs, members.select(doc_id_of(), doc_id_of("first").alias("class_id"))
+
+
 def parity_sketches(shingles: np.ndarray, sets: Groups) -> list[bytes]:
     """Each set's narrow sketch: a power of two of bits, two to four for each shingle."""
     sketches = Groups(np.maximum(2 << _size_band(sets.sizes), 64))
@@ -111,8 +132,8 @@ def _size_band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key, `node` and `size`, and its component's size and `first` row."""
+def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Linker]:
+    """Each row's key, `node`, `size` and sketches, and the linker that works on them."""
 
     def sketch(batch: pa.RecordBatch) -> list:
         shingles, sets = Words(batch["text"]).shingle_sets(similarity.shingle_words)
@@ -132,8 +153,14 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def screen(pairs: DataFrame) -> DataFrame:
         return _within_hamming_bound(pairs, sketches, similarity)
 
-    components = cluster(sketches.where("size > 0"), with_texts, similarity, screen)
-    members = materialize(with_component(sketches.select("node", "size", *KEY), components))
+    return sketches, Linker(sketches.where("size > 0"), with_texts, similarity, screen)
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's key, `node` and `size`, and its component's size and `first` row."""
+    sketches, linker = _sketched(docs, similarity)
+    rows = sketches.select("node", "size", *KEY)
+    members = materialize(with_component(rows, linker.components()))
     itself = F.struct(*KEY, "node")
     groups = members.groupBy("component").agg(
         F.min(itself).alias("first"), F.count("*").alias("component_size")

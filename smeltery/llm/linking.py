@@ -13,13 +13,14 @@ those pairs:
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.buckets import CROWD, after_first, colliding
 from smeltery.llm.components import connected_components, with_component
-from smeltery.llm.similarity import Similarity, links_between_blocks, shingle_sets, similar_pairs
+from smeltery.llm.similarity import Similarity, links_between_blocks, shingle_sets, similar_sides
 from smeltery.storage.scratch import lookup_table, materialize
 
 # Takes rows with a `node` and adds that node's `text`. It may return a row more than once.
@@ -40,46 +41,78 @@ def both_ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.struct(*ends).alias("pair"), F.explode(F.array(*ends)).alias("node"))
 
 
-def cluster(
-    items: DataFrame, with_texts: TextLookup, similarity: Similarity, screen: Screen | None = None
-) -> DataFrame:
-    """Map each `node` to its `component`, the smallest node that similar pairs connect it with.
+@dataclass(frozen=True)
+class Linker:
+    """Finds similar texts among `items`.
 
-    `items` is a stored table of a unique `node`, the `size` and `digest` of its shingle set, and
-    the `buckets` that it falls in. The smallest nodes themselves get no row.
+    That is a stored table of a unique `node`, the `size` and `digest` of its shingle set, and the
+    `buckets` that it falls in.
     """
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        ends = with_texts(both_ends(screen(pairs) if screen else pairs))
+    items: DataFrame
+    with_texts: TextLookup
+    similarity: Similarity
+    screen: Screen | None = None
+
+    def components(self) -> DataFrame:
+        """Map each `node` to its `component`, the smallest node that similar pairs connect it with.
+
+        The smallest nodes themselves get no row.
+        """
+        components, members = self._copies_and_members()
+        pivot_order, pairs_before = F.col("size"), float("inf")
+        while True:
+            pairs, members = _against_pivots(members, pivot_order, self.similarity)
+            components = connected_components(components.union(self._verified(pairs)))
+            unsettled = _unsettled(members, components)
+            rows, pairs_left, most_outsiders = unsettled.agg(
+                F.count("*"), F.sum(F.col("outsiders").cast("double")), F.max("outsiders")
+            ).first()
+            if not rows:
+                return components
+            if not _MANY_PARTNERS * rows < pairs_left < _WORTHWHILE_SHRINK * pairs_before:
+                break
+            members = unsettled.select(*members.columns)
+            pivot_order, pairs_before = F.xxhash64("bucket", "node"), pairs_left
+
+        links = self._links_by_pairs(unsettled)
+        if most_outsiders > CROWD:
+            links = materialize(links).union(self._links_by_blocks(unsettled, spanning=True))
+        return connected_components(components.union(links))
+
+    def all_links(self) -> DataFrame:
+        """Every similar pair of different sets, as the smallest `node` of one and of the `other`.
+
+        No pivot can stand in for a comparison here, so `n` near copies give `n * (n - 1) / 2` rows.
+        """
+        copies, members = self._copies_and_members()
+        everyone = _unsettled(members, copies)
+        by_blocks = self._links_by_blocks(everyone, spanning=False)
+        return self._links_by_pairs(everyone).union(by_blocks).distinct()
+
+    def _copies_and_members(self) -> tuple[DataFrame, DataFrame]:
+        """Each node that repeats a set with the first that has it, and the others' buckets."""
+        copies = materialize(after_first(self.items, "digest", "node").select("node", "first"))
+        originals = self.items.join(lookup_table(copies), "node", "left_anti")
+        postings = originals.select("node", "size", F.explode("buckets").alias("bucket"))
+        shared = materialize(colliding(postings, "node"))
+        return copies.toDF("node", "component"), _thinned(shared, self.with_texts, self.similarity)
+
+    def _links_by_pairs(self, unsettled: DataFrame) -> DataFrame:
+        """The links in buckets with few outsiders, each of which is paired with every member."""
+        members = unsettled.where(F.col("outsiders") <= CROWD)
+        others = members.select("bucket", F.struct(*_MEMBER).alias("other"))
+        meetings = members.where("is_outsider").join(others, "bucket")
+        return self._verified(_possible_pairs(meetings, self.similarity))
+
+    def _links_by_blocks(self, unsettled: DataFrame, spanning: bool) -> DataFrame:
+        blocks = _block_pairs(unsettled.where(F.col("outsiders") > CROWD), self.with_texts)
+        return links_between_blocks(blocks, self.similarity, spanning)
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        ends = self.with_texts(both_ends(self.screen(pairs) if self.screen else pairs))
         sides = ends.groupBy("pair").agg(F.min("text").alias("left"), F.max("text").alias("right"))
-        return similar_pairs(sides, similarity)
-
-    copies = materialize(after_first(items, "digest", "node").select("node", "first"))
-    originals = items.join(lookup_table(copies), "node", "left_anti")
-    postings = originals.select("node", "size", F.explode("buckets").alias("bucket"))
-    members = _thinned(materialize(colliding(postings, "node")), with_texts, similarity)
-
-    components, pivot_order, pairs_before = copies, F.col("size"), float("inf")
-    while True:
-        pairs, members = _against_pivots(members, pivot_order, similarity)
-        components = connected_components(components.union(verified(pairs)))
-        unsettled = _unsettled(members, components)
-        rows, pairs_left, most_outsiders = unsettled.agg(
-            F.count("*"), F.sum(F.col("outsiders").cast("double")), F.max("outsiders")
-        ).first()
-        if not rows:
-            return components
-        if not _MANY_PARTNERS * rows < pairs_left < _WORTHWHILE_SHRINK * pairs_before:
-            break
-        members = unsettled.select(*members.columns)
-        pivot_order, pairs_before = F.xxhash64("bucket", "node"), pairs_left
-
-    has_few = F.col("outsiders") <= CROWD
-    links = verified(_across_clusters(unsettled.where(has_few), similarity))
-    if most_outsiders > CROWD:
-        blocks = _block_pairs(unsettled.where(~has_few), with_texts)
-        links = materialize(links).union(links_between_blocks(blocks, similarity))
-    return connected_components(components.union(links))
+        return similar_sides(sides, self.similarity)
 
 
 def _thinned(postings: DataFrame, with_texts: TextLookup, similarity: Similarity) -> DataFrame:
@@ -140,12 +173,6 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(inside.withColumn("is_outsider", is_outsider).drop("largest"))
 
 
-def _across_clusters(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of an outsider and another member of its bucket."""
-    others = unsettled.select("bucket", F.struct(*_MEMBER).alias("other"))
-    return _possible_pairs(unsettled.where("is_outsider").join(others, "bucket"), similarity)
-
-
 def _block_pairs(unsettled: DataFrame, with_texts: TextLookup) -> DataFrame:
     """The blocks of texts, `left` and `right`, that hold an outsider and a member of its bucket.
 

@@ -12,7 +12,7 @@ from smeltery.llm.batches import map_slices
 from smeltery.llm.buckets import after_first
 from smeltery.llm.components import with_component
 from smeltery.llm.corpus import KEY
-from smeltery.llm.linking import cluster
+from smeltery.llm.linking import Linker
 from smeltery.llm.similarity import Similarity, set_digests
 from smeltery.llm.words import Groups, Words, mix
 from smeltery.storage.scratch import lookup_table, materialize
@@ -78,7 +78,7 @@ def repeated_paragraphs(
         text = F.substring("utf8", F.col("first_byte") + 1, F.col("n_bytes")).cast("string")
         return found.select("node", text.alias("text")).join(rows, "node")
 
-    components = cluster(paragraphs, with_texts, similarity)
+    components = Linker(paragraphs, with_texts, similarity).components()
     spans = materialize(with_component(paragraphs.select("node", *KEY, "start", "end"), components))
     return after_first(spans, "component", "doc").select(*KEY, "start", "end")
 

@@ -50,7 +50,7 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slices(texts, hashed, "size long, shingles array<long>", ["node"])
 
 
-def similar_pairs(sides: DataFrame, similarity: Similarity) -> DataFrame:
+def similar_sides(sides: DataFrame, similarity: Similarity) -> DataFrame:
     """The fields of the struct `pair` where the texts `left` and `right` are similar."""
 
     def overlaps(batch: pa.RecordBatch) -> list:
@@ -67,11 +67,11 @@ def similar_pairs(sides: DataFrame, similarity: Similarity) -> DataFrame:
     return counted.where(similarity.reached(F.col("overlap"), F.col("sizes"))).select("pair.*")
 
 
-def links_between_blocks(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Just enough edges to connect the clusters that have similar texts in `left` and `right`.
+def links_between_blocks(blocks: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """Edges from a larger to a smaller cluster that have similar texts in `left` and `right`.
 
     Both are arrays of a `text` and its cluster, `component`. All overlaps of two blocks are one
-    product of their incidence matrices, so no pair becomes a row.
+    product of their incidence matrices. `spanning` asks for just enough edges to connect as all do.
     """
 
     def link(batch: pa.RecordBatch) -> list:
@@ -83,10 +83,11 @@ def links_between_blocks(blocks: DataFrame, similarity: Similarity) -> DataFrame
             columns = common[start : start + _MATRIX_COLUMNS]
             overlap += _incidence(*left, columns) @ _incidence(*right, columns).T
         similar = np.nonzero(similarity.reached(overlap, both_sizes))
-        ends = [side.field("component").to_numpy()[at] for side, at in zip(sides, similar)]
-        return spanning_edges(np.stack(ends))
+        ends = np.stack([s.field("component").to_numpy()[at] for s, at in zip(sides, similar)])
+        ends = ends[:, ends[0] != ends[1]]
+        return spanning_edges(ends) if spanning else [ends.max(axis=0), ends.min(axis=0)]
 
-    return map_slices(blocks, link, "node long, component long", max_rows=1)
+    return map_slices(blocks, link, "node long, other long", max_rows=1)
 
 
 def _incidence(shingles: np.ndarray, sets: Groups, columns: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from smeltery.llm.jaccard_join import (
     parity_sketches,
     pigeonhole_keys,
     similar_groups,
+    similar_pairs,
 )
 from smeltery.llm.words import Words
 from tests.frames import bag, by_key
@@ -21,6 +22,7 @@ from tests.llm.texts import (
     prose,
     shingles,
     similar_clusters,
+    similar_keys,
     with_clashing_columns,
 )
 
@@ -79,6 +81,15 @@ def test_further_pivot_rounds_change_nothing(spark, monkeypatch):
     assert_groups_as_by_brute_force(spark, crowds())
 
 
+def test_the_whole_join_has_every_link_between_different_texts_once(spark):
+    texts, class_of = dict(enumerate([*families(), *crowds(), *ODD_TEXTS])), {}
+    sets = {id: frozenset(shingles(text)) for id, text in texts.items() if shingles(text)}
+    expected = {id: class_of.setdefault(own, id) for id, own in sets.items()}
+    pairs, members = similar_pairs(documents(spark, texts.items()))
+    assert by_key(members, "doc_id", "class_id") == expected
+    assert bag(pairs) == dict.fromkeys(similar_keys({id: own for own, id in class_of.items()}), 1)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     copies = [(5, "a b"), (5, "a b"), (9, "A  b"), (None, "a b")]
     others = [(5, "other"), (None, "alone"), (1, None), (2, None)]

@@ -87,11 +87,15 @@ def smallest_reachable(nodes, edges):
     return {node: min(members) for node, members in group.items()}
 
 
-def similar_clusters(sets, percent=80):
-    """For each key of `sets`, the smallest key that similar pairs connect it with."""
-    links = [
+def similar_keys(sets):
+    """The pairs of keys whose sets have a Jaccard similarity of at least 0.8."""
+    return [
         (a, b)
         for (a, one), (b, other) in combinations(sets.items(), 2)
-        if one and (100 + percent) * len(one & other) >= percent * (len(one) + len(other))
+        if (common := len(one & other)) and 5 * common >= 4 * (len(one) + len(other) - common)
     ]
-    return smallest_reachable(sets, links)
+
+
+def similar_clusters(sets):
+    """For each key of `sets`, the smallest key that similar pairs connect it with."""
+    return smallest_reachable(sets, similar_keys(sets))
