@@ -1,7 +1,6 @@
 """Following a bronze table that another job appends to, taking only what is new each time."""
 
 import json
-from collections import defaultdict
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
@@ -26,7 +25,7 @@ def follow_job(
     """Carry the loads appended to `bronze` since the last run into silver and gold.
 
     All missed loads are taken in one batch, and a load only once it is complete. Progress is the
-    number of each source's last load. If bronze is rebuilt, the job refuses to go on until reset.
+    span of each source's load numbers. If bronze is rebuilt, the job must be reset.
     """
     layout = bronze.state().layout()
     if layout is None or BATCH_COLUMN not in layout.partition_by:
@@ -36,15 +35,11 @@ def follow_job(
         offset = _offset(bronze)
         if previous and json.loads(previous)["base"] != offset["base"]:
             raise ProgressError(f"{bronze.name} was rebuilt; reset the job that follows it")
-        return json.dumps(offset) if offset["last_loads"] != _last_loads(previous) else None
+        is_news = offset["loads"] != (json.loads(previous)["loads"] if previous else {})
+        return json.dumps(offset) if is_news else None
 
     def read(previous: str | None, offset: str) -> DataFrame:
-        taken = _last_loads(previous)
-        loads = [
-            _is_from(source) & F.col(BATCH_COLUMN).between(taken.get(source, -1) + 1, last)
-            for source, last in _last_loads(offset).items()
-        ]
-        return bronze.read().where(reduce(or_, loads)).drop(BATCH_COLUMN)
+        return bronze.read().where(_is_within(offset) & ~_is_within(previous)).drop(BATCH_COLUMN)
 
     def poll(checkpoint: Checkpoint) -> None:
         for batch in checkpoint.batches(advance, read):
@@ -62,18 +57,20 @@ def _tally(events: DataFrame) -> DataFrame:
 
 
 def _offset(table: Table) -> dict:
-    """The table's identity and the highest load of each source, whose name is "" if it has one."""
-    state, last_loads = table.state(), defaultdict(int)
+    """The table's identity, and the lowest and highest load of each source; a sole one is ""."""
+    state, loads = table.state(), {}
     for partition in state.partitions:
         values = dict(level.split("=") for level in partition.split("/"))
-        source = unquote(values.get(SOURCE_COLUMN, ""))
-        last_loads[source] = max(last_loads[source], int(values[BATCH_COLUMN]))
-    return {"base": state.base and state.base.token, "last_loads": last_loads}
-
-
-def _last_loads(offset: str | None) -> dict[str, int]:
-    return json.loads(offset)["last_loads"] if offset else {}
-
-
-def _is_from(source: str) -> Column:
-    return F.col(SOURCE_COLUMN) == source if source else F.lit(True)
+        source, number = unquote(values.get(SOURCE_COLUMN, "")), int(values[BATCH_COLUMN])
+        numbers = [number, *loads.get(source, ())]
+        loads[source] = [min(numbers), max(numbers)]
+    return {"base": state.base and state.base.token, "loads": loads}
+
+
+def _is_within(offset: str | None) -> Column:
+    """Whether a bronze row belongs to one of an offset's loads."""
+    conditions = [
+        F.col(BATCH_COLUMN).between(*span) & (F.col(SOURCE_COLUMN) == source if source else True)
+        for source, span in (json.loads(offset)["loads"] if offset else {}).items()
+    ]
+    return reduce(or_, conditions, F.lit(False))
