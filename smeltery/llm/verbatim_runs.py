@@ -21,21 +21,16 @@ from smeltery.storage.scratch import lookup_table, materialize
 def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """Keys and word spans, `start` to `end`, covering just the windows seen in an earlier text."""
     stretches = materialize(colliding(_stretches(texts, min_words), "doc").drop("crowded"))
-    originals = materialize(
-        stretches.groupBy("bucket", "content")
-        .agg(F.min(F.struct(*KEY, "start", "end")).alias("first"))
-        .select("bucket", "first.*")
-    )
-    varied = lookup_table(originals.groupBy("bucket").count().where("count > 1").select("bucket"))
-    windows = _windows(texts, originals.join(varied, "bucket"), min_words)
-    whole, partial = (
-        after_first(rows, "content", "doc").select(*KEY, "start", "end")
-        for rows in (stretches, windows)
-    )
-    return whole.union(partial)
-
-
-def word_spans(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, Groups]:
+    contents = materialize(stretches.groupBy("bucket", "content").agg(F.min("doc").alias("first")))
+    stretches = materialize(stretches.join(lookup_table(contents), ["bucket", "content"]))
+    varied = lookup_table(contents.groupBy("bucket").count().where("count > 1").select("bucket"))
+    windows = _windows(texts, stretches.where("doc = first").join(varied, "bucket"), min_words)
+    span = *KEY, "start", "end"
+    in_part = after_first(windows, "content", "doc").select(*span)
+    return stretches.where("doc > first").select(*span).union(in_part)
+
+
+def _word_spans(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, Groups]:
     """Each text's list of `start` and `end` in the numbering of `words`, divided by text."""
     per_text, flat = Groups(spans.value_lengths().fill_null(0).to_numpy()), spans.flatten()
     before = per_text.spread(words.per_text.starts)
@@ -64,7 +59,7 @@ def _windows(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFram
 
     def unroll(batch: pa.RecordBatch) -> list:
         words = Words(batch["text"])
-        starts, ends, per_text = word_spans(batch["spans"], words)
+        starts, ends, per_text = _word_spans(batch["spans"], words)
         windows = Groups(ends - starts - min_words + 1)
         firsts = windows.count_from(starts)
         return [_hashed(words, firsts, firsts + min_words, Groups(per_text.sum(windows.sizes)))]

@@ -29,6 +29,7 @@ def corpus():
         [passage[:20], passage[20:40], [word.upper() for word in passage[40:60]], prose(5, 9)],
         [other, prose(6, 3), other],
         [prose(7, 1) + other],
+        [(prose(10, 60) + other + prose(11, 60)) * 2],
         [long],
         [prose(8, 5), long[90_000:90_051] + prose(9, 80)],
         *([prose(-seed, 12), altered(passage, seed % 4, seed)] for seed in range(10, 50)),
