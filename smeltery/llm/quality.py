@@ -40,7 +40,7 @@ class Rule:
 
     def rejects_from(self) -> Column:
         """The first level that rejects a text; one more than `LEVELS` if none does."""
-        ratio = F.try_divide(*map(F.expr, self.signal))
+        ratio = F.try_divide(*self.signal)
         steps = (ratio - self.lenient) / (self.strict - self.lenient) * (LEVELS - 1)
         level = F.least(F.floor(steps) + 2, F.lit(LEVELS + 1))
         return F.greatest(level, F.lit(1))
@@ -50,7 +50,7 @@ RULES = (
     Rule("symbols", ("n_symbols", "n_words"), lenient=1.0, strict=0.1),
     Rule("punctuation", ("n_punctuation", "word_chars"), lenient=0.5, strict=0.15),
     Rule("digits", ("n_digits", "word_chars"), lenient=0.8, strict=0.3),
-    Rule("capitals", ("n_upper", "n_upper + n_lower"), lenient=0.9, strict=0.3),
+    Rule("capitals", ("n_upper", "word_chars"), lenient=0.8, strict=0.3),
     Rule("duplicate_lines", ("n_dup_lines", "n_lines"), lenient=0.8, strict=0.3),
     Rule("long_words", ("word_chars", "n_words"), lenient=30.0, strict=10.0),
     Rule("short_words", ("word_chars", "n_words"), lenient=1.5, strict=3.0),

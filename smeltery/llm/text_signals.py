@@ -1,7 +1,7 @@
 """Counts that describe the surface of a text, for quality rules to work on."""
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase, digits, punctuation, whitespace
+from string import ascii_uppercase, digits, punctuation, whitespace
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,6 @@ _CHARACTER_CLASSES = {
     "n_punctuation": punctuation,
     "n_digits": digits,
     "n_upper": ascii_uppercase,
-    "n_lower": ascii_lowercase,
 }
 _COUNTS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_CHARACTER_CLASSES)
 
@@ -30,7 +29,7 @@ def text_signals(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     - `n_words`: runs of anything but ASCII white space; `word_chars`: their code points.
     - `n_lines`: lines with a word; `n_dup_lines`: those equal to an earlier line.
     - `n_repeat_words`: words in any five-word window that the text has more than once.
-    - `n_symbols`, `n_punctuation`, `n_digits`, `n_upper`, `n_lower`: ASCII characters of each kind.
+    - `n_symbols`, `n_punctuation`, `n_digits`, `n_upper`: ASCII characters of each kind.
     """
     columns = ", ".join(f"{name} long" for name in _COUNTS)
     return map_slices(rows.select(*keep, "text"), _count, columns, keep, max_rows=2**10)
