@@ -22,10 +22,13 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
-    # The parser's own size limits would let one extreme field void a valid record. That on a
-    # field's name, 50,000 characters, can't be lifted.
+    # The parser's own size limits would let one extreme field void a valid record.
     **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
+# Its limit on a name's bytes can't be lifted, so `record` drops the spelling of names near that.
+_LONGEST_NAME = 50_000
+_CHARACTER = r'[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+_OVERLONG_NAME = rf'(")(?:{_CHARACTER}){{{_LONGEST_NAME // 5},}}+("\s*:)|({_JSON_STRING})'
 _ZONED_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _END_OF_MINUTES = len("2000-01-01T00:00")
 
@@ -34,7 +37,9 @@ def record(text: Column | str, names: Sequence[str] = ()) -> Column:
     """The named fields of a text, for `field_token`; null unless it is one JSON object."""
     fields = [_PREFIX + name for name in names] + ["end"]
     shape = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    return _parse(text, shape, lambda tokens: tokens)
+    is_long = F.octet_length(text) >= _LONGEST_NAME
+    shortened = F.when(is_long, F.regexp_replace(text, _OVERLONG_NAME, "$1$2$3"))
+    return _parse(F.coalesce(shortened, text), shape, lambda tokens: tokens)
 
 
 def field_token(parsed: Column, name: str) -> Column:

@@ -118,9 +118,17 @@ def test_only_line_feeds_end_lines_and_blank_lines_are_numbered(spark):
     assert tuples(loadable_lines(files), "line_no", "line") == [(1, "a\rb\r"), (4, "c\r")]
 
 
-@pytest.mark.parametrize(
-    "value", ["[" * 5000 + "]" * 5000, "9" * 5000, f'"{"x" * 21_000_000}"'], ids=len
-)
-def test_an_extreme_extra_field_leaves_the_others_intact(spark, value):
-    rows = frame(spark, "text STRING", [(f'{{"extra": {value}, "id": 7}}',)])
-    assert tuples(decode_records(rows, "text"), "id", "problem") == [(7, None)]
+EXTREME_FIELDS = {
+    "deep": f'"extra": {"[" * 5000}{"]" * 5000}',
+    "long number": f'"extra": {"9" * 5000}',
+    "long string": f'"extra": "{"x" * 21_000_000}"',
+    "long name": json.dumps('é"\\' * 20_000) + " : 1",
+}
+
+
+@pytest.mark.parametrize("kind", EXTREME_FIELDS)
+def test_an_extreme_extra_field_leaves_the_others_intact(spark, kind):
+    label = "y" * 20_000
+    text = f'{{"event_type": "{label}", {EXTREME_FIELDS[kind]}, "id": 7}}'
+    decoded = decode_records(frame(spark, "text STRING", [(text,)]), "text")
+    assert tuples(decoded, "id", "event_type", "problem") == [(7, label, None)]
