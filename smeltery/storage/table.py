@@ -71,17 +71,17 @@ class Table:
             self._catch_up()
             return self.database.spark.catalog.getTable(str(self._entry)).description
 
-    def publish(self) -> None:
-        """Point the catalog at the newest writes, again if another process adds one meanwhile."""
+    def publish(self, state: State | None = None) -> None:
+        """Point the catalog at the newest state, again if another process changes that."""
         with _CATALOG_LOCK:
-            published = None
-            while (state := self.state()).base and state.version != published:
+            state, published = state or self.state(), None
+            while state.base and state.version != published:
                 try:
                     self._show(state)
                 except AnalysisException:
                     # Another process may have defined the table between our look and our change.
                     self._show(state)
-                published = state.version
+                state, published = self.state(), state.version
 
     def writes(self) -> list[Write]:
         """The whole history of finished writes since the table was last dropped, oldest first."""
@@ -100,15 +100,18 @@ class Table:
         """The time now, or just after the table's newest write if this clock is behind."""
         return _next_start(self.state())
 
-    def prepare(self, layout: Layout) -> None:
-        """Get the table ready for incremental writes.
+    def prepare(self, layout: Layout) -> State:
+        """Get the table ready for incremental writes, and return its state.
 
         A missing table is created without rows. An existing one must have this partitioning.
         """
-        if not self.exists():
-            self._create(layout)
-        elif not (stored := self.state().layout()) or stored.partition_by != layout.partition_by:
+        with _CATALOG_LOCK:
+            state = self._catch_up()
+            if not state.base and not self._entry.exists():
+                return self._create(layout, state)
+        if not (stored := state.layout()) or stored.partition_by != layout.partition_by:
             raise ValueError(f"table {self._entry} was built by another job; drop it first")
+        return state
 
     def replace(
         self,
@@ -126,14 +129,13 @@ class Table:
         `started`, so that a slow early run can't bury the result of a later one.
         """
         state = self.state()
-        if not (write := tag and self._receipts.tagged(tag, state)):
-            if comment is None and (stored := state.layout()):
-                comment = stored.comment
-            write = self._new_write(Scope.WHOLE, tag, started or _next_start(state))
-            rows.write.partitionBy(*partition_by).parquet(write.folder.uri)
-            layout = Layout(rows.schema, tuple(partition_by), comment, tuple(internal))
-            self._receipts.add(write, layout)
-        self.publish()
+        if write := self._repeated(tag, state):
+            return write
+        if comment is None and (stored := state.layout()):
+            comment = stored.comment
+        write = self._new_write(Scope.WHOLE, tag, started or _next_start(state))
+        rows.write.partitionBy(*partition_by).parquet(write.folder.uri)
+        self._finish(write, Layout(rows.schema, tuple(partition_by), comment, tuple(internal)))
         return write
 
     def replace_partitions(self, rows: DataFrame, *, clear: Iterable = (), tag: str = "") -> Write:
@@ -143,18 +145,17 @@ class Table:
         emptied even if no row falls in them.
         """
         state = self.state()
-        if not (write := tag and self._receipts.tagged(tag, state)):
-            if not (stored := state.layout()) or not stored.partition_by:
-                raise ValueError(f"there is no partitioned table {self._entry}")
-            layout = stored.widened(rows.schema)
-            write = self._new_write(Scope.PARTITIONS, tag, _next_start(state))
-            rows.write.partitionBy(*layout.partition_by).parquet(write.folder.uri)
-            for value in clear:
-                (column,) = layout.partition_by
-                name = f"{column}={NULL_PARTITION if value is None else value}"
-                (write.folder / name).make_folder()
-            self._receipts.add(write, layout)
-        self.publish()
+        if write := self._repeated(tag, state):
+            return write
+        if not (stored := state.layout()) or not stored.partition_by:
+            raise ValueError(f"there is no partitioned table {self._entry}")
+        layout = stored.widened(rows.schema)
+        write = self._new_write(Scope.PARTITIONS, tag, _next_start(state))
+        rows.write.partitionBy(*layout.partition_by).parquet(write.folder.uri)
+        for value in clear:
+            (column,) = layout.partition_by
+            (write.folder / f"{column}={NULL_PARTITION if value is None else value}").make_folder()
+        self._finish(write, layout)
         return write
 
     def drop(self) -> None:
@@ -181,15 +182,25 @@ class Table:
                 folders.append(folder)
         return [folder.uri for folder in folders]
 
-    def _create(self, layout: Layout) -> None:
+    def _create(self, layout: Layout, state: State) -> State:
         # Ranked first, so that it can't bury the rows of a job that has just created the table too.
-        write = self._new_write(Scope.WHOLE, _CREATED, self.state().dropped + 1)
+        write = self._new_write(Scope.WHOLE, _CREATED, state.dropped + 1)
         # Partitions will lie elsewhere, where `readStream.table` doesn't look. Without a folder it
         # fails instead of finding nothing; `streaming.following` reads such a table.
         if not layout.partition_by:
             write.folder.make_folder()
-        self._receipts.add(write, layout)
-        self.publish()
+        return self._finish(write, layout)
+
+    def _repeated(self, tag: str, state: State) -> Write | None:
+        """The earlier write with this tag, if any; it may have stopped before it was published."""
+        if write := self._receipts.tagged(tag, state) if tag else None:
+            self.publish()
+        return write
+
+    def _finish(self, write: Write, layout: Layout) -> State:
+        with _CATALOG_LOCK:
+            self.publish(state := self._receipts.add(write, layout))
+        return state
 
     def _catch_up(self) -> State:
         """Make the catalog follow the receipts, unless its entry is one that plain Spark made."""
@@ -200,7 +211,7 @@ class Table:
         if version == state.version:
             _shown[self._home.uri] = state
         elif state.base and version is not None:
-            self.publish()
+            self.publish(state)
         elif version:
             self._entry.drop()
         return state
@@ -210,7 +221,7 @@ class Table:
         before = _shown.pop(self._home.uri, None)
         if not (before and self._entry.exists() and self._entry.version() == before.version):
             before = None
-        if not before or before.base.name != state.base.name:
+        if not (before and _has_grown(before, state)):
             self.database.create()
             base = state.base.folder.uri
             self._entry.point_at(state.version, state.layout(), base, state.partitions)
@@ -222,5 +233,11 @@ class Table:
         return Write(self._home, started, uuid.uuid4().hex[:8], scope, tag)
 
 
+def _has_grown(before: State, after: State) -> bool:
+    """Whether the same table has only gained or replaced partitions."""
+    same_base = before.base.name == after.base.name
+    return same_base and before.partitions.keys() <= after.partitions.keys()
+
+
 def _next_start(state: State) -> int:
     return max([time.time_ns(), *(write.started + 1 for write in state.provided)])

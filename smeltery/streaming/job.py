@@ -117,8 +117,7 @@ class Job(ABC):
         """Create missing tables, and find the checkpoint that goes with the tables."""
         origins, stored = {}, []
         for table in self._tables():
-            table.prepare(self.layouts[table.name])
-            writes = table.state().writes
+            writes = table.prepare(self.layouts[table.name]).writes
             origins[table.name] = writes[0].token
             tags = filter(None, (_BATCH_TAG.match(write.tag) for write in writes))
             stored.append({tag["job"]: int(tag["batch"]) for tag in tags})
