@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.batches import map_slices, slices
@@ -137,10 +137,18 @@ def _scored_words(counts: DataFrame, model: SubwordModel) -> DataFrame:
     return materialize(scored).withColumns(terms)
 
 
+def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` words. Only distinct counts are sorted: under sqrt(2n) for `n` tokens."""
+    tallies = words.groupBy("count").agg(F.count("*").alias("words"))
+    ranked = tallies.withColumn("rank", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    [too_rare] = ranked.where(F.col("rank") > limit).agg(F.max("count")).first()
+    return words if too_rare is None else words.where(F.col("count") > too_rare)
+
+
 def _sums_per_text(texts: DataFrame, scored: DataFrame, frequent_words: int) -> DataFrame:
     """Per row: `doc_id`, `n_words` and the sum of each term over its words."""
     terms = [name for name in scored.columns if name not in ("word", "count")]
-    frequent = scored.orderBy(F.desc("count")).limit(frequent_words).toArrow()
+    frequent = _most_frequent(scored, frequent_words).toArrow()
     spellings = pd.Index(frequent["word"].to_pylist(), dtype=object)
     # A word that isn't listed is looked up at -1, where it finds a zero.
     values = [np.append(frequent[term].to_numpy(), 0) for term in terms]
