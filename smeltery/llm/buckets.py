@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from smeltery.storage.scratch import lookup_table
 
 CROWD = 16
-# A bucket is hot if this many of its rows are among those of one owner in `_PROBE_ONE_IN`.
-_PROBE_ONE_IN, _PROBE_HITS = 32, 4
+# The probe has the rows of one owner in so many.
+_PROBE_ONE_IN = 32
+# A hot bucket has this many of its rows, and a share so large that there are at most `_MOST_HOT`.
+_PROBE_HITS, _MOST_HOT = 4, 2**14
 
 
 def colliding(postings: DataFrame, owner: str) -> DataFrame:
@@ -17,12 +19,12 @@ def colliding(postings: DataFrame, owner: str) -> DataFrame:
     All postings are shuffled once. A probe of a few owners first finds the hot buckets, whose rows
     are then salted by `owner`; it decides where rows go and never which rows are returned.
     """
-    probe = postings.where(F.pmod(F.xxhash64(owner), _PROBE_ONE_IN) == 0).groupBy("bucket").count()
-    hot = probe.where(F.col("count") >= _PROBE_HITS).select("bucket", F.lit(True).alias("hot"))
-    is_hot = F.col("hot").isNotNull()
-    salted = postings.join(lookup_table(hot), "bucket", "left").select(
-        *postings.columns, F.when(is_hot, F.col(owner)).alias("salt")
-    )
+    probe = postings.where(F.pmod(F.xxhash64(owner), _PROBE_ONE_IN) == 0)
+    least_hits = max(_PROBE_HITS, probe.count() / _MOST_HOT)
+    hot = probe.groupBy("bucket").count().where(F.col("count") >= least_hits).collect()
+    listed = ", ".join(f"{row.bucket}L" for row in hot)
+    is_hot = F.expr(f"bucket IN ({listed})") if hot else F.lit(False)
+    salted = postings.withColumn("salt", F.when(is_hot, F.col(owner)))
     counted = salted.withColumn("members", F.count("*").over(Window.partitionBy("bucket", "salt")))
     crowded = F.col("salt").isNotNull() | (F.col("members") > CROWD)
     shared = counted.where(crowded | (F.col("members") > 1))
