@@ -7,9 +7,9 @@ as full as it should be, so ranges follow the rows, be their positions dense or
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -85,13 +85,12 @@ class KeyRanges:
         return in_partitions(self._stored, RANGE, ranges).drop(RANGE)
 
     def _finer(self, bounds: list[int], positions: DataFrame, new_rows: int) -> list[int]:
-        """The bounds, plus cuts through the ranges in which a sample finds too many positions."""
+        """The bounds, plus cuts through the ranges in which a sample finds too many rows."""
         range_rows = max(self.grain * len(bounds), math.isqrt(self.grain * new_rows))
-        one_in = max(range_rows // _SAMPLES_PER_RANGE, 1)
-        sampled = positions.where(F.pmod(F.xxhash64("position"), one_in) == 0).distinct().collect()
-        cuts = []
-        for _, inside in groupby(sorted(row[0] for row in sampled), partial(bisect_right, bounds)):
-            cuts += list(inside)[_SAMPLES_PER_RANGE : 1 - _SAMPLES_PER_RANGE : _SAMPLES_PER_RANGE]
+        sampled = positions.sample(min(_SAMPLES_PER_RANGE / range_rows, 1.0), seed=0)
+        tallies, cuts = sorted(sampled.groupBy("position").count().collect()), []
+        for _, inside in groupby(tallies, lambda tally: bisect_right(bounds, tally.position)):
+            cuts += _cuts(list(inside))
         return sorted([*bounds, *cuts])
 
     def _placed(self, rows: DataFrame, bounds: list[int]) -> DataFrame:
@@ -104,3 +103,13 @@ class KeyRanges:
             return F.when(is_reached, index + stride).otherwise(index)
 
         return rows.withColumn(RANGE, F.get(listed, F.aggregate(F.lit(strides), F.lit(0), advance)))
+
+
+def _cuts(tallies: Sequence[tuple[int, int]]) -> Iterator[int]:
+    """Where to cut sorted positions, given their sampled rows, so that each part is full enough."""
+    behind, ahead = 0, sum(rows for _, rows in tallies)
+    for position, rows in tallies:
+        if min(behind, ahead) >= _SAMPLES_PER_RANGE:
+            yield position
+            behind = 0
+        behind, ahead = behind + rows, ahead - rows

@@ -9,6 +9,7 @@ from smeltery.sources.datasets import FEED, REVISIONS, TOPIC
 from smeltery.storage import Table
 from smeltery.storage.key_ranges import RANGE, KeyRanges
 from smeltery.streaming.deduplication import deduplication_job
+from smeltery.streaming.hourly import HOURLY_SUMMARY, hourly_summary_job
 from smeltery.streaming.layers import medallion_job, summary_job
 from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
@@ -28,6 +29,15 @@ def test_one_label_rewrites_a_small_part_of_gold(spark, database, tmp_path, buil
     assert_same_rows(database.read(GOLD), summarize(clean(FEED.read(spark, str(tmp_path)))))
 
 
+def test_one_event_rewrites_only_a_few_hours_of_hourly_gold(spark, database, tmp_path):
+    inbox, hours = Inbox(spark, FEED, tmp_path), [at(hours=hour) for hour in range(50)]
+    job = hourly_summary_job(inbox.stream, database)
+    inbox.add(*[event(1, f"label {n}", 1.0, hour, hour) for hour in hours for n in range(200)])
+    assert rows_written(job, HOURLY_SUMMARY) == 10_000
+    inbox.add(event(event_ts=hours[20], arrived_ts=hours[20]))
+    assert 200 < rows_written(job, HOURLY_SUMMARY) < 1500
+
+
 def test_one_revision_rewrites_a_small_part_and_a_repeat_nothing(spark, database, tmp_path):
     revisions = Inbox(spark, REVISIONS, tmp_path)
     seed_bronze(feed(spark, event()).drop("id").crossJoin(spark.range(400_000)), database)
