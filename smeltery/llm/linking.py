@@ -15,12 +15,13 @@ those pairs:
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.buckets import CROWD, after_first, colliding
 from smeltery.llm.components import connected_components, with_component
-from smeltery.llm.similarity import Similarity, links_between_blocks, shingle_sets, similar_sides
+from smeltery.llm.rare_shingles import by_rarest_shingles
+from smeltery.llm.similarity import Similarity, links_between_blocks, similar_sides
 from smeltery.storage.scratch import lookup_table, materialize
 
 # Takes rows with a `node` and adds that node's `text`. It may return a row more than once.
@@ -116,21 +117,9 @@ class Linker:
 
 
 def _thinned(postings: DataFrame, with_texts: TextLookup, similarity: Similarity) -> DataFrame:
-    """Bucket members with their `reach`: the most shingles that a pair meeting there can share.
-
-    A crowded member moves to the buckets of its rarest shingles. A pair is due in the bucket of its
-    rarest common shingle, so it can share only that one and those that are more frequent.
-    """
-    crowd = with_texts(postings.where("crowded").select("node").distinct()).dropDuplicates(["node"])
-    sets = materialize(shingle_sets(crowd, similarity))
-    shingles = sets.select("node", "size", F.explode("shingles").alias("bucket"))
-    frequencies = lookup_table(shingles.groupBy("bucket").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    dealt = (
-        shingles.join(frequencies, "bucket")
-        .select("bucket", "node", "size", F.row_number().over(commonest_first).alias("reach"))
-        .where(100 * F.col("reach").cast("long") >= similarity.percent * F.col("size"))
-    )
+    """Bucket members with their `reach`: the most shingles that a pair meeting there can share."""
+    crowd = with_texts(postings.where("crowded").select("node").distinct())
+    dealt = by_rarest_shingles(crowd, similarity)
     uncrowded = postings.where("NOT crowded").selectExpr("bucket", "node", "size", "size AS reach")
     return materialize(uncrowded.union(dealt)).withColumn("component", F.col("node"))
 
@@ -197,7 +186,8 @@ def _block_pairs(unsettled: DataFrame, with_texts: TextLookup) -> DataFrame:
     ends = F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
     pairs = present.where("has_outsider").join(others, "bucket").select(*ends).distinct()
     contents = F.collect_set(F.struct("component", "text"))
-    blocks = materialize(with_texts(placed).groupBy("block").agg(contents.alias("texts")))
+    # Rebalancing lets Spark split the many partners of one block among tasks.
+    blocks = with_texts(placed).groupBy("block").agg(contents.alias("texts")).hint("rebalance")
     joined = pairs.join(blocks.toDF("a", "left"), "a").join(blocks.toDF("b", "right"), "b")
     return joined.select("left", "right")
 

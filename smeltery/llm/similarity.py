@@ -40,16 +40,6 @@ def set_digests(shingles: np.ndarray, sets: Groups) -> pa.Array:
     return digests.cast(pa.binary())
 
 
-def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` with the hashes of its `text`'s distinct `shingles` and their number, `size`."""
-
-    def hashed(batch: pa.RecordBatch) -> list:
-        shingles, sets = Words(batch["text"]).shingle_sets(similarity.shingle_words)
-        return [sets.sizes, sets.lists(shingles)]
-
-    return map_slices(texts, hashed, "size long, shingles array<long>", ["node"])
-
-
 def similar_sides(sides: DataFrame, similarity: Similarity) -> DataFrame:
     """The fields of the struct `pair` where the texts `left` and `right` are similar."""
 

@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from smeltery.llm import linking
+from smeltery.llm import linking, rare_shingles
 from smeltery.llm.jaccard_join import (
     drop_near_duplicates,
     hamming_distance,
@@ -73,6 +73,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 
 def test_crowds_are_resolved_exactly_in_several_blocks(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(linking, "_BLOCK_SHINGLES", 2**13)
+    monkeypatch.setattr(rare_shingles, "_PACK_BYTES", 2**14)
     assert_groups_as_by_brute_force(spark, crowds())
 
 
