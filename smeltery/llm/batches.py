@@ -15,6 +15,7 @@ SLICE_ROWS = 2**14
 
 Kernel = Callable[[pa.RecordBatch], Sequence]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
@@ -40,7 +41,17 @@ def map_slices(
             made = [pa.array(*column) for column in zip(kernel(piece), types, strict=True)]
             yield pa.record_batch([*(piece[name] for name in keep), *made], names=names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for texts. A session with no limit of its own on a batch's bytes is given one.
+
+    At Spark's default, each task holds several copies of 64 MB outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def slices(

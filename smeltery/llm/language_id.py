@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.batches import as_strings, map_slices, slices
+from smeltery.llm.batches import as_strings, map_batches, map_slices, slices
 from smeltery.llm.corpus import KEY, keyed_texts, with_findings
 from smeltery.llm.words import Groups, mix
 
@@ -60,7 +60,7 @@ def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMo
             yield pa.record_batch({"lang": [language], "profile": [profile]})
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    partial = labelled.mapInArrow(bundle, "lang string, profile array<long>")
+    partial = map_batches(labelled, bundle, "lang string, profile array<long>")
     totals = partial.select("lang", F.posexplode("profile")).groupBy("lang", "pos").sum("col")
     in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))
     rows = totals.groupBy("lang").agg(in_order["total"]).take(MAX_LANGUAGES + 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.llm.batches import slices
+from smeltery.llm.batches import map_batches, slices
 from smeltery.llm.warc_format import Chunk, WarcError, read_archive, write_record
 from smeltery.storage.files import Location
 from smeltery.storage.loose_files import list_files, open_store
@@ -70,7 +70,7 @@ def write_archives(
     rows = chunks.select(*_WRITTEN)
     if not in_order:
         rows = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
-    manifest = rows.mapInArrow(write, "uri string, records long, bytes long")
+    manifest = map_batches(rows, write, "uri string, records long, bytes long")
     manifest.write.parquet((home / _MANIFEST).uri)
     return list_archives(spark, folder)
 
