@@ -5,7 +5,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,7 @@ from smeltery.streaming.hourly import hourly_summary_job, late_events_job
 from smeltery.streaming.job import Job, StreamJob, discarded_checkpoints, run_together
 from smeltery.streaming.layers import bronze_job, medallion_job, summary_job
 from smeltery.streaming.matching import matching_job
+from smeltery.streaming.retention import expire, expiring_medallion_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from smeltery.streaming.spells import spells_job
 from smeltery.streaming.topic import junk_rate_job, topic_medallion_job
@@ -38,6 +39,7 @@ from smeltery.streaming.versions import history_job
 STREAMS: dict[str, tuple[list[Dataset], list[Callable[..., StreamJob]]]] = {
     "bronze": ([FEED], [bronze_job]),
     "medallion": ([FEED], [medallion_job]),
+    "expiring-medallion": ([FEED], [expiring_medallion_job]),
     "summary": ([FEED], [summary_job]),
     "hourly": ([FEED], [hourly_summary_job, late_events_job]),
     "deduplicate": ([FEED], [deduplication_job]),
@@ -118,6 +120,12 @@ def _follow(spark: SparkSession, arguments: Arguments) -> None:
     _run_streams([follow_job(bronze, _database(spark, arguments), arguments.progress)], arguments)
 
 
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Take old rows out of the bronze and silver that `stream expiring-medallion` feeds."""
+    run_time = arguments.run_time or datetime.now(UTC)
+    expire(_database(spark, arguments), timedelta(days=arguments.keep_days), run_time)
+
+
 def _replay_held(spark: SparkSession, arguments: Arguments) -> None:
     """Put the records that `stream screen-topic` held through the layers, with a fixed parser."""
     parse = pkgutil.resolve_name(arguments.parser) if arguments.parser else parse_quoted_amounts
@@ -224,6 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     follow = subcommand("follow", _follow, in_named, _stream_options)
     follow.add_argument("--bronze-database", required=True, help="the database that holds bronze")
 
+    expiry = subcommand("expire", _expire, in_named)
+    expiry.add_argument("--keep-days", type=float, required=True, help="the retention period")
+    expiry.add_argument("--run-time", type=_instant, help="where that period ends (default: now)")
+
     replay = subcommand("replay-held", _replay_held, in_named)
     replay.add_argument("--parser", metavar="MODULE:FUNCTION", help="default: read quoted amounts")
 

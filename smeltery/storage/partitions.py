@@ -1,6 +1,6 @@
 """Reading and writing just some partitions of a table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,12 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
 
     They are given as text, since not every date that Spark can hold survives a trip to Python.
     """
-    return [row[0] for row in _as_text(rows.select(column).distinct(), column).collect()]
+    return [value for (value,) in partition_keys(rows, [column])]
+
+
+def partition_keys(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str | None, ...]]:
+    """Like `partition_values`, for a table with several partition columns."""
+    return [tuple(row) for row in _as_text(rows.select(*columns).distinct(), *columns).collect()]
 
 
 def in_partitions(rows: DataFrame, column: str, values: Collection) -> DataFrame:
@@ -58,5 +63,5 @@ def _any_of(conditions: list[Column]) -> Column:
     return _any_of(conditions[0::2]) | _any_of(conditions[1::2])
 
 
-def _as_text(rows: DataFrame, column: str) -> DataFrame:
-    return rows.withColumn(column, F.col(column).cast("string"))
+def _as_text(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumns({column: F.col(column).cast("string") for column in columns})

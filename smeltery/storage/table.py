@@ -141,8 +141,8 @@ class Table:
     def replace_partitions(self, rows: DataFrame, *, clear: Iterable = (), tag: str = "") -> Write:
         """Replace the partitions that `rows` fall in, and add any new columns to the table.
 
-        `clear` lists values of a sole date or integer partition column whose partitions are to be
-        emptied even if no row falls in them.
+        `clear` lists partitions that are to be emptied even if no row falls in them, each by its
+        date or integer, or by a tuple of those if the table has several partition columns.
         """
         state = self.state()
         if write := self._repeated(tag, state):
@@ -152,9 +152,8 @@ class Table:
         layout = stored.widened(rows.schema)
         write = self._new_write(Scope.PARTITIONS, tag, _next_start(state))
         rows.write.partitionBy(*layout.partition_by).parquet(write.folder.uri)
-        for value in clear:
-            (column,) = layout.partition_by
-            (write.folder / f"{column}={NULL_PARTITION if value is None else value}").make_folder()
+        for key in clear:
+            (write.folder / _partition_name(layout, key)).make_folder()
         self._finish(write, layout)
         return write
 
@@ -233,6 +232,11 @@ class Table:
         return Write(self._home, started, uuid.uuid4().hex[:8], scope, tag)
 
 
+def _partition_name(layout: Layout, key: object) -> str:
+    levels = zip(layout.partition_by, key if isinstance(key, tuple) else [key], strict=True)
+    return "/".join(f"{name}={NULL_PARTITION if v is None else v}" for name, v in levels)
+
+
 def _has_grown(before: State, after: State) -> bool:
     """Whether the same table has only gained or replaced partitions."""
     same_base = before.base.name == after.base.name

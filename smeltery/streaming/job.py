@@ -6,7 +6,7 @@ import logging
 import re
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import count
@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smeltery.storage import Database, Table
+from smeltery.storage import Database, Table, Write
 from smeltery.storage.catalog import Layout
 from smeltery.storage.files import Location
 from smeltery.storage.scratch import scratch_folder
@@ -119,22 +119,21 @@ class Job(ABC):
         for table in self._tables():
             writes = table.prepare(self.layouts[table.name]).writes
             origins[table.name] = writes[0].token
-            tags = filter(None, (_BATCH_TAG.match(write.tag) for write in writes))
-            stored.append({tag["job"]: int(tag["batch"]) for tag in tags})
+            stored.append(last_batches(writes))
         if strangers := sorted(set().union(*stored) - {self.name, *self.partners}):
             raise ProgressError(f"the tables of {self.name} belong to {', '.join(strangers)}")
 
         origin = hashlib.sha256("".join(origins.values()).encode()).hexdigest()[:16]
         folder = _progress_home(self.database, self.progress) / f"{self.name}-{origin}"
-        last_batches = [by_job.get(self.name, -1) for by_job in stored]
-        if not _has_begun(folder, max(last_batches)):
+        reached = [by_job.get(self.name, -1) for by_job in stored]
+        if not _has_begun(folder, max(reached)):
             raise ProgressError(
                 f"the tables of {self.name} are ahead of the progress in {folder.uri}; "
                 "give the progress location used before, or reset the job"
             )
         if not (folder / _ORIGINS).exists():
             (folder / _ORIGINS).write_text(json.dumps(origins))
-        return Checkpoint(folder, f"{self.name}-{origin}", min(last_batches) + 1)
+        return Checkpoint(folder, f"{self.name}-{origin}", min(reached) + 1)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -188,6 +187,12 @@ def run_together(*jobs: Job, every: str | None = None) -> None:
                 running.append(query)
 
 
+def last_batches(writes: Sequence[Write]) -> dict[str, int]:
+    """By job, the number of the newest batch among a table's writes."""
+    tags = filter(None, (_BATCH_TAG.match(write.tag) for write in writes))
+    return {tag["job"]: int(tag["batch"]) for tag in tags}
+
+
 def discarded_checkpoints(database: Database) -> list[str]:
     """The progress folders in a database's storage whose tables have been dropped since."""
 

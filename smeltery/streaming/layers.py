@@ -18,15 +18,17 @@ class UpperLayers:
     """How silver and gold follow from new bronze rows: by a cleaning `rule` and summary `keys`.
 
     Keys besides the label may be added between runs; the totals from before then count under null.
+    `partition_by` names columns by which each load is divided in the tables that it is appended to.
     """
 
     rule: Callable[[DataFrame], DataFrame] = clean
     keys: Sequence[str] = BY_TYPE
+    partition_by: Sequence[str] = ()
 
     def layouts(self, bronze: DataFrame) -> dict[str, Layout]:
         silver = self.rule(bronze)
         return {
-            SILVER: append_layout(silver, COMMENTS[SILVER]),
+            SILVER: append_layout(silver, COMMENTS[SILVER], self.partition_by),
             GOLD: StoredSummary(self.keys).layout(silver, COMMENTS[GOLD]),
         }
 
@@ -55,7 +57,8 @@ def medallion_job(
     def store(batch: Batch) -> None:
         upper.update(database, append(database.table(BRONZE), batch.rows, batch).rows(), batch)
 
-    layouts = {BRONZE: append_layout(events, COMMENTS[BRONZE]), **upper.layouts(events)}
+    bronze = append_layout(events, COMMENTS[BRONZE], upper.partition_by)
+    layouts = {BRONZE: bronze, **upper.layouts(events)}
     return StreamJob("medallion", database, layouts, progress, rows=events, store=store)
 
 

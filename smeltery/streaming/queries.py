@@ -40,6 +40,7 @@ from smeltery.streaming.job import Job, run_together
 from smeltery.streaming.layers import UpperLayers, bronze_job, medallion_job, summary_job
 from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.multi_source import feed_source_job, file_source_job, topic_source_job
+from smeltery.streaming.retention import expire, expired_events, expiring_medallion_job
 from smeltery.streaming.revisions import (
     VERSION_COLUMNS,
     merge_job,
@@ -145,6 +146,30 @@ def stored_bronze_catchup(
     return stacked(reports)
 
 
+def layer_retention(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    retention: timedelta = timedelta(days=14),
+) -> DataFrame:
+    """Per label, the rows kept and expired after two weekly expiries, beside all-time gold."""
+    feed, database = Replay(FEED.read(spark, data_dir)), scratch_database(spark)
+    job = expiring_medallion_job(feed.stream(), database)
+    for stop, run_time in ((cutoff, cutoff), (None, cutoff + timedelta(weeks=1))):
+        _play([feed], [job], [stop])
+        expire(database, retention, run_time)
+    parts = database.read(BRONZE).select("event_type", F.lit(1).alias("bronze_rows"))
+    for part in (
+        database.read(SILVER).select("event_type", F.lit(1).alias("silver_rows")),
+        expired_events(database).select("event_type", "expired_rows"),
+        database.read(GOLD),
+    ):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
+    totals = parts.groupBy("event_type").agg(*sums)
+    return totals.fillna(0, ["bronze_rows", "silver_rows", "expired_rows"])
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze counts and gold after layers fed under a rule that kept everything were rebuilt."""
     events, database = to_bronze(FEED.stream(spark, data_dir)), scratch_database(spark)

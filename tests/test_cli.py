@@ -65,6 +65,14 @@ def test_revisions_are_merged_into_a_seeded_bronze(run, database, awkward_dir):
     assert any(revised) and not all(revised)
 
 
+def test_an_expiry_empties_bronze_and_keeps_gold(run, database, sample_dir):
+    assert run("expire", "--keep-days", 14) == 2
+    assert run("stream", "expiring-medallion", "--data", sample_dir) == 0
+    labels = database.read(GOLD).count()
+    assert run("expire", "--keep-days", 14, "--run-time", "2100-01-01") == 0
+    assert database.read(BRONZE).isEmpty() and database.read(GOLD).count() == labels > 0
+
+
 def test_a_query_saves_its_result(spark, run, sample_dir, tmp_path):
     output = tmp_path / "result"
     assert run("query", "medallion_refresh", "--data", sample_dir, "--output", output) == 0
