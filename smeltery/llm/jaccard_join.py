@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.batches import as_bytes, map_slices
 from smeltery.llm.components import with_component
 from smeltery.llm.corpus import KEY, doc_id_of, keyed_texts, with_findings
-from smeltery.llm.linking import Linker, both_ends
+from smeltery.llm.linking import Linker, both_ends, looked_up_ends
 from smeltery.llm.similarity import Similarity, set_digests
 from smeltery.llm.words import Groups, Words, mix
 from smeltery.storage.scratch import lookup_table, materialize
@@ -175,7 +175,10 @@ def _within_hamming_bound(
     def distances(batch: pa.RecordBatch) -> list:
         return [list(map(hamming_distance, as_bytes(batch["left"]), as_bytes(batch["right"])))]
 
-    ends = sketches.join(lookup_table(both_ends(pairs)), "node")
+    def with_sketches(rows: DataFrame) -> DataFrame:
+        return sketches.select("node", "size", "sketch").join(lookup_table(rows), "node")
+
+    ends = looked_up_ends(pairs, with_sketches)
     sides = ends.groupBy("pair").agg(
         F.min("sketch").alias("left"), F.max("sketch").alias("right"), F.sum("size").alias("sizes")
     )

@@ -33,6 +33,7 @@ Screen = Callable[[DataFrame], DataFrame]
 _MANY_PARTNERS, _WORTHWHILE_SHRINK = 4096, 0.7
 # A block holds about this many shingles, and a text counts for at least the second number.
 _BLOCK_SHINGLES, _LEAST_SHINGLES = 2**16, 2**7
+_PAIRS_PER_SHARE = 2**8
 _MEMBER = "node", "size", "reach", "component"
 
 
@@ -42,6 +43,27 @@ def both_ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.struct(*ends).alias("pair"), F.explode(F.array(*ends)).alias("node"))
 
 
+def looked_up_ends(pairs: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`both_ends` of the pairs, with the columns that `look_up` adds to rows with a `node`.
+
+    A pivot is in as many pairs as its group has members, and the task that holds its text would
+    repeat it for them all. Such a hub is looked up once, and its pairs are salted into shares that
+    each get one copy.
+    """
+    ends = both_ends(materialize(pairs))
+    shares = F.ceil(F.count("*") / _PAIRS_PER_SHARE).alias("shares")
+    hubs = lookup_table(ends.groupBy("node").agg(shares).where("shares > 1"))
+    if hubs.isEmpty():
+        return look_up(ends)
+    copies = look_up(hubs).withColumn("share", F.explode(F.sequence(F.lit(1), "shares")))
+    salted = ends.join(hubs, "node").withColumn("share", F.pmod(F.xxhash64("pair"), "shares") + 1)
+    # The join's inputs are small and its output isn't, so Spark must not coalesce or broadcast it.
+    width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = ["node", "share"]
+    spread = salted.repartition(width, *on).hint("merge").join(copies, on).drop("share", "shares")
+    return look_up(ends.join(hubs, "node", "left_anti")).unionByName(spread)
+
+
 @dataclass(frozen=True)
 class Linker:
     """Finds similar texts among `items`.
@@ -111,7 +133,7 @@ class Linker:
         return links_between_blocks(blocks, self.similarity, spanning)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        ends = self.with_texts(both_ends(self.screen(pairs) if self.screen else pairs))
+        ends = looked_up_ends(self.screen(pairs) if self.screen else pairs, self.with_texts)
         sides = ends.groupBy("pair").agg(F.min("text").alias("left"), F.max("text").alias("right"))
         return similar_sides(sides, self.similarity)
 

@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.llm import linking, rare_shingles
 from smeltery.llm.jaccard_join import (
@@ -14,7 +16,7 @@ from smeltery.llm.jaccard_join import (
     similar_pairs,
 )
 from smeltery.llm.words import Words
-from tests.frames import bag, by_key
+from tests.frames import bag, by_key, tuples
 from tests.llm.texts import (
     ODD_TEXTS,
     altered,
@@ -73,10 +75,21 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 
 def test_crowds_are_resolved_exactly_in_several_blocks(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(linking, "_BLOCK_SHINGLES", 2**13)
+    monkeypatch.setattr(linking, "_PAIRS_PER_SHARE", 8)
     monkeypatch.setattr(rare_shingles, "_PACK_BYTES", 2**14)
     assert_groups_as_by_brute_force(spark, crowds())
 
 
+def test_the_pairs_of_a_hub_get_its_text_in_many_tasks(spark):
+    texts = spark.range(20_001).selectExpr("id AS node", "string(id) AS text")
+    pairs = spark.range(1, 20_001).selectExpr("id AS node", "0L AS other")
+    ends = linking.looked_up_ends(pairs, lambda rows: texts.join(F.broadcast(rows), "node"))
+    found = tuples(ends.select("node", "text", F.spark_partition_id()))
+    assert len(found) == 40_000 and all(text == str(node) for node, text, _ in found)
+    per_task = Counter(task for node, _, task in found if node == 0)
+    assert per_task.total() == 20_000 and max(per_task.values()) < 5_000
+
+
 def test_further_pivot_rounds_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(linking, "_MANY_PARTNERS", 10)
     assert_groups_as_by_brute_force(spark, crowds())
