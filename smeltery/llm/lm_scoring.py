@@ -26,6 +26,8 @@ from smeltery.llm.words import Groups, Words
 from smeltery.storage.scratch import materialize
 
 FREQUENT_WORDS = 2**18
+# A longer word counts as several frequent ones, which bounds their table's bytes too.
+_WORD_BYTES = 32
 
 # Larger slices than usual let more repeats of a word be counted together.
 _COUNTING_BYTES = 2**22
@@ -79,18 +81,31 @@ def score_documents(
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """Each distinct `word` of all texts, as bytes, with its `count` in those that `is_training`."""
+    """Each distinct `word`, as bytes, its `count` where `is_training` and all its `occurrences`."""
 
     def count(batch: pa.RecordBatch) -> list:
         words = Words(batch["text"])
         coded = words.spellings().dictionary_encode()
         counted = words.per_text.spread(batch["is_training"].to_numpy(zero_copy_only=False))
-        distinct = coded.dictionary
-        return [distinct, np.bincount(coded.indices.to_numpy()[counted], minlength=len(distinct))]
+        distinct, codes = coded.dictionary, coded.indices.to_numpy()
+        return [distinct, np.bincount(codes[counted], minlength=len(distinct)), np.bincount(codes)]
 
-    rows = texts.select("text", "is_training")
-    partial = map_slices(rows, count, "word binary, count long", max_bytes=_COUNTING_BYTES)
-    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    rows, columns = texts.select("text", "is_training"), "word binary, count long, occurrences long"
+    partial = map_slices(rows, count, columns, max_bytes=_COUNTING_BYTES)
+    sums = (F.sum(name).alias(name) for name in ("count", "occurrences"))
+    return materialize(partial.groupBy("word").agg(*sums))
+
+
+def most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the `word_counts`, by their occurrences in training and other texts alike.
+
+    Only distinct numbers of occurrences are sorted: under sqrt(2n) for `n` tokens.
+    """
+    room = F.sum(F.ceil(F.length("word") / _WORD_BYTES)).alias("room")
+    filled = F.sum("room").over(Window.orderBy(F.desc("occurrences")))
+    ranked = words.groupBy("occurrences").agg(room).withColumn("filled", filled)
+    [too_rare] = ranked.where(F.col("filled") > limit).agg(F.max("occurrences")).first()
+    return words if too_rare is None else words.where(F.col("occurrences") > too_rare)
 
 
 def fit_subword_model(counts: DataFrame, n_texts: int, pieces: Pieces, rounds: int) -> SubwordModel:
@@ -124,7 +139,7 @@ def _expected_uses(counts: DataFrame, model: SubwordModel) -> np.ndarray:
 
 
 def _scored_words(counts: DataFrame, model: SubwordModel) -> DataFrame:
-    """Each `word` and `count` with the terms that an occurrence adds to a text's sums."""
+    """Each `word` and its counts, with the terms that an occurrence adds to a text's sums."""
 
     def score(batch: pa.RecordBatch) -> list:
         return [Lattice(batch["word"], model.pieces, model.log_probabilities).log_probabilities()]
@@ -137,18 +152,10 @@ def _scored_words(counts: DataFrame, model: SubwordModel) -> DataFrame:
     return materialize(scored).withColumns(terms)
 
 
-def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` words. Only distinct counts are sorted: under sqrt(2n) for `n` tokens."""
-    tallies = words.groupBy("count").agg(F.count("*").alias("words"))
-    ranked = tallies.withColumn("rank", F.sum("words").over(Window.orderBy(F.desc("count"))))
-    [too_rare] = ranked.where(F.col("rank") > limit).agg(F.max("count")).first()
-    return words if too_rare is None else words.where(F.col("count") > too_rare)
-
-
 def _sums_per_text(texts: DataFrame, scored: DataFrame, frequent_words: int) -> DataFrame:
     """Per row: `doc_id`, `n_words` and the sum of each term over its words."""
-    terms = [name for name in scored.columns if name not in ("word", "count")]
-    frequent = _most_frequent(scored, frequent_words).toArrow()
+    terms = [name for name in scored.columns if name not in ("word", "count", "occurrences")]
+    frequent = most_frequent(scored, frequent_words).toArrow()
     spellings = pd.Index(frequent["word"].to_pylist(), dtype=object)
     # A word that isn't listed is looked up at -1, where it finds a zero.
     values = [np.append(frequent[term].to_numpy(), 0) for term in terms]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import DOCUMENTS
 from smeltery.llm.lattice import Lattice, Pieces
-from smeltery.llm.lm_scoring import score_documents
+from smeltery.llm.lm_scoring import most_frequent, score_documents, word_counts
 from smeltery.llm.queries import SUBWORD_VOCABULARY
 from smeltery.llm.vocabularies import piece_weights, vocabulary_file
 from tests.frames import by_key, tuples
@@ -66,6 +66,12 @@ def test_scores_are_the_same_whether_words_are_looked_up_or_joined(spark, traine
     assert scores[0] == pytest.approx(scores[1]) and max(scores[0].values()) < 0
 
 
+def test_frequent_words_include_those_unseen_in_training_and_have_bounded_bytes(spark):
+    docs = documents(spark, [(1, "a a a b " + f"{'x' * 1000} " * 2), (2, "hot " * 50)])
+    counts = word_counts(docs.withColumn("is_training", F.col("doc_id") == 1))
+    assert by_key(most_frequent(counts, 10), "word", "count") == {b"hot": 0, b"a": 3}
+
+
 def test_fitting_makes_held_out_text_likelier_but_not_its_scrambled_letters(spark, sample_dir):
     docs = DOCUMENTS.read(spark, sample_dir)
     held_out = " ".join(text for (text,) in tuples(docs.where("doc_id < 20"), "text"))
