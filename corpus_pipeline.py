@@ -5,7 +5,10 @@ the session's shared checkpoint folder, so a lost executor costs only its runnin
 hand on every column they get. An empty table stays empty, and a row with a null id is treated like
 any other, after those with one.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--run-id NAME]
+
+A named run keeps each stage's result in a table instead, and a rerun of that name starts after the
+last stage that finished.
 """
 
 import argparse
@@ -20,6 +23,7 @@ from smeltery.llm.mixing import mix
 from smeltery.llm.passage_dedup import cut_repeated_passages
 from smeltery.llm.queries import TRAINING_BUDGET, TRAINING_MIXTURE
 from smeltery.session import get_session
+from smeltery.storage import Database
 from smeltery.storage.scratch import materialize
 
 
@@ -65,9 +69,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def run_resumably(database: Database, sf_dir: str, run_id: str) -> DataFrame:
+    """Like `run`, with a table per stage. Stages that this run has finished aren't done again."""
+    docs = DOCUMENTS.read(database.spark, sf_dir)
+    for name, stage in STAGES:
+        table = database.table(name)
+        finished = table.write_tagged(run_id)
+        docs = (finished or table.replace(stage(database.spark, docs, sf_dir), tag=run_id)).rows()
+    return docs
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mixture")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--run-id", help="keep each stage's result, or resume the run of that name")
+    parser.add_argument("--database", default="corpus", help="for those results (default: corpus)")
+    parser.add_argument("--storage-root", help="a Hadoop URI (default: Spark's warehouse)")
+    arguments, spark = parser.parse_args(), get_session()
+    if arguments.run_id:
+        database = Database(spark, arguments.database, arguments.storage_root)
+        mixture = run_resumably(database, arguments.data, arguments.run_id)
+    else:
+        mixture = run(spark, arguments.data)
+    mixture.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

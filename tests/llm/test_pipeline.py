@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from smeltery.llm.corpus import BENCHMARK, DOCUMENTS
 from smeltery.storage.scratch import materialize
@@ -41,3 +43,21 @@ def test_a_corpus_without_text_gives_an_empty_mixture(spark, tmp_path):
     folder = write_corpus(tmp_path, {DOCUMENTS: [(None,) * 5]})
     mixture = corpus_pipeline.run(spark, folder)
     assert (mixture.dtypes, mixture.count()) == (DOCUMENTS.read(spark, folder).dtypes, 0)
+
+
+def test_a_named_run_resumes_after_its_last_finished_stage(database, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append(first := min(id for (id,) in tuples(docs, "doc_id")))
+        if len(calls) == 2:
+            raise OSError("crash made up for the test")
+        return docs.where(docs.doc_id > first)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    folder = write_corpus(tmp_path, {DOCUMENTS: [(id, "a", "en", "web", 1) for id in range(3)]})
+    with pytest.raises(OSError, match="made up"):
+        corpus_pipeline.run_resumably(database, folder, "march")
+    assert tuples(corpus_pipeline.run_resumably(database, folder, "march"), "doc_id") == [(2,)]
+    corpus_pipeline.run_resumably(database, folder, "april")
+    assert calls == [0, 1, 1, 0, 1]
