@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pytest
 
+from smeltery.llm import linking
 from smeltery.llm.paragraph_minhash import band_keys, tune_banding
 from smeltery.llm.passage_dedup import cut_repeated_passages, repeated_passages
 from smeltery.llm.words import Words
@@ -83,3 +84,11 @@ def test_cut_documents_keep_their_lines_and_columns_and_emptied_ones_go(spark, n
     docs = with_clashing_columns(documents(spark, [*untouched, *changed, (3, f"{passage}\n")]))
     expected = documents(spark, [*untouched, (2, " Head\nFoot"), (None, f"{filler}\nnext")])
     assert bag(cut_repeated_passages(docs)) == bag(with_clashing_columns(expected))
+
+
+def test_many_near_copies_of_one_paragraph_go_when_their_pivot_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_PAIRS_PER_SHARE", 4)
+    paragraph = " ".join(prose("shared", 80))
+    docs = documents(spark, [(id, f"{paragraph} own{id}") for id in range(40)])
+    removed = {row.doc_id: row.n_removed_words for row in repeated_passages(docs).collect()}
+    assert removed == {0: 0} | dict.fromkeys(range(1, 40), 81)
