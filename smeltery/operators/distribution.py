event_version_history: derive the history in one pass over the revisions

Symptom: Each load read and shuffled its revisions nine times, because with_previous united three branches over its input and the history nests it twice.
Evidence: On ten times sf0.1 the query ran 112 stages with 56 cache scans in its plans, shuffled 816 MB, used 0.93 GB of disk and 4,565 CPU seconds a GB; the largest task held 59 MB.
Fix: with_previous is one chain of windows. Only ids with over 10,000 revisions go through its blocks; all others share one shuffle and one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1594 -> 734 s, shuffle 8.62 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 3.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 88 MB; at 6 GB of input CPU 4296 -> 1905 s, shuffle 52.96 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 37.64 -> 18.85 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 277 MB; with hot keys, at 1 GB of input CPU 1423 -> 761 s, shuffle 8.63 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 88 MB.

@@ -12,6 +12,9 @@ from smeltery.storage.cluster import core_count, task_count
 SALTS = 1024
 SMALL_SCAN_TASKS = 16
 BROADCAST_KEYS = 1_000_000
+# So many rows of one key are about a megabyte, a small part of what a task sorts anyway.
+CROWD_ROWS = 10_000
+LISTED_CROWDS = 10_000
 
 
 def spread_small_scan(rows: DataFrame) -> DataFrame:
@@ -68,5 +71,23 @@ def narrowed_to_keys_of(rows: DataFrame, others: DataFrame, *keys: Column | str)
     return rows.join(wanted.hint(hint), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def by_crowding(operation: Callable[..., DataFrame], key: str, *inputs: DataFrame) -> DataFrame:
+    """Apply an operation that works key by key, paying for its care of hot keys only on those.
+
+    `operation` takes the inputs and `crowded`, which is false for the keys that have at most
+    `CROWD_ROWS` rows in all of them together. The inputs are counted first, so cache them. If more
+    than `LISTED_CROWDS` keys are crowded, all keys are treated as such.
+    """
+    counts = reduce(DataFrame.union, [rows.select(key) for rows in inputs]).groupBy(key).count()
+    hashed = F.xxhash64(key)
+    crowds = counts.where(F.col("count") > CROWD_ROWS).orderBy(F.desc("count")).select(hashed)
+    listed = [value for (value,) in crowds.take(LISTED_CROWDS + 1)]
+    if not listed or len(listed) > LISTED_CROWDS:
+        return operation(*inputs, crowded=bool(listed))
+    is_crowded = hashed.isin(listed)
+    few = operation(*[rows.where(~is_crowded) for rows in inputs], crowded=False)
+    return few.unionByName(operation(*[rows.where(is_crowded) for rows in inputs], crowded=True))
+
+
 def _same_values(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(f"left.{key}").eqNullSafe(F.col(f"right.{key}")) for key in keys])

@@ -1,7 +1,6 @@
 """Pairing each row with the one before it, when a single key may hold most of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,26 +8,32 @@ from pyspark.sql import functions as F
 from smeltery.operators.gaps import BLOCK_SHIFTS
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    crowded: bool = True,
+    descending: bool = False,
+) -> DataFrame:
     """Add the struct `previous`: the key's preceding row by `order`, a unique long; else null.
 
     This is a `lag` whose windows are bounded. Rows meet their neighbours within blocks of `order`,
-    and only each block's first and last row go on to the next, coarser level.
+    and only each block's first and last row meet again at the next, coarser level. The others pass
+    through it, each in a window of its own, so `rows` is read once.
+
+    If no key is `crowded`, blocks aren't needed. One shuffle and one sort then serve any number of
+    calls, `descending` or not.
     """
-    whole = F.struct("*")
-    runs = rows.select(*keys, order.alias("low"), whole.alias("first"), whole.alias("last"))
-    paired = []
-    for shift in BLOCK_SHIFTS:
-        blocks = runs.withColumn("block", F.shiftright("low", shift))
-        paired.append(_lagged(blocks, [*keys, "block"]).where(F.col("previous").isNotNull()))
-        runs = blocks.groupBy(*keys, "block").agg(
-            F.min("low").alias("low"),
-            F.min_by("first", "low").alias("first"),
-            F.max_by("last", "low").alias("last"),
+    levels = [[*keys, F.shiftright(order, shift)] for shift in BLOCK_SHIFTS] if crowded else []
+    behind, ahead = (F.lead, F.lag) if descending else (F.lag, F.lead)
+    paired = rows.withColumns({"previous": F.lit(None), "_alone": F.lit(None).cast("long")})
+    for block in [*levels, keys]:
+        window = Window.partitionBy(*block, "_alone").orderBy(order)
+        is_first, is_last = (step(order).over(window).isNull() for step in (behind, ahead))
+        neighbour = F.struct(*[behind(name).over(window).alias(name) for name in rows.columns])
+        paired = paired.select(
+            *rows.columns,
+            F.coalesce("previous", F.when(~is_first, neighbour)).alias("previous"),
+            F.coalesce("_alone", F.when(~is_first & ~is_last, order)).alias("_alone"),
         )
-    return reduce(DataFrame.unionByName, [*paired, _lagged(runs, keys)])
-
-
-def _lagged(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    previous = F.lag("last").over(Window.partitionBy(*keys).orderBy("low"))
-    return runs.select("first.*", previous.alias("previous"))
+    return paired.drop("_alone")

@@ -8,6 +8,7 @@ is derived from it again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.distribution import by_crowding
 from smeltery.operators.neighbours import with_previous
 from smeltery.storage import Database
 from smeltery.storage.key_ranges import KeyRanges
@@ -29,8 +30,11 @@ def history_job(revisions: DataFrame, database: Database, progress: str | None =
         log = by_id(database, REVISION_LOG)
         known = log.around(batch.rows)
         with cached(batch.rows.distinct().join(known, "revision_id", "left_anti")) as new:
+            # Fill the cache now, or the two scans of it below would both set out to.
+            new.count()
             with cached(known.join(ids_of(new), "id", "left_semi").unionByName(new)) as concerned:
-                put(by_id(database, EVENT_VERSIONS), new, version_history(concerned), batch)
+                history = by_crowding(version_history, "id", concerned)
+                put(by_id(database, EVENT_VERSIONS), new, history, batch)
             # Written last, so that a batch that was cut short finds the same revisions new again.
             log.rewrite(new, new.unionByName, batch.tag)
 
@@ -41,8 +45,8 @@ def history_job(revisions: DataFrame, database: Database, progress: str | None =
     return StreamJob("version_history", database, layouts, progress, rows=logged, store=store)
 
 
-def version_history(revisions: DataFrame) -> DataFrame:
-    """One row per version, from distinct revisions.
+def version_history(revisions: DataFrame, crowded: bool = True) -> DataFrame:
+    """One row per version, from distinct revisions, of which `crowded` ids may have any number.
 
     A live revision opens a version unless it repeats the values of the live one just before it. The
     id's next deletion or version closes it; until then `to_revision` and `valid_to` are null.
@@ -50,10 +54,11 @@ def version_history(revisions: DataFrame) -> DataFrame:
     number, is_deleted = F.col("revision_id"), F.col("is_deleted")
     same_values = F.struct(*_VALUES) == F.struct(*(f"previous.{name}" for name in _VALUES))
     repeats = ~is_deleted & F.col("previous.is_deleted").eqNullSafe(False) & same_values
-    turns = with_previous(revisions, ["id"], number).where(~repeats).drop("previous")
+    numbered = revisions.where(number.isNotNull())
+    turns = with_previous(numbered, ["id"], number, crowded).where(~repeats).drop("previous")
     # In reverse order, the previous turn is the one that follows.
     return (
-        with_previous(turns, ["id"], F.bitwise_not(number))
+        with_previous(turns, ["id"], number, crowded, descending=True)
         .where(~is_deleted)
         .select(
             "id",

@@ -12,9 +12,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from smeltery.operators import layers
+from smeltery.operators import distribution, layers
 from smeltery.operators.balances import balance_total, balances, entry
-from smeltery.operators.distribution import with_group_aggregates, without_matches
+from smeltery.operators.distribution import by_crowding, with_group_aggregates, without_matches
 from smeltery.operators.gaps import missing_ranges, present_ranges
 from smeltery.operators.latest import latest_deliveries
 from smeltery.operators.neighbours import with_previous
@@ -217,3 +217,33 @@ def test_each_row_gets_its_predecessor_across_blocks_of_any_size(spark):
     found = bag(with_previous(rows, ["key"], F.col("n")), "previous.n", "key", "n")
     pairs = list(zip([None, *numbers], numbers))
     assert found == {(before, key, n): 1 for key in (1, None) for before, n in pairs}
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("crowded", [False, True])
+def test_rows_inside_blocks_and_at_their_edges_get_their_predecessors(spark, crowded, descending):
+    steps = range(-2, 2)
+    numbers = [(high << 44) + (mid << 22) + low for high in steps for mid in steps for low in steps]
+    numbers.sort(reverse=descending)
+    by_label = {"all": numbers, "some": numbers[::3], None: numbers[::7], "one": numbers[:1]}
+    rows = frame(spark, "key STRING, n LONG", [(k, n) for k, own in by_label.items() for n in own])
+    paired = with_previous(rows, ["key"], F.col("n"), crowded, descending)
+    found = bag(paired, "key", "previous.n", "n")
+    assert found == {(k, *p): 1 for k, own in by_label.items() for p in pairwise([None, *own])}
+
+
+@pytest.mark.parametrize(
+    ("crowd_rows", "listed", "expected"), [(3, 2, set()), (2, 2, {1, None}), (2, 1, {1, 2, None})]
+)
+def test_only_keys_with_many_rows_count_as_crowded_unless_there_are_too_many(
+    spark, monkeypatch, crowd_rows, listed, expected
+):
+    monkeypatch.setattr(distribution, "CROWD_ROWS", crowd_rows)
+    monkeypatch.setattr(distribution, "LISTED_CROWDS", listed)
+    sides = [1, 1, 2, None], [1, 2, None, None]
+
+    def marked(left, right, crowded):
+        return left.union(right).withColumn("crowded", F.lit(crowded))
+
+    found = by_crowding(marked, "k", *[frame(spark, "k INT", zip(keys)) for keys in sides])
+    assert bag(found) == Counter((key, key in expected) for keys in sides for key in keys)

@@ -11,9 +11,10 @@ from smeltery.operators.distribution import spread_small_scan
 from smeltery.operators.layers import clean, summarize
 from smeltery.quality import queries as quality
 from smeltery.reports import queries as reports
-from smeltery.sources.datasets import TOPIC
+from smeltery.sources.datasets import REVISIONS, TOPIC
 from smeltery.storage import scratch
 from smeltery.storage.partitions import touched
+from smeltery.streaming.versions import version_history
 
 
 @pytest.fixture
@@ -85,3 +86,11 @@ def test_a_batch_reads_only_the_partitions_it_touches(spark, database, plan_of):
     database.table("parts").replace(rows, partition_by=["part"])
     plan = plan_of(touched(database.table("parts"), rows.where("id = 1"), "part"))
     assert re.search(r"PartitionFilters: .*part#\w+ = 1", plan)
+
+
+def test_a_history_reads_its_revisions_once(spark, sample_dir, plan_of):
+    revisions = REVISIONS.read(spark, sample_dir)
+    in_blocks = plan_of(version_history(revisions))
+    assert nodes(in_blocks, "Scan") == 1 and "shiftright" in in_blocks
+    by_id = plan_of(version_history(revisions, crowded=False))
+    assert [nodes(by_id, name) for name in ("Scan", "Exchange", "Sort")] == [1, 1, 1]
