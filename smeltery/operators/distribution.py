stream_topic_feed_match: stop going over a batch's arrivals again and again

Symptom: Each batch read back the arrivals it had just stored, aggregated the relevant ones twice, and shuffled all of them in triplicate to find the few known records they affect.
Evidence: On ten times sf0.1 the query read 17,201,596 rows in 16 file scans and 69 stages, shuffled 335 MB and used 583 CPU seconds a GB; the largest task held 67 MB.
Fix: A batch's arrivals come from the cache it already has, and only those near a stored day are compared with known records. Ids with at most 10,000 rows are counted in one shuffle; hotter ones are still spread by minute.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 937 s, shuffle 4.33 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.11 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 3764 -> 2788 s, shuffle 25.99 -> 11.95 GB, spill 3.58 -> 0.89 GB, read 38.41 -> 35.21 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1387 -> 926 s, shuffle 4.33 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -60,15 +60,20 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.alias("left").join(others.alias("right"), _same_values(keys), "left_anti")
 
 
-def narrowed_to_keys_of(rows: DataFrame, others: DataFrame, *keys: Column | str) -> DataFrame:
+def narrowed_to_keys_of(
+    rows: DataFrame, others: DataFrame, *keys: Column | str, how: str = "left_semi"
+) -> DataFrame:
     """Drop all but a chance few of the rows whose keys don't occur in `others`, which is counted.
 
     Up to `BROADCAST_KEYS` hashes of keys are broadcast, so that `rows` isn't shuffled. Beyond that,
     rebalancing makes both sides plain shuffles, in which adaptive execution can split hot keys.
+
+    Spark repeats a semi join, with its broadcast, for each part of a union. For such `rows` pass
+    `how="inner"`, which keeps the same rows.
     """
     wanted = others.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     hint = "broadcast" if others.count() <= BROADCAST_KEYS else "rebalance"
-    return rows.join(wanted.hint(hint), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return rows.join(wanted.hint(hint), F.xxhash64(*keys) == F.col("_wanted"), how).drop("_wanted")
 
 
 def by_crowding(operation: Callable[..., DataFrame], key: str, *inputs: DataFrame) -> DataFrame:

@@ -57,7 +57,12 @@ def _hour_ends(entries: DataFrame, rows: DataFrame, value: str) -> DataFrame:
 
 
 def count_nearby(
-    probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
+    probes: DataFrame,
+    points: DataFrame,
+    key: str,
+    time: str,
+    reach: timedelta,
+    crowded: bool = True,
 ) -> DataFrame:
     """For each probe, count the points with its key within `reach` of its time.
 
@@ -67,10 +72,14 @@ def count_nearby(
     Probes are never paired with points. A probe's range is a run of whole minutes, read from the
     key's totals per minute, plus part of a minute at each end, read from that minute's points. A
     key's rows thus meet in one task only if they share a minute.
+
+    If no key is `crowded`, all rows of a key may meet, and each input is read and shuffled once.
     """
     minutes, remainder = divmod(reach, utc.MINUTE)
     if remainder or minutes < 1:
         raise ValueError(f"the reach must be one or more whole minutes, got {reach}")
+    if not crowded:
+        return _counted_key_by_key(probes, points, key, time, reach)
     minute = utc.slot(time, utc.MINUTE).alias("_minute")
     probes = probes.select("*", minute)
     points = points.groupBy(key, minute, F.col(time).alias("first")).agg(
@@ -86,6 +95,31 @@ def count_nearby(
     )
 
 
+def _counted_key_by_key(
+    probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
+) -> DataFrame:
+    """`count_nearby` as the points from a range's start on, less those after its end.
+
+    Both are running totals from the latest time back, since Spark would add up a sliding frame
+    anew for every row.
+    """
+    at, span = F.unix_micros(time).alias("_at"), utc.micros(reach)
+    timeline = probes.select("*", at).unionByName(
+        points.select(key, at, F.col(time).alias("_point")), allowMissingColumns=True
+    )
+    backwards = Window.partitionBy(key).orderBy(F.desc("_at"))
+    from_start = backwards.rangeBetween(Window.unboundedPreceding, span)
+    after_end = backwards.rangeBetween(Window.unboundedPreceding, -span - 1)
+    count = F.count("_point").over(from_start) - F.count("_point").over(after_end)
+    first = F.when(count > 0, F.min("_point").over(from_start))
+    return (
+        timeline.where(F.col(key).isNotNull() & F.col("_at").isNotNull())
+        .withColumns({"nearby_count": count, "nearby_first": first})
+        .where(F.col("_point").isNull())
+        .drop("_at", "_point")
+    )
+
+
 def _totals_of_end_minutes(
     probes: DataFrame, points: DataFrame, key: str, time: str, reach: timedelta
 ) -> DataFrame:

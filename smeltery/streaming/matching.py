@@ -6,22 +6,28 @@ stored at once with the matches so far, and is counted again when feed rows near
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import utc
 from smeltery.operators.decoding import decode_records
-from smeltery.operators.distribution import narrowed_to_keys_of
+from smeltery.operators.distribution import by_crowding, narrowed_to_keys_of
 from smeltery.operators.layers import keep_present
 from smeltery.operators.time_joins import count_nearby
 from smeltery.sources.datasets import EVENT_SCHEMA
 from smeltery.storage import Database, Table
 from smeltery.storage.catalog import Layout
-from smeltery.storage.partitions import clustered_by, in_partitions, partition_values
+from smeltery.storage.partitions import (
+    clustered_by,
+    in_partitions,
+    partition_keys,
+    partition_values,
+)
 from smeltery.storage.scratch import cached
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.streaming.sinks import append, append_layout
+from smeltery.streaming.sinks import BATCH_COLUMN, append, append_layout
 from smeltery.streaming.topic import RECORD_KEY
 
 MATCHES = "topic_feed_matches"
@@ -63,33 +69,46 @@ def _update(database: Database, batch: Batch, reach: timedelta) -> None:
     """Store the batch's arrivals, then count for the due records and rewrite their days."""
     arrivals, matches = database.table(FEED_ARRIVALS), database.table(MATCHES)
     append(arrivals, clustered_by(_arrivals(batch.rows), "seen_day"), batch)
-    stored = _days_in_reach(matches, batch.rows, reach)
-    with cached(_due(batch.rows, stored.select(_RECORD), reach)) as due:
-        if not (days := partition_values(due, "seen_day")):
+    # The batch's own arrivals are at hand, so only those of earlier batches are read back.
+    earlier = arrivals.read().where(F.col(BATCH_COLUMN) < batch.number).drop(BATCH_COLUMN)
+    arrived = earlier.unionByName(_arrivals(batch.rows))
+    stored_days = _days_in_reach(matches, batch.rows, reach)
+    stored = in_partitions(matches.read(), "seen_day", stored_days)
+    with cached(_due(batch.rows, stored.select(_RECORD), stored_days, reach)) as due:
+        if not (pairs := partition_keys(_with_near_days(due, reach), ["seen_day", "near_day"])):
             return
+        days, near_days = map(set, zip(*pairs))
         unchanged = in_partitions(stored, "seen_day", days).join(due, RECORD_KEY, "left_anti")
-        with cached(narrowed_to_keys_of(_days_in_reach(arrivals, due, reach), due, "id")) as near:
-            rows = _matched(due, near, reach).unionByName(unchanged)
+        in_reach = in_partitions(arrived, "seen_day", near_days)
+        with cached(narrowed_to_keys_of(in_reach, due, "id", how="inner")) as near:
+            counted = by_crowding(partial(_matched, reach=reach), "id", due, near)
+            rows = counted.unionByName(unchanged)
             matches.replace_partitions(clustered_by(rows, "seen_day"), tag=batch.tag)
 
 
-def _due(sightings: DataFrame, known: DataFrame, reach: timedelta) -> DataFrame:
-    """The records that are new, and the known ones whose id has just arrived near their time."""
-    slot = utc.slot("seen_ts", reach)
-    stirred = _arrivals(sightings).withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+def _due(sightings: DataFrame, known: DataFrame, days: list[str], reach: timedelta) -> DataFrame:
+    """The new records, and the known ones of `days` whose id has just arrived near their time."""
+    slot, records = utc.slot("seen_ts", reach), _records(sightings).distinct()
+    if not days:
+        return records
+    near_known = in_partitions(_with_near_days(_arrivals(sightings), reach), "near_day", days)
+    stirred = near_known.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
     affected = narrowed_to_keys_of(known.withColumn("slot", slot), stirred, "id", "slot")
-    new = _records(sightings).distinct().join(known, RECORD_KEY, "left_anti")
-    return new.unionByName(affected.drop("slot"))
+    return records.join(known, RECORD_KEY, "left_anti").unionByName(affected.drop("slot"))
 
 
-def _days_in_reach(table: Table, sightings: DataFrame, reach: timedelta) -> DataFrame:
-    """The table's rows of the days that come within `reach` of any of the sightings."""
+def _days_in_reach(table: Table, sightings: DataFrame, reach: timedelta) -> list[str]:
+    """The table's days that come within `reach` of any of the sightings."""
+    stored = table.state().partitions
+    days = partition_values(_with_near_days(sightings, reach), "near_day") if stored else []
+    return [day for day in days if f"seen_day={day}" in stored]
+
+
+def _with_near_days(sightings: DataFrame, reach: timedelta) -> DataFrame:
+    """Each sighting once for every `near_day` that comes within `reach` of it."""
     first, last = (utc.slot(utc.shift("seen_ts", by), utc.DAY) for by in (-reach, reach))
-    days = sightings.select(F.explode(F.sequence(first, last)).alias("number")).select(
-        F.date_from_unix_date(F.col("number").cast("int")).alias("seen_day")
-    )
-    values = [] if table.is_new() else partition_values(days, "seen_day")
-    return in_partitions(table.read(), "seen_day", values)
+    numbered = sightings.withColumn("near_day", F.explode(F.sequence(first, last)))
+    return numbered.withColumn("near_day", F.date_from_unix_date(F.col("near_day").cast("int")))
 
 
 def _records(sightings: DataFrame) -> DataFrame:
@@ -100,8 +119,10 @@ def _arrivals(sightings: DataFrame) -> DataFrame:
     return sightings.where(F.col("partition_id").isNull()).drop(*RECORD_KEY)
 
 
-def _matched(records: DataFrame, arrivals: DataFrame, reach: timedelta) -> DataFrame:
-    return count_nearby(records, arrivals, "id", "seen_ts", reach).select(
+def _matched(
+    records: DataFrame, arrivals: DataFrame, reach: timedelta, crowded: bool = True
+) -> DataFrame:
+    return count_nearby(records, arrivals, "id", "seen_ts", reach, crowded).select(
         *_RECORD,
         F.col("nearby_count").alias("feed_rows"),
         F.col("nearby_first").alias("first_arrived_ts"),

@@ -11,13 +11,40 @@ from smeltery.storage.key_ranges import RANGE, KeyRanges
 from smeltery.streaming.deduplication import deduplication_job
 from smeltery.streaming.hourly import HOURLY_SUMMARY, hourly_summary_job
 from smeltery.streaming.layers import medallion_job, summary_job
-from smeltery.streaming.matching import MATCHES, matching_job
+from smeltery.streaming.matching import FEED_ARRIVALS, MATCHES, matching_job
 from smeltery.streaming.revisions import merge_job, revised_summary_job, seed_bronze
 from tests.comparison import assert_same_rows
 from tests.frames import at, bag, by_key, event, feed, frame, tuples
 from tests.inbox import Inbox, line, revision, rows_written
 
 
+def metered(rows, meter):
+    """The same rows, each of which adds one to the accumulator whenever it is read."""
+
+    def tick(_):
+        meter.add(1)
+        return True
+
+    return rows.where(F.udf(tick, "boolean")("id"))
+
+
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Starts counting the rows that are read from the table of a given name."""
+
+    def of_table(name):
+        meter, read = spark.sparkContext.accumulator(0), Table.read
+
+        def metered_read(table, **options):
+            rows = read(table, **options)
+            return metered(rows, meter) if table.name == name else rows
+
+        monkeypatch.setattr(Table, "read", metered_read)
+        return meter
+
+    return of_table
+
+
 @pytest.mark.parametrize("build", [summary_job, medallion_job])
 def test_one_label_rewrites_a_small_part_of_gold(spark, database, tmp_path, build):
     inbox = Inbox(spark, FEED, tmp_path)
@@ -88,6 +115,17 @@ def test_matching_rewrites_only_the_days_of_records_that_change(spark, database,
     assert matched == {**dict.fromkeys(range(15), 0), 3: 1, 99: 1}
 
 
+def test_matching_reads_back_only_arrivals_of_earlier_batches(spark, database, tmp_path, rows_read):
+    topic, arrivals = Inbox(spark, TOPIC, tmp_path), Inbox(spark, FEED, tmp_path)
+    job, read_back = matching_job(topic.stream, arrivals.stream, database), rows_read(FEED_ARRIVALS)
+    for batch in range(2):
+        topic.add((0, batch, at(), None, line(7)))
+        arrivals.add(*[event(7)] * 50)
+        job.run()
+        assert read_back.value == 50 * batch
+    assert bag(database.read(MATCHES), "feed_rows") == {(100,): 2}
+
+
 def test_deduplication_shuffles_no_whole_stored_days(spark, database, tmp_path, monkeypatch):
     inbox, plans, write = Inbox(spark, FEED, tmp_path), [], Table.replace_partitions
     job = deduplication_job(inbox.stream, database)
@@ -111,3 +149,12 @@ def test_deduplication_shuffles_no_whole_stored_days(spark, database, tmp_path,
 def test_too_many_keys_to_broadcast_narrow_just_the_same(spark, monkeypatch):
     monkeypatch.setattr("smeltery.operators.distribution.BROADCAST_KEYS", 1)
     assert narrowed_to_keys_of(spark.range(100), spark.range(98, 105), "id").count() == 2
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_a_union_is_narrowed_by_a_single_join(spark, monkeypatch, limit):
+    monkeypatch.setattr("smeltery.operators.distribution.BROADCAST_KEYS", limit)
+    rows, others = spark.range(5).union(spark.range(4)), spark.range(3, 9).union(spark.range(3, 5))
+    narrowed = narrowed_to_keys_of(rows, others, "id", how="inner")
+    assert narrowed._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert bag(narrowed) == {(3,): 2, (4,): 1}

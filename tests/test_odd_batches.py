@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 from smeltery.operators import distribution
-from smeltery.sources.datasets import REVISIONS
+from smeltery.sources.datasets import FEED, REVISIONS, TOPIC
+from smeltery.streaming.matching import MATCHES, matching_job
 from smeltery.streaming.versions import EVENT_VERSIONS, history_job
-from tests.frames import NAN, bag
-from tests.inbox import Inbox, revision
+from tests.frames import NAN, at, bag, by_key, event
+from tests.inbox import Inbox, line, revision
 
 
 @pytest.fixture(params=["sparse", "crowded"])
@@ -30,3 +31,26 @@ def test_history_of_odd_revisions(spark, database, tmp_path, crowding):
     assert bag(database.read(EVENT_VERSIONS), "id", "from_revision", "to_revision") == Counter(
         [(1, 1, 3), (1, 4, None), (None, 7, 8), (None, 8, None), (2, 9, None)]
     )
+
+
+def test_matches_of_odd_records_around_midnight(spark, database, tmp_path, crowding):
+    topic, arrivals = Inbox(spark, TOPIC, tmp_path), Inbox(spark, FEED, tmp_path)
+    job = matching_job(topic.stream, arrivals.stream, database)
+    day_start, day_end = at(), at(days=1, microseconds=-1)
+    # Made up for the test: a null id, no payload, a cut-off payload and a record without a time.
+    sent = [(day_start, line(1)), (day_end, line(1)), (day_end, line(2)), (day_start, line(None))]
+    sent += [(day_start, None), (day_start, line(1)[:-1]), (None, line(1))]
+    records = [(0, offset, time, None, payload) for offset, (time, payload) in enumerate(sent)]
+    earliest, latest = at(hours=-1), at(hours=25, microseconds=-1)
+    batches = [
+        ([], []),
+        ([*records, records[0]], [(1, day_start), (1, day_start), (None, day_start), (1, None)]),
+        ([], [(1, earliest), (1, at(hours=-1, microseconds=-1))]),
+        ([records[1], records[-1]], [(1, latest), (2, at(hours=25))]),
+    ]
+    for from_topic, from_feed in batches:
+        topic.add(*from_topic)
+        arrivals.add(*[event(id, arrived_ts=time) for id, time in from_feed])
+        job.run()
+    found = by_key(database.read(MATCHES), "record_offset", "feed_rows", "first_arrived_ts")
+    assert found == {0: (3, earliest), 1: (1, latest), 2: (0, None)}

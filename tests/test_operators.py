@@ -162,8 +162,9 @@ def test_least_upcoming_value(spark):
     )
 
 
+@pytest.mark.parametrize("crowded", [False, True])
 @pytest.mark.parametrize("minutes", [1, 60])
-def test_nearby_points_are_counted_to_the_microsecond(spark, minutes):
+def test_nearby_points_are_counted_to_the_microsecond(spark, minutes, crowded):
     draw, reach = random.Random(17), timedelta(minutes=minutes)
     points = [(draw.choice([1, 1, 1, 2, 4, None]), _instant(draw)) for _ in range(1500)]
     probes = [(number, draw.choice([1, 2, 3]), _instant(draw)) for number in range(200)]
@@ -173,6 +174,7 @@ def test_nearby_points_are_counted_to_the_microsecond(spark, minutes):
         "k",
         "t",
         reach,
+        crowded,
     )
     near = {
         number: [t for k, t in points if k == key and abs(t - time) <= reach]

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.functions import utc
 from smeltery.operators import queries as operators
 from smeltery.operators.decoding import decode_records
 from smeltery.operators.distribution import spread_small_scan
 from smeltery.operators.layers import clean, summarize
+from smeltery.operators.time_joins import count_nearby
 from smeltery.quality import queries as quality
 from smeltery.reports import queries as reports
-from smeltery.sources.datasets import REVISIONS, TOPIC
+from smeltery.sources.datasets import FEED, REVISIONS, TOPIC
 from smeltery.storage import scratch
 from smeltery.storage.partitions import touched
 from smeltery.streaming.versions import version_history
@@ -94,3 +96,9 @@ def test_a_history_reads_its_revisions_once(spark, sample_dir, plan_of):
     assert nodes(in_blocks, "Scan") == 1 and "shiftright" in in_blocks
     by_id = plan_of(version_history(revisions, crowded=False))
     assert [nodes(by_id, name) for name in ("Scan", "Exchange", "Sort")] == [1, 1, 1]
+
+
+def test_nearby_rows_of_sparse_keys_are_counted_in_one_shuffle(spark, sample_dir, plan_of):
+    probes, points = REVISIONS.read(spark, sample_dir), FEED.read(spark, sample_dir)
+    plan = plan_of(count_nearby(probes, points, "id", "arrived_ts", utc.HOUR, crowded=False))
+    assert [nodes(plan, name) for name in ("Scan", "Exchange", "Sort")] == [2, 1, 1]
