@@ -3,11 +3,16 @@
 Each row has a `position`, a long integer that its key decides, and each partition holds the
 positions from its value up to the next partition's. A range is cut whenever a write finds it twice
 as full as it should be, so ranges follow the rows, be their positions dense or scattered.
+
+Finding that out takes a scan of the range, so a write does it with a chance in proportion to the
+rows that it brings there. A range that fills up is thus measured a few times, in however many
+writes its rows come. The chance affects only where rows lie, never which rows there are.
 """
 
 import math
+import random
 from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -17,12 +22,15 @@ from pyspark.sql import functions as F
 
 from smeltery.storage.catalog import Layout
 from smeltery.storage.partitions import clustered_by, in_partitions
+from smeltery.storage.scratch import cached
 from smeltery.storage.table import Table
 
 RANGE = "key_range"
 
 _LOWEST = -(2**63)
 _SAMPLES_PER_RANGE = 16
+# How often a range is measured, on average, while it takes in as many rows as it should hold.
+_MEASUREMENTS_PER_FILL = 4
 
 
 @dataclass(frozen=True)
@@ -46,23 +54,28 @@ class KeyRanges:
 
     def replace(self, rows: DataFrame, comment: str) -> None:
         """Replace the whole table."""
-        bounds = self._finer([_LOWEST], rows.select(self._position), rows.count())
+        # One sample, dense enough for the smallest ranges, tells both their size and their bounds.
+        share = _sampled_share(self.grain)
+        with cached(rows.select(self._position).sample(share, seed=1)) as positions:
+            range_rows = self._range_rows([_LOWEST], round(positions.count() / share))
+            bounds = self._finer([_LOWEST], positions, _sampled_share(range_rows) / share)
         placed = clustered_by(self._placed(rows, bounds), RANGE)
         self.table.replace(placed, comment=comment, partition_by=[RANGE], internal=[RANGE])
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the ranges that `rows` fall in."""
-        return self._read(self._counts(rows))
+        return self._read(self._counts(rows) if self._ranges else ())
 
     def rewrite(
         self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], tag: str
     ) -> None:
         """Replace the stored rows `around` the changes by what `merge` makes of them."""
-        counts = self._counts(changes)
-        stored = self._read(counts)
-        positions = stored.select(self._position).union(changes.select(self._position))
-        bounds = self._finer(self._bounds, positions, sum(counts.values()))
-        merged = clustered_by(self._placed(merge(stored), bounds), RANGE)
+        counts, bounds = self._counts(changes), self._bounds
+        range_rows = self._range_rows(bounds, sum(counts.values()))
+        if measured := _to_measure(counts, range_rows, tag):
+            old, new = (rows.select(self._position) for rows in (self._read(measured), changes))
+            bounds = self._finer(bounds, old.union(new), _sampled_share(range_rows))
+        merged = clustered_by(self._placed(merge(self._read(counts)), bounds), RANGE)
         self.table.replace_partitions(merged, clear=counts, tag=tag)
 
     @property
@@ -73,21 +86,27 @@ class KeyRanges:
     def _stored(self) -> DataFrame:
         return self.table.read(internal=True)
 
+    @cached_property
+    def _ranges(self) -> set[int]:
+        return {int(name.partition("=")[2]) for name in self.table.state().partitions}
+
     @cached_property
     def _bounds(self) -> list[int]:
-        stored = (int(name.partition("=")[2]) for name in self.table.state().partitions)
-        return sorted({_LOWEST, *stored})
+        return sorted({_LOWEST, *self._ranges})
 
     def _counts(self, rows: DataFrame) -> dict[int, int]:
         return dict(self._placed(rows, self._bounds).groupBy(RANGE).count().collect())
 
-    def _read(self, ranges: dict[int, int]) -> DataFrame:
-        return in_partitions(self._stored, RANGE, ranges).drop(RANGE)
+    def _read(self, ranges: Iterable[int]) -> DataFrame:
+        return in_partitions(self._stored, RANGE, self._ranges.intersection(ranges)).drop(RANGE)
+
+    def _range_rows(self, bounds: list[int], new_rows: int) -> int:
+        """How many rows a range should hold."""
+        return max(self.grain * len(bounds), math.isqrt(self.grain * new_rows))
 
-    def _finer(self, bounds: list[int], positions: DataFrame, new_rows: int) -> list[int]:
+    def _finer(self, bounds: list[int], positions: DataFrame, share: float) -> list[int]:
         """The bounds, plus cuts through the ranges in which a sample finds too many rows."""
-        range_rows = max(self.grain * len(bounds), math.isqrt(self.grain * new_rows))
-        sampled = positions.sample(min(_SAMPLES_PER_RANGE / range_rows, 1.0), seed=0)
+        sampled = positions.sample(share, seed=0)
         tallies, cuts = sorted(sampled.groupBy("position").count().collect()), []
         for _, inside in groupby(tallies, lambda tally: bisect_right(bounds, tally.position)):
             cuts += _cuts(list(inside))
@@ -105,6 +124,16 @@ class KeyRanges:
         return rows.withColumn(RANGE, F.get(listed, F.aggregate(F.lit(strides), F.lit(0), advance)))
 
 
+def _sampled_share(range_rows: int) -> float:
+    return min(_SAMPLES_PER_RANGE / range_rows, 1.0)
+
+
+def _to_measure(counts: dict[int, int], range_rows: int, tag: str) -> list[int]:
+    """The ranges that a write samples, given its rows for each. Its tag decides the draw."""
+    draw, rows_between = random.Random(tag), range_rows / _MEASUREMENTS_PER_FILL
+    return [bound for bound in sorted(counts) if draw.random() < counts[bound] / rows_between]
+
+
 def _cuts(tallies: Sequence[tuple[int, int]]) -> Iterator[int]:
     """Where to cut sorted positions, given their sampled rows, so that each part is full enough."""
     behind, ahead = 0, sum(rows for _, rows in tallies)

@@ -97,6 +97,38 @@ def test_ranges_are_cut_as_they_fill_however_the_keys_are_spread(spark, database
         assert key in tuples(around)
 
 
+def test_seeding_reads_its_events_once_to_cut_ranges_and_once_to_store_them(spark, database):
+    meter = spark.sparkContext.accumulator(0)
+    seed_bronze(metered(feed(spark, *map(event, range(5000))), meter), database)
+    assert meter.value == 2 * 5000
+    assert len(database.table(BRONZE).state().partitions) > 1
+
+
+def test_nothing_is_read_to_look_around_in_an_empty_table(spark, database):
+    table, meter = database.table("keys"), spark.sparkContext.accumulator(0)
+    table.prepare(KeyRanges.layout(spark.range(0), "Keys"))
+    assert KeyRanges(table, F.col("id")).around(metered(spark.range(10), meter)).count() == 0
+    assert meter.value == 0
+
+
+def test_scattered_changes_read_most_stored_rows_only_once(spark, database, rows_read):
+    table, changes = database.table("keys"), spark.range(0, 50_000, 500)
+    KeyRanges(table, F.col("id"), grain=64).replace(spark.range(50_000), "Keys")
+    read = rows_read("keys")
+    KeyRanges(table, F.col("id"), grain=64).rewrite(changes, changes.union, "load")
+    assert 50_000 <= read.value < 60_000
+
+
+def test_a_range_is_cut_even_if_it_fills_in_many_small_writes(spark, database):
+    table = database.table("keys")
+    table.prepare(KeyRanges.layout(spark.range(0), "Keys"))
+    for start in range(0, 400, 20):
+        load = spark.range(start, start + 20)
+        KeyRanges(table, F.col("id"), grain=100).rewrite(load, load.union, f"load-{start}")
+    sizes = bag(table.read(internal=True), RANGE).values()
+    assert sum(sizes) == 400 and len(sizes) > 1
+
+
 def test_matching_rewrites_only_the_days_of_records_that_change(spark, database, tmp_path):
     topic, arrivals = Inbox(spark, TOPIC, tmp_path), Inbox(spark, FEED, tmp_path)
     job = matching_job(topic.stream, arrivals.stream, database)

@@ -5,10 +5,12 @@ from collections import Counter
 import pytest
 
 from smeltery.operators import distribution
+from smeltery.operators.layers import BRONZE
 from smeltery.sources.datasets import FEED, REVISIONS, TOPIC
 from smeltery.streaming.matching import MATCHES, matching_job
+from smeltery.streaming.revisions import merge_job, seed_bronze
 from smeltery.streaming.versions import EVENT_VERSIONS, history_job
-from tests.frames import NAN, at, bag, by_key, event
+from tests.frames import NAN, at, bag, by_key, event, feed
 from tests.inbox import Inbox, line, revision
 
 
@@ -54,3 +56,19 @@ def test_matches_of_odd_records_around_midnight(spark, database, tmp_path, crowd
         job.run()
     found = by_key(database.read(MATCHES), "record_offset", "feed_rows", "first_arrived_ts")
     assert found == {0: (3, earliest), 1: (1, latest), 2: (0, None)}
+
+
+@pytest.mark.parametrize("seeded", [[], [None, None, 1, 1, 2, 2, 3, 3]])
+def test_merge_of_odd_revisions(spark, database, tmp_path, seeded):
+    seed_bronze(feed(spark, *map(event, seeded)), database)
+    inbox = Inbox(spark, REVISIONS, tmp_path)
+    job = merge_job(inbox.stream, database)
+    first = [revision(5, 1, None), revision(5, 1, None), revision(6, 2, is_deleted=True)]
+    late = [first[0], revision(3, 1), revision(4, 2), revision(2, 4, "click")]
+    for batch in ([], first, [], late):
+        inbox.add(*batch)
+        job.run()
+    untouched = [(id, "view", None) for id in seeded if id in (None, 3)]
+    assert bag(database.read(BRONZE), "id", "event_type", "revision_id") == Counter(
+        [*untouched, (1, None, 5), (4, "click", 2)]
+    )
